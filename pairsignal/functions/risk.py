@@ -18,9 +18,7 @@ def probability(margin: Column) -> Column:
 
 def tier(risk: Column) -> Column:
     """The threat tier of a risk, from 1 to 4."""
-    return F.when(risk < SIMMERING_FROM, 1).when(risk < BREAKOUT_FROM, 2).when(
-        risk <= SATURATED_ABOVE, 3
-    ).otherwise(4)
+    return F.when(risk < SIMMERING_FROM, 1).when(risk < BREAKOUT_FROM, 2).when(risk <= SATURATED_ABOVE, 3).otherwise(4)
 
 
 def tier_name(tier_no: Column) -> Column:

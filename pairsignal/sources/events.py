@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pairsignal.errors import MissingInputError
 from pairsignal.sources import files
 from pairsignal.sources.parquet import Source, read_table
+from pairsignal.sources.versioned import is_versioned, read_versioned
 
 EVENT_COLUMNS = ("event_date", "actor1", "actor2", "event_class", "impact", "mentions", "tone")
 
@@ -48,10 +49,12 @@ Actors = Source | Sequence[str]
 
 
 def read_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Open raw events that are stored as Parquet or as CSV with a header."""
+    """Open raw events that are stored as Parquet, as CSV with a header, or by an incremental job."""
     if isinstance(source, DataFrame):
         return source
     files.require(spark, source, "the raw events")
+    if is_versioned(spark, source):
+        return read_versioned(spark, source)
     if ".csv" in files.first_name(spark, source).lower():
         return read_events_csv(spark, source, _header_columns(spark, source))
     return spark.read.schema(NEWS_EVENTS).parquet(source)

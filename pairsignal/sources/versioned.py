@@ -122,6 +122,11 @@ class VersionedTable:
         self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]
 
 
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    """Whether the path holds such a table."""
+    return files.is_folder(spark, root) and files.exists(spark, f"{root}/versions")
+
+
 def read_versioned(spark: SparkSession, root: str) -> DataFrame:
     """The last finished version of a table that some job keeps."""
     state = _latest_state(spark, root)

@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pairsignal.operators.cleaning import clean_events
+from pairsignal.settings import Lookback
 from pairsignal.sources import files
+from pairsignal.sources.events import NEWS_EVENTS, Actors, read_watched
 from pairsignal.sources.versioned import VersionedTable
 
 
@@ -32,6 +35,13 @@ def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace = Pace()
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def read_clean_stream(
+    spark: SparkSession, path: str, watched: Actors, lookback: Lookback, pace: Pace = Pace()
+) -> DataFrame:
+    """Follow a folder of raw events, and clean them as the batch jobs do."""
+    return clean_events(read_stream(spark, path, NEWS_EVENTS, pace), read_watched(spark, watched), lookback)
+
+
 def start(writer: DataStreamWriter, store: str, pace: Pace) -> StreamingQuery:
     """Start a stream. Its checkpoint lies in the store, because the two only make sense together."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

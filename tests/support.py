@@ -1,13 +1,16 @@
-"""Ways to compare results."""
+"""Ways to compare results, and to stop a job half-way."""
 
+import itertools
 import math
 from collections.abc import Iterable
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsignal.plans import sql
+from pairsignal.sources import files
 from tests.sample_data import SCHEMAS, arrow_table
 
 Rows = DataFrame | pa.Table | Iterable[dict]
@@ -55,6 +58,20 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(table, expected)
 
 
+def stopping_at_commit(number: int, is_finished: bool = False):
+    """A context in which the job stops just before, or just after, its numbered commit takes effect."""
+    publish, commits = files.publish_text, itertools.count(1)
+
+    def publish_or_stop(*args) -> None:
+        is_last = next(commits) == number
+        if is_finished or not is_last:
+            publish(*args)
+        if is_last:
+            raise InterruptedError("stopped by the test")
+
+    return mock.patch.object(files, "publish_text", publish_or_stop)
+
+
 def _is_close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
