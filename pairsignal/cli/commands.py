@@ -5,16 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairsignal.cli.options import actors, boosting, pace, period
-from pairsignal.designs import DESIGNS
+from pairsignal.cli.options import actors, boosting, design, pace, period
 from pairsignal.jobs import collect, end_to_end, event_stores, features, publish, train
 from pairsignal.jobs.outcome import Outcome
 from pairsignal.model.bundle import load_bundle
+from pairsignal.operators.watchlist import HEADINGS
 from pairsignal.plans.catalog import run_query
 from pairsignal.sources.archives import ARCHIVES, read_archives
 from pairsignal.sources.events import NEWS_EVENTS, read_watched
 from pairsignal.sources.manifest import MANIFEST
 from pairsignal.sources.parquet import write_table
+from pairsignal.sources.versioned import stale_folders
 from pairsignal.sources.web import FetchPolicy
 from pairsignal.streaming import events as event_streams
 from pairsignal.streaming import feed as feed_streams
@@ -54,27 +55,27 @@ def _collect(spark: SparkSession, args: Namespace) -> Outcome:
 def _features(spark: SparkSession, args: Namespace) -> Outcome:
     """Build the table of daily features and labels."""
     frozen = features.load_thresholds(spark, args.thresholds) if args.thresholds else None
-    return features.build_feature_table(spark, *_events(args), args.output, DESIGNS[args.design], frozen)
+    return features.build_feature_table(spark, *_events(args), args.output, design(args), frozen)
 
 
 @command("train", "features", "design", "boosting", "bundle")
 def _train(spark: SparkSession, args: Namespace) -> Outcome:
     """Validate on five time folds, then fit on all labelled rows and save the model."""
-    return train.train_model(spark, args.features, args.bundle, DESIGNS[args.design], boosting(args))
+    return train.train_model(spark, args.features, args.bundle, design(args), boosting(args))
 
 
-@command("watchlist", "features", "bundle", "design", "output")
+@command("watchlist", "features", "bundle", "design", "as of", "output")
 def _watchlist(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish and print the twenty riskiest pairs of the latest day."""
-    outcome = publish.publish_watchlist(spark, args.features, args.bundle, args.output, DESIGNS[args.design])
-    outcome.table.orderBy("risk_rank").show(truncate=False)
+    outcome = publish.publish_watchlist(spark, args.features, args.bundle, args.output, design(args), args.as_of)
+    outcome.table.orderBy("risk_rank").withColumnsRenamed(HEADINGS).show(truncate=False)
     return outcome
 
 
-@command("explain", "features", "bundle", "design", "pair", "optional output")
+@command("explain", "features", "bundle", "design", "as of", "pair", "optional output")
 def _explain(spark: SparkSession, args: Namespace) -> None:
     """Lay out the steps from the model's base value to a pair's latest score."""
-    outcome = publish.explain_pairs(spark, args.features, args.bundle, args.pair, design=DESIGNS[args.design])
+    outcome = publish.explain_pairs(spark, args.features, args.bundle, args.pair, design=design(args), as_of=args.as_of)
     _deliver(outcome.table.orderBy("risk_rank", "step"), args)
 
 
@@ -130,7 +131,7 @@ def _freeze(spark: SparkSession, args: Namespace) -> Outcome:
 @command("export", "features", "design", "output")
 def _export(spark: SparkSession, args: Namespace) -> Outcome:
     """Export a feature table as CSV in date order."""
-    return features.export_features(spark, args.features, args.output, DESIGNS[args.design])
+    return features.export_features(spark, args.features, args.output, design(args))
 
 
 @command("tune", "events", "actors", "period", "bundle")
@@ -142,7 +143,7 @@ def _tune(spark: SparkSession, args: Namespace) -> Outcome:
 @command("score", "features", "bundle", "design", "output")
 def _score(spark: SparkSession, args: Namespace) -> Outcome:
     """Store the risk of every pair on every day."""
-    return publish.score_history(spark, args.features, args.bundle, args.output, DESIGNS[args.design])
+    return publish.score_history(spark, args.features, args.bundle, args.output, design(args))
 
 
 @command("stream-collect", "archives", "positions", "actors", "period", "store", "pace")
@@ -194,6 +195,13 @@ def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     signals.keep_matured_labels(_clean_stream(spark, args), frozen, args.store, pace(args)).awaitTermination()
 
 
+@command("stale", "store")
+def _stale(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a store that its last version no longer uses."""
+    for folder in stale_folders(spark, args.store):
+        print(folder)
+
+
 @command("query", "query", "period", "optional output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""

@@ -4,7 +4,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
-from pairsignal.designs import CURRENT, DESIGNS
+from pairsignal.designs import CURRENT, DESIGNS, Design
 from pairsignal.model.training import Boosting
 from pairsignal.plans.catalog import QUERIES
 from pairsignal.settings import DEFAULT_ACTORS, Lookback
@@ -38,6 +38,7 @@ OPTION_GROUPS = {
     "period": {
         "--run-date": _day("the day of the run (default: today in UTC)"),
         "--days": _number(Lookback.days, "how far to look back"),
+        "--days-ahead": {"metavar": "N", "type": int, "help": "drop events dated further ahead (default: keep all)"},
     },
     "actors": {
         "--actors": {"metavar": "CODE", "nargs": "+", "default": DEFAULT_ACTORS, "help": "the codes to watch"},
@@ -74,6 +75,7 @@ OPTION_GROUPS = {
         "--learning-rate": _number(Boosting.learning_rate, "the weight of each tree"),
         "--seed": _number(Boosting.seed, "the random seed"),
     },
+    "as of": {"--as-of": _day("the day to score (default: the feature table's last)")},
     "pair": {"--pair": {"metavar": "A-B", "help": "explain this pair instead of the ten riskiest"}},
     "output": {"--output": _path("the folder to overwrite")},
     "optional output": {"--output": _path("a folder to overwrite, instead of printing the first rows", required=False)},
@@ -98,7 +100,7 @@ def add_options(parser: ArgumentParser, groups: Iterable[str]) -> None:
 
 def period(args: Namespace) -> Lookback:
     """The period that the options name."""
-    return Lookback(args.run_date or datetime.now(timezone.utc).date(), args.days)
+    return Lookback(args.run_date or datetime.now(timezone.utc).date(), args.days, args.days_ahead)
 
 
 def actors(args: Namespace) -> Actors:
@@ -106,6 +108,11 @@ def actors(args: Namespace) -> Actors:
     return args.watched or args.actors
 
 
+def design(args: Namespace) -> Design:
+    """The design that the options name."""
+    return DESIGNS[args.design]
+
+
 def boosting(args: Namespace) -> Boosting:
     """The settings for fitting trees that the options name."""
     return Boosting(args.trees, args.depth, args.learning_rate, args.seed)

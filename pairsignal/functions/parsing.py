@@ -7,8 +7,11 @@ _LARGEST_EXACT_DOUBLE = 2**53
 
 
 def _as_double(column: str) -> str:
-    # The cast alone would also take "NaN", "1d", hexadecimal and padding with control characters.
-    return f"try_cast(if({column} RLIKE '[^0-9eE.+ -]', NULL, {column}) AS DOUBLE)"
+    # The cast alone would also take "NaN", "1d", hexadecimal and padding with control characters. None of
+    # those is a single character, so the most common values skip the pattern.
+    size = f"octet_length({column})"
+    is_plain = f"{size} = 1 OR ({size} > 1 AND NOT {column} RLIKE '[^0-9eE.+ -]')"
+    return f"try_cast(if({is_plain}, {column}, NULL) AS DOUBLE)"
 
 
 def parse_double(column: str) -> Column:
@@ -25,16 +28,18 @@ def parse_long(column: str) -> Column:
     """A decimal number without its fraction, if that fits in 64 bits. Long numbers keep every digit."""
     value = _as_double(column)
     return F.expr(f"""
-        CASE WHEN octet_length({column}) > 15 AND abs({value}) BETWEEN {_LARGEST_EXACT_DOUBLE} AND 1e19
+        CASE WHEN octet_length({column}) > 15 AND abs({value}) >= {_LARGEST_EXACT_DOUBLE} AND abs({value}) < 1e19
              THEN try_cast(try_cast({column} AS DECIMAL(38, 19)) AS BIGINT)
              ELSE try_cast({value} AS BIGINT) END""")
 
 
 def parse_day(column: str) -> Column:
     """Exactly eight ASCII digits that name a real ``yyyyMMdd`` date, from year 1 on."""
-    iso = f"concat(substr({column}, 1, 4), '-', substr({column}, 5, 2), '-', substr({column}, 7, 2))"
-    return F.expr(rf"""
-        CASE WHEN {column} RLIKE r'\A[0-9]{{8}}\z' AND {column} >= '0001' THEN try_cast({iso} AS DATE) END""")
+    number = f"try_cast({column} AS INT)"
+    # Eight characters that make a number this large leave no room for a sign or padding.
+    is_digits = rf"{number} >= 10000000 OR {column} RLIKE r'\A(?!0000)[0-9]{{8}}'"
+    day = f"try_make_timestamp_ntz({number} DIV 10000, {number} DIV 100 % 100, {number} % 100, 0, 0, 0)"
+    return F.expr(f"CASE WHEN octet_length({column}) = 8 AND ({is_digits}) THEN date({day}) END")
 
 
 def parse_stamp(column: str) -> Column:

@@ -9,8 +9,9 @@ from pairsignal.jobs.outcome import Outcome, finish, log
 from pairsignal.operators.cleaning import mark_selected
 from pairsignal.settings import Lookback
 from pairsignal.sources.archives import FAILURES, FIELD_POSITIONS, Positions, read_archives, unpack_events
-from pairsignal.sources.events import EVENT_COLUMNS, Actors, read_events_csv, read_watched, write_events_csv
-from pairsignal.sources.manifest import read_manifest, select_archives
+from pairsignal.sources.csv import write_csv
+from pairsignal.sources.events import EVENT_COLUMNS, Actors, read_events_csv, read_watched
+from pairsignal.sources.manifest import is_recent_file, read_manifest, select_archives
 from pairsignal.sources.parquet import Source, write_measured, write_table
 from pairsignal.sources.scratch import materialize, materialize_measured, scratch_path
 from pairsignal.sources.versioned import VersionedTable
@@ -86,7 +87,7 @@ def collect_events(
 
     events = unpacked.where("is_selected").join(listed, "url").select(*EVENT_COLUMNS)
     if report["events_kept"]:
-        write_events_csv(events, output)
+        write_csv(events, output)
         events = read_events_csv(spark, output)
     else:
         log.warning("No event of the period is between watched actors; %s is left as it was.", output)
@@ -143,7 +144,8 @@ def _unpack_listed(
 ) -> DataFrame:
     """Unpack the listed archives once; store the events that ``is_selected`` marks, and a row of each file."""
     spark = listed.sparkSession
-    unpacked = unpack_events(read_archives(spark, archives).join(listed, "url", "left_semi"), positions)
+    recent = read_archives(spark, archives).where(is_recent_file(lookback))
+    unpacked = unpack_events(recent.join(listed.distinct(), "url", "left_semi"), positions)
     marked = mark_selected(unpacked, read_watched(spark, watched), lookback)
     return materialize(marked.where("is_selected OR coalesce(row_no, 1) = 1"))
 

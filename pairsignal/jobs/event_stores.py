@@ -49,14 +49,22 @@ def upsert_events(spark: SparkSession, events: Source, store: str, buckets: IdBu
         raise ValueError(f"The store at {store} was made with the buckets {table.notes['buckets']}.")
 
     versions = read_events(spark, events).withColumn("first_published_at", F.col("published_at"))
-    checksum = F.expr("string(sum(CAST(xxhash64(event_id, published_at) AS DECIMAL(20, 0))))")
-    months = versions.groupBy(F.trunc(utc_day("published_at"), "month")).agg(checksum).collect()
+    months = (
+        versions.groupBy(F.trunc(utc_day("published_at"), "month").alias("start"))
+        .agg(
+            F.expr("string(sum(CAST(xxhash64(event_id, published_at) >> 16 AS DECIMAL(15, 0)))) AS checksum"),
+            F.collect_set(bucket).alias("buckets"),
+        )
+        .collect()
+    )
     merged = table.notes.get("months", {})
-    pending = [(month, digest) for month, digest in sorted(months) if merged.get(str(month)) != digest]
-    for month, digest in pending:
-        batch = _published_between(versions, month, (month + timedelta(31)).replace(day=1))
-        merged = {**merged, str(month): digest}
-        table.merge(_newest_versions(batch), _newest_versions, months=merged, buckets=asdict(buckets))
+    pending = [month for month in sorted(months) if merged.get(str(month.start)) != month.checksum]
+    for month in pending:
+        batch = _published_between(versions, month.start, (month.start + timedelta(31)).replace(day=1))
+        touched = list(map(str, month.buckets))
+        merged = {**merged, str(month.start): month.checksum}
+        newest = _newest_versions(table.read(touched).unionByName(batch))
+        table.commit(newest, drop=touched, months=merged, buckets=asdict(buckets))
     return finish("upsert", table.read(), batches_merged=len(pending), batches_skipped=len(months) - len(pending))
 
 
@@ -78,7 +86,8 @@ def roll_event_window(spark: SparkSession, events: Source, watched: Actors, look
         start = last_run + timedelta(1) if last_run else None
         fresh = _published_between(read_events(spark, events), start, lookback.run_date + timedelta(1))
         selected = select_events(fresh, read_watched(spark, watched), lookback)
-        added = table.commit(selected, expired, run_date=str(lookback.run_date), cutoff=lookback.cutoff_text)
+        table.commit(selected, drop=expired, run_date=str(lookback.run_date), cutoff=lookback.cutoff_text)
+        added = table.read_added()
     changes = _window_changes(before, added, lookback)
     return finish("roll", changes, days_stored=len(table.partitions), days_expired=len(expired))
 

@@ -13,7 +13,7 @@ from pairsignal.operators.cleaning import clean_events
 from pairsignal.operators.features import earlier_feature_table, feature_table
 from pairsignal.operators.labels import Thresholds, learn_thresholds
 from pairsignal.operators.ordering import number_file_rows
-from pairsignal.operators.panel import Panel, build_panel, daily_rollup, materialize_days, merge_rollups
+from pairsignal.operators.panel import Panel, build_panel, daily_rollup, merge_rollups
 from pairsignal.settings import TOLERANCE, Lookback
 from pairsignal.sources.events import Actors, read_events, read_watched
 from pairsignal.sources.feature_tables import read_features, read_features_csv, write_features_csv
@@ -99,7 +99,7 @@ def refresh_feature_table(
 
     active_days = merge_rollups(stored.where("n_events > 0").unionByName(fresh, allowMissingColumns=True))
     compared, changes = materialize_measured(
-        _with_change_kind(feature_table(Panel(*materialize_days(active_days))), stored),
+        _with_change_kind(feature_table(Panel.stored(active_days)), stored),
         weeks=F.collect_set(F.when(F.expr("change_kind <> 'none'"), week)),
         **{kind: F.expr(f"count_if(change_kind = '{kind}')") for kind in CHANGE_KINDS},
     )

@@ -1,5 +1,7 @@
 """Stage 4: from the feature table and a saved model to scores, the watchlist and its explanations."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from pairsignal.jobs.outcome import Outcome, finish, log
 from pairsignal.model.bundle import Bundle, load_bundle
 from pairsignal.model.explanation import waterfall
 from pairsignal.model.scoring import score
-from pairsignal.operators.watchlist import headline_figures, latest_day, rank_all, riskiest, watchlist
+from pairsignal.operators.watchlist import headline_figures, rank_all, riskiest, snapshot_of, watchlist
 from pairsignal.sources.feature_tables import read_features
 from pairsignal.sources.parquet import Source, write_measured, write_table
-from pairsignal.sources.scratch import materialize
+from pairsignal.sources.scratch import materialize_measured
 
 EXPLAINED_PAIRS = 10
 
@@ -31,30 +33,35 @@ def score_history(
 
 
 def publish_watchlist(
-    spark: SparkSession, features: Source, bundle_folder: str, output: str, design: Design = CURRENT
+    spark: SparkSession,
+    features: Source,
+    bundle_folder: str,
+    output: str,
+    design: Design = CURRENT,
+    as_of: date | None = None,
 ) -> Outcome:
-    """Score the latest day, overwrite ``output`` with the watchlist and report the headline figures.
+    """Score the latest day, or ``as_of``; overwrite ``output`` with the watchlist and report its headline.
 
     Without any row to score, it warns and leaves the last watchlist in place.
     """
     rows, bundle = _open(spark, features, bundle_folder, design)
-    snapshot = materialize(score(latest_day(rows), bundle, design))
-    headline = headline_figures(snapshot, design.alert_risk).first().asDict()
+    scored = score(snapshot_of(rows, as_of), bundle, design)
+    snapshot, headline = materialize_measured(scored, *headline_figures(design.alert_risk))
     listed = watchlist(snapshot, design)
     if headline["n_pairs"]:
         listed = write_table(listed, output)
     else:
-        log.warning("The feature table has no rows for a latest day; no watchlist was published.")
+        log.warning("The feature table has no rows on the day to score; no watchlist was published.")
     return finish("watchlist", listed, **headline)
 
 
 def publish_ranking(spark: SparkSession, features: Source, bundle_folder: str, output: str) -> Outcome:
     """Overwrite ``output`` with all pairs of the latest day, ranked by risk."""
     rows, bundle = _open(spark, features, bundle_folder, CURRENT)
-    snapshot = score(latest_day(rows), bundle).selectExpr(
+    snapshot = score(snapshot_of(rows), bundle).selectExpr(
         "pair_id", "event_date AS as_of", "n_events", "tone_mean_7d", "baseline", "pair_days", "pair_rate", "risk"
     )
-    stored, figures = write_measured(rank_all(materialize(snapshot)), output, n_pairs=F.count("*"))
+    stored, figures = write_measured(rank_all(snapshot), output, n_pairs=F.count("*"))
     return finish("rank", stored, **figures)
 
 
@@ -65,16 +72,17 @@ def explain_pairs(
     pair: str | None = None,
     count: int = EXPLAINED_PAIRS,
     design: Design = CURRENT,
+    as_of: date | None = None,
 ) -> Outcome:
-    """The waterfall of the latest score for the ``count`` riskiest pairs, or for one chosen ``pair``."""
+    """Waterfalls for the ``count`` riskiest pairs, or one chosen ``pair``, on the latest day or ``as_of``."""
     rows, bundle = _open(spark, features, bundle_folder, design)
-    snapshot = score(latest_day(rows), bundle, design)
+    snapshot = score(snapshot_of(rows, as_of), bundle, design)
     if pair is None:
         chosen = riskiest(snapshot, count)
     else:
-        chosen = rank_all(materialize(snapshot)).where(F.col("pair_id") == pair)
+        chosen = rank_all(snapshot).where(F.col("pair_id") == pair)
         if chosen.isEmpty():
-            raise MissingInputError(f"The latest day has no pair {pair!r}. The smaller code comes first.")
+            raise MissingInputError(f"The day to explain has no pair {pair!r}. The smaller code comes first.")
     return finish("explain", waterfall(chosen, bundle.forest, design), pairs=pair or f"top {count}")
 
 

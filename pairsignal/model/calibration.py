@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsignal.functions.risk import probability
+from pairsignal.settings import TOLERANCE
 from pairsignal.sources.scratch import materialize_measured
 
 MAX_PASSES = 200
@@ -55,7 +56,7 @@ def _minimize(outcomes: DataFrame, start: np.ndarray) -> np.ndarray:
     best, best_loss, step = start, np.inf, np.zeros(2)
     for _ in range(MAX_PASSES):
         loss, gradient, hessian = _derivatives(outcomes, *(best + step))
-        if loss > best_loss * (1 + 1e-12):
+        if loss > best_loss * (1 + TOLERANCE):
             step /= 2
             continue
         best, best_loss, step = best + step, loss, -np.linalg.solve(hessian, gradient)

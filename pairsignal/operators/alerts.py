@@ -86,7 +86,8 @@ def alert_clusters(scored: DataFrame, pair_actors: DataFrame, from_risk: float =
     link_sums = links.groupBy("event_date", F.expr("high AS node")).agg(
         F.expr("count(*) AS n_links"), F.expr("max(risk) AS top_risk")
     )
-    clusters = (
+    # Stored, so that Spark can broadcast the clusters if they are few, and else split a giant one's join.
+    clusters = materialize(
         members.join(link_sums, ["event_date", "node"], "left")
         .groupBy("event_date", "component")
         .agg(F.expr("count(*) AS n_actors"), F.expr("sum(n_links) AS n_links"), F.expr("max(top_risk) AS top_risk"))

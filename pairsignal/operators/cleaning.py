@@ -1,25 +1,30 @@
 """From raw text events to typed events between watched actors. Works on tables and on streams."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsignal.functions.pairs import pair_id
 from pairsignal.functions.parsing import parse_day, parse_double, parse_int, parse_long
 from pairsignal.operators.joins import lookup
-from pairsignal.settings import Lookback
+from pairsignal.settings import Lookback, day_text
 
 MEASURE_PARSERS = {"event_class": parse_int, "impact": parse_double, "mentions": parse_long, "tone": parse_double}
 
 # Classes 1 and 2 are verbal and material cooperation; 3 and 4 are verbal and material conflict.
 FIRST_CONFLICT_CLASS = 3
 
-REJECTION_REASONS = ("missing_actor", "unwatched_actor", "bad_date", "before_cutoff", "same_actor")
+REJECTION_REASONS = ("missing_actor", "unwatched_actor", "bad_date", "before_cutoff", "too_far_ahead", "same_actor")
 
 
 def is_in_period(lookback: Lookback) -> Column:
     """Whether the text in ``event_date`` names a real day from the cutoff on."""
     # Real dates sort as their text does, and the comparison of text reaches the Parquet reader.
-    return F.expr(f"event_date >= '{lookback.cutoff_text}'") & parse_day("event_date").isNotNull()
+    is_recent = F.expr(f"event_date BETWEEN '{lookback.cutoff_text}' AND '{lookback.end_text}'")
+    # Nearly all other rows name a day up to the run date, which is quicker to look up than to parse.
+    usual_days = ", ".join(f"'{day_text(lookback.cutoff + timedelta(days))}'" for days in range(lookback.days + 1))
+    return is_recent & (F.expr(f"event_date IN ({usual_days})") | parse_day("event_date").isNotNull())
 
 
 def keep_watched(events: DataFrame, watched: DataFrame) -> DataFrame:
@@ -47,8 +52,7 @@ def select_events(events: DataFrame, watched: DataFrame, lookback: Lookback) ->
 
 def mark_selected(events: DataFrame, watched: DataFrame, lookback: Lookback) -> DataFrame:
     """Keep all rows, and add ``is_selected``: whether ``select_events`` keeps the row."""
-    is_selected = F.expr("n_unwatched = 0") & is_in_period(lookback)
-    return flag_watched(events, watched).withColumn("is_selected", is_selected).drop("n_unwatched")
+    return flag_watched(events, watched).withColumn("is_selected", _is_selected(lookback)).drop("n_unwatched")
 
 
 def select_cross_border(events: DataFrame, watched: DataFrame, lookback: Lookback) -> DataFrame:
@@ -75,8 +79,13 @@ def rejected_events(events: DataFrame, watched: DataFrame, lookback: Lookback) -
         F.expr("n_unwatched > 0"),
         parse_day("event_date").isNull(),
         F.col("event_date") < lookback.cutoff_text,
+        F.col("event_date") > lookback.end_text,
         F.expr("actor1 = actor2"),
     )
     reason = F.coalesce(*[F.when(test, name) for name, test in zip(REJECTION_REASONS, tests, strict=True)])
-    judged = flag_watched(events, watched).select(*events.columns, reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    dropped = flag_watched(events, watched).where(~_is_selected(lookback).eqNullSafe(True) | F.expr("actor1 = actor2"))
+    return dropped.select(*events.columns, reason.alias("reason"))
+
+
+def _is_selected(lookback: Lookback) -> Column:
+    return F.expr("n_unwatched = 0") & is_in_period(lookback)

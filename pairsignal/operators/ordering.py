@@ -19,7 +19,10 @@ def cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1, total: str | None = None) -> DataFrame:
-    """Add each row's place in ``order``, which must have no ties, and if named, the ``total`` of rows."""
+    """Add each row's place in ``order``, which must have no ties, and if named, the ``total`` of rows.
+
+    Spark reads the rows twice, first to choose the ranges, so store them if they are costly to compute.
+    """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = _number_runs(ranged, F.spark_partition_id(), name, start)
     return numbered.withColumnRenamed("_total", total) if total else numbered.drop("_total")

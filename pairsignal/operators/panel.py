@@ -4,9 +4,10 @@ The rollup is the only step that touches every event. It aggregates before it sh
 each task one row a day. Everything later works on pairs and days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 from pairsignal.designs import DAILY_MEASURES, KEY
 from pairsignal.functions.frames import IN_ORDER
 from pairsignal.functions.pairs import first_code_length, pair_actors
+from pairsignal.operators.partitioning import task_count
 from pairsignal.settings import UNLABELLED_DAYS
 from pairsignal.sources.scratch import materialize_measured
 
+# Fewer rows of pairs and days than this aren't worth a task of their own.
+MIN_DAYS_PER_TASK = 15_000
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -25,6 +30,16 @@ class Calendar:
     first: date
     last: date
 
+    @staticmethod
+    def bounds() -> dict[str, Column]:
+        """The named aggregates that give the calendar of dated rows."""
+        return {"first": F.min("event_date"), "last": F.max("event_date")}
+
+    @classmethod
+    def from_bounds(cls, measured: Mapping[str, Any]) -> "Calendar":
+        """The calendar from the results of ``bounds``."""
+        return cls(measured["first"], measured["last"]) if measured["first"] else EMPTY_CALENDAR
+
     @property
     def n_days(self) -> int:
         """The number of days."""
@@ -51,18 +66,36 @@ EMPTY_CALENDAR = Calendar(date(1970, 1, 2), date(1970, 1, 1))
 
 @dataclass(frozen=True)
 class Panel:
-    """Each pair's measures on the days when it had events, and the calendar that all pairs share."""
+    """Each pair's measures on the days when it had events, and the calendar that all pairs share.
+
+    ``approx_pairs`` only serves to size the tasks. Without it, Spark sizes them by the stored rows.
+    """
 
     active_days: DataFrame
     calendar: Calendar
+    approx_pairs: int | None = None
+
+    @classmethod
+    def stored(cls, active_days: DataFrame) -> "Panel":
+        """Compute and store the rows, and learn their calendar and size in the same pass."""
+        rows, seen = materialize_measured(active_days, **Calendar.bounds(), pairs=F.approx_count_distinct("pair_id"))
+        return cls(rows, Calendar.from_bounds(seen), seen["pairs"])
+
+    def by_pair(self) -> DataFrame:
+        """The active days, partitioned for the work on all days. A sparse pair fills up to many more."""
+        if self.approx_pairs is None:
+            return self.active_days.repartition("pair_id")
+        n_tasks = task_count(self.active_days.sparkSession, self.approx_pairs * self.calendar.n_days, MIN_DAYS_PER_TASK)
+        # With a single task Spark would drop the hash partitioning, and small inputs would get another plan.
+        return self.active_days.repartition(max(n_tasks, 2), "pair_id")
 
     def dense(self) -> DataFrame:
         """Every pair on every day of the calendar. Idle days are all zero, the means too."""
-        return fill_idle_days(self.active_days, DAILY_MEASURES, self.calendar)
+        return fill_idle_days(self.by_pair(), DAILY_MEASURES, self.calendar)
 
     def own_spans(self) -> DataFrame:
         """Like ``dense``, but only from each pair's own first to its own last day with events."""
-        return fill_idle_days(self.active_days, DAILY_MEASURES)
+        return fill_idle_days(self.by_pair(), DAILY_MEASURES)
 
     def since(self, day: date, older_pairs: DataFrame | None = None) -> "Panel":
         """Shrink all that precedes ``day`` to one idle day, so that pairs silent since then still exist.
@@ -78,7 +111,7 @@ class Panel:
         zeros = [f"0 AS {name}" for name in DAILY_MEASURES]
         idle = older_pairs.select("pair_id").distinct().selectExpr("*", f"DATE '{eve}' AS event_date", *zeros)
         recent = self.active_days.where(f"event_date >= DATE '{day}'").select(*KEY, *DAILY_MEASURES)
-        return Panel(recent.unionByName(idle), Calendar(eve, self.calendar.last))
+        return Panel(recent.unionByName(idle), Calendar(eve, self.calendar.last), self.approx_pairs)
 
     def actors(self) -> DataFrame:
         """One row per pair, with ``actors``: its two codes, the smaller first."""
@@ -117,14 +150,7 @@ def pooled_mean(name: str) -> Column:
 
 def build_panel(events: DataFrame) -> Panel:
     """Roll cleaned events up and store the result, so that no later step reads them again."""
-    daily = daily_rollup(events, F.min(first_code_length()).alias("first_code_length"))
-    return Panel(*materialize_days(daily))
-
-
-def materialize_days(rows: DataFrame) -> tuple[DataFrame, Calendar]:
-    """Store dated rows, and learn in the same pass which days they span."""
-    stored, span = materialize_measured(rows, first=F.min("event_date"), last=F.max("event_date"))
-    return stored, Calendar(**span) if span["first"] else EMPTY_CALENDAR
+    return Panel.stored(daily_rollup(events, F.min(first_code_length()).alias("first_code_length")))
 
 
 def fill_idle_days(rows: DataFrame, measures: Sequence[str], calendar: Calendar | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pairsignal.functions.pairs import has_two_parties, pair_id
 from pairsignal.operators.labels import THRESHOLD_FRACTIONS, TONE_FLOOR
-from pairsignal.operators.panel import materialize_days
+from pairsignal.operators.panel import Calendar
 from pairsignal.operators.windows import WEEK_DAYS
+from pairsignal.sources.scratch import materialize_measured
 
 # A quantile sketch's rank error is at most one over its accuracy.
 THRESHOLD_ACCURACY = 10_000
@@ -59,7 +60,8 @@ def approx_active_pairs(events: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
         "targets": "xxhash64(actor2)",
     }
     sketches = [F.expr(f"theta_sketch_agg({sql}, {THETA_BITS}) AS {name}") for name, sql in counted.items()]
-    daily, calendar = materialize_days(events.groupBy("event_date").agg(F.expr("count(*) AS n"), *sketches))
+    per_day = events.groupBy("event_date").agg(F.expr("count(*) AS n"), *sketches)
+    daily, bounds = materialize_measured(per_day, **Calendar.bounds())
     pairs, conflicts, sources, targets = (f"theta_union_agg({name}, {THETA_BITS})" for name in counted)
     frames = (
         daily.withColumn("event_date", F.expr(f"explode(sequence(event_date, event_date + {days - 1}))"))
@@ -71,7 +73,7 @@ def approx_active_pairs(events: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
             F.expr(f"theta_sketch_estimate(theta_union({sources}, {targets}, {THETA_BITS})) AS active_actors"),
         )
     )
-    return calendar.days(events.sparkSession).join(frames, "event_date", "left").fillna(0)
+    return Calendar.from_bounds(bounds).days(events.sparkSession).join(frames, "event_date", "left").fillna(0)
 
 
 def approx_heavy_pairs(raw_events: DataFrame) -> DataFrame:

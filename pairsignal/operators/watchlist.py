@@ -1,5 +1,7 @@
 """Reports on one day's scores: the ranking, the formatted watchlist and its headline figures."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,28 @@ from pairsignal.designs import CURRENT, EARLIER, Design
 from pairsignal.functions.formatting import one_decimal, round_half_even
 from pairsignal.functions.risk import ALERT_RISK, riskiest_pair, tier, tier_name
 from pairsignal.operators.ordering import number_rows, top_rows
+from pairsignal.sources.scratch import materialize
 
 WATCHLIST_SIZE = 20
 
+# What the watchlists' columns are called where people read them.
+HEADINGS = {
+    "risk_rank": "Rank",
+    "as_of": "As of",
+    "pair_id": "Pair",
+    "baseline": "Usual conflict events",
+    "risk": "Risk next week",
+    "tone_mean_7d": "Tone this week",
+    "n_events": "Events that day",
+    "avg_tone": "Tone that day",
+    "impact_mean_3d": "Impact over 3 days",
+    "is_alert": "Alert",
+}
+
 
-def latest_day(rows: DataFrame) -> DataFrame:
-    """The rows of a stored table on its last day over all pairs."""
-    return rows.where(F.col("event_date") == rows.agg(F.max("event_date")).scalar())
+def snapshot_of(rows: DataFrame, day: date | None = None) -> DataFrame:
+    """The rows of one day; by default, of the last day over all pairs."""
+    return rows.where(F.col("event_date") == (day or rows.agg(F.max("event_date")).scalar()))
 
 
 def riskiest(snapshot: DataFrame, count: int) -> DataFrame:
@@ -23,7 +40,7 @@ def riskiest(snapshot: DataFrame, count: int) -> DataFrame:
 
 def rank_all(snapshot: DataFrame) -> DataFrame:
     """Add ``risk_rank`` to every pair."""
-    return number_rows(snapshot, _by_risk(), "risk_rank")
+    return number_rows(materialize(snapshot), _by_risk(), "risk_rank")
 
 
 def threat_tiers(snapshot: DataFrame) -> DataFrame:
@@ -50,10 +67,10 @@ def watchlist(snapshot: DataFrame, design: Design = CURRENT, size: int = WATCHLI
     )
 
 
-def headline_figures(snapshot: DataFrame, alert_risk: float = ALERT_RISK) -> DataFrame:
-    """One row: the day, the pairs monitored, those on alert, and the pair at highest risk."""
+def headline_figures(alert_risk: float = ALERT_RISK) -> list[Column]:
+    """Aggregates over a snapshot: its day, the pairs monitored, those on alert, and the riskiest pair."""
     alerts = F.count_if(F.col("risk") > alert_risk).alias("n_alerts")
-    return snapshot.agg(F.expr("max(event_date) AS as_of"), F.expr("count(*) AS n_pairs"), alerts, *riskiest_pair())
+    return [F.expr("max(event_date) AS as_of"), F.expr("count(*) AS n_pairs"), alerts, *riskiest_pair()]
 
 
 def actor_exposure(snapshot: DataFrame, pair_actors: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairsignal.designs import KEY
 from pairsignal.functions.clock import utc_day
 from pairsignal.functions.frames import IN_ORDER, following, history, trailing
-from pairsignal.operators.panel import fill_idle_days, materialize_days
+from pairsignal.operators.panel import Panel, fill_idle_days
 from pairsignal.settings import HORIZON_DAYS
 
 WEEK_DAYS = 7
@@ -65,12 +65,12 @@ def point_in_time_features(events: DataFrame) -> DataFrame:
     ``unseen_7d`` counts the events of the trailing week that were still to be published.
     """
     delay = F.greatest(F.lit(0), F.least(F.datediff(utc_day("published_at"), "event_date"), F.lit(BASELINE_DAYS)))
-    deliveries, calendar = materialize_days(
+    deliveries = Panel.stored(
         events.groupBy(*KEY, delay.alias("delay")).agg(
             F.expr("count(*) AS n"), F.expr("sum(is_conflict) AS conflicts"), F.expr("sum(tone) AS tone_sum")
         )
     )
-    in_week = f"FILTER (WHERE age < {WEEK_DAYS})"
+    calendar, in_week = deliveries.calendar, f"FILTER (WHERE age < {WEEK_DAYS})"
     sums = {
         "n_events": "sum(known) FILTER (WHERE age = 0)",
         "events_7d": f"sum(known) {in_week}",
@@ -78,8 +78,9 @@ def point_in_time_features(events: DataFrame) -> DataFrame:
         "conflicts_30d": "sum(known_conflicts)",
         "unseen_7d": f"sum(total - known) {in_week}",
     }
+    # One shuffle by pair serves the windows, the sums over them, and the filling of idle days.
     seen = (
-        _knowledge_by_age(deliveries)
+        _knowledge_by_age(deliveries.by_pair())
         .withColumn("event_date", F.expr("event_date + age"))
         .where(f"event_date <= DATE '{calendar.last}'")
         .groupBy(*KEY)
@@ -99,8 +100,7 @@ def point_in_time_features(events: DataFrame) -> DataFrame:
 def _knowledge_by_age(deliveries: DataFrame) -> DataFrame:
     """What was known of a pair's day when it was 0, 1, 2... days old, for as long as a frame holds it."""
     so_far = "OVER (PARTITION BY pair_id, event_date ORDER BY delay)"
-    # One shuffle by pair serves these windows, the sums over them, and the filling of idle days.
-    states = deliveries.repartition("pair_id").selectExpr(
+    states = deliveries.selectExpr(
         *KEY,
         "delay",
         f"sum(n) {so_far} AS n_so_far",

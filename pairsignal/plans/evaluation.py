@@ -13,7 +13,6 @@ from pairsignal.operators.features import earlier_feature_table, feature_table,
 from pairsignal.operators.labels import learn_thresholds
 from pairsignal.plans.dataset import PERIOD, Dataset
 from pairsignal.settings import HORIZON_DAYS, Lookback
-from pairsignal.sources.scratch import materialize
 
 
 def saved_model_fold_auc(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
@@ -61,8 +60,8 @@ def snapshot_attributions(spark: SparkSession, data_dir: str, lookback: Lookback
 
 def explain_top_pairs(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """For the ten riskiest pairs, the steps from the model's base value to their score."""
-    snapshot = materialize(latest_features(Dataset(spark, data_dir, lookback).panel))
-    return explain_pairs(spark, snapshot, data_dir).table
+    panel = Dataset(spark, data_dir, lookback).panel
+    return explain_pairs(spark, latest_features(panel), data_dir, as_of=panel.calendar.last).table
 
 
 def drivers_by_volume(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:

@@ -10,7 +10,8 @@ from pairsignal.operators import event_audits, sketches
 from pairsignal.operators.cleaning import MEASURE_PARSERS, select_cross_border
 from pairsignal.plans.dataset import PERIOD, Dataset
 from pairsignal.settings import Lookback
-from pairsignal.sources.events import read_events_csv, write_events_csv
+from pairsignal.sources.csv import write_csv
+from pairsignal.sources.events import read_events_csv
 from pairsignal.sources.scratch import scratch_path
 
 _IDENTITY = ("event_id", "published_at", "event_date", "actor1", "actor2")
@@ -48,7 +49,7 @@ def unwatched_hotspots(spark: SparkSession, data_dir: str, lookback: Lookback =
 def raw_events_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw events, as the next stage reads them after they were handed over as CSV files."""
     events, folder = Dataset(spark, data_dir).raw_events, scratch_path(spark, "events")
-    write_events_csv(events, folder)
+    write_csv(events, folder)
     return read_events_csv(spark, folder, events.columns)
 
 

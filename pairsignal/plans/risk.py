@@ -10,7 +10,7 @@ from pairsignal.operators import alerts, watchlist
 from pairsignal.operators.features import feature_table, latest_features
 from pairsignal.plans.dataset import PERIOD, Dataset
 from pairsignal.settings import Lookback
-from pairsignal.sources.scratch import materialize, scratch_path
+from pairsignal.sources.scratch import scratch_path
 
 
 def score_history(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
@@ -31,7 +31,7 @@ def publish_earlier_watchlist(spark: SparkSession, data_dir: str, lookback: Look
 
 def headline_figures(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """The latest day's pairs monitored, alerts and pair at highest risk."""
-    return watchlist.headline_figures(Dataset(spark, data_dir, lookback).latest_scores())
+    return Dataset(spark, data_dir, lookback).latest_scores().agg(*watchlist.headline_figures())
 
 
 def align_snapshot(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
@@ -78,5 +78,5 @@ def alert_clusters(spark: SparkSession, data_dir: str, lookback: Lookback = PERI
 
 
 def _publish(data: Dataset, design: Design) -> DataFrame:
-    snapshot, output = materialize(latest_features(data.panel, design)), scratch_path(data.spark, "watchlist")
-    return publish.publish_watchlist(data.spark, snapshot, data.folder, output, design).table
+    features, output = latest_features(data.panel, design), scratch_path(data.spark, "watchlist")
+    return publish.publish_watchlist(data.spark, features, data.folder, output, design, data.panel.calendar.last).table

@@ -3,7 +3,8 @@ WITH RECURSIVE links AS (
     SELECT event_date, actor, partner, risk
     FROM score_history
     JOIN (
-        SELECT DISTINCT pair_id, unnest([actor1, actor2]) AS actor, unnest([actor2, actor1]) AS partner FROM clean_events
+        SELECT DISTINCT pair_id, unnest([actor1, actor2]) AS actor, unnest([actor2, actor1]) AS partner
+        FROM clean_events
     ) USING (pair_id)
     WHERE risk >= 0.35
 ),

@@ -7,7 +7,8 @@ WITH snapshot AS (
 wanted AS (
     SELECT *, unnest((SELECT list(pair_id) FROM snapshot)) AS pair_id
     FROM (
-        SELECT model_name, unnest(feature_names) AS feature, generate_subscripts(feature_names, 1)::INT - 1 AS feature_no
+        SELECT model_name, unnest(feature_names) AS feature,
+               generate_subscripts(feature_names, 1)::INT - 1 AS feature_no
         FROM model_bundles
     )
 ),

@@ -1,6 +1,7 @@
 -- uses: dense_pair_panel, label_inputs
 WITH weeks AS (
-    SELECT *, (sum(n_conflict) OVER (PARTITION BY pair_id ORDER BY event_date ROWS 6 PRECEDING))::BIGINT AS weekly_volume
+    SELECT *,
+           (sum(n_conflict) OVER (PARTITION BY pair_id ORDER BY event_date ROWS 6 PRECEDING))::BIGINT AS weekly_volume
     FROM dense_pair_panel JOIN label_inputs USING (event_date, pair_id)
 ),
 months AS (

@@ -5,8 +5,9 @@ WITH spans AS (
            test_start + n // 6 - 1 AS test_end,
            test_start - 8 AS train_end
     FROM (
-        SELECT unnest([1, 2, 3, 4, 5]) AS fold, *
-        FROM (SELECT min(event_date) AS first_day, count(DISTINCT event_date)::INT AS n FROM label_inputs WHERE is_labelled)
+        SELECT unnest([1, 2, 3, 4, 5]) AS fold, min(event_date) AS first_day, count(DISTINCT event_date)::INT AS n
+        FROM label_inputs
+        WHERE is_labelled
     )
     WHERE n >= 6
 ),

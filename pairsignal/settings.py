@@ -18,14 +18,19 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Lookback:
-    """The period that a run looks at: everything dated ``days`` before ``run_date`` or later."""
+    """The period that a run looks at: everything dated ``days`` before ``run_date`` or later.
+
+    One event dated far in the future would stretch every pair's series to that day. Set ``days_ahead`` to
+    drop events dated more than that many days after the run date.
+    """
 
     run_date: date
     days: int = 180
+    days_ahead: int | None = None
 
     def __post_init__(self) -> None:
-        if self.days < 0:
-            raise ValueError(f"The look-back can't be negative, got {self.days} days.")
+        if min(self.days, self.days_ahead or 0) < 0:
+            raise ValueError(f"Numbers of days can't be negative: {self}.")
 
     @property
     def cutoff(self) -> date:
@@ -34,5 +39,15 @@ class Lookback:
 
     @property
     def cutoff_text(self) -> str:
-        """The cutoff as the feed writes dates, ``yyyyMMdd``."""
-        return self.cutoff.isoformat().replace("-", "")
+        """The cutoff as the feed writes dates."""
+        return day_text(self.cutoff)
+
+    @property
+    def end_text(self) -> str:
+        """The last day inside the period, as the feed writes dates."""
+        return day_text(date.max if self.days_ahead is None else self.run_date + timedelta(self.days_ahead))
+
+
+def day_text(day: date) -> str:
+    """A date as the feed writes it, ``yyyyMMdd``."""
+    return day.isoformat().replace("-", "")

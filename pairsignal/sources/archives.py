@@ -6,7 +6,7 @@ unpacked), ``bad_text`` (not UTF-8, empty or too narrow) and ``ok``. A bad archi
 
 from collections.abc import Mapping
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +42,14 @@ def read_archives(spark: SparkSession, source: Source, base_url: str | None = No
 def read_zip_folder(spark: SparkSession, folder: str, base_url: str | None = None) -> DataFrame:
     """Present the ZIP files below a folder as successful downloads.
 
-    A file's ``url`` is ``base_url`` followed by its path inside the folder, or else its own address.
+    A file's ``url`` is ``base_url`` followed by its path inside the folder, or else its own address. It comes
+    from the scan's metadata, so Spark applies a filter on it to the listing and never reads the other files.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
-    url = F.col("path")
+    url = F.col("_metadata.file_path")
     if base_url is not None:
-        root = unquote(urlsplit(files.to_uri(spark, folder)).path).rstrip("/")
-        without_host = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
+        root = urlsplit(files.to_uri(spark, folder)).path.rstrip("/")
+        without_host = F.regexp_replace(url, r"\A[^:/]+:(//[^/]*)?", "")
         url = F.concat(F.lit(base_url.rstrip("/")), F.substr(without_host, F.lit(len(root) + 1)))
     return reader.load(folder).select(
         url.alias("url"), F.expr("modificationTime AS fetched_at"), F.expr("200 AS http_status"), "content"

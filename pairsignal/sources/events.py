@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pairsignal.errors import MissingInputError
 from pairsignal.sources import files
+from pairsignal.sources.csv import read_csv
 from pairsignal.sources.parquet import Source, read_table
 from pairsignal.sources.versioned import is_versioned, read_versioned
 
@@ -31,19 +32,6 @@ NEWS_EVENT_TYPES = {
 }
 NEWS_EVENTS = ", ".join(f"{name} {kind}" for name, kind in NEWS_EVENT_TYPES.items())
 
-_LOSSLESS_CSV = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
-
-# Values may hold line breaks, so a CSV file can't be split between tasks. This keeps each file small.
-_ROWS_PER_CSV_FILE = 1_000_000
-
 Actors = Source | Sequence[str]
 """The watched actors: a table with the column ``actor``, its path, or the codes themselves."""
 
@@ -60,17 +48,11 @@ def read_events(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.schema(NEWS_EVENTS).parquet(source)
 
 
-def write_events_csv(events: DataFrame, folder: str) -> None:
-    """Overwrite a folder of CSV files. Every value survives, except that empty text becomes null."""
-    writer = events.write.mode("overwrite").options(**_LOSSLESS_CSV, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
-    writer.csv(folder, emptyValue="", lineSep="\n")
-
-
 def read_events_csv(spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Read CSV files that hold the given columns, in that order, with their declared types."""
     files.require(spark, path, "the raw event files")
     schema = ", ".join(f"`{name}` {NEWS_EVENT_TYPES.get(name, 'string')}" for name in columns)
-    return spark.read.schema(schema).options(**_LOSSLESS_CSV).csv(path, multiLine=True, mode="FAILFAST")
+    return read_csv(spark, path, schema, check_header=False)
 
 
 def read_watched(spark: SparkSession, actors: Actors) -> DataFrame:

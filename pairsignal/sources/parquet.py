@@ -30,8 +30,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_measured(rows: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``write_table``, and compute named aggregates of the rows in the same pass."""
+def write_measured(rows: DataFrame, path: str, *aliased: Column, **named: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``write_table``, and compute aggregates of the rows in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *[column.alias(name) for name, column in aggregates.items()])
+    observed = rows.observe(observation, *aliased, *[column.alias(name) for name, column in named.items()])
     return write_table(observed, path), observation.get

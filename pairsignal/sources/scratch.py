@@ -40,6 +40,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and compute named aggregates of the rows in the same pass."""
-    return write_measured(rows, scratch_path(rows.sparkSession), **aggregates)
+def materialize_measured(rows: DataFrame, *aliased: Column, **named: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and compute aggregates of the rows in the same pass."""
+    return write_measured(rows, scratch_path(rows.sparkSession), *aliased, **named)

@@ -3,7 +3,7 @@
 Spark's own overwrite removes the old files before the new ones are complete. Here a change is written to
 a new folder, and then one small file names the folders that make up the table::
 
-    data/<commit>/part=<partition>/*.parquet
+    data/v7-<unique>/part=<partition>/*.parquet
     versions/0000000007.json
 
 A job that stops half-way leaves the last version readable, and partitions that a change doesn't touch are
@@ -65,11 +65,13 @@ class VersionedTable:
         wanted = stored if partitions is None else partitions
         return self._scan((folder, name) for name in wanted for folder in stored.get(name, ()))
 
-    def commit(self, rows: DataFrame, drop: Iterable[str] = (), **notes: Any) -> DataFrame:
-        """In one step, empty the partitions in ``drop``, add ``rows`` and update the notes.
+    def read_added(self) -> DataFrame:
+        """The rows that the last change added."""
+        stored, newest = self._state["partitions"], self._state.get("added")
+        return self._scan((newest, name) for name, folders in stored.items() if newest in folders)
 
-        Returns the added rows as stored.
-        """
+    def commit(self, rows: DataFrame, drop: Iterable[str] = (), **notes: Any) -> None:
+        """In one step, empty the partitions in ``drop``, add ``rows`` and update the notes."""
         folder = files.OwnFolder(self.spark, f"{self.root}/data", f"v{self.version + 1}")
         self._own_folders.append(folder)
         keyed = rows.select(*column_names(self._schema), self._partition.alias("part"))
@@ -84,13 +86,13 @@ class VersionedTable:
         state = {
             "version": self.version + 1,
             "schema": self._schema,
+            "added": folder.name,
             "partitions": partitions,
             "notes": {**self.notes, **notes},
         }
         files.publish_text(self.spark, f"{self.root}/versions/{state['version']:010d}.json", json.dumps(state))
         self._state = state
         self._remove_own_stale_folders()
-        return self._scan((folder.name, name) for name in written)
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute incoming rows once, and name the stored partitions that they fall into."""
@@ -129,10 +131,29 @@ def is_versioned(spark: SparkSession, root: str) -> bool:
 
 def read_versioned(spark: SparkSession, root: str) -> DataFrame:
     """The last finished version of a table that some job keeps."""
+    return VersionedTable(spark, root, _finished_state(spark, root)["schema"]).read()
+
+
+def stale_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders that the last version no longer uses: expired days, replaced rows and stopped changes.
+
+    A run removes only files that it wrote itself, so these are for the storage's own clean-up.
+    """
+    state = _finished_state(spark, root)
+    return [
+        f"{root}/data/{folder}/{name}"
+        for folder in files.list_names(spark, f"{root}/data")
+        if int(folder.partition("-")[0].removeprefix("v")) <= state["version"]
+        for name in files.list_names(spark, f"{root}/data/{folder}")
+        if folder not in state["partitions"].get(name.removeprefix(_PARTITION_PREFIX), ())
+    ]
+
+
+def _finished_state(spark: SparkSession, root: str) -> dict[str, Any]:
     state = _latest_state(spark, root)
     if state is None:
         raise MissingInputError(f"Can't find a finished table at {root}.")
-    return VersionedTable(spark, root, state["schema"]).read()
+    return state
 
 
 def _latest_state(spark: SparkSession, root: str) -> dict[str, Any] | None:

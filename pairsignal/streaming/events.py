@@ -71,15 +71,17 @@ def keep_intraday_pulse(events: DataFrame, store: str, pace: Pace = Pace()) -> S
     table = pulse_table(events.sparkSession, store)
 
     def update(batch: DataFrame, number: int) -> None:
-        # Events are summed per slide first; only those sums are repeated for the windows that overlap.
+        # Events are summed per slide and gathered by pair first, so the overlapping copies aren't shuffled.
         slides = batch.groupBy("pair_id", F.window("published_at", PULSE_SLIDE).start.alias("slide")).agg(
             F.expr("count(*) AS n_events"),
             F.expr("sum(is_conflict) AS n_conflict"),
             F.expr("avg(tone) AS avg_tone"),
             F.expr("sum(mentions) AS n_mentions"),
         )
-        windows = slides.select("*", F.window("slide", PULSE_WINDOW, PULSE_SLIDE)).selectExpr(
-            "*", "window.start AS window_start", "window.end AS window_end"
+        windows = (
+            slides.repartition("pair_id")
+            .select("*", F.window("slide", PULSE_WINDOW, PULSE_SLIDE))
+            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
         )
         table.merge(_sum_windows(windows), _sum_windows, batch=number)
 

@@ -9,7 +9,7 @@ from pairsignal.functions.parsing import parse_stamp
 from pairsignal.operators.cleaning import mark_selected, type_events
 from pairsignal.settings import Lookback
 from pairsignal.sources.archives import FIELD_POSITIONS, Positions, unpack_events
-from pairsignal.sources.manifest import EVENT_ARCHIVE_MARK, file_name, is_recent_file, select_archives
+from pairsignal.sources.manifest import file_name, is_recent_file, select_archives
 from pairsignal.sources.parquet import column_names, read_table
 from pairsignal.sources.versioned import VersionedTable
 from pairsignal.streaming.runner import Pace, start, start_updating
@@ -35,7 +35,8 @@ def collect_events(
 
     Both go through one file sink, so each archive is unpacked once and is stored exactly once.
     """
-    wanted = archives.where(F.col("url").contains(EVENT_ARCHIVE_MARK) & is_recent_file(lookback))
+    as_listed = select_archives(archives.withColumnRenamed("url", "line"), lookback)
+    wanted = as_listed.selectExpr("line AS url", "http_status", "content")
     marked = mark_selected(unpack_events(wanted, positions), watched, lookback)
     rows = type_events(marked.where("status <> 'ok' OR (is_selected AND actor1 <> actor2)"))
     writer = rows.select(*column_names(_UNPACKED)).writeStream.format("parquet").partitionBy("status")

@@ -12,7 +12,7 @@ from pairsignal.model.bundle import Bundle
 from pairsignal.model.scoring import score
 from pairsignal.operators.features import features_from, first_day_needed, unlabelled_features
 from pairsignal.operators.labels import Thresholds, is_labelled, with_escalation_label
-from pairsignal.operators.panel import EMPTY_CALENDAR, Calendar, Panel, daily_rollup, materialize_days, merge_rollups
+from pairsignal.operators.panel import EMPTY_CALENDAR, Calendar, Panel, daily_rollup, merge_rollups
 from pairsignal.settings import HORIZON_DAYS
 from pairsignal.sources.versioned import VersionedTable
 from pairsignal.streaming.runner import Pace, has_batch, start_updating
@@ -39,7 +39,7 @@ class StoredPanel:
 
     def take_in(self, events: DataFrame, number: int) -> Panel:
         """Add a batch of cleaned events, unless that was done before a stop, and return the batch's rollup."""
-        fresh = Panel(*materialize_days(daily_rollup(events)))
+        fresh = Panel.stored(daily_rollup(events))
         if not has_batch(self._table, number):
             span = _calendar_notes(self.calendar.spanning(fresh.calendar))
             self._table.merge(fresh.active_days, merge_rollups, batch=number, **span)

@@ -45,8 +45,8 @@ def expected_waterfall(pair: str, rank: int, values: tuple) -> list[dict]:
     margins = BASE_VALUE + np.cumsum([share for _, _, share in parts])
     shared = {"pair_id": pair, "risk_rank": rank, "base_value": BASE_VALUE}
     return [
-        {**shared, "step": step, "feature": name, "feature_value": value, "contribution": share, "running_margin": total}
-        for step, ((name, value, share), total) in enumerate(zip(parts, margins), 1)
+        {**shared, "step": step, "feature": name, "feature_value": value, "contribution": share, "running_margin": end}
+        for step, ((name, value, share), end) in enumerate(zip(parts, margins), 1)
     ]
 
 

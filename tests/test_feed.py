@@ -18,7 +18,7 @@ from pairsignal.sources.archives import SHIFTED_FIELD_POSITIONS, read_archives
 from pairsignal.sources.events import EVENT_COLUMNS
 from tests import brute_force, sample_data
 from tests.sample_data import HOST, archive_line, event, zipped
-from tests.support import assert_same_rows, stated, stopping_at_commit
+from tests.support import assert_same_rows, frame, stated, stopping_at_commit
 
 ONE_EVENT = zipped(archive_line(event(1, date(2024, 3, 20))))
 
@@ -150,6 +150,19 @@ def test_collection_from_a_text_manifest_and_a_mirror_folder(spark, tmp_path):
     assert found.table.collect() == [("20240320", "AAA", "CCC", "4", "-5", "2", "-6")]
 
 
+def test_files_before_the_period_are_never_read(spark, settings, tmp_path):
+    recent, old = (tmp_path / "zips" / f"{day}000000.export.CSV.zip" for day in ("20240320", "20230320"))
+    recent.parent.mkdir()
+    recent.write_bytes(ONE_EVENT)
+    old.write_bytes(ONE_EVENT * 100)
+    # Reading the old file would now fail the job.
+    settings({"spark.sql.sources.binaryFile.maxLength": str(len(ONE_EVENT))})
+    manifest = frame(spark, "feed_manifest", [{"line_no": 1, "line": f"{HOST}/{recent.name}"}])
+    archives = read_archives(spark, str(recent.parent), HOST)
+    outcome = collect.collect_events(spark, manifest, archives, ["AAA", "CCC"], PERIOD, f"{tmp_path}/events")
+    assert outcome.report["events_kept"] == 1
+
+
 def test_collection_stops_without_a_manifest(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingInputError, match="manifest"):
         collect.collect_events(spark, f"{tmp_path}/none", awkward_dir, ["AAA"], PERIOD, f"{tmp_path}/events")

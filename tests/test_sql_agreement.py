@@ -51,6 +51,14 @@ def test_on_a_few_days(spark, tmp_path, name, last_day):
     assert_same_table(QUERIES[name](spark, data_dir), stated(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["quarantine_events", "actor_exposure"])
+def test_when_the_empty_code_is_watched(spark, tmp_path, name):
+    tables = sample_data.awkward_tables()
+    tables["watched_actors"].append({"actor": ""})
+    data_dir = sample_data.write_tables(tmp_path, tables)
+    assert_same_table(QUERIES[name](spark, data_dir), stated(data_dir, name))
+
+
 @pytest.mark.parametrize("name", ["quarantine_events", "threshold_history", "export_feature_csv", "threat_tiers"])
 def test_with_nothing_broadcast_and_many_tasks(spark, awkward_dir, settings, many_partitions, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.pairsignal.broadcastLimitBytes": "0"})

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pairsignal import MissingInputError
 from pairsignal.designs import CURRENT, EARLIER
 from pairsignal.sources import scratch, versioned
-from pairsignal.sources.events import EVENT_COLUMNS, FEED_COLUMN_NAMES, read_events, write_events_csv
+from pairsignal.sources.csv import write_csv
+from pairsignal.sources.events import EVENT_COLUMNS, FEED_COLUMN_NAMES, read_events
 from pairsignal.sources.feature_tables import read_features, write_features_csv
 from pairsignal.sources.versioned import VersionedTable, read_versioned
 from tests.sample_data import event, instant
@@ -19,14 +20,14 @@ from tests.support import assert_same_rows, frame, stated
 
 def test_any_text_survives_the_csv_hand_over(spark, tmp_path):
     # Hostile values, made up for the test.
-    pieces = [*" ,'\"\\\n\r\t#ü𝐀0\ufeff", '""', "\r\n", "NaN", "null"]
+    pieces = [*" ,'\"\\\n\r\t#ü𝐀0\ufeff\x00\x1a\x85", '""', "\r\n", "NaN", "null"]
     rng, day = random.Random(1), date(2024, 3, 1)
     rows = [event(0, day, source_url="x" * 100_000), event(1, day, **dict.fromkeys(EVENT_COLUMNS))]
     for number in range(3000):
         texts = {name: "".join(rng.choices(pieces, k=rng.randrange(4))) for name in (*EVENT_COLUMNS, "source_url")}
         rows.append(event(number, day, published_at=instant(day) + timedelta(microseconds=number), **texts))
     for _ in range(2):
-        write_events_csv(frame(spark, "news_events", rows).repartition(3), str(tmp_path))
+        write_csv(frame(spark, "news_events", rows).repartition(3), str(tmp_path))
     expected = [{name: None if value == "" else value for name, value in row.items()} for row in rows]
     assert_same_rows(read_events(spark, str(tmp_path)), expected)
 
@@ -109,6 +110,7 @@ def test_a_run_removes_only_stale_files_of_its_own(spark, tmp_path, monkeypatch)
     for count in (2, 3, 4):
         table.commit(spark.range(count), drop=table.partitions)
     assert sorted(folder.name.split("-")[0] for folder in (tmp_path / "data").iterdir()) == ["v1", "v3", "v4"]
+    assert [path.split("/")[-2][:2] for path in versioned.stale_folders(spark, str(tmp_path))] == ["v1", "v3"]
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, settings, tmp_path):

@@ -26,10 +26,19 @@ def test_quarantine_keeps_whole_rows_and_counts_the_reasons(spark, awkward_dir,
     data = Dataset(spark, awkward_dir)
     outcome = event_stores.quarantine_events(spark, data.raw_events, data.watched, PERIOD, str(tmp_path))
     assert outcome.table.columns == [*data.raw_events.columns, "reason"]
-    assert outcome.report == Counter(stated(awkward_dir, "quarantine_events")["reason"].to_pylist())
+    assert Counter(outcome.report) == Counter(stated(awkward_dir, "quarantine_events")["reason"].to_pylist())
     assert sum(outcome.report.values()) + data.events().count() == len(EVENTS)
 
 
+def test_events_far_ahead_are_dropped_only_on_request(spark, tmp_path):
+    days = (date(2024, 6, 30), date(2024, 7, 1), date(2099, 1, 1))
+    events = frame(spark, "news_events", [sample_data.event(1, day) for day in days])
+    for days_ahead, n_dropped in ((None, 0), (1, 2)):
+        period = Lookback(PERIOD.run_date, days_ahead=days_ahead)
+        outcome = event_stores.quarantine_events(spark, events, ["AAA", "CCC"], period, str(tmp_path))
+        assert outcome.report["too_far_ahead"] == outcome.table.count() == n_dropped
+
+
 def test_upserts_in_any_order_and_after_a_stop_give_one_table(spark, awkward_dir, tmp_path):
     store, buckets = str(tmp_path), event_stores.IdBuckets(run_length=1000, count=4)
     event_stores.upsert_events(spark, published(spark, date(2024, 6, 15), date.max), store, buckets)
