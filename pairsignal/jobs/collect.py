@@ -1,7 +1,9 @@
 """Stage 1: from the feed's host to raw events."""
 
+from typing import Any
+
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsignal.errors import MissingInputError
@@ -20,6 +22,8 @@ from pairsignal.sources.web import FetchPolicy, download_archives, download_mani
 LEDGER = "url string, status string, loaded_in_run int, n_events bigint"
 COLLECTED_EVENTS = ", ".join(["url string", "run int", *(f"{name} string" for name in EVENT_COLUMNS)])
 
+_SKIPPED = ("missing", *FAILURES)
+
 
 def download_feed(
     spark: SparkSession, manifest_url: str, lookback: Lookback, output: str, policy: FetchPolicy = FetchPolicy()
@@ -49,13 +53,10 @@ def decode_archives(
 
     The stored table also has one row for each skipped archive, with its ``status``.
     """
-    stored, counts = write_measured(
-        unpack_events(read_archives(spark, archives), positions),
-        output,
-        **{status: F.expr(f"count_if(status = '{status}')") for status in ("ok", *FAILURES)},
-    )
+    unpacked = unpack_events(read_archives(spark, archives), positions)
+    stored, seen = write_measured(unpacked, output, *_skip_summary(), events=F.count("row_no"))
     events = stored.where("status = 'ok'").drop("status")
-    return finish("decode", events, events_decoded=counts.pop("ok"), files_skipped=_warn_of_skipped(counts, output))
+    return finish("decode", events, events_decoded=seen["events"], files_skipped=_warn_of_skipped(seen))
 
 
 def collect_events(
@@ -75,15 +76,14 @@ def collect_events(
     """
     listed = select_archives(read_manifest(spark, manifest), lookback).select("url")
     unpacked = _unpack_listed(listed, archives, watched, lookback, positions)
-    status_output = status_output or scratch_path(spark, "archive_status")
-    _, counts = write_measured(
+    _, seen = write_measured(
         _archive_outcomes(listed, unpacked),
-        status_output,
+        status_output or scratch_path(spark),
+        *_skip_summary(),
         files_selected=F.count("*"),
         events_kept=F.expr("coalesce(sum(n_events), 0)"),
-        **{status: F.expr(f"count_if(status = '{status}')") for status in ("missing", *FAILURES)},
     )
-    report = {name: counts.pop(name) for name in ("files_selected", "events_kept")}
+    report = {name: seen[name] for name in ("files_selected", "events_kept")}
 
     events = unpacked.where("is_selected").join(listed, "url").select(*EVENT_COLUMNS)
     if report["events_kept"]:
@@ -91,7 +91,7 @@ def collect_events(
         events = read_events_csv(spark, output)
     else:
         log.warning("No event of the period is between watched actors; %s is left as it was.", output)
-    return finish("collect", events, **report, files_skipped=_warn_of_skipped(counts, status_output))
+    return finish("collect", events, **report, files_skipped=_warn_of_skipped(seen))
 
 
 def resume_collection(
@@ -136,7 +136,7 @@ def read_collected(spark: SparkSession, store: str) -> DataFrame:
 
 def _collection_tables(spark: SparkSession, store: str) -> tuple[VersionedTable, VersionedTable]:
     ledger = VersionedTable(spark, f"{store}/ledger", LEDGER)
-    return ledger, VersionedTable(spark, f"{store}/events", COLLECTED_EVENTS, F.col("run"))
+    return ledger, VersionedTable(spark, store, COLLECTED_EVENTS, F.col("run"))
 
 
 def _unpack_listed(
@@ -155,8 +155,19 @@ def _archive_outcomes(listed: DataFrame, unpacked: DataFrame) -> DataFrame:
     return listed.join(opened, "url", "left").fillna({"status": "missing", "n_events": 0})
 
 
-def _warn_of_skipped(counts: dict[str, int], listed_at: str) -> dict[str, int]:
-    skipped = {status: count for status, count in counts.items() if count}
-    if skipped:
-        log.warning("Skipped archives by status: %s. They are listed in %s.", skipped, listed_at)
-    return skipped
+def _skip_summary() -> list[Column]:
+    """An aggregate for each reason to skip an archive: how often it applies, and one such url."""
+    return [
+        F.expr(f"struct(count_if(status = '{status}'), max(if(status = '{status}', url, NULL))) AS {status}")
+        for status in _SKIPPED
+    ]
+
+
+def _warn_of_skipped(summary: dict[str, Any]) -> dict[str, int]:
+    counts = {}
+    for status in _SKIPPED:
+        count, example = summary[status]
+        if count:
+            log.warning("Skipped %d archives as %s, such as %s", count, status, example)
+            counts[status] = count
+    return counts

@@ -40,8 +40,8 @@ def run_all_stages(
     events, features, model, ranking = (f"{folder}/{name}" for name in ("events", "features", "model", "ranking"))
     reports = {}
 
-    def stage(name: str, run: Callable[[], Report]) -> Report:
-        reports[name] = _run_once(spark, f"{folder}/finished/{name}.json", run)
+    def stage(name: str, output: str, run: Callable[[], Report]) -> Report:
+        reports[name] = _run_once(spark, f"{folder}/finished/{name}.json", output, run)
         return reports[name]
 
     def collect() -> Report:
@@ -54,18 +54,20 @@ def run_all_stages(
     def fit() -> Report:
         return {"n_trees": len(fit_final_model(spark, features, model, boosting=boosting).forest.trees)}
 
-    if not stage("collect", collect)["events_kept"] or not stage("features", build)["n_labelled"]:
+    if not stage("collect", events, collect)["events_kept"] or not stage("features", features, build)["n_labelled"]:
         log.warning("No day has a label yet, so there is no model to rank with.")
         return finish("all stages", spark.createDataFrame([], RANKING), **reports)
-    stage("train", fit)
-    stage("rank", lambda: publish_ranking(spark, features, model, ranking).report)
+    stage("train", model, fit)
+    stage("rank", ranking, lambda: publish_ranking(spark, features, model, ranking).report)
     return finish("all stages", read_table(spark, ranking, RANKING, "the ranking"), **reports)
 
 
-def _run_once(spark: SparkSession, marker: str, run: Callable[[], Report]) -> Report:
-    """Run a stage and keep its report in ``marker``, unless that is already there."""
+def _run_once(spark: SparkSession, marker: str, output: str, run: Callable[[], Report]) -> Report:
+    """Run a stage unless ``marker`` holds its report. One that had nothing to write is tried again next time."""
     if files.exists(spark, marker):
         log.info("Skipping a finished stage, see %s.", marker)
-    else:
-        files.publish_text(spark, marker, json.dumps(run()))
-    return json.loads(files.read_text(spark, marker))
+        return json.loads(files.read_text(spark, marker))
+    report = run()
+    if files.exists(spark, output):
+        files.publish_text(spark, marker, json.dumps(report))
+    return report

@@ -27,7 +27,7 @@ CHANGE_KINDS = ("inserted", "features", "label", "none")
 
 def read_panel(spark: SparkSession, events: Source, watched: Actors, lookback: Lookback) -> Panel:
     """Open raw events, clean them and roll them up."""
-    return build_panel(clean_events(read_events(spark, events), read_watched(spark, watched), lookback))
+    return build_panel(read_events(spark, events), read_watched(spark, watched), lookback)
 
 
 def build_feature_table(
@@ -43,6 +43,8 @@ def build_feature_table(
 
     The current design learns its label's thresholds from the events, unless frozen ones are given.
     """
+    if thresholds and not thresholds.n_rows:
+        raise ValueError("The frozen thresholds were learned from no rows.")
     panel = read_panel(spark, events, watched, lookback)
     if design == EARLIER:
         features, learned = earlier_feature_table(panel), {}

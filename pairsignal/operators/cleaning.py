@@ -19,7 +19,7 @@ REJECTION_REASONS = ("missing_actor", "unwatched_actor", "bad_date", "before_cut
 
 
 def is_in_period(lookback: Lookback) -> Column:
-    """Whether the text in ``event_date`` names a real day from the cutoff on."""
+    """Whether the text in ``event_date`` names a real day of the period."""
     # Real dates sort as their text does, and the comparison of text reaches the Parquet reader.
     is_recent = F.expr(f"event_date BETWEEN '{lookback.cutoff_text}' AND '{lookback.end_text}'")
     # Nearly all other rows name a day up to the run date, which is quicker to look up than to parse.

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pairsignal.designs import DAILY_MEASURES, KEY
 from pairsignal.functions.frames import IN_ORDER
 from pairsignal.functions.pairs import first_code_length, pair_actors
+from pairsignal.operators.cleaning import clean_events, is_in_period, keep_watched, type_events
+from pairsignal.operators.joins import fits_broadcast
 from pairsignal.operators.partitioning import task_count
-from pairsignal.settings import UNLABELLED_DAYS
+from pairsignal.settings import UNLABELLED_DAYS, Lookback
 from pairsignal.sources.scratch import materialize_measured
 
 # Fewer rows of pairs and days than this aren't worth a task of their own.
@@ -119,9 +121,9 @@ class Panel:
         return pairs.select("pair_id", pair_actors().alias("actors"))
 
 
-def daily_rollup(events: DataFrame, *more_aggregates: Column) -> DataFrame:
+def daily_rollup(events: DataFrame, *more_aggregates: Column, more_keys: Sequence[Column] = ()) -> DataFrame:
     """Volume, conflict volume, mean impact, mean tone and mentions of cleaned events, per day and pair."""
-    return events.groupBy(*KEY).agg(
+    return events.groupBy(*KEY, *more_keys).agg(
         F.expr("count(*) AS n_events"),
         F.expr("sum(is_conflict) AS n_conflict"),
         F.expr("avg(impact) AS avg_impact"),
@@ -148,9 +150,23 @@ def pooled_mean(name: str) -> Column:
     return F.expr(f"if(count(*) = 1, max({name}), sum({name} * n_events) / sum(n_events)) AS {name}")
 
 
-def build_panel(events: DataFrame) -> Panel:
-    """Roll cleaned events up and store the result, so that no later step reads them again."""
-    return Panel.stored(daily_rollup(events, F.min(first_code_length()).alias("first_code_length")))
+def watched_rollup(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -> DataFrame:
+    """Clean raw events and roll them up, keeping ``first_code_length`` as the way back to a pair's actors.
+
+    A list small enough to broadcast filters the events as they are read. A larger one takes shuffles, so it
+    is applied to the rollup instead, and no event is ever shuffled.
+    """
+    code_length = F.min(first_code_length()).alias("first_code_length")
+    if fits_broadcast(watched):
+        return daily_rollup(clean_events(raw_events, watched, lookback), code_length)
+    events = type_events(raw_events.where("actor1 <> actor2").where(is_in_period(lookback)))
+    actors = [F.expr("least(actor1, actor2) AS actor1"), F.expr("greatest(actor1, actor2) AS actor2")]
+    return merge_rollups(keep_watched(daily_rollup(events, more_keys=actors), watched), code_length)
+
+
+def build_panel(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -> Panel:
+    """Store the rollup of the watched pairs, so that no later step reads the events again."""
+    return Panel.stored(watched_rollup(raw_events, watched, lookback))
 
 
 def fill_idle_days(rows: DataFrame, measures: Sequence[str], calendar: Calendar | None = None) -> DataFrame:

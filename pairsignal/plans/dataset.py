@@ -68,7 +68,7 @@ class Dataset:
     @cached_property
     def panel(self) -> Panel:
         """The cleaned events, rolled up."""
-        return build_panel(self.events())
+        return build_panel(self.raw_events, self.watched, self.lookback)
 
     @cached_property
     def bundle(self) -> Bundle:

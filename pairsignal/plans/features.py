@@ -10,7 +10,7 @@ from pairsignal.functions.clock import utc_midnight
 from pairsignal.jobs import features as feature_jobs
 from pairsignal.operators import encoding, windows
 from pairsignal.operators.features import feature_table
-from pairsignal.operators.panel import daily_rollup
+from pairsignal.operators.panel import watched_rollup
 from pairsignal.plans.dataset import PERIOD, Dataset
 from pairsignal.settings import Lookback
 from pairsignal.sources.scratch import scratch_path
@@ -18,7 +18,8 @@ from pairsignal.sources.scratch import scratch_path
 
 def daily_pair_rollup(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Each pair's volume, conflict volume, mean impact, mean tone and mentions on its days with events."""
-    return daily_rollup(Dataset(spark, data_dir, lookback).events())
+    data = Dataset(spark, data_dir)
+    return watched_rollup(data.raw_events, data.watched, lookback).drop("first_code_length")
 
 
 def dense_pair_panel(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:

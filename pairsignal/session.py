@@ -12,8 +12,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Idle days are filled in after the shuffle, so a small shuffle partition can be a lot of work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike INT96, this type has Parquet statistics, so filters on publication time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

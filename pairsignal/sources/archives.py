@@ -46,7 +46,7 @@ def read_zip_folder(spark: SparkSession, folder: str, base_url: str | None = Non
     from the scan's metadata, so Spark applies a filter on it to the listing and never reads the other files.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
-    url = F.col("_metadata.file_path")
+    url = F.regexp_replace("_metadata.file_path", r"\Afile:/+", "file:///")
     if base_url is not None:
         root = urlsplit(files.to_uri(spark, folder)).path.rstrip("/")
         without_host = F.regexp_replace(url, r"\A[^:/]+:(//[^/]*)?", "")

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from pairsignal.errors import MissingInputError
 
+# Spark ignores names that begin like this.
+_HIDDEN = ("_", ".")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,17 +45,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(target):
         return []
     names = (status.getPath().getName() for status in system.listStatus(target))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def first_name(spark: SparkSession, path: str) -> str:
-    """The name of a file, or of some visible entry of a folder, without listing it all. May be empty."""
+    """The name of a file, or of some visible file below a folder, without listing it all. May be empty."""
     system, target = _resolve(spark, path)
     entries = system.listStatusIterator(target)
     while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.startswith(_HIDDEN):
+            continue
+        if found := first_name(spark, entry.getPath().toString()) if entry.isDirectory() else name:
+            return found
     return ""
 
 

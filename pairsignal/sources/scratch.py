@@ -5,6 +5,9 @@ and later steps get column pruning and true sizes for planning joins.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +17,8 @@ from pairsignal.sources.parquet import write_measured, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("scratch_clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -31,10 +36,21 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), "pairsignal")
-    folder.remove_at_exit()
+    if clean_up := _clean_up.get():
+        clean_up.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return f"{folder.path}/{label}"
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for jobs that run without end."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as stored, without their lineage."""
     return write_table(rows, scratch_path(rows.sparkSession))

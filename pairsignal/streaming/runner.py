@@ -10,6 +10,7 @@ from pairsignal.operators.cleaning import clean_events
 from pairsignal.settings import Lookback
 from pairsignal.sources import files
 from pairsignal.sources.events import NEWS_EVENTS, Actors, read_watched
+from pairsignal.sources.scratch import short_lived_scratch
 from pairsignal.sources.versioned import VersionedTable
 
 
@@ -55,7 +56,8 @@ def start_updating(
 
     def update_once(batch: DataFrame, number: int) -> None:
         if not has_batch(table, number):
-            update(batch, number)
+            with short_lived_scratch():
+                update(batch, number)
 
     return start(stream.writeStream.foreachBatch(update_once), table.root, pace)
 

@@ -88,7 +88,9 @@ def keep_matured_labels(events: DataFrame, frozen: Thresholds, store: str, pace:
     """
     if not frozen.n_rows:
         raise ValueError("The frozen thresholds were learned from no rows.")
-    table = matured_labels_table(events.sparkSession, store)
+    table, thresholds = matured_labels_table(events.sparkSession, store), [frozen.alpha, frozen.v_critical]
+    if table.notes.get("thresholds", thresholds) != thresholds:
+        raise ValueError(f"The labels at {store} were made with the thresholds {table.notes['thresholds']}.")
     history = StoredPanel(events.sparkSession, f"{store}/rollup")
 
     def update(batch: DataFrame, number: int) -> None:
@@ -103,7 +105,7 @@ def keep_matured_labels(events: DataFrame, frozen: Thresholds, store: str, pace:
             days = days.unionByName(unlabelled_features(newcomers).where(f"event_date < DATE '{start}'"))
         matured = with_escalation_label(days.where(is_labelled(calendar)), frozen, calendar)
         revised_weeks = [week for week in table.partitions if week >= str(start)]
-        table.commit(matured, drop=revised_weeks, batch=number, **_calendar_notes(calendar))
+        table.commit(matured, drop=revised_weeks, batch=number, thresholds=thresholds, **_calendar_notes(calendar))
 
     return start_updating(events.select(*_NEEDED_COLUMNS), table, update, pace)
 

@@ -7,7 +7,8 @@ import pytest
 from pairsignal.operators import alerts, windows
 from pairsignal.operators.encoding import training_matrix
 from pairsignal.operators.features import feature_table
-from pairsignal.operators.panel import daily_rollup
+from pairsignal.operators.joins import BROADCAST_LIMIT_SETTING
+from pairsignal.operators.panel import watched_rollup
 from pairsignal.plans import evaluation
 from pairsignal.plans.dataset import Dataset
 
@@ -31,12 +32,19 @@ def plan_of(capsys, settings):
 
 
 def test_the_rollup_prunes_its_scan_and_aggregates_before_its_one_shuffle(data, plan_of):
-    plan = plan_of(daily_rollup(data.events()))
+    plan = plan_of(watched_rollup(data.raw_events, data.watched, data.lookback))
     assert "GreaterThanOrEqual(event_date,20240101)" in plan
     assert not re.search("source_url|published_at|Python", plan)
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
 
 
+def test_a_list_too_large_to_broadcast_is_joined_after_the_rollup(data, plan_of, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+    plan = plan_of(watched_rollup(data.raw_events, data.watched, data.lookback))
+    first_stage = plan.partition("news_events")[0].rpartition("Exchange")[2]
+    assert "partial_count" in first_stage and "Broadcast" not in plan
+
+
 def test_idle_days_windows_labels_and_pair_history_share_one_shuffle(data, plan_of):
     plan = plan_of(training_matrix(feature_table(data.panel)))
     assert plan.count("Exchange") == 1 and not re.search("Join|Python", plan)

@@ -59,7 +59,9 @@ def test_when_the_empty_code_is_watched(spark, tmp_path, name):
     assert_same_table(QUERIES[name](spark, data_dir), stated(data_dir, name))
 
 
-@pytest.mark.parametrize("name", ["quarantine_events", "threshold_history", "export_feature_csv", "threat_tiers"])
+@pytest.mark.parametrize(
+    "name", ["clean_events", "quarantine_events", "threshold_history", "export_feature_csv", "threat_tiers"]
+)
 def test_with_nothing_broadcast_and_many_tasks(spark, awkward_dir, settings, many_partitions, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.pairsignal.broadcastLimitBytes": "0"})
     assert_same_table(QUERIES[name](spark, awkward_dir), stated(awkward_dir, name))

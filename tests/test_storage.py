@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsignal import MissingInputError
 from pairsignal.designs import CURRENT, EARLIER
-from pairsignal.sources import scratch, versioned
+from pairsignal.sources import files, scratch, versioned
 from pairsignal.sources.csv import write_csv
 from pairsignal.sources.events import EVENT_COLUMNS, FEED_COLUMN_NAMES, read_events
 from pairsignal.sources.feature_tables import read_features, write_features_csv
@@ -120,6 +120,14 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, settings,
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    earlier = scratch.materialize(spark.range(1))
+    with scratch.short_lived_scratch():
+        inside = scratch.materialize(spark.range(2)).inputFiles()
+    assert inside and not any(files.exists(spark, file) for file in inside)
+    assert ids(earlier) == [0]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

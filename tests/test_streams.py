@@ -90,6 +90,8 @@ def test_matured_labels_are_revised_and_never_early(spark, awkward_dir, cleaned,
     assert read_versioned(spark, store).selectExpr("max(event_date)").first()[0] == date(2024, 4, 22)
     signals.keep_matured_labels(cleaned, frozen, store).awaitTermination()
     assert_same_rows(read_versioned(spark, store), stated(awkward_dir, "stream_matured_labels"))
+    with pytest.raises(ValueError, match="were made with"):
+        signals.keep_matured_labels(cleaned, Thresholds(1.0, 2.0, n_rows=1), store)
 
 
 def test_overdue_archives_when_listings_and_answers_come_apart(spark, awkward_dir, tmp_path, store):
