@@ -3,7 +3,7 @@
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pairsignal.functions.clock import utc_day, utc_midnight
@@ -49,20 +49,12 @@ def upsert_events(spark: SparkSession, events: Source, store: str, buckets: IdBu
         raise ValueError(f"The store at {store} was made with the buckets {table.notes['buckets']}.")
 
     versions = read_events(spark, events).withColumn("first_published_at", F.col("published_at"))
-    months = (
-        versions.groupBy(F.trunc(utc_day("published_at"), "month").alias("start"))
-        .agg(
-            F.expr("string(sum(CAST(xxhash64(event_id, published_at) >> 16 AS DECIMAL(15, 0)))) AS checksum"),
-            F.collect_set(bucket).alias("buckets"),
-        )
-        .collect()
-    )
-    merged = table.notes.get("months", {})
-    pending = [month for month in sorted(months) if merged.get(str(month.start)) != month.checksum]
+    months, merged = _monthly_batches(versions, bucket), table.notes.get("months", {})
+    pending = [month for month in months if merged.get(month.name) != month.checksum]
     for month in pending:
-        batch = _published_between(versions, month.start, (month.start + timedelta(31)).replace(day=1))
+        batch = versions.where(f"published_at BETWEEN timestamp_micros({month.low}) AND timestamp_micros({month.high})")
         touched = list(map(str, month.buckets))
-        merged = {**merged, str(month.start): month.checksum}
+        merged = {**merged, month.name: month.checksum}
         newest = _newest_versions(table.read(touched).unionByName(batch))
         table.commit(newest, drop=touched, months=merged, buckets=asdict(buckets))
     return finish("upsert", table.read(), batches_merged=len(pending), batches_skipped=len(months) - len(pending))
@@ -83,8 +75,9 @@ def roll_event_window(spark: SparkSession, events: Source, watched: Actors, look
     added = before.limit(0)
     expired = [day for day in table.partitions if day < lookback.cutoff_text]
     if lookback.run_date != last_run or expired:
-        start = last_run + timedelta(1) if last_run else None
-        fresh = _published_between(read_events(spark, events), start, lookback.run_date + timedelta(1))
+        fresh = read_events(spark, events).where(_is_published_by(lookback.run_date))
+        if last_run:
+            fresh = fresh.where(~_is_published_by(last_run))
         selected = select_events(fresh, read_watched(spark, watched), lookback)
         table.commit(selected, drop=expired, run_date=str(lookback.run_date), cutoff=lookback.cutoff_text)
         added = table.read_added()
@@ -92,10 +85,19 @@ def roll_event_window(spark: SparkSession, events: Source, watched: Actors, look
     return finish("roll", changes, days_stored=len(table.partitions), days_expired=len(expired))
 
 
-def _published_between(events: DataFrame, start: date | None, end: date) -> DataFrame:
-    """The rows published from the beginning of one UTC day to just before another."""
-    earlier = events.where(F.col("published_at") < utc_midnight(end))
-    return earlier.where(F.col("published_at") >= utc_midnight(start)) if start else earlier
+def _is_published_by(day: date) -> Column:
+    return F.col("published_at") < utc_midnight(day + timedelta(1))
+
+
+def _monthly_batches(events: DataFrame, bucket: Column) -> list[Row]:
+    """For each month of publication, in order: its first and last instant, checksum and buckets."""
+    months = events.groupBy(F.trunc(utc_day("published_at"), "month").cast("string").alias("name")).agg(
+        F.expr("unix_micros(min(published_at)) AS low"),
+        F.expr("unix_micros(max(published_at)) AS high"),
+        F.expr("string(sum(CAST(xxhash64(event_id, published_at) >> 16 AS DECIMAL(15, 0)))) AS checksum"),
+        F.collect_set(bucket).alias("buckets"),
+    )
+    return sorted(months.collect(), key=lambda month: month.low)
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

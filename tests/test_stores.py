@@ -56,6 +56,13 @@ def test_upserts_in_any_order_and_after_a_stop_give_one_table(spark, awkward_dir
         event_stores.upsert_events(spark, everything, store)
 
 
+def test_upserts_take_extreme_ids_and_times(spark, tmp_path):
+    ancient, distant = (sample_data.instant(day) for day in (date(1500, 1, 1), date(9999, 12, 30)))
+    rows = [sample_data.event(-(2**63), date(2024, 4, 1), published_at=instant) for instant in (distant, ancient)]
+    outcome = event_stores.upsert_events(spark, frame(spark, "news_events", rows), str(tmp_path))
+    assert_same_rows(outcome.table, [{**rows[0], "first_published_at": ancient}])
+
+
 def test_an_advanced_window_equals_a_fresh_one_and_rewrites_nothing(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
 

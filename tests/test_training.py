@@ -16,7 +16,7 @@ from pairsignal.designs import CURRENT, EARLIER, KEY
 from pairsignal.jobs import train
 from pairsignal.model import calibration
 from pairsignal.model.bundle import load_bundle, save_bundle
-from pairsignal.model.training import Boosting, export_forest
+from pairsignal.model.training import Boosting, export_forest, fit_forest
 from pairsignal.plans import evaluation, training
 from pairsignal.plans.dataset import Dataset
 from tests import brute_force
@@ -45,6 +45,13 @@ def test_exported_trees_give_mllibs_probabilities(spark, tmp_path):
     assert [tree.cover[0] for tree in forest.trees] == [400] * 4
 
 
+def test_infinite_and_undefined_inputs_are_learned_as_they_are_scored(spark):
+    values = "array(double('-inf'), 0, double('inf'), double('nan'))[id % 4]"
+    rows = spark.range(40).selectExpr("id AS event_date", "id AS pair_id", f"{values} AS x", "int(id % 4 > 1) AS label")
+    margins = fit_forest(rows, ["x"], Boosting(n_trees=1)).margins(np.array([[-np.inf, 0, np.inf, np.nan]]))
+    assert np.sign(margins).tolist() == [-1, -1, 1, 1]
+
+
 def test_a_full_size_model_is_calibrated_and_survives_saving(spark, supplied_dir):
     rows = training.bundle_round_trip(spark, supplied_dir).toPandas()
     labelled = rows.dropna()
