@@ -14,23 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsignal.session import ship_with_tasks
-from pairsignal.sources.scratch import materialize
+from pairsignal.sources.parquet import write_table
+from pairsignal.sources.scratch import materialize, scratch_folder, short_lived_scratch
 
 ship_with_tasks(__name__)
 
 LINKS_PER_CHUNK = 1_000_000
 
 
-def connected_components(links: DataFrame, graph: str, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
+def connected_components(
+    links: DataFrame, graph: str | None = None, links_per_chunk: int = LINKS_PER_CHUNK
+) -> DataFrame:
     """One row per ``node`` of each graph, with its ``component``: the smallest node connected to it.
 
-    ``links`` has the column named by ``graph``, and ``low`` < ``high``. Every task first contracts the links
-    that it holds, a bounded chunk at a time. That finishes small graphs, and shortens the work on large ones.
+    ``links`` is a stored table with ``low`` < ``high`` and, if it holds several graphs, the column named by
+    ``graph``. Every task first contracts the links that it holds, a bounded chunk at a time. That finishes
+    small graphs, and shortens the work on large ones.
     """
+    if graph is None:
+        packed = links.selectExpr("0 AS graph", "low", "high").coalesce(links.count() // links_per_chunk + 1)
+        return _components(packed, "graph", links_per_chunk).drop("graph")
     gathered = links.select(graph, "low", "high").hint("rebalance", graph).sortWithinPartitions(graph)
-    stars = materialize(gathered.mapInArrow(partial(_contract_chunks, size=links_per_chunk), gathered.schema))
+    return _components(gathered, graph, links_per_chunk)
+
+
+def _components(links: DataFrame, graph: str, links_per_chunk: int) -> DataFrame:
+    folder = scratch_folder(links.sparkSession)
+    stars = write_table(links.mapInArrow(partial(_contract_chunks, size=links_per_chunk), links.schema), folder.path)
     while not _are_stars(stars, graph):
-        stars = materialize(_small_star(materialize(_large_star(stars, graph)), graph))
+        previous, folder = folder, scratch_folder(links.sparkSession)
+        with short_lived_scratch():
+            stars = write_table(_small_star(materialize(_large_star(stars, graph)), graph), folder.path)
+        previous.remove()
     centres = stars.selectExpr(graph, "low AS node", "low AS component").distinct()
     return stars.selectExpr(graph, "high AS node", "low AS component").unionByName(centres)
 

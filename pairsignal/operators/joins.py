@@ -1,11 +1,11 @@
 """Joins of a large table, in which one key may be very frequent, with a lookup table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.pairsignal.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
-SALTS = 64
+MIN_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -14,6 +14,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for a broadcast join only if it fits."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts that a key with a third of all rows gives no task more than a core's fair share."""
+    return max(MIN_SALTS, spark.sparkContext.defaultParallelism // 3)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Join ``rows`` to ``table`` (inner, left, semi or anti) without sending a hot key to one task.
 
@@ -22,7 +32,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    salted_rows = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {SALTS})"))
-    salted_table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    salts = salt_count(rows.sparkSession)
+    salted_rows = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {salts})"))
+    salted_table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     # Spark's size estimate doesn't see the repetition, and might otherwise choose to broadcast it.
     return salted_rows.join(salted_table.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -12,3 +12,8 @@ def task_count(spark: SparkSession, n_rows: int, min_rows_per_task: int, jobs_at
     """One task for each of the job's cores that the rows can keep busy, or more if those would be too large."""
     cores = spark.sparkContext.defaultParallelism / jobs_at_once
     return math.ceil(max(1, min(n_rows / min_rows_per_task, cores), n_rows / MAX_ROWS_PER_TASK))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

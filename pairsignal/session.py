@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -30,7 +31,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors needn't install this package.
 
-    Code that tasks reach in such a module may use only other shipped modules, NumPy and Arrow.
+    Code that tasks reach in such a module may use only other shipped modules and installed libraries.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
@@ -41,5 +42,5 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> li
     One model fit is a long chain of short jobs and leaves most of a cluster idle; several fill it.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

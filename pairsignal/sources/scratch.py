@@ -5,7 +5,7 @@ and later steps get column pruning and true sizes for planning joins.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -33,19 +33,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the shared one. It is removed when the application ends, if not before."""
     folder = OwnFolder(spark, shared_folder(spark), "pairsignal")
     if clean_up := _clean_up.get():
         clean_up.callback(folder.remove)
     else:
         folder.remove_at_exit()
-    return f"{folder.path}/{label}"
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """An unused path in a new scratch folder."""
+    return f"{scratch_folder(spark).path}/{label}"
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, for jobs that run without end."""
+    """Remove the scratch folders made inside the block when it ends. Also decorates a job that stores its output."""
     with ExitStack() as clean_up:
         clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
@@ -59,3 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, *aliased: Column, **named: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and compute aggregates of the rows in the same pass."""
     return write_measured(rows, scratch_path(rows.sparkSession), *aliased, **named)
+
+
+def materialize_final(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, then remove the intermediate tables that it made on the way."""
+    path = scratch_path(spark)
+    with short_lived_scratch():
+        return write_table(compute(), path)
