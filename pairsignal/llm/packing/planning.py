@@ -13,9 +13,9 @@ import numpy as np
 
 from pairsignal.llm.packing.configurations import optimise_configurations
 
-N_GROUPS = 256
+N_GROUPS = 512
 # Lengths up to this share of the capacity are small.
-SMALL_SHARE = 1 / 8
+SMALL_SHARE = 1 / 4
 
 
 class Run(NamedTuple):
@@ -56,8 +56,11 @@ def plan_bins(
 
 
 def linear_groups(counts: Mapping[int, int], n_groups: int) -> dict[int, deque[tuple[int, int]]]:
-    """The ``(length, count)`` members of each group, by rounded size. Groups of equal size are merged."""
-    group_size = -(-sum(counts.values()) // n_groups)
+    """The ``(length, count)`` members of each group, by rounded size. Groups of equal size are merged.
+
+    Where the lengths are few enough already, every piece is a group of its own and nothing is rounded.
+    """
+    group_size = -(-sum(counts.values()) // n_groups) if len(counts) > n_groups else 1
     groups, n_free = {}, 0
     for length, count in sorted(counts.items(), reverse=True):
         if n_joining := min(count, n_free):

@@ -138,12 +138,12 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts only where the byte-level pattern cuts too. Returns the parts, and each text's bounds in them."""
     data, bounds = utf8(texts)
     before, after = data[:-1], data[1:]
-    precedes_word = translate(after, _BEGINS_WORD).view(bool)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = precedes_word & ((before == ord(" ")) | (before == ord("\n")))
+    is_cut[bounds] = True
+    precedes_word = translate(after, _BEGINS_WORD).view(bool) & ~is_cut[1:-1]
+    is_cut[:-2] |= precedes_word & ((before == ord(" ")) | (before == ord("\n")))
     is_cut[1:-1] |= precedes_word & (before == ord("\n"))
     is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
-    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return parts, np.searchsorted(cuts, bounds)
