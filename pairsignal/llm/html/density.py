@@ -8,9 +8,13 @@ from pairsignal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PARAGRAPHS = HEADINGS | {"#text", "p"}
 # Elements that are always a piece of some larger text.
-_PROSE = HEADINGS | frozenset("#text blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
-_PIECES = _PROSE | frozenset("caption table tbody tfoot thead tr".split())
+_PIECES = _PARAGRAPHS | frozenset(
+    "blockquote caption dd dl dt figcaption figure hgroup li ol pre table tbody tfoot thead tr ul".split()
+)
+# A block of several links is a list of links if they hold more than this share of its text.
+_LINK_LIST_SHARE = 0.7
 
 
 def measure(nodes: list[Node]) -> None:
@@ -58,11 +62,15 @@ def mark_content(nodes: list[Node]) -> None:
     path = path[_core_place(nodes, path) :]
     chosen = {path[0], *_further_parts(nodes, path, threshold)}
     for number, node in enumerate(nodes):
-        is_link_list = node.link_tags > 1 and node.link_chars > 0.7 * node.chars and node.density <= threshold
-        is_inherited = number > 0 and nodes[node.parent].is_content and not is_link_list
+        is_sparse_list = _is_link_list(node) and node.density <= threshold
+        is_inherited = number > 0 and nodes[node.parent].is_content and not is_sparse_list
         node.is_content = not node.furniture and (number in chosen or is_inherited)
 
 
+def _is_link_list(node: Node) -> bool:
+    return node.tag not in _PARAGRAPHS and node.link_tags > 1 and node.link_chars > _LINK_LIST_SHARE * node.chars
+
+
 def _core_place(nodes: list[Node], path: list[int]) -> int:
     """How far up the path the whole text begins, of which the densest node may be one piece."""
     tags = [nodes[number].tag for number in path]

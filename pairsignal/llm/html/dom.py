@@ -70,7 +70,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, the body first. What a reader can't see is left out."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     builder.end_run()
     return builder.nodes
