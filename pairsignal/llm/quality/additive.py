@@ -46,8 +46,8 @@ def fit_additive(
     labels: np.ndarray,
     n_bins: int = 48,
     n_pairs: int = 8,
-    n_cycles: int = 40,
-    learning_rate: float = 0.1,
+    n_cycles: int = 60,
+    learning_rate: float = 0.15,
 ) -> AdditiveModel:
     """Boost the single features, rank all pairs by what they explain of the rest, then boost the best pairs.
 

@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 
 N_FOLDS = 5
 MAX_TERMS = 100_000
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6)
 # A term is listed if its weight is this share of the way from the base rate to 1.
 MIN_LIFT = 0.25
 # Signs that are written in place of letters to get past filters, and the letters that they stand for.
