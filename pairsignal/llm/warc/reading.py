@@ -100,7 +100,7 @@ def resolve_revisits(chunks: DataFrame) -> DataFrame:
 def _read_archives(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     held, n_held = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        for chunk in _read_archive(path, chunk_bytes):
+        for chunk in archive_chunks(path, chunk_bytes):
             held.append(chunk)
             n_held += len(chunk.get("data", b""))
             if n_held >= BATCH_BYTES or len(held) >= BATCH_ROWS:
@@ -109,7 +109,8 @@ def _read_archives(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Itera
     yield pa.RecordBatch.from_pylist(held, _CHUNKS)
 
 
-def _read_archive(path: str, chunk_bytes: int) -> Iterator[dict]:
+def archive_chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
+    """The chunk rows of one archive, read as a stream."""
     system, name = open_location(path)
     with io.BufferedReader(system.open_input_stream(name, compression=None), 1 << 20) as raw:
         stream = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2).startswith(b"\x1f\x8b") else raw
