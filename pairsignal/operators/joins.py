@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.pairsignal.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 << 20
+# In stored bytes. A table of narrow rows takes about ten times as many in memory.
+DEFAULT_BROADCAST_LIMIT = 10 << 20
 MIN_SALTS = 16
 
 
