@@ -1,9 +1,9 @@
 """Composite text density of every node, and the choice of the nodes that make up the article."""
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from math import e, log
 
-from pairsignal.llm.html.dom import HEADINGS, Node
+from pairsignal.llm.html.dom import ARTICLE_HEADER, HEADINGS, Node
 from pairsignal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -15,6 +15,8 @@ _PIECES = _PARAGRAPHS | frozenset(
 )
 # A block of several links is a list of links if they hold more than this share of its text.
 _LINK_LIST_SHARE = 0.7
+# The sum of a node under the page's headline counts so many times, so that a short article outweighs its replies.
+_HEADLINE_WEIGHT = 3
 
 
 def measure(nodes: list[Node]) -> None:
@@ -55,7 +57,8 @@ def mark_content(nodes: list[Node]) -> None:
     short paragraphs stay. Beside the path, a node is taken if it is the core's headline, or if it is built like
     its neighbour on the path and reaches the threshold: an article that comes in several parts.
     """
-    path = [max(range(len(nodes)), key=lambda number: nodes[number].density_sum)]
+    weights = {node.parent: _HEADLINE_WEIGHT for node in nodes if _is_headline(node) and node.parent}
+    path = [max(range(len(nodes)), key=lambda number: nodes[number].density_sum * weights.get(number, 1))]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     threshold = min(nodes[number].density for number in path)
@@ -77,7 +80,9 @@ def _core_place(nodes: list[Node], path: list[int]) -> int:
     if "article" in tags:
         return tags.index("article")
     place = next(place for place, tag in enumerate(tags) if tag not in _PIECES)
-    while place + 2 < len(path) and not _has_headline(nodes, path[place]) and _has_prose(nodes, path[place + 1]):
+    while place + 2 < len(path) and not _has_headline(nodes, path[place]):
+        if not _count_children(nodes, path[place + 1], HEADINGS | {"p"}):
+            break
         place += 1
     return place
 
@@ -88,36 +93,52 @@ def _further_parts(nodes: list[Node], path: list[int], threshold: float) -> Iter
         own = nodes[number]
         for other_no in nodes[own.parent].children:
             other = nodes[other_no]
-            is_alike = (other.tag, other.style) == (own.tag, own.style) and other.density >= threshold
-            if other_no != number and is_alike or needs_headline and other_no < number and other.tag == "h1":
-                yield other_no
+            if other_no != number and (other.tag, other.style) == (own.tag, own.style) and other.density >= threshold:
+                # Without a class to go by, only several paragraphs tell a part of the text from a notice.
+                if own.style or _count_children(nodes, other_no, {"p"}) > 1:
+                    yield other_no
+            if needs_headline and other_no < number:
+                yield from (no for no in (other_no, *other.children * (own.parent > 0)) if _is_headline(nodes[no]))
+
+
+def _is_headline(node: Node) -> bool:
+    return node.tag == "h1" and node.link_chars < node.chars
 
 
 def _has_headline(nodes: list[Node], number: int) -> bool:
-    return any(nodes[child].tag == "h1" for child in nodes[number].children)
+    near = (no for child in nodes[number].children for no in (child, *nodes[child].children))
+    return any(nodes[no].tag == "h1" and not nodes[no].furniture for no in near)
 
 
-def _has_prose(nodes: list[Node], number: int) -> bool:
-    return any(nodes[child].tag in HEADINGS | {"p"} and not nodes[child].furniture for child in nodes[number].children)
+def _count_children(nodes: list[Node], number: int, tags: Container[str]) -> int:
+    return sum(nodes[child].tag in tags and not nodes[child].furniture for child in nodes[number].children)
 
 
 def _settle_furniture(nodes: list[Node]) -> None:
-    """Hand the mark of furniture down the tree, but not from a wrapper of the page or to an article's headline."""
-    chars = [node.chars for node in nodes]
-    holds_headline = [node.tag in ("h1", "main") for node in nodes]
-    holds_prose = [node.tag == "p" for node in nodes]
-    for number in range(len(nodes) - 1, 0, -1):
-        parent = nodes[number].parent
-        chars[parent] += chars[number]
-        holds_headline[parent] |= holds_headline[number]
-        holds_prose[parent] |= holds_prose[number]
+    """Hand the mark of furniture down the tree, but not from a wrapper of the page or to an article's headings."""
+    for number in _wrappers(nodes):
+        nodes[number].furniture = frozenset()
     in_article, in_own_header = [False] * len(nodes), [False] * len(nodes)
     for number, node in enumerate(nodes[1:], 1):
         in_article[number] = in_article[node.parent] or node.tag in ("article", "main")
-        is_wrapper = holds_headline[number] and holds_prose[number] and 2 * chars[number] > chars[0]
-        if is_wrapper and node.tag not in ("aside", "footer", "header", "nav"):
-            node.furniture = frozenset()
-        elif node.furniture == {"header"} and in_article[number] or in_own_header[node.parent]:
+        if node.furniture == ARTICLE_HEADER or node.furniture == {"header"} and in_article[number]:
+            node.furniture, in_own_header[number] = frozenset(), node.tag not in HEADINGS
+        elif in_own_header[node.parent]:
             in_own_header[number] = node.tag not in HEADINGS
-            node.furniture = frozenset({"header"}) if node.tag == "#text" else node.furniture - {"header"}
+            node.furniture = ARTICLE_HEADER if node.tag == "#text" else node.furniture
         node.furniture = node.furniture or nodes[node.parent].furniture
+
+
+def _wrappers(nodes: list[Node]) -> list[int]:
+    """Nodes that are named like furniture, yet hold the headline and most of the text outside other furniture."""
+    chars, suspects = [node.chars for node in nodes], []
+    tags_below = [{node.tag} & {"h1", "main", "p"} for node in nodes]
+    for number in range(len(nodes) - 1, 0, -1):
+        node, below = nodes[number], tags_below[number]
+        if node.furniture:
+            if node.tag in ("aside", "footer", "header", "nav") or not below > {"p"}:
+                continue
+            suspects.append(number)
+        chars[node.parent] += chars[number]
+        tags_below[node.parent] |= below
+    return [number for number in suspects if 2 * chars[number] > chars[0]]

@@ -31,14 +31,20 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-# Words in a class, id or role by which sites mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role by which sites mark what surrounds an article. The longer ones count as parts of
+# words too.
+_FURNITURE_NAME = re.compile(
+    r"\b(?:ads?|ad(?:box|slot|unit)|alert|aside|complementary|contentinfo|copyright|disclaimer|discussion|foot|gdpr"
+    r"|legal|modal|nav|notice|pager|popup|promo|rail|related|replies|reply|respond|share|sharing|side|signup|social"
+    r"|toolbar|topbar|topnav)\b"
+    r"|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|dialog|footer|header|masthead|menu|navbar|navigation"
+    r"|newsletter|pagination|sidebar|sponsor|subscribe|widget"
 )
+# Names that describe an element's state or topic rather than its role, as in has-sidebar or tag-cookies.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+ARTICLE_HEADER = frozenset({"article header"})
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -104,10 +110,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID:
             return
         values = {name: value or "" for name, value in attrs}
-        furniture = _furniture_words(tag, values)
         is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(values)
         if is_block:
-            block = self._add(Node(tag, block, values.get("class", ""), furniture))
+            block = self._add(Node(tag, block, values.get("class", ""), _furniture_words(tag, values)))
         is_link = tag == "a" and "href" in values
         self._run_links += is_link and not is_unseen
         self._open.append((tag, block, is_unseen, is_linked or is_link))
@@ -149,15 +154,16 @@ class _TreeBuilder(HTMLParser):
 
 def _furniture_words(tag: str, values: dict[str, str]) -> frozenset[str]:
     words = _FURNITURE & {tag}
-    if values and tag in _BLOCKS:
-        # The id of a heading or section is usually made from its title, which may hold any word.
-        names = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-        parts = _NAME_PARTS.findall(" ".join(values.get(name, "") for name in names))
-        words |= _FURNITURE_WORDS.intersection(map(str.lower, parts))
+    if values and tag != "main":
+        # The id of a heading is usually made from its title, which may hold any word.
+        names = " ".join(values.get(name, "") for name in ("class", "role", "" if tag in HEADINGS else "id"))
+        parts = [part.lower() for part in _NAME_PARTS.findall(_DESCRIPTIVE_NAME.sub("", names))]
+        words = words.union(_FURNITURE_NAME.findall(" ".join(parts)))
+        if words == {"header"} and (tag in HEADINGS or _ARTICLE_WORDS.intersection(parts)):
+            return ARTICLE_HEADER
     return words
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
-    if not values:
-        return False
-    return "hidden" in values or values.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(values.get("style", "")))
+    style = values.get("style")
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(style and _HIDING_STYLE.search(style))

@@ -12,6 +12,7 @@ from tests.llm.corpus import assert_clashes_kept, plan_of, with_clashes
 LONG, OTHER = ("A sentence that goes on. " * 12).strip(), ("More of the same story. " * 9).strip()
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{LONG}</p><p>Yes.</p><p>{OTHER}</p>"
+REPLY = f'<div><div><a href="/u">Someone</a> wrote</div><p>{LONG}</p></div>'
 BLOCKS = ["Title", LONG, "Yes.", OTHER]
 
 CASES = {
@@ -32,6 +33,16 @@ CASES = {
         <div class="g">All ours. <a href="/">Home</a></div>""",
         BLOCKS,
     ),
+    "no names at all": (
+        f"""<div><div><h1><a href="/">Site</a></h1>{LINKS}</div><div><p>{OTHER}</p></div><div>{STORY}</div>
+        <div><h3>Replies</h3>{REPLY * 6}</div><div><p>All ours since long ago, and for ever.</p></div></div>""",
+        BLOCKS,
+    ),
+    "run-together names": (
+        f"""<div class="post tag-cookies"><div class="post-header"><h1>Title</h1>By nobody</div><p>{LONG}<p>Yes.
+        <div class="adbox">Buy</div><p class="commentary">{OTHER}<div id="commentlist">{REPLY * 30}</div></div>""",
+        BLOCKS,
+    ),
     "table layout": (f"<table><tr><td>{LINKS}<td>{STORY}</table>", BLOCKS),
     "headline beside the text": (
         f'<div>{LINKS}</div><div class="x"><h1>Title</h1><div class="y"><p>{LONG}<p>Yes.<p>{OTHER}</div></div>',
@@ -45,7 +56,10 @@ CASES = {
         f'<div class="p"><h1>Title</h1><p>{LONG}<p>{LONG}</div><div>{LINKS}</div><div class="p"><p>{OTHER}</div>',
         ["Title", LONG, LONG, OTHER],
     ),
-    "wrapper named like furniture": (f'<form><div class="has-sidebar">{STORY}<aside>Side</aside></div></form>', BLOCKS),
+    "wrapper named like furniture": (
+        f'<form><div class="layout-sidebar">{STORY}<aside>Side</aside></div></form><footer>{LONG * 9}</footer>',
+        BLOCKS,
+    ),
     "lists and quotes": (
         f"<div><h2>Steps</h2><ol><li>{LONG}<li>Two</ol><blockquote>Said</blockquote><pre> a\n b </pre></div>",
         ["Steps", LONG, "Two", "Said", "a b"],
@@ -58,7 +72,10 @@ CASES = {
         "<p>un<b>bro</b>ken &amp; &lt;p&gt; &#233;&#x1F600;&nbsp;x<br>y<span hidden>no</span><br> <br>z",
         ["unbroken & <p> é😀 x y", "z"],
     ),
-    "broken markup": ("<div><p><b>One</i></span><p>Two < 3 &#" + "9" * 5000 + ";</div></div><a", ["One", "Two < 3 �"]),
+    "broken markup": (
+        "<div><p><b>One</i></span><p>Two < 3 &#" + "9" * 5000 + ";</div></div><a",
+        ["One", "Two < 3 \N{REPLACEMENT CHARACTER}"],
+    ),
     "deep": ("<div>" * 20_000 + "Bottom", ["Bottom"]),
     "long": ("<article>" + f"<p>{LONG}" * 10_000, [LONG] * 10_000),
 }
