@@ -36,7 +36,8 @@ def result(call_id, content="ok"):
 
 def random_graph(seed: int, size: int) -> dict[str, list[str]]:
     rng = random.Random(seed)
-    needs = {f"c{no}": [f"c{other}" for other in rng.sample(range(no), min(no, rng.randrange(3)))] for no in range(size)}
+    names = [f"c{no}" for no in range(size)]
+    needs = {name: rng.sample(names[:no], min(no, rng.randrange(3))) for no, name in enumerate(names)}
     return dict(rng.sample(sorted(needs.items()), size))
 
 
@@ -64,7 +65,8 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def tools(spark):
-    return spark.createDataFrame([("weather", json.dumps(WEATHER)), ("echo", None)] * 2, "name string, parameters string")
+    schemas = [("weather", json.dumps(WEATHER)), ("echo", None)]
+    return spark.createDataFrame(schemas * 2, "name string, parameters string")
 
 
 @pytest.fixture(scope="module")

@@ -42,7 +42,7 @@ def test_the_randomised_svd_equals_a_dense_one(spark):
 
 def test_the_weighted_subsequence_equals_the_recursive_definition():
     rng = np.random.default_rng(2)
-    wanted, weights, offered = rng.integers(5, size=(60, 9)), rng.integers(4, size=(60, 9)), rng.integers(5, size=(60, 14))
+    wanted, weights, offered = (rng.integers(5, size=(60, width)) for width in (9, 9, 14))
 
     @cache
     def best(row: int, i: int, j: int) -> int:
@@ -57,7 +57,7 @@ def test_the_weighted_subsequence_equals_the_recursive_definition():
 def test_copies_and_paraphrases_are_found_as_by_checking_every_pair(spark):
     rng = random.Random(3)
     items = [prose(rng, rng.randrange(15, 70)) for _ in range(120)]
-    planted = [item if no % 3 == 0 else item.upper() if no % 3 == 1 else reword(rng, item, 7) for no, item in enumerate(items)]
+    planted = [(item, item.upper(), reword(rng, item, 7))[no % 3] for no, item in enumerate(items)]
     planted += [items[0]] * 150
     texts = [f"{prose(rng, rng.randrange(40))} {leak} {prose(rng, 30)}" for leak in planted]
     texts += [f"{prose(rng, 40)} {' '.join(item.split()[:5])} {prose(rng, 40)}" for item in items]
@@ -73,13 +73,25 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     rng = random.Random(4)
     question = " ".join(rng.sample(WORDS[300:], 30))
     loose = reword(rng, question, 3)
-    texts = [f"{loose} It is Blue Whale!", f"{loose} Nobody knows.", f"{loose} {prose(rng, 500)} blue whale", "Blue whale"]
+    texts = [f"{loose} It is Blue Whale!", f"{loose} Nobody knows.", f"{loose} {prose(rng, 500)} blue whale"]
+    texts.append("Blue whale")
     benchmark = spark.createDataFrame([("q", question, "blue whale")], "item_id string, text string, gold string")
     docs = documents(spark, texts + [prose(rng, 50) for _ in range(50)])
     (leak,) = decontamination.find_leaks(docs, benchmark, answer_col="gold").collect()
     assert (leak.doc_id, leak.item_id, leak.has_answer) == (0, "q", True) and 0.45 <= leak.overlap < 0.7
 
 
+def test_a_quoted_part_of_a_long_item_is_a_leak(spark):
+    rng = random.Random(6)
+    items = [prose(rng, 90) for _ in range(60)]
+    quotes = (" ".join(item.split()[no : no + 18]) for no, item in enumerate(items))
+    texts = [f"{prose(rng, rng.randrange(40, 80))} {quote} {prose(rng, 40)}" for quote in quotes]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(list(enumerate(items)), ITEMS)
+    every_pair = pairs(decontamination.find_leaks(docs, benchmark, decontamination.Thresholds(min_cosine=-100)))
+    found = pairs(decontamination.find_leaks(docs, benchmark))
+    assert found <= every_pair == {(no, no) for no in range(60)} and len(found) >= 0.9 * len(every_pair)
+
+
 def test_odd_rows_and_the_ends_of_very_long_texts(spark):
     rng = random.Random(5)
     short, long = prose(rng, 25), prose(rng, 3000)

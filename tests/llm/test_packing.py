@@ -50,7 +50,7 @@ def n_bins(runs) -> int:
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     rng = random.Random(1)
-    parts = [" ", " ", "\n", "\n", "\t", "\r", " ", " ", "　", "\x85", "\x1c", "<|endoftext|>", "<"]
+    parts = [" ", " ", "\n", "\n", "\t", "\r", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "<|endoftext|>", "<"]
     parts += ["a", "word", "B", "'", "'s", "'ll", ".", ",", "!", "12", "é", "中", "😀", "—"]
     texts = [None, "", " ", "x" * 5000, prose(rng, 120_000)]
     texts += ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3000)]

@@ -48,7 +48,7 @@ def no_terms(spark):
 
 def test_detected_spans_equal_the_plain_patterns(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["a@b.c", "_x@", "1.2.3.4", "256", "007.", CARD, "+1 (202) 555-0100", "+", "😀", "é", " ", ".", "-", "\n", "9"]
+    parts = ["a@b.c", "_x@", "1.2.3.4", "256", "007.", CARD, "+1 (202) 555-0100", *"+😀é .-\n9"]
     texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "+30569309025904", f"1{CARD}", "1.2.3.999 0.0.0.0"]
     texts += ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(600)]
     with_clashes(documents(spark, texts)).write.parquet(f"{tmp_path}/documents.parquet")

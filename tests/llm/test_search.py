@@ -28,7 +28,8 @@ def scan(asked, codes, k: int) -> list[tuple]:
 def test_neighbours_equal_a_scan_with_copies_ties_and_odd_rows(spark, n_bytes, shard_bytes):
     rng = random.Random(n_bytes)
     hot = rng.randbytes(n_bytes)
-    codes = [rng.randbytes(n_bytes) for _ in range(500)] + [hot] * 400 + [hot[:-1] + rng.randbytes(1) for _ in range(200)]
+    codes = [rng.randbytes(n_bytes) for _ in range(500)] + [hot] * 400
+    codes += [hot[:-1] + rng.randbytes(1) for _ in range(200)]
     rows = [*enumerate(rng.sample(codes, len(codes))), (-1, None), (-2, b""), (None, hot), (-3, b"\x80")]
     rows += rows[:50]
     asked = rows[::7] + rows[-60:]

@@ -88,12 +88,13 @@ def test_scores_are_calibrated_on_noisy_labels_and_ignore_held_out_ones(spark, t
     is_rude = [rng.random() < 0.3 for _ in range(6000)]
     is_held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in range(6000)]
     # Held-out labels are all wrong, which would pull both means toward a half if they were used.
-    labels = [int(not rude if held else rng.random() < (0.85 if rude else 0.05)) for rude, held in zip(is_rude, is_held_out)]
+    rates = {True: 0.85, False: 0.05}
+    labels = [int(not rude if held else rng.random() < rates[rude]) for rude, held in zip(is_rude, is_held_out)]
     documents(spark, [make_text(rng, rude) for rude in is_rude]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(list(enumerate(labels)), LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     rows = sorted(queries.toxicity_scores(spark, str(tmp_path)).collect())
     assert [row.held_out for row in rows] == is_held_out
-    for kind, rate in ((True, 0.85), (False, 0.05)):
+    for kind, rate in rates.items():
         scores = [row.score for row in rows if row.held_out and is_rude[row.doc_id] == kind]
         assert np.mean(scores) == pytest.approx(rate, abs=0.06)
 
