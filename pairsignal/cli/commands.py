@@ -5,14 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairsignal.cli.options import actors, boosting, design, pace, period
+from pairsignal.cli.options import STREAM_READERS, actors, boosting, design, pace, period
 from pairsignal.jobs import collect, end_to_end, event_stores, features, publish, train
 from pairsignal.jobs.outcome import Outcome
 from pairsignal.model.bundle import load_bundle
 from pairsignal.operators.watchlist import HEADINGS
 from pairsignal.plans.catalog import run_query
 from pairsignal.sources.archives import ARCHIVES, read_archives
-from pairsignal.sources.events import NEWS_EVENTS, read_watched
+from pairsignal.sources.events import NEWS_EVENTS, read_events, read_watched
+from pairsignal.sources.files import require
 from pairsignal.sources.manifest import MANIFEST
 from pairsignal.sources.parquet import write_table
 from pairsignal.sources.versioned import stale_folders
@@ -45,6 +46,13 @@ def _download(spark: SparkSession, args: Namespace) -> Outcome:
     return collect.download_feed(spark, args.manifest_url, period(args), args.output, policy)
 
 
+@command("mirror", "manifest", "archives", "mirror", "period", "output")
+def _mirror(spark: SparkSession, args: Namespace) -> Outcome:
+    """Land the period's archives from an earlier download or a folder of ZIP files, without a request."""
+    archives = read_archives(spark, args.archives, args.base_url)
+    return collect.mirror_feed(spark, args.manifest, archives, period(args), args.output)
+
+
 @command("collect", "manifest", "archives", "mirror", "positions", "actors", "period", "output", "statuses")
 def _collect(spark: SparkSession, args: Namespace) -> Outcome:
     """Collect the period's events between watched actors into CSV files."""
@@ -55,7 +63,7 @@ def _collect(spark: SparkSession, args: Namespace) -> Outcome:
 def _features(spark: SparkSession, args: Namespace) -> Outcome:
     """Build the table of daily features and labels."""
     frozen = features.load_thresholds(spark, args.thresholds) if args.thresholds else None
-    return features.build_feature_table(spark, *_events(args), args.output, design(args), frozen)
+    return features.build_feature_table(spark, *_events(spark, args), args.output, design(args), frozen)
 
 
 @command("train", "features", "design", "boosting", "bundle")
@@ -101,31 +109,31 @@ def _resume(spark: SparkSession, args: Namespace) -> Outcome:
 @command("quarantine", "events", "actors", "period", "output")
 def _quarantine(spark: SparkSession, args: Namespace) -> Outcome:
     """Store the events that cleaning drops, with the reason."""
-    return event_stores.quarantine_events(spark, *_events(args), args.output)
+    return event_stores.quarantine_events(spark, *_events(spark, args), args.output)
 
 
-@command("upsert", "events", "store")
+@command("upsert", "events", "id ranges", "store")
 def _upsert(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge events into a store of each event's newest version."""
-    return event_stores.upsert_events(spark, args.events, args.store)
+    return event_stores.upsert_events(spark, _raw_events(spark, args), args.store, args.ids_per_range)
 
 
 @command("roll", "events", "actors", "period", "store")
 def _roll(spark: SparkSession, args: Namespace) -> Outcome:
     """Move a stored window of events forward to the run date."""
-    return event_stores.roll_event_window(spark, *_events(args), args.store)
+    return event_stores.roll_event_window(spark, *_events(spark, args), args.store)
 
 
 @command("refresh", "events", "actors", "period", "store")
 def _refresh(spark: SparkSession, args: Namespace) -> Outcome:
     """Bring a stored feature table up to date with newly published events."""
-    return features.refresh_feature_table(spark, *_events(args), args.store)
+    return features.refresh_feature_table(spark, *_events(spark, args), args.store)
 
 
 @command("freeze", "events", "actors", "period", "through", "output")
 def _freeze(spark: SparkSession, args: Namespace) -> Outcome:
     """Save the label's thresholds as they stood on one day."""
-    return features.freeze_thresholds(features.read_panel(spark, *_events(args)), args.through, args.output)
+    return features.freeze_thresholds(features.read_panel(spark, *_events(spark, args)), args.through, args.output)
 
 
 @command("export", "features", "design", "output")
@@ -137,7 +145,13 @@ def _export(spark: SparkSession, args: Namespace) -> Outcome:
 @command("tune", "events", "actors", "period", "bundle")
 def _tune(spark: SparkSession, args: Namespace) -> Outcome:
     """Choose depth and tree count on the latest leak-free fold, and save the best model."""
-    return train.tune_model(features.read_panel(spark, *_events(args)), args.bundle)
+    return train.tune_model(features.read_panel(spark, *_events(spark, args)), args.bundle)
+
+
+@command("retrain", "events", "actors", "period", "boosting", "bundle")
+def _retrain(spark: SparkSession, args: Namespace) -> Outcome:
+    """Fit a challenger, and serve it instead of the saved model only if it does better on the latest days."""
+    return train.retrain_and_promote(features.read_panel(spark, *_events(spark, args)), args.bundle, boosting(args))
 
 
 @command("score", "features", "bundle", "design", "output")
@@ -195,6 +209,13 @@ def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     signals.keep_matured_labels(_clean_stream(spark, args), frozen, args.store, pace(args)).awaitTermination()
 
 
+@command("result", "stream", "store", "optional output")
+def _result(spark: SparkSession, args: Namespace) -> None:
+    """Print or export the current result of a stream."""
+    require(spark, args.store, "the stream's store")
+    _deliver(STREAM_READERS[args.stream](spark, args.store), args)
+
+
 @command("stale", "store")
 def _stale(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a store that its last version no longer uses."""
@@ -212,12 +233,16 @@ def _feed(spark: SparkSession, args: Namespace) -> tuple:
     return args.manifest, read_archives(spark, args.archives, args.base_url), actors(args), period(args)
 
 
-def _events(args: Namespace) -> tuple:
-    return args.events, actors(args), period(args)
+def _raw_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_events(spark, args.events, line_breaks=not args.no_line_breaks)
+
+
+def _events(spark: SparkSession, args: Namespace) -> tuple:
+    return _raw_events(spark, args), actors(args), period(args)
 
 
 def _clean_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_clean_stream(spark, *_events(args), pace(args))
+    return read_clean_stream(spark, args.events, actors(args), period(args), pace(args))
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

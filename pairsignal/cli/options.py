@@ -5,14 +5,26 @@ from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pairsignal.designs import CURRENT, DESIGNS, Design
+from pairsignal.jobs.event_stores import IDS_PER_RANGE
 from pairsignal.model.training import Boosting
 from pairsignal.plans.catalog import QUERIES
 from pairsignal.settings import DEFAULT_ACTORS, Lookback
 from pairsignal.sources.archives import FIELD_POSITIONS
 from pairsignal.sources.events import EVENT_COLUMNS, Actors
 from pairsignal.sources.web import FetchPolicy
+from pairsignal.streaming import events, feed, signals
 from pairsignal.streaming.runner import Pace
 
+STREAM_READERS = {
+    "stream-collect": feed.read_collected_events,
+    "stream-overdue": feed.read_overdue_archives,
+    "stream-distinct": events.read_distinct_events,
+    "stream-rollup": events.read_daily_rollup,
+    "stream-pulse": events.read_intraday_pulse,
+    "stream-risk": signals.read_latest_risk,
+    "stream-labels": signals.read_matured_labels,
+}
+
 
 def _positions(text: str) -> dict[str, int]:
     numbers = text.split(",")
@@ -62,7 +74,12 @@ OPTION_GROUPS = {
         }
     },
     "statuses": {"--status-output": _path("where to keep each archive's status", required=False)},
-    "events": {"--events": _path("the raw events")},
+    "events": {
+        "--events": _path("the raw events"),
+        "--no-line-breaks": {"action": "store_true", "help": "no CSV value has one, so tasks may share a file"},
+    },
+    "id ranges": {"--ids-per-range": _number(IDS_PER_RANGE, "how many consecutive ids share a partition")},
+    "stream": {"stream": {"choices": list(STREAM_READERS), "help": "the stream that keeps the store"}},
     "features": {"--features": _path("the feature table")},
     "design": {"--design": {"choices": list(DESIGNS), "default": CURRENT.name, "help": "the features and label"}},
     "through": {"--through": _day("the last day to learn from", required=True)},

@@ -1,4 +1,4 @@
-"""The key of an unordered pair of actors, and the way back from the key to the actors."""
+"""The key of an unordered pair of actors."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,14 +9,9 @@ def pair_id() -> Column:
     return F.expr("concat(least(actor1, actor2), '-', greatest(actor1, actor2))")
 
 
-def first_code_length() -> Column:
-    """Where the first code of the pair's key ends. Codes may hold hyphens, so the key can't tell."""
-    return F.expr("length(least(actor1, actor2))")
-
-
-def pair_actors() -> Column:
-    """Both actors, the smaller first, from the columns ``pair_id`` and ``first_code_length``."""
-    return F.expr("array(substr(pair_id, 1, first_code_length), substr(pair_id, first_code_length + 2))")
+def ordered_actors() -> dict[str, Column]:
+    """The pair's two actors, the smaller first. Codes may hold hyphens, so the key alone doesn't tell them."""
+    return {"actor1": F.expr("least(actor1, actor2)"), "actor2": F.expr("greatest(actor1, actor2)")}
 
 
 def has_two_parties() -> Column:

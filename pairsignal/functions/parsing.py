@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_EXACT_DOUBLE = 2**53
+# A double tells apart all numbers of up to this many digits.
+_DOUBLE_DIGITS = 15
 
 
 def _as_double(column: str) -> str:
@@ -21,16 +22,23 @@ def parse_double(column: str) -> Column:
 
 def parse_int(column: str) -> Column:
     """A decimal number without its fraction, if that fits in 32 bits."""
-    return F.expr(f"try_cast({_as_double(column)} AS INT)")
+    return _whole_number(column, "INT")
 
 
 def parse_long(column: str) -> Column:
     """A decimal number without its fraction, if that fits in 64 bits. Long numbers keep every digit."""
+    return _whole_number(column, "BIGINT")
+
+
+def _whole_number(column: str, kind: str) -> Column:
     value = _as_double(column)
+    # A long fraction is cut as text, because rounding it could carry into the whole number. So could a
+    # cast from the decimal straight to an int, which goes through a double.
+    shortened = rf"regexp_replace({column}, r'(\.0*+[0-9]{{19}})[0-9]+', '$1')"
     return F.expr(f"""
-        CASE WHEN octet_length({column}) > 15 AND abs({value}) >= {_LARGEST_EXACT_DOUBLE} AND abs({value}) < 1e19
-             THEN try_cast(try_cast({column} AS DECIMAL(38, 19)) AS BIGINT)
-             ELSE try_cast({value} AS BIGINT) END""")
+        CASE WHEN octet_length({column}) > {_DOUBLE_DIGITS} AND abs({value}) >= 1 AND abs({value}) < 1e19
+             THEN try_cast(try_cast(try_cast({shortened} AS DECIMAL(38, 19)) AS BIGINT) AS {kind})
+             ELSE try_cast({value} AS {kind}) END""")
 
 
 def parse_day(column: str) -> Column:

@@ -1,5 +1,7 @@
 """Stage 1: from the feed's host to raw events."""
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import Any
 
 from pyspark.errors import PythonException
@@ -9,13 +11,22 @@ from pyspark.sql import functions as F
 from pairsignal.errors import MissingInputError
 from pairsignal.jobs.outcome import Outcome, finish, log
 from pairsignal.operators.cleaning import mark_selected
+from pairsignal.operators.partitioning import pack_in_order
 from pairsignal.settings import Lookback
-from pairsignal.sources.archives import FAILURES, FIELD_POSITIONS, Positions, read_archives, unpack_events
+from pairsignal.sources.archives import (
+    ARCHIVES,
+    FAILURES,
+    FIELD_POSITIONS,
+    Positions,
+    listed_parts,
+    read_archives,
+    unpack_events,
+)
 from pairsignal.sources.csv import write_csv
 from pairsignal.sources.events import EVENT_COLUMNS, Actors, read_events_csv, read_watched
-from pairsignal.sources.manifest import is_recent_file, read_manifest, select_archives
+from pairsignal.sources.manifest import read_manifest, select_archives
 from pairsignal.sources.parquet import Source, write_measured, write_table
-from pairsignal.sources.scratch import materialize, materialize_measured, scratch_path
+from pairsignal.sources.scratch import materialize, materialize_measured, scratch_path, short_lived_scratch
 from pairsignal.sources.versioned import VersionedTable
 from pairsignal.sources.web import FetchPolicy, download_archives, download_manifest
 
@@ -23,8 +34,10 @@ LEDGER = "url string, status string, loaded_in_run int, n_events bigint"
 COLLECTED_EVENTS = ", ".join(["url string", "run int", *(f"{name} string" for name in EVENT_COLUMNS)])
 
 _SKIPPED = ("missing", *FAILURES)
+_IS_WORTH_STORING = "is_selected OR coalesce(row_no, 1) = 1"
 
 
+@short_lived_scratch()
 def download_feed(
     spark: SparkSession, manifest_url: str, lookback: Lookback, output: str, policy: FetchPolicy = FetchPolicy()
 ) -> Outcome:
@@ -36,14 +49,21 @@ def download_feed(
         lines = materialize(download_manifest(spark, manifest_url, policy))
     except PythonException as error:
         raise MissingInputError(f"Can't download the manifest from {manifest_url}.") from error
-    manifest = write_table(lines, f"{output}/feed_manifest.parquet")
-    answers, counts = write_measured(
-        download_archives(select_archives(manifest, lookback), policy),
-        f"{output}/feed_archives.parquet",
-        files_requested=F.count("*"),
-        files_received=F.expr("count_if(http_status = 200)"),
-    )
-    return finish("download", answers, **counts)
+    urls = _land_manifest(lines, lookback, output)
+    return _land_answers(spark, (download_archives(wave, policy) for wave in _waves(urls, policy)), output)
+
+
+@short_lived_scratch()
+def mirror_feed(spark: SparkSession, manifest: Source, archives: Source, lookback: Lookback, output: str) -> Outcome:
+    """Land what ``download_feed`` would, from the answers that the host gave earlier, without making a request.
+
+    Every status and body is kept, those of errors too. An archive without a recorded answer is landed with a
+    null status, like one that timed out.
+    """
+    recorded = read_archives(spark, archives)
+    urls = _land_manifest(read_manifest(spark, manifest), lookback, output).select("url")
+    unanswered = recorded.limit(0).unionByName(urls.join(recorded, "url", "anti"), allowMissingColumns=True)
+    return _land_answers(spark, [*listed_parts(recorded, urls), unanswered], output)
 
 
 def decode_archives(
@@ -59,6 +79,7 @@ def decode_archives(
     return finish("decode", events, events_decoded=seen["events"], files_skipped=_warn_of_skipped(seen))
 
 
+@short_lived_scratch()
 def collect_events(
     spark: SparkSession,
     manifest: Source,
@@ -90,10 +111,12 @@ def collect_events(
         write_csv(events, output)
         events = read_events_csv(spark, output)
     else:
+        events = events.limit(0)
         log.warning("No event of the period is between watched actors; %s is left as it was.", output)
     return finish("collect", events, **report, files_skipped=_warn_of_skipped(seen))
 
 
+@short_lived_scratch()
 def resume_collection(
     spark: SparkSession,
     manifest: Source,
@@ -134,6 +157,30 @@ def read_collected(spark: SparkSession, store: str) -> DataFrame:
     return events.read(run for run in events.partitions if int(run) <= ledger.version).drop("run")
 
 
+def _land_manifest(manifest: DataFrame, lookback: Lookback, output: str) -> DataFrame:
+    """Store the manifest, and return the distinct ``url`` and ``file_day`` of the period's archives."""
+    landed = write_table(manifest, f"{output}/feed_manifest.parquet")
+    return materialize(select_archives(landed, lookback).select("url", "file_day").distinct())
+
+
+def _waves(urls: DataFrame, policy: FetchPolicy) -> Iterator[DataFrame]:
+    """The addresses, a few days at a time, so that tasks are short and each landed file holds few days."""
+    size = policy.connections * policy.requests_per_task
+    for days, n_urls in pack_in_order(dict(urls.groupBy("file_day").count().collect()), size):
+        of_days, n_waves = urls.where(F.col("file_day").between(days[0], days[-1])), -(-n_urls // size)
+        yield from (of_days.where(f"pmod(xxhash64(url), {n_waves}) = {number}") for number in range(n_waves))
+
+
+def _land_answers(spark: SparkSession, parts: Iterable[DataFrame], output: str) -> Outcome:
+    path = f"{output}/feed_archives.parquet"
+    write_table(spark.createDataFrame([], ARCHIVES).limit(0), path)
+    for part in parts:
+        part.write.parquet(path, "append")
+    answers = spark.read.schema(ARCHIVES).parquet(path)
+    counts = answers.selectExpr("count(*) AS files_requested", "count_if(http_status = 200) AS files_received")
+    return finish("download", answers, **counts.first().asDict())
+
+
 def _collection_tables(spark: SparkSession, store: str) -> tuple[VersionedTable, VersionedTable]:
     ledger = VersionedTable(spark, f"{store}/ledger", LEDGER)
     return ledger, VersionedTable(spark, store, COLLECTED_EVENTS, F.col("run"))
@@ -144,10 +191,12 @@ def _unpack_listed(
 ) -> DataFrame:
     """Unpack the listed archives once; store the events that ``is_selected`` marks, and a row of each file."""
     spark = listed.sparkSession
-    recent = read_archives(spark, archives).where(is_recent_file(lookback))
-    unpacked = unpack_events(recent.join(listed.distinct(), "url", "left_semi"), positions)
-    marked = mark_selected(unpacked, read_watched(spark, watched), lookback)
-    return materialize(marked.where("is_selected OR coalesce(row_no, 1) = 1"))
+    actors = read_watched(spark, watched)
+    stored = (
+        materialize(mark_selected(unpack_events(part, positions), actors, lookback).where(_IS_WORTH_STORING))
+        for part in listed_parts(read_archives(spark, archives), listed)
+    )
+    return reduce(DataFrame.union, stored)
 
 
 def _archive_outcomes(listed: DataFrame, unpacked: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """All four stages in order, from the feed's archives to today's risk ranking."""
 
-import json
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from pairsignal.functions.checksums import checksum
 from pairsignal.jobs.collect import collect_events
 from pairsignal.jobs.features import build_feature_table
 from pairsignal.jobs.outcome import Outcome, finish, log
@@ -13,9 +13,10 @@ from pairsignal.jobs.publish import RANKING, publish_ranking
 from pairsignal.jobs.train import fit_final_model
 from pairsignal.model.training import Boosting
 from pairsignal.settings import Lookback
-from pairsignal.sources import files
-from pairsignal.sources.archives import FIELD_POSITIONS, Positions
-from pairsignal.sources.events import Actors
+from pairsignal.sources import files, journal
+from pairsignal.sources.archives import FIELD_POSITIONS, Positions, read_archives
+from pairsignal.sources.events import Actors, read_watched, watched_checksum
+from pairsignal.sources.manifest import is_recent_file, read_manifest, select_archives
 from pairsignal.sources.parquet import Source, read_table
 
 Report = dict[str, Any]
@@ -34,14 +35,17 @@ def run_all_stages(
     """Collect, build features, fit and rank. The ranking is empty if no day has a label yet.
 
     Each stage stores its output in a folder named for the period, and the next one reads it from there. A
-    second call for the same period goes on after the last finished stage.
+    finished stage records what it was made from. A second call skips it only if that is unchanged; otherwise it
+    runs again, and so do all stages after it.
     """
     folder = f"{work_folder}/{lookback.cutoff}_{lookback.run_date}"
     events, features, model, ranking = (f"{folder}/{name}" for name in ("events", "features", "model", "ranking"))
-    reports = {}
+    reports, versions = {}, []
 
-    def stage(name: str, output: str, run: Callable[[], Report]) -> Report:
-        reports[name] = _run_once(spark, f"{folder}/finished/{name}.json", output, run)
+    def stage(name: str, output: str, run: Callable[[], Report], *inputs: Any) -> Report:
+        entry = _run_once(spark, f"{folder}/finished/{name}", repr((versions, inputs)), output, run)
+        versions.append(entry["version"])
+        reports[name] = entry["report"]
         return reports[name]
 
     def collect() -> Report:
@@ -54,20 +58,30 @@ def run_all_stages(
     def fit() -> Report:
         return {"n_trees": len(fit_final_model(spark, features, model, boosting=boosting).forest.trees)}
 
-    if not stage("collect", events, collect)["events_kept"] or not stage("features", features, build)["n_labelled"]:
+    checksums = _feed_checksums(spark, manifest, archives, lookback), watched_checksum(read_watched(spark, watched))
+    collected = stage("collect", events, collect, checksums, lookback, sorted(positions.items()))
+    if not collected["events_kept"] or not stage("features", features, build)["n_labelled"]:
         log.warning("No day has a label yet, so there is no model to rank with.")
         return finish("all stages", spark.createDataFrame([], RANKING), **reports)
-    stage("train", model, fit)
+    stage("train", model, fit, boosting)
     stage("rank", ranking, lambda: publish_ranking(spark, features, model, ranking).report)
     return finish("all stages", read_table(spark, ranking, RANKING, "the ranking"), **reports)
 
 
-def _run_once(spark: SparkSession, marker: str, output: str, run: Callable[[], Report]) -> Report:
-    """Run a stage unless ``marker`` holds its report. One that had nothing to write is tried again next time."""
-    if files.exists(spark, marker):
-        log.info("Skipping a finished stage, see %s.", marker)
-        return json.loads(files.read_text(spark, marker))
-    report = run()
-    if files.exists(spark, output):
-        files.publish_text(spark, marker, json.dumps(report))
-    return report
+def _feed_checksums(spark: SparkSession, manifest: Source, archives: Source, lookback: Lookback) -> list[str | None]:
+    """Checksums of the period's listings and answers. No body is read: a new one comes with a new time."""
+    listed = select_archives(read_manifest(spark, manifest), lookback).agg(checksum("url"))
+    recent = read_archives(spark, archives).where(is_recent_file(lookback))
+    return [sums.first()[0] for sums in (listed, recent.agg(checksum("url", "fetched_at", "http_status")))]
+
+
+def _run_once(spark: SparkSession, entries: str, made_from: str, output: str, run: Callable[[], Report]) -> Report:
+    """Run a stage unless its journal shows it finished with the same inputs, and return the journal's last entry."""
+    last = journal.last_entry(spark, entries)
+    if last and last["made_from"] == made_from and files.exists(spark, output):
+        log.info("Skipping a finished stage, see %s.", entries)
+        return last
+    if last:
+        # The output is about to change, so a stop must not leave it passing for the earlier one.
+        last = journal.add_entry(spark, entries, after=last, made_from=None)
+    return journal.add_entry(spark, entries, after=last, made_from=made_from, report=run())

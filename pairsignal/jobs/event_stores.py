@@ -1,11 +1,12 @@
 """Stored event tables that are kept up to date in steps, rather than collected anew for every run."""
 
-from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pairsignal.functions.checksums import DELIVERY_KEY, checksum
 from pairsignal.functions.clock import utc_day, utc_midnight
 from pairsignal.functions.parsing import parse_day
 from pairsignal.jobs.outcome import Outcome, finish
@@ -17,16 +18,12 @@ from pairsignal.sources.versioned import VersionedTable
 
 LATEST_EVENTS = f"{NEWS_EVENTS}, first_published_at timestamp"
 
+# A store has one partition for each range of so many ids. A feed numbers its events as they come, so a batch
+# falls into a few ranges, and only those are rewritten however long the history grows.
+IDS_PER_RANGE = 1 << 22
 
-@dataclass(frozen=True)
-class IdBuckets:
-    """How a store spreads events: runs of ``run_length`` ids go to the ``count`` buckets in turn.
-
-    A feed numbers its events as they come, so a batch falls into few buckets and only those are rewritten.
-    """
-
-    run_length: int = 65_536
-    count: int = 256
+# The ids of a batch up to this size are broadcast, which spares all other stored rows the merge.
+BROADCAST_IDS = 2_000_000
 
 
 def quarantine_events(spark: SparkSession, events: Source, watched: Actors, lookback: Lookback, output: str) -> Outcome:
@@ -37,69 +34,93 @@ def quarantine_events(spark: SparkSession, events: Source, watched: Actors, look
     return finish("quarantine", stored, **counts)
 
 
-def upsert_events(spark: SparkSession, events: Source, store: str, buckets: IdBuckets = IdBuckets()) -> Outcome:
+def upsert_events(spark: SparkSession, events: Source, store: str, ids_per_range: int = IDS_PER_RANGE) -> Outcome:
     """Merge events, one UTC month of publication at a time, into a table of each event's newest version.
 
     The result doesn't depend on the order of batches or on replays. A batch is remembered by a checksum of
     its keys, so a restart skips the finished ones but merges a month again if it has changed.
     """
-    bucket = F.expr(f"pmod(event_id DIV {buckets.run_length}, {buckets.count})")
-    table = VersionedTable(spark, store, LATEST_EVENTS, bucket)
-    if table.notes.get("buckets", asdict(buckets)) != asdict(buckets):
-        raise ValueError(f"The store at {store} was made with the buckets {table.notes['buckets']}.")
+    id_range = F.expr(f"event_id DIV {ids_per_range}")
+    table = VersionedTable(spark, store, LATEST_EVENTS, id_range)
+    if table.version and table.notes.get("ids_per_range") != ids_per_range:
+        raise ValueError(f"The store at {store} wasn't made with ranges of {ids_per_range} ids.")
 
     versions = read_events(spark, events).withColumn("first_published_at", F.col("published_at"))
-    months, merged = _monthly_batches(versions, bucket), table.notes.get("months", {})
+    months, merged = _monthly_batches(versions, id_range), table.notes.get("months", {})
     pending = [month for month in months if merged.get(month.name) != month.checksum]
     for month in pending:
         batch = versions.where(f"published_at BETWEEN timestamp_micros({month.low}) AND timestamp_micros({month.high})")
-        touched = list(map(str, month.buckets))
+        touched = list(map(str, month.ranges))
         merged = {**merged, month.name: month.checksum}
-        newest = _newest_versions(table.read(touched).unionByName(batch))
-        table.commit(newest, drop=touched, months=merged, buckets=asdict(buckets))
+        newest = _merge_versions(table.read(touched), batch, month.n_rows)
+        table.commit(newest, drop=touched, months=merged, ids_per_range=ids_per_range)
     return finish("upsert", table.read(), batches_merged=len(pending), batches_skipped=len(months) - len(pending))
 
 
 def roll_event_window(spark: SparkSession, events: Source, watched: Actors, lookback: Lookback, store: str) -> Outcome:
-    """Advance a table of the period's raw events, stored by event date, to a later run date.
+    """Advance a table of the period's raw events, stored by event date, so that it equals one built afresh.
 
-    Rows published since the last run are added as new files and days before the cutoff are dropped from
-    the table; no stored file is rewritten. Returns each day's rows before, added, expired and after.
+    ``events`` holds all events so far, and each day's checksum is compared with the stored one. A day that has
+    only gained newly published rows gets them as new files. A day that differs otherwise, as after a delayed
+    batch, is written again. Days before the cutoff are dropped, and all others stay untouched. Returns each
+    day's rows before, added, expired and after.
     """
     table = VersionedTable(spark, store, NEWS_EVENTS, F.col("event_date"))
     last_run = date.fromisoformat(table.notes["run_date"]) if table.version else None
     if last_run and (lookback.run_date < last_run or lookback.cutoff_text < table.notes["cutoff"]):
         raise ValueError(f"The window at {store} stands at {last_run} and can only move forward.")
 
-    before = table.read()
-    added = before.limit(0)
-    expired = [day for day in table.partitions if day < lookback.cutoff_text]
-    if lookback.run_date != last_run or expired:
-        fresh = read_events(spark, events).where(_is_published_by(lookback.run_date))
-        if last_run:
-            fresh = fresh.where(~_is_published_by(last_run))
-        selected = select_events(fresh, read_watched(spark, watched), lookback)
-        table.commit(selected, drop=expired, run_date=str(lookback.run_date), cutoff=lookback.cutoff_text)
-        added = table.read_added()
-    changes = _window_changes(before, added, lookback)
-    return finish("roll", changes, days_stored=len(table.partitions), days_expired=len(expired))
+    published = read_events(spark, events).where(_is_published_by(lookback.run_date))
+    selected = select_events(published, read_watched(spark, watched), lookback)
+    stored = table.notes.get("checksums", {})
+    is_old = f"published_at <= timestamp_micros({table.notes.get('published_through', 0)})"
+    days = selected.groupBy("event_date").agg(
+        checksum(*DELIVERY_KEY).alias("whole"),
+        checksum(*DELIVERY_KEY, where=is_old).alias("old"),
+        F.expr("unix_micros(max(published_at)) AS newest"),
+    ).collect()
+    notes = {
+        "checksums": {day.event_date: day.whole for day in days},
+        "published_through": max((day.newest for day in days), default=0),
+        "run_date": str(lookback.run_date),
+        "cutoff": lookback.cutoff_text,
+    }
+    redone = [day.event_date for day in days if day.old != stored.get(day.event_date)]
+    dropped = [day for day in table.partitions if day in redone or day not in stored or day not in notes["checksums"]]
+
+    before, replaced = table.read(), table.read(dropped)
+    if notes != table.notes:
+        table.commit(selected.where(~F.expr(is_old) | F.col("event_date").isin(redone)), drop=dropped, **notes)
+    key = ("event_date", *DELIVERY_KEY)
+    changes = _window_changes(before, replaced.select(*key).exceptAll(table.read(dropped).select(*key)), table.read())
+    n_expired = len(set(dropped) - notes["checksums"].keys())
+    return finish("roll", changes, days_stored=len(days), days_expired=n_expired, days_redone=len(dropped) - n_expired)
 
 
 def _is_published_by(day: date) -> Column:
     return F.col("published_at") < utc_midnight(day + timedelta(1))
 
 
-def _monthly_batches(events: DataFrame, bucket: Column) -> list[Row]:
-    """For each month of publication, in order: its first and last instant, checksum and buckets."""
+def _monthly_batches(events: DataFrame, id_range: Column) -> list[Row]:
+    """For each month of publication, in order: its first and last instant, size, checksum and id ranges."""
     months = events.groupBy(F.trunc(utc_day("published_at"), "month").cast("string").alias("name")).agg(
         F.expr("unix_micros(min(published_at)) AS low"),
         F.expr("unix_micros(max(published_at)) AS high"),
-        F.expr("string(sum(CAST(xxhash64(event_id, published_at) >> 16 AS DECIMAL(15, 0)))) AS checksum"),
-        F.collect_set(bucket).alias("buckets"),
+        F.expr("count(*) AS n_rows"),
+        checksum(*DELIVERY_KEY).alias("checksum"),
+        F.collect_set(id_range).alias("ranges"),
     )
     return sorted(months.collect(), key=lambda month: month.low)
 
 
+def _merge_versions(stored: DataFrame, batch: DataFrame, n_batch: int) -> DataFrame:
+    if n_batch > BROADCAST_IDS:
+        return _newest_versions(stored.unionByName(batch))
+    ids = F.broadcast(batch.select("event_id"))
+    revised = _newest_versions(stored.join(ids, "event_id", "semi").unionByName(batch))
+    return stored.join(ids, "event_id", "anti").unionByName(revised)
+
+
 def _newest_versions(versions: DataFrame) -> DataFrame:
     """An aggregate rather than a window, so that copies of one event shrink before they are shuffled."""
     values = ", ".join(name for name in NEWS_EVENT_TYPES if name != "event_id")
@@ -110,12 +131,10 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
     return newest.select("event_id", "newest.*", "first_published_at")
 
 
-def _window_changes(before: DataFrame, added: DataFrame, lookback: Lookback) -> DataFrame:
-    rows = before.selectExpr("event_date", "false AS is_new").union(added.selectExpr("event_date", "true"))
-    days = rows.groupBy("event_date").agg(
-        F.expr("count_if(NOT is_new) AS n_before"),
-        F.expr("count_if(is_new) AS n_added"),
-        F.expr(f"count_if(event_date < '{lookback.cutoff_text}') AS n_expired"),
-        F.expr(f"count_if(event_date >= '{lookback.cutoff_text}') AS n_after"),
-    )
-    return days.withColumn("event_date", parse_day("event_date"))
+def _window_changes(before: DataFrame, expired: DataFrame, after: DataFrame) -> DataFrame:
+    states = {"before": before, "expired": expired, "after": after}
+    parts = (part.selectExpr("event_date", f"'{name}' AS state") for name, part in states.items())
+    rows = reduce(DataFrame.union, parts)
+    days = rows.groupBy("event_date").agg(*(F.expr(f"count_if(state = '{name}') AS n_{name}") for name in states))
+    n_added = F.expr("n_after - n_before + n_expired AS n_added")
+    return days.select(parse_day("event_date").alias("event_date"), "n_before", n_added, "n_expired", "n_after")

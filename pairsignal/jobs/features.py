@@ -1,24 +1,24 @@
 """Stage 2: from raw events to the stored table of daily features and labels."""
 
-from dataclasses import asdict, astuple
+from dataclasses import asdict, astuple, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairsignal.designs import CURRENT, EARLIER, KEY, Design
-from pairsignal.functions.clock import monday_of
+from pairsignal.functions.checksums import DELIVERY_KEY, checksum
+from pairsignal.functions.clock import monday_of, utc_day, utc_midnight
 from pairsignal.jobs.outcome import Outcome, finish
-from pairsignal.operators.cleaning import clean_events
 from pairsignal.operators.features import earlier_feature_table, feature_table
 from pairsignal.operators.labels import Thresholds, learn_thresholds
 from pairsignal.operators.ordering import number_file_rows
-from pairsignal.operators.panel import Panel, build_panel, daily_rollup, merge_rollups
+from pairsignal.operators.panel import ROLLUP, Panel, build_panel, merge_rollups, partial_rollup, with_bigint_mentions
 from pairsignal.settings import TOLERANCE, Lookback
-from pairsignal.sources.events import Actors, read_events, read_watched
-from pairsignal.sources.feature_tables import read_features, read_features_csv, write_features_csv
+from pairsignal.sources.events import Actors, read_events, read_watched, watched_checksum
+from pairsignal.sources.feature_tables import read_features, read_features_csv, write_features, write_features_csv
 from pairsignal.sources.parquet import Source, read_table, write_measured, write_table
-from pairsignal.sources.scratch import materialize_measured
+from pairsignal.sources.scratch import scratch_path, short_lived_scratch
 from pairsignal.sources.versioned import VersionedTable
 
 THRESHOLDS = "alpha double, v_critical double, n_rows bigint"
@@ -30,6 +30,7 @@ def read_panel(spark: SparkSession, events: Source, watched: Actors, lookback: L
     return build_panel(read_events(spark, events), read_watched(spark, watched), lookback)
 
 
+@short_lived_scratch()
 def build_feature_table(
     spark: SparkSession,
     events: Source,
@@ -52,10 +53,11 @@ def build_feature_table(
         thresholds = thresholds or learn_thresholds(panel)
         features = feature_table(panel, thresholds)
         learned = {"alpha": thresholds.alpha, "v_critical": thresholds.v_critical}
-    stored, figures = write_measured(
-        features, output, n_rows=F.count("*"), n_labelled=F.count("label"), base_rate_pct=F.avg("label") * 100
-    )
-    return finish("features", stored, **learned, **figures)
+    seen = Observation()
+    figures = map(F.expr, ("count(*) AS n_rows", "count(label) AS n_labelled", "avg(label) * 100 AS base_rate_pct"))
+    last_day = panel.calendar.last if panel.calendar.n_days else None
+    stored = write_features(features.observe(seen, *figures), output, last_day)
+    return finish("features", stored, **learned, **seen.get)
 
 
 def export_features(spark: SparkSession, features: Source, output: str, design: Design = CURRENT) -> Outcome:
@@ -83,39 +85,63 @@ def refresh_feature_table(
 ) -> Outcome:
     """Bring a stored feature table up to date, and return it with each row's ``change_kind``.
 
-    Only events published after the last refresh are read; the stored daily measures stand in for the rest.
-    All labels are worked out again, because the thresholds move, but only weeks that changed are rewritten.
-    The first refresh builds the table. Stored days never expire; the cutoff applies to new events alone.
+    ``events`` holds all events so far. The store keeps their rollup by day of publication, and only the days
+    whose checksum has changed are read in full, so a row counts however late it arrives. The table then equals a
+    fresh build for the period: days before the cutoff expire, and all labels are worked out again, because the
+    thresholds move. Only weeks that changed are rewritten. The first refresh builds the table.
     """
     week = monday_of(F.col("event_date")).cast("string")
-    table = VersionedTable(spark, store, CURRENT.schema, week)
-    stored, raw = table.read(), read_events(spark, events)
-    if table.version:
-        raw = raw.where(f"published_at > timestamp_micros({table.notes['published_through']})")
-    cleaned = clean_events(raw, read_watched(spark, watched), lookback)
-    fresh, seen = materialize_measured(
-        daily_rollup(cleaned, F.expr("unix_micros(max(published_at)) AS newest")), published_through=F.max("newest")
-    )
-    if seen["published_through"] is None:
+    table, result_path = VersionedTable(spark, store, CURRENT.schema, week), scratch_path(spark, "changes")
+    stored = table.read()
+    rollup = _refresh_rollup(read_events(spark, events), read_watched(spark, watched), lookback, f"{store}/rollup")
+    made_from = [rollup.version, lookback.cutoff_text, lookback.end_text]
+    if table.notes.get("made_from") == made_from:
         return finish("refresh", stored.withColumn("change_kind", F.lit("none")), weeks_written=0)
 
-    active_days = merge_rollups(stored.where("n_events > 0").unionByName(fresh, allowMissingColumns=True))
-    compared, changes = materialize_measured(
-        _with_change_kind(feature_table(Panel.stored(active_days)), stored),
-        weeks=F.collect_set(F.when(F.expr("change_kind <> 'none'"), week)),
-        **{kind: F.expr(f"count_if(change_kind = '{kind}')") for kind in CHANGE_KINDS},
-    )
-    weeks = changes.pop("weeks")
-    table.commit(compared.where(week.isin(weeks)), drop=weeks, **seen)
-    return finish("refresh", compared, weeks_written=len(weeks), **changes)
+    in_period = rollup.read().where(F.col("event_date").between(lookback.cutoff, lookback.end))
+    with short_lived_scratch():
+        panel = Panel.stored(with_bigint_mentions(merge_rollups(in_period)))
+        compared, changes = write_measured(
+            _with_change_kind(feature_table(panel), stored),
+            result_path,
+            weeks=F.collect_set(F.when(F.expr("change_kind <> 'none'"), week)),
+            **{kind: F.expr(f"count_if(change_kind = '{kind}')") for kind in (*CHANGE_KINDS, "expired")},
+        )
+    weeks, current = changes.pop("weeks"), compared.where("change_kind <> 'expired'")
+    table.commit(current.where(week.isin(weeks)), drop=weeks, made_from=made_from)
+    return finish("refresh", current, weeks_written=len(weeks), **changes)
+
+
+def _refresh_rollup(raw: DataFrame, watched: DataFrame, lookback: Lookback, store: str) -> VersionedTable:
+    """Roll up again the days of publication that are new, changed or gone. A wider scope redoes them all."""
+    table = VersionedTable(raw.sparkSession, store, f"{ROLLUP}, published_on date", F.col("published_on"))
+    day = utc_day("published_at")
+    found = dict(raw.groupBy(day).agg(checksum(*DELIVERY_KEY)).collect())
+    notes = {
+        "checksums": {str(published_on): text for published_on, text in found.items()},
+        "watched": watched_checksum(watched),
+        "cutoff": lookback.cutoff_text,
+    }
+    noted = table.notes
+    is_reusable = noted and noted["watched"] == notes["watched"] and noted["cutoff"] <= notes["cutoff"]
+    merged = noted["checksums"] if is_reusable else {}
+    unchanged = {name for name, text in notes["checksums"].items() if merged.get(name) == text}
+    redone, dropped = sorted(notes["checksums"].keys() - unchanged), set(table.partitions) - unchanged
+    if redone or dropped:
+        first = date.fromisoformat(redone[0]) if redone else date.max
+        changed = raw.where((F.col("published_at") >= utc_midnight(first)) & day.cast("string").isin(redone))
+        rollup = partial_rollup(changed, watched, replace(lookback, days_ahead=None), published_on=day)
+        table.commit(rollup, drop=dropped, **notes)
+    return table
 
 
 def _with_change_kind(new: DataFrame, old: DataFrame) -> DataFrame:
     moved = " OR ".join(
-        f"({name} <> old.{name} AND abs({name} - old.{name}) > {TOLERANCE})" for name in CURRENT.table_features
+        f"({name} <> old.{name} AND coalesce(abs(double(try_subtract({name}, old.{name}))) > {TOLERANCE}, true))"
+        for name in CURRENT.table_features
     )
-    return new.join(old.selectExpr(*KEY, "struct(*) AS old"), list(KEY), "left").selectExpr(
+    return new.join(old.selectExpr(*KEY, "struct(*) AS old"), list(KEY), "full").selectExpr(
         *CURRENT.columns,
-        f"""CASE WHEN old IS NULL THEN 'inserted' WHEN {moved} THEN 'features'
+        f"""CASE WHEN n_events IS NULL THEN 'expired' WHEN old IS NULL THEN 'inserted' WHEN {moved} THEN 'features'
                  WHEN label <=> old.label THEN 'none' ELSE 'label' END AS change_kind""",
     )

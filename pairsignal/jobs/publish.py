@@ -11,10 +11,10 @@ from pairsignal.jobs.outcome import Outcome, finish, log
 from pairsignal.model.bundle import Bundle, load_bundle
 from pairsignal.model.explanation import waterfall
 from pairsignal.model.scoring import score
-from pairsignal.operators.watchlist import headline_figures, rank_all, riskiest, snapshot_of, watchlist
-from pairsignal.sources.feature_tables import read_features
+from pairsignal.operators.watchlist import headline_figures, rank_all, riskiest, watchlist
+from pairsignal.sources.feature_tables import read_feature_day, read_features
 from pairsignal.sources.parquet import Source, write_measured, write_table
-from pairsignal.sources.scratch import materialize_measured
+from pairsignal.sources.scratch import materialize_measured, short_lived_scratch
 
 EXPLAINED_PAIRS = 10
 
@@ -26,7 +26,7 @@ def score_history(
     spark: SparkSession, features: Source, bundle_folder: str, output: str, design: Design = CURRENT
 ) -> Outcome:
     """Overwrite ``output`` with the margin and risk of every pair on every day."""
-    rows, bundle = _open(spark, features, bundle_folder, design)
+    rows, bundle = read_features(spark, features, design), load_bundle(spark, bundle_folder, design.name)
     scores = score(rows, bundle, design).select(*KEY, "margin", "risk", "label")
     stored, figures = write_measured(scores, output, n_rows=F.count("*"), mean_risk=F.avg("risk"))
     return finish("score", stored, **figures)
@@ -44,8 +44,7 @@ def publish_watchlist(
 
     Without any row to score, it warns and leaves the last watchlist in place.
     """
-    rows, bundle = _open(spark, features, bundle_folder, design)
-    scored = score(snapshot_of(rows, as_of), bundle, design)
+    scored, _ = _score_day(spark, features, bundle_folder, design, as_of)
     snapshot, headline = materialize_measured(scored, *headline_figures(design.alert_risk))
     listed = watchlist(snapshot, design)
     if headline["n_pairs"]:
@@ -55,10 +54,11 @@ def publish_watchlist(
     return finish("watchlist", listed, **headline)
 
 
+@short_lived_scratch()
 def publish_ranking(spark: SparkSession, features: Source, bundle_folder: str, output: str) -> Outcome:
     """Overwrite ``output`` with all pairs of the latest day, ranked by risk."""
-    rows, bundle = _open(spark, features, bundle_folder, CURRENT)
-    snapshot = score(snapshot_of(rows), bundle).selectExpr(
+    scored, _ = _score_day(spark, features, bundle_folder, CURRENT)
+    snapshot = scored.selectExpr(
         "pair_id", "event_date AS as_of", "n_events", "tone_mean_7d", "baseline", "pair_days", "pair_rate", "risk"
     )
     stored, figures = write_measured(rank_all(snapshot), output, n_pairs=F.count("*"))
@@ -75,8 +75,7 @@ def explain_pairs(
     as_of: date | None = None,
 ) -> Outcome:
     """Waterfalls for the ``count`` riskiest pairs, or one chosen ``pair``, on the latest day or ``as_of``."""
-    rows, bundle = _open(spark, features, bundle_folder, design)
-    snapshot = score(snapshot_of(rows, as_of), bundle, design)
+    snapshot, bundle = _score_day(spark, features, bundle_folder, design, as_of)
     if pair is None:
         chosen = riskiest(snapshot, count)
     else:
@@ -86,5 +85,8 @@ def explain_pairs(
     return finish("explain", waterfall(chosen, bundle.forest, design), pairs=pair or f"top {count}")
 
 
-def _open(spark: SparkSession, features: Source, bundle_folder: str, design: Design) -> tuple[DataFrame, Bundle]:
-    return read_features(spark, features, design), load_bundle(spark, bundle_folder, design.name)
+def _score_day(
+    spark: SparkSession, features: Source, bundle_folder: str, design: Design, day: date | None = None
+) -> tuple[DataFrame, Bundle]:
+    rows, bundle = read_feature_day(spark, features, design, day), load_bundle(spark, bundle_folder, design.name)
+    return score(rows, bundle, design), bundle

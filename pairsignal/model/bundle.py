@@ -5,6 +5,7 @@
 * ``model_pair_stats.parquet``: the pair statistics from training.
 
 The format doesn't depend on what fitted the trees, so models from other libraries can be loaded too.
+A model that replaces a served one is saved in a folder of its own under ``releases``, and a journal names it.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pairsignal.errors import MissingInputError
 from pairsignal.model.forest import Forest
+from pairsignal.sources import files, journal
 from pairsignal.sources.parquet import read_table, write_table
 
 # The nodes are the only part that is loaded into memory. 100 trees of depth 4 have 3,100 at most.
@@ -48,8 +50,9 @@ def open_bundle_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def load_bundle(spark: SparkSession, folder: str, name: str = "current") -> Bundle:
-    """Load a model whole, or stop with a message."""
-    tables = open_bundle_tables(spark, folder)
+    """Load a model whole, in its latest release if it has any, or stop with a message."""
+    release = journal.last_entry(spark, _release_journal(folder, name))
+    tables = open_bundle_tables(spark, f"{folder}/releases/{release['release']}" if release else folder)
     heads, nodes, pair_stats = (table.where(F.col("model_name") == name).drop("model_name") for table in tables)
     head = heads.first()
     if head is None:
@@ -66,8 +69,27 @@ def save_bundle(bundle: Bundle, folder: str) -> None:
     """Save a model, replacing an older one of the same name.
 
     The feature names are cleared first and written last, so a stop half-way leaves a model that fails to
-    load rather than a mix of two.
+    load rather than a mix of two. A model that has releases gets another one instead.
     """
+    if journal.last_entry(bundle.pair_stats.sparkSession, _release_journal(folder, bundle.name)):
+        release_bundle(bundle, folder)
+    else:
+        _write_tables(bundle, folder)
+
+
+def release_bundle(bundle: Bundle, folder: str) -> None:
+    """Replace a served model in one step: at any moment, and after any stop, readers load the old or the new one."""
+    spark, entries = bundle.pair_stats.sparkSession, _release_journal(folder, bundle.name)
+    previous, own = journal.last_entry(spark, entries), files.OwnFolder(spark, f"{folder}/releases", bundle.name)
+    _write_tables(bundle, own.path)
+    journal.add_entry(spark, entries, after=previous, release=own.name)
+
+
+def _release_journal(folder: str, name: str) -> str:
+    return f"{folder}/releases/{name}"
+
+
+def _write_tables(bundle: Bundle, folder: str) -> None:
     spark, forest = bundle.pair_stats.sparkSession, bundle.forest
     head_path, nodes_path, stats_path = (f"{folder}/{table}/model_name={bundle.name}" for table, _, _ in _PIECES)
     head_row = pa.table({"base_margin": [forest.base_margin], "feature_names": [forest.feature_names]})

@@ -71,10 +71,16 @@ def importance_by_regime(scored: DataFrame, forest: Forest, thresholds: Threshol
         .when(baseline <= limits["alpha"] + TOLERANCE, "quiet")
         .otherwise("middle")
     )
+    shares = kernels.contributions(Explainer(forest), model_inputs(forest.feature_names))
+    totals = ", ".join(
+        f"struct(sum(shares[{no}]) AS net, sum(abs(shares[{no}])) AS size)" for no in range(len(forest.feature_names))
+    )
     sums = (
-        attributions(scored.withColumn("regime", regime), forest, ["regime"])
-        .groupBy("regime", "feature_no", "feature")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(contribution) AS net"), F.expr("sum(abs(contribution)) AS size"))
+        scored.select(regime.alias("regime"), shares.alias("shares"))
+        .groupBy("regime")
+        .agg(F.expr("count(*) AS n"), F.expr(f"array({totals}) AS totals"))
+        .selectExpr("regime", "n", "posexplode(totals) AS (feature_no, total)")
+        .select("*", "total.*", F.get(F.lit(list(forest.feature_names)), "feature_no").alias("feature"))
     )
     means = (
         sums.withColumn("regime", F.expr("explode(array(regime, 'all'))"))

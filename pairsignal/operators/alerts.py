@@ -1,4 +1,4 @@
-"""Reports on the history of scores. All take one scored row per pair and day, without gaps."""
+"""Reports on alerts. A history of scores has one row per pair and day, without gaps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pairsignal.functions.frames import IN_ORDER, history
 from pairsignal.functions.risk import ALERT_RISK, BREAKOUT_FROM, TIER_NAMES, riskiest_pair, tier
 from pairsignal.operators.components import connected_components
 from pairsignal.operators.grids import grid
+from pairsignal.operators.joins import lookup
 from pairsignal.operators.label_studies import group_episodes
+from pairsignal.operators.ordering import rank_within
 from pairsignal.operators.watchlist import WATCHLIST_SIZE
 from pairsignal.settings import HORIZON_DAYS
 from pairsignal.sources.scratch import materialize
@@ -76,10 +78,10 @@ def alert_lead_times(scored: DataFrame) -> DataFrame:
 
 def alert_clusters(scored: DataFrame, pair_actors: DataFrame, from_risk: float = BREAKOUT_FROM) -> DataFrame:
     """Group the actors that each day's high-risk pairs connect; a cluster is named for its smallest actor."""
-    # Stored before the filter, which Spark would otherwise answer by scoring rows a second time.
-    risks = materialize(scored.select(*KEY, "risk")).where(F.col("risk") >= from_risk)
+    # A generator stands in for the filter, which Spark would answer by scoring the rows a second time.
+    risks = scored.select(*KEY, F.explode(F.when(F.col("risk") >= from_risk, F.array("risk"))).alias("risk"))
     links = materialize(
-        risks.join(pair_actors, "pair_id").selectExpr("event_date", "actors[0] AS low", "actors[1] AS high", "risk")
+        risks.join(pair_actors, "pair_id").selectExpr("event_date", "actor1 AS low", "actor2 AS high", "risk")
     )
     members = connected_components(links, "event_date")
     # Each link is counted at its larger actor first, so that the join is one to one even around a hub.
@@ -97,6 +99,22 @@ def alert_clusters(scored: DataFrame, pair_actors: DataFrame, from_risk: float =
     )
 
 
+def alert_evidence(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """The conflict events, among some cleaned ones, of the pairs on alert, ranked by their mentions.
+
+    An event appears once, in its latest version, with ``n_rows``: how often the features count it.
+    """
+    on_alert = materialize(snapshot.select("pair_id", "risk")).where(F.col("risk") > ALERT_RISK)
+    values = ("event_date", "actor1", "actor2", "mentions", "tone", "source_url")
+    versions = lookup(events.where("is_conflict = 1"), on_alert, "pair_id", "inner")
+    latest = versions.groupBy("pair_id", "risk", "event_id").agg(
+        F.max_by(F.struct(*values), "published_at").alias("latest"), F.expr("count(*) AS n_rows")
+    )
+    stored = materialize(latest.select("*", "latest.*").drop("latest"))
+    ranked = rank_within(stored, "pair_id", [F.desc("mentions"), "event_id"], "evidence_rank")
+    return ranked.select("pair_id", "risk", "evidence_rank", "event_id", *values, "n_rows")
+
+
 def _with_alert_flags(scored: DataFrame) -> DataFrame:
     flagged = scored.withColumn("is_alert", F.col("risk") > ALERT_RISK)
     return flagged.withColumn("was_alert", F.expr(f"lag(is_alert, 1, false) {IN_ORDER}"))

@@ -1,13 +1,14 @@
 """From raw text events to typed events between watched actors. Works on tables and on streams."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsignal.functions.pairs import pair_id
+from pairsignal.functions.pairs import ordered_actors, pair_id
 from pairsignal.functions.parsing import parse_day, parse_double, parse_int, parse_long
-from pairsignal.operators.joins import lookup
+from pairsignal.operators.joins import fits_broadcast, lookup
 from pairsignal.settings import Lookback, day_text
 
 MEASURE_PARSERS = {"event_class": parse_int, "impact": parse_double, "mentions": parse_long, "tone": parse_double}
@@ -72,6 +73,20 @@ def clean_events(events: DataFrame, watched: DataFrame, lookback: Lookback) -> D
     return type_events(select_cross_border(events, watched, lookback))
 
 
+def aggregate_clean(
+    events: DataFrame, watched: DataFrame, lookback: Lookback, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply to the cleaned events an aggregation whose keys include ``actor1`` and ``actor2``, the smaller first.
+
+    A list small enough to broadcast filters the events as they are read. A larger one takes shuffles, so it
+    is applied to the aggregates instead, and no event is ever shuffled.
+    """
+    if fits_broadcast(watched):
+        return aggregate(clean_events(events, watched, lookback).withColumns(ordered_actors()))
+    typed = type_events(events.where("actor1 <> actor2").where(is_in_period(lookback)))
+    return keep_watched(aggregate(typed.withColumns(ordered_actors())), watched)
+
+
 def rejected_events(events: DataFrame, watched: DataFrame, lookback: Lookback) -> DataFrame:
     """The rows that cleaning drops, whole, each with the first ``reason`` that applies."""
     tests = (

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsignal.designs import KEY
 from pairsignal.functions.clock import utc_day
 from pairsignal.functions.pairs import has_two_parties
 from pairsignal.functions.parsing import parse_day
 from pairsignal.operators.cleaning import MEASURE_PARSERS, flag_watched, is_in_period, type_events
 from pairsignal.operators.ordering import top_rows
+from pairsignal.operators.panel import partial_rollup
 from pairsignal.settings import Lookback
 
 HOTSPOTS = 20
@@ -30,14 +30,12 @@ def coercion_audit(raw_events: DataFrame) -> DataFrame:
     return days.select(parse_day("event_date").alias("event_date"), F.inline("audits"))
 
 
-def reporting_lags(events: DataFrame) -> DataFrame:
+def reporting_lags(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -> DataFrame:
     """How many days after their date cleaned events are published: how incomplete the newest days are."""
-    lag = F.datediff(utc_day("published_at"), "event_date").alias("lag_days")
-    lags = (
-        events.groupBy(lag, *KEY)
-        .agg(F.expr("count(*) AS n"), F.expr("sum(is_conflict) AS conflicts"))
-        .groupBy("lag_days")
-        .agg(F.expr("sum(n) AS n_events"), F.expr("sum(conflicts) AS n_conflict"), F.expr("count(*) AS n_pair_days"))
+    lag = F.datediff(utc_day("published_at"), "event_date")
+    pair_days = partial_rollup(raw_events, watched, lookback, lag_days=lag)
+    lags = pair_days.groupBy("lag_days").agg(
+        F.expr("sum(n_events) AS n_events"), F.expr("sum(n_conflict) AS n_conflict"), F.expr("count(*) AS n_pair_days")
     )
     # These windows see one row per day of lag.
     share = F.expr("sum(n_events) OVER (ORDER BY lag_days) / sum(n_events) OVER ()")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairsignal.operators.joins import lookup
 from pairsignal.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -28,6 +29,13 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1, total:
     return numbered.withColumnRenamed("_total", total) if total else numbered.drop("_total")
 
 
+def rank_within(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
+    """Add each stored row's place, from 1, within its group. Unlike a window, this spreads a large group over tasks."""
+    numbered = number_rows(rows, [group, *order], name)
+    firsts = materialize(numbered.groupBy(group).agg(F.min(name).alias("_first")))
+    return lookup(numbered, firsts, group, "inner").withColumn(name, F.expr(f"{name} - _first + 1")).drop("_first")
+
+
 def number_file_rows(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, taking the files in name order."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")

@@ -5,7 +5,7 @@ each task one row a day. Everything later works on pairs and days.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Any
 
@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from pairsignal.designs import DAILY_MEASURES, KEY
 from pairsignal.functions.frames import IN_ORDER
-from pairsignal.functions.pairs import first_code_length, pair_actors
-from pairsignal.operators.cleaning import clean_events, is_in_period, keep_watched, type_events
+from pairsignal.operators.cleaning import aggregate_clean, clean_events
 from pairsignal.operators.joins import fits_broadcast
 from pairsignal.operators.partitioning import task_count
-from pairsignal.settings import UNLABELLED_DAYS, Lookback
-from pairsignal.sources.scratch import materialize_measured
+from pairsignal.settings import UNLABELLED_DAYS, Lookback, day_text
+from pairsignal.sources.scratch import materialize, materialize_measured
 
 # Fewer rows of pairs and days than this aren't worth a task of their own.
 MIN_DAYS_PER_TASK = 15_000
 
+# A rollup that may still be merged with others holds its mentions in a type that no sum can overflow.
+ROLLUP = """event_date date, pair_id string, n_events bigint, n_conflict bigint, avg_impact double,
+    avg_tone double, n_mentions decimal(38, 0)"""
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -105,7 +108,7 @@ class Panel:
         Frames that don't reach before ``day`` give the same values as on the whole panel, for less work.
         ``older_pairs`` spares reading the earlier days to find those pairs.
         """
-        if day <= self.calendar.first:
+        if day <= self.calendar.first or older_pairs is None and day == self.calendar.first + timedelta(1):
             return self
         if older_pairs is None:
             older_pairs = self.active_days.where(f"event_date < DATE '{day}'")
@@ -115,27 +118,22 @@ class Panel:
         recent = self.active_days.where(f"event_date >= DATE '{day}'").select(*KEY, *DAILY_MEASURES)
         return Panel(recent.unionByName(idle), Calendar(eve, self.calendar.last), self.approx_pairs)
 
-    def actors(self) -> DataFrame:
-        """One row per pair, with ``actors``: its two codes, the smaller first."""
-        pairs = self.active_days.groupBy("pair_id").agg(F.expr("min(first_code_length) AS first_code_length"))
-        return pairs.select("pair_id", pair_actors().alias("actors"))
-
 
-def daily_rollup(events: DataFrame, *more_aggregates: Column, more_keys: Sequence[Column] = ()) -> DataFrame:
+def daily_rollup(events: DataFrame, *more_aggregates: Column, more_keys: Sequence[Column | str] = ()) -> DataFrame:
     """Volume, conflict volume, mean impact, mean tone and mentions of cleaned events, per day and pair."""
     return events.groupBy(*KEY, *more_keys).agg(
         F.expr("count(*) AS n_events"),
         F.expr("sum(is_conflict) AS n_conflict"),
         F.expr("avg(impact) AS avg_impact"),
         F.expr("avg(tone) AS avg_tone"),
-        F.expr("sum(mentions) AS n_mentions"),
+        mention_sum(),
         *more_aggregates,
     )
 
 
-def merge_rollups(rollups: DataFrame, *more_aggregates: Column) -> DataFrame:
+def merge_rollups(rollups: DataFrame, *more_aggregates: Column, more_keys: Sequence[str] = ()) -> DataFrame:
     """Combine rollups of separate sets of events into the rollup of them all."""
-    return rollups.groupBy(*KEY).agg(
+    return rollups.groupBy(*KEY, *more_keys).agg(
         F.expr("sum(n_events) AS n_events"),
         F.expr("sum(n_conflict) AS n_conflict"),
         pooled_mean("avg_impact"),
@@ -150,18 +148,33 @@ def pooled_mean(name: str) -> Column:
     return F.expr(f"if(count(*) = 1, max({name}), sum({name} * n_events) / sum(n_events)) AS {name}")
 
 
-def watched_rollup(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -> DataFrame:
-    """Clean raw events and roll them up, keeping ``first_code_length`` as the way back to a pair's actors.
+def mention_sum() -> Column:
+    """The exact aggregate ``n_mentions``, however large."""
+    return F.expr("sum(CAST(mentions AS DECIMAL(28, 0))) AS n_mentions")
 
-    A list small enough to broadcast filters the events as they are read. A larger one takes shuffles, so it
-    is applied to the rollup instead, and no event is ever shuffled.
-    """
-    code_length = F.min(first_code_length()).alias("first_code_length")
+
+def with_bigint_mentions(rollup: DataFrame) -> DataFrame:
+    """Narrow ``n_mentions`` once all is summed. A sum beyond a bigint's range becomes the nearest value in it."""
+    return rollup.withColumn("n_mentions", F.expr(f"bigint(greatest(least(n_mentions, {2**63 - 1}), {-(2**63)}))"))
+
+
+def actor_rollup(raw_events: DataFrame, watched: DataFrame, lookback: Lookback, **more_keys: Column) -> DataFrame:
+    """Clean raw events and roll them up by day, pair, the pair's two actors and any further keys."""
+    keys = ["actor1", "actor2", *(column.alias(name) for name, column in more_keys.items())]
+    return aggregate_clean(raw_events, watched, lookback, lambda events: daily_rollup(events, more_keys=keys))
+
+
+def partial_rollup(raw_events: DataFrame, watched: DataFrame, lookback: Lookback, **more_keys: Column) -> DataFrame:
+    """Clean raw events and roll them up by day, pair and any further keys, ready to be merged."""
     if fits_broadcast(watched):
-        return daily_rollup(clean_events(raw_events, watched, lookback), code_length)
-    events = type_events(raw_events.where("actor1 <> actor2").where(is_in_period(lookback)))
-    actors = [F.expr("least(actor1, actor2) AS actor1"), F.expr("greatest(actor1, actor2) AS actor2")]
-    return merge_rollups(keep_watched(daily_rollup(events, more_keys=actors), watched), code_length)
+        keys = [column.alias(name) for name, column in more_keys.items()]
+        return daily_rollup(clean_events(raw_events, watched, lookback), more_keys=keys)
+    return merge_rollups(actor_rollup(raw_events, watched, lookback, **more_keys), more_keys=list(more_keys))
+
+
+def watched_rollup(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -> DataFrame:
+    """The daily measures of each watched pair on its days with events."""
+    return with_bigint_mentions(partial_rollup(raw_events, watched, lookback))
 
 
 def build_panel(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -> Panel:
@@ -169,6 +182,35 @@ def build_panel(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -
     return Panel.stored(watched_rollup(raw_events, watched, lookback))
 
 
+def build_panel_with_actors(raw_events: DataFrame, watched: DataFrame, lookback: Lookback) -> tuple[Panel, DataFrame]:
+    """The panel, and from the same pass each ``pair_id`` with its ``actor1`` < ``actor2``.
+
+    Codes may hold hyphens, so several pairs of actors can share one key.
+    """
+    rollup = Panel.stored(actor_rollup(raw_events, watched, lookback))
+    panel = replace(rollup, active_days=with_bigint_mentions(merge_rollups(rollup.by_pair())))
+    return panel, rollup.active_days.select("pair_id", "actor1", "actor2").distinct()
+
+
+def build_recent_panel(raw_events: DataFrame, watched: DataFrame, lookback: Lookback, n_days: int) -> Panel:
+    """The panel's last ``n_days``, as ``Panel.since`` gives them. Of older events only date and actors are read."""
+
+    def spans(events: DataFrame) -> DataFrame:
+        ends = (bound.alias(f"{name}_day") for name, bound in Calendar.bounds().items())
+        return events.groupBy("pair_id", "actor1", "actor2").agg(*ends)
+
+    pairs, seen = materialize_measured(
+        aggregate_clean(raw_events, watched, lookback, spans),
+        first=F.min("first_day"),
+        last=F.max("last_day"),
+        pairs=F.count("*"),
+    )
+    calendar = Calendar.from_bounds(seen)
+    day = calendar.last - timedelta(n_days - 1)
+    recent = materialize(watched_rollup(raw_events.where(F.col("event_date") >= day_text(day)), watched, lookback))
+    return Panel(recent, calendar, seen["pairs"]).since(day, older_pairs=pairs.where(F.col("first_day") < day))
+
+
 def fill_idle_days(rows: DataFrame, measures: Sequence[str], calendar: Calendar | None = None) -> DataFrame:
     """Give each pair a row for every day of the calendar, or of its own span, with 0 on the added days.
 

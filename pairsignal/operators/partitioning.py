@@ -1,6 +1,8 @@
 """Task counts by the amount of work, for steps where the bytes shuffled say little about it."""
 
 import math
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +19,16 @@ def task_count(spark: SparkSession, n_rows: int, min_rows_per_task: int, jobs_at
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def pack_in_order(sizes: Mapping[Any, int], limit: int) -> Iterator[tuple[list[Any], int]]:
+    """Runs of the sorted keys and their total sizes, each within the limit unless a single key is beyond it."""
+    keys, total = [], 0
+    for key, size in sorted(sizes.items()):
+        if keys and total + size > limit:
+            yield keys, total
+            keys, total = [], 0
+        keys.append(key)
+        total += size
+    if keys:
+        yield keys, total

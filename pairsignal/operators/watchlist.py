@@ -74,9 +74,9 @@ def headline_figures(alert_risk: float = ALERT_RISK) -> list[Column]:
 
 
 def actor_exposure(snapshot: DataFrame, pair_actors: DataFrame) -> DataFrame:
-    """Roll pair risks up to single actors; each pair counts once for each of its two."""
-    sides = snapshot.join(pair_actors, "pair_id").selectExpr("explode(actors) AS actor", "pair_id", "risk")
-    return sides.groupBy("actor").agg(
+    """Roll pair risks up to single actors; each pair counts once for each distinct actor under its key."""
+    sides = pair_actors.selectExpr("pair_id", "explode(array(actor1, actor2)) AS actor").distinct()
+    return snapshot.join(sides, "pair_id").groupBy("actor").agg(
         F.expr("count(*) AS n_pairs"),
         F.count_if(F.col("risk") > ALERT_RISK).alias("n_alerts"),
         F.expr("sum(risk) AS expected_escalations"),

@@ -3,12 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairsignal.designs import KEY
-from pairsignal.functions.clock import utc_day
 from pairsignal.functions.frames import IN_ORDER, following, history, trailing
-from pairsignal.operators.panel import Panel, fill_idle_days
 from pairsignal.settings import HORIZON_DAYS
 
 WEEK_DAYS = 7
@@ -57,65 +54,3 @@ def gap_aware_features(days: DataFrame) -> DataFrame:
         f"impact - last(impact) IGNORE NULLS {history(1)} AS impact_delta",
         f"datediff(event_date, max(active_day) {history()}) AS idle_days",
     )
-
-
-def point_in_time_features(events: DataFrame) -> DataFrame:
-    """Each day's features from only the cleaned events published by then, as a live run saw them.
-
-    ``unseen_7d`` counts the events of the trailing week that were still to be published.
-    """
-    delay = F.greatest(F.lit(0), F.least(F.datediff(utc_day("published_at"), "event_date"), F.lit(BASELINE_DAYS)))
-    deliveries = Panel.stored(
-        events.groupBy(*KEY, delay.alias("delay")).agg(
-            F.expr("count(*) AS n"), F.expr("sum(is_conflict) AS conflicts"), F.expr("sum(tone) AS tone_sum")
-        )
-    )
-    calendar, in_week = deliveries.calendar, f"FILTER (WHERE age < {WEEK_DAYS})"
-    sums = {
-        "n_events": "sum(known) FILTER (WHERE age = 0)",
-        "events_7d": f"sum(known) {in_week}",
-        "tone_sum_7d": f"sum(known_tone) {in_week}",
-        "conflicts_30d": "sum(known_conflicts)",
-        "unseen_7d": f"sum(total - known) {in_week}",
-    }
-    # One shuffle by pair serves the windows, the sums over them, and the filling of idle days.
-    seen = (
-        _knowledge_by_age(deliveries.by_pair())
-        .withColumn("event_date", F.expr("event_date + age"))
-        .where(f"event_date <= DATE '{calendar.last}'")
-        .groupBy(*KEY)
-        .agg(*[F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in sums.items()])
-    )
-    days_so_far = f"datediff(event_date, DATE '{calendar.first}') + 1"
-    return fill_idle_days(seen, list(sums), calendar).selectExpr(
-        *KEY,
-        "n_events",
-        "events_7d",
-        f"tone_sum_7d / least({days_so_far}, {WEEK_DAYS}) AS tone_mean_7d",
-        f"conflicts_30d / least({days_so_far}, {BASELINE_DAYS}) * {WEEK_DAYS} AS baseline",
-        "unseen_7d",
-    )
-
-
-def _knowledge_by_age(deliveries: DataFrame) -> DataFrame:
-    """What was known of a pair's day when it was 0, 1, 2... days old, for as long as a frame holds it."""
-    so_far = "OVER (PARTITION BY pair_id, event_date ORDER BY delay)"
-    states = deliveries.selectExpr(
-        *KEY,
-        "delay",
-        f"sum(n) {so_far} AS n_so_far",
-        f"sum(conflicts) {so_far} AS conflicts_so_far",
-        f"sum(tone_sum) {so_far} AS tone_so_far",
-        "sum(n) OVER (PARTITION BY pair_id, event_date) AS total",
-        f"if(lag(delay) {so_far} IS NULL, 0, delay) AS from_age",
-        f"lead(delay, 1, {BASELINE_DAYS}) {so_far} - 1 AS to_age",
-    )
-    ages = states.where("from_age <= to_age").selectExpr("*", "explode(sequence(from_age, to_age)) AS age")
-    return ages.selectExpr(
-        *KEY,
-        "age",
-        "total",
-        "if(age >= delay, n_so_far, 0) AS known",
-        "if(age >= delay, conflicts_so_far, 0) AS known_conflicts",
-        "if(age >= delay, tone_so_far / n_so_far, 0) AS known_tone",
-    )

@@ -10,7 +10,8 @@ from pairsignal.model.bundle import Bundle, load_bundle
 from pairsignal.model.scoring import score
 from pairsignal.operators.cleaning import clean_events
 from pairsignal.operators.features import feature_table, latest_features, unlabelled_features
-from pairsignal.operators.panel import Panel, build_panel
+from pairsignal.operators.panel import Panel, build_panel, build_recent_panel
+from pairsignal.operators.windows import BASELINE_DAYS
 from pairsignal.settings import Lookback
 from pairsignal.sources.archives import ARCHIVES
 from pairsignal.sources.events import NEWS_EVENTS
@@ -70,6 +71,11 @@ class Dataset:
         """The cleaned events, rolled up."""
         return build_panel(self.raw_events, self.watched, self.lookback)
 
+    @cached_property
+    def recent_panel(self) -> Panel:
+        """As much of the panel as the features of the last day need."""
+        return build_recent_panel(self.raw_events, self.watched, self.lookback, BASELINE_DAYS)
+
     @cached_property
     def bundle(self) -> Bundle:
         """The saved model of the current design."""
@@ -97,4 +103,4 @@ class Dataset:
 
     def latest_scores(self) -> DataFrame:
         """Features and risk of every pair on the last day."""
-        return score(latest_features(self.panel), self.bundle)
+        return score(latest_features(self.recent_panel), self.bundle)

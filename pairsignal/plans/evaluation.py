@@ -11,6 +11,8 @@ from pairsignal.model.bundle import load_bundle
 from pairsignal.operators import metrics
 from pairsignal.operators.features import earlier_feature_table, feature_table, features_from, latest_features
 from pairsignal.operators.labels import learn_thresholds
+from pairsignal.operators.panel import build_recent_panel
+from pairsignal.operators.windows import BASELINE_DAYS
 from pairsignal.plans.dataset import PERIOD, Dataset
 from pairsignal.settings import HORIZON_DAYS, Lookback
 
@@ -60,10 +62,17 @@ def snapshot_attributions(spark: SparkSession, data_dir: str, lookback: Lookback
 
 def explain_top_pairs(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """For the ten riskiest pairs, the steps from the model's base value to their score."""
-    panel = Dataset(spark, data_dir, lookback).panel
+    panel = Dataset(spark, data_dir, lookback).recent_panel
     return explain_pairs(spark, latest_features(panel), data_dir, as_of=panel.calendar.last).table
 
 
+def explain_earlier_top_pairs(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
+    """The same steps for the ten riskiest pairs of the earlier design's watchlist, under that design's model."""
+    panel = Dataset(spark, data_dir, lookback).recent_panel
+    features = latest_features(panel, EARLIER)
+    return explain_pairs(spark, features, data_dir, design=EARLIER, as_of=panel.calendar.last).table
+
+
 def drivers_by_volume(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Which features move the model over the whole history, for quiet and for saturated pairs."""
     data = Dataset(spark, data_dir, lookback)
@@ -73,7 +82,8 @@ def drivers_by_volume(spark: SparkSession, data_dir: str, lookback: Lookback = P
 def risk_change_drivers(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Why pairs climbed to a higher threat tier in the last week, feature by feature."""
     data = Dataset(spark, data_dir, lookback)
-    now = data.panel.calendar.last
+    panel = build_recent_panel(data.raw_events, data.watched, lookback, BASELINE_DAYS + HORIZON_DAYS)
+    now = panel.calendar.last
     before = now - timedelta(HORIZON_DAYS)
-    scored = scoring.score(features_from(data.panel, before), data.bundle)
+    scored = scoring.score(features_from(panel, before), data.bundle)
     return explanation.explain_climbs(scored, data.bundle.forest, before, now)

@@ -37,7 +37,8 @@ def coercion_audit(spark: SparkSession, data_dir: str, lookback: Lookback = PERI
 
 def reporting_lag_profile(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """How many days after the fact events are published."""
-    return event_audits.reporting_lags(Dataset(spark, data_dir, lookback).events())
+    data = Dataset(spark, data_dir)
+    return event_audits.reporting_lags(data.raw_events, data.watched, lookback)
 
 
 def unwatched_hotspots(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:

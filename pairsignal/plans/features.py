@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsignal.designs import EARLIER
+from pairsignal.designs import CURRENT, EARLIER, KEY
 from pairsignal.functions.clock import utc_midnight
 from pairsignal.jobs import features as feature_jobs
-from pairsignal.operators import encoding, windows
-from pairsignal.operators.features import feature_table
+from pairsignal.operators import drift, encoding, live, windows
+from pairsignal.operators.features import feature_table, unlabelled_features
+from pairsignal.operators.labels import is_labelled
 from pairsignal.operators.panel import watched_rollup
 from pairsignal.plans.dataset import PERIOD, Dataset
 from pairsignal.settings import Lookback
@@ -19,7 +20,7 @@ from pairsignal.sources.scratch import scratch_path
 def daily_pair_rollup(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Each pair's volume, conflict volume, mean impact, mean tone and mentions on its days with events."""
     data = Dataset(spark, data_dir)
-    return watched_rollup(data.raw_events, data.watched, lookback).drop("first_code_length")
+    return watched_rollup(data.raw_events, data.watched, lookback)
 
 
 def dense_pair_panel(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
@@ -60,7 +61,15 @@ def gap_aware_features(spark: SparkSession, data_dir: str, lookback: Lookback =
 
 def point_in_time_features(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Each day's features from only what had been published by then."""
-    return windows.point_in_time_features(Dataset(spark, data_dir, lookback).events())
+    data = Dataset(spark, data_dir)
+    seen = live.live_features(live.build_deliveries(data.raw_events, data.watched, lookback))
+    return seen.select(*KEY, "n_events", "events_7d", "tone_mean_7d", "baseline", "unseen_7d")
+
+
+def feature_drift(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
+    """How far each feature's distribution on the newest, unlabelled days has moved from the training rows."""
+    panel = Dataset(spark, data_dir, lookback).panel
+    return drift.feature_drift(unlabelled_features(panel), CURRENT.table_features, is_labelled(panel.calendar))
 
 
 def pair_statistics(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:

@@ -20,6 +20,13 @@ def select_archives(spark: SparkSession, data_dir: str, lookback: Lookback = PER
     return Dataset(spark, data_dir, lookback).selected().select("line_no", "url", "file_name", "file_day")
 
 
+def download_feed_archives(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
+    """The status, size and MD5 of each selected archive, as landed from the host's recorded answers."""
+    data = Dataset(spark, data_dir)
+    landed = collect.mirror_feed(spark, data.manifest, data.archives, lookback, scratch_path(spark, "landed")).table
+    return landed.selectExpr("url", "http_status", "bigint(octet_length(content)) AS n_bytes", "md5(content) AS md5")
+
+
 def archive_status(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """For each selected archive, whether it could be read and why not."""
     data = Dataset(spark, data_dir, lookback)

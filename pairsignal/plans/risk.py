@@ -1,15 +1,21 @@
 """Queries that score with the saved models and report on the risks."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairsignal.designs import CURRENT, EARLIER, Design
 from pairsignal.jobs import publish
 from pairsignal.model.bundle import open_bundle_tables
-from pairsignal.model.scoring import trace_inputs
-from pairsignal.operators import alerts, watchlist
-from pairsignal.operators.features import feature_table, latest_features
+from pairsignal.model.scoring import score, trace_inputs
+from pairsignal.operators import alerts, live, watchlist
+from pairsignal.operators.cleaning import clean_events
+from pairsignal.operators.features import feature_table, latest_features, unlabelled_features
+from pairsignal.operators.panel import build_panel_with_actors
+from pairsignal.operators.windows import WEEK_DAYS
 from pairsignal.plans.dataset import PERIOD, Dataset
-from pairsignal.settings import Lookback
+from pairsignal.settings import Lookback, day_text
 from pairsignal.sources.scratch import scratch_path
 
 
@@ -37,7 +43,7 @@ def headline_figures(spark: SparkSession, data_dir: str, lookback: Lookback = PE
 def align_snapshot(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """The latest features lined up with each saved model's inputs, showing which had to be zero-filled."""
     heads, _, pair_stats = open_bundle_tables(spark, data_dir)
-    return trace_inputs(latest_features(Dataset(spark, data_dir, lookback).panel), heads, pair_stats)
+    return trace_inputs(latest_features(Dataset(spark, data_dir, lookback).recent_panel), heads, pair_stats)
 
 
 def threat_tiers(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
@@ -48,7 +54,8 @@ def threat_tiers(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD
 def actor_exposure(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """The latest pair risks rolled up to single actors."""
     data = Dataset(spark, data_dir, lookback)
-    return watchlist.actor_exposure(data.latest_scores(), data.panel.actors())
+    panel, actors = build_panel_with_actors(data.raw_events, data.watched, lookback)
+    return watchlist.actor_exposure(score(latest_features(panel), data.bundle), actors)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
@@ -74,9 +81,27 @@ def alert_lead_time(spark: SparkSession, data_dir: str, lookback: Lookback = PER
 def alert_clusters(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Each day's high-risk pairs grouped into connected crises."""
     data = Dataset(spark, data_dir, lookback)
-    return alerts.alert_clusters(data.scores(), data.panel.actors())
+    panel, actors = build_panel_with_actors(data.raw_events, data.watched, lookback)
+    return alerts.alert_clusters(score(unlabelled_features(panel), data.bundle), actors)
+
+
+def alert_evidence(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
+    """For every pair on alert today, the past week's conflict events with their sources, most reported first."""
+    data = Dataset(spark, data_dir, lookback)
+    first_day = data.recent_panel.calendar.last - timedelta(WEEK_DAYS - 1)
+    past_week = data.raw_events.where(F.col("event_date") >= day_text(first_day))
+    return alerts.alert_evidence(data.latest_scores(), clean_events(past_week, data.watched, lookback))
+
+
+def replay_live_alerts(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
+    """Every day's scoring run replayed from what had been published by then, next to the risks in hindsight."""
+    data = Dataset(spark, data_dir)
+    bundle, deliveries = data.bundle, live.build_deliveries(data.raw_events, data.watched, lookback)
+    as_seen = score(live.live_features(deliveries).where("is_known"), bundle)
+    return live.compare_with_hindsight(as_seen, score(feature_table(live.in_hindsight(deliveries)), bundle))
 
 
 def _publish(data: Dataset, design: Design) -> DataFrame:
-    features, output = latest_features(data.panel, design), scratch_path(data.spark, "watchlist")
-    return publish.publish_watchlist(data.spark, features, data.folder, output, design, data.panel.calendar.last).table
+    panel, output = data.recent_panel, scratch_path(data.spark, "watchlist")
+    features = latest_features(panel, design)
+    return publish.publish_watchlist(data.spark, features, data.folder, output, design, panel.calendar.last).table

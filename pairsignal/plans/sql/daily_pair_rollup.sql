@@ -4,6 +4,6 @@ SELECT event_date, pair_id,
        count(*) FILTER (event_class >= 3) AS n_conflict,
        avg(impact) AS avg_impact,
        avg(tone) AS avg_tone,
-       sum(mentions)::BIGINT AS n_mentions
+       greatest(least(sum(mentions), 9223372036854775807), -9223372036854775808)::BIGINT AS n_mentions
 FROM clean_events
 GROUP BY event_date, pair_id

@@ -5,6 +5,6 @@ SELECT pair_id,
        count(*) AS n_events,
        count(*) FILTER (event_class >= 3) AS n_conflict,
        avg(tone) AS avg_tone,
-       sum(mentions)::BIGINT AS n_mentions
+       greatest(least(sum(mentions), 9223372036854775807), -9223372036854775808)::BIGINT AS n_mentions
 FROM (SELECT *, floor(epoch(published_at) / 21600) - unnest([0, 1, 2, 3]) AS slide FROM clean_events)
 GROUP BY pair_id, slide

@@ -30,28 +30,28 @@ def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events without repeated deliveries."""
     store = scratch_path(spark, "events")
     events.keep_distinct_events(Dataset(spark, data_dir).stream("news_events"), store).awaitTermination()
-    return events.distinct_events_table(spark, store).read()
+    return events.read_distinct_events(spark, store)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Each pair's daily measures, with the late events that corrected them."""
     store = scratch_path(spark, "rollup")
     events.keep_daily_rollup(Dataset(spark, data_dir, lookback).event_stream(), store).awaitTermination()
-    return events.daily_rollup_table(spark, store).read()
+    return events.read_daily_rollup(spark, store)
 
 
 def stream_intraday_pulse(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Each pair's reports over 24-hour windows that start every six hours."""
     store = scratch_path(spark, "pulse")
     events.keep_intraday_pulse(Dataset(spark, data_dir, lookback).event_stream(), store).awaitTermination()
-    return events.pulse_table(spark, store).read()
+    return events.read_intraday_pulse(spark, store)
 
 
 def stream_latest_risk(spark: SparkSession, data_dir: str, lookback: Lookback = PERIOD) -> DataFrame:
     """Every pair's latest features, risk and alert flag."""
     data, store = Dataset(spark, data_dir, lookback), scratch_path(spark, "risk")
     signals.keep_latest_risk(data.event_stream(), data.bundle, store).awaitTermination()
-    return signals.latest_risk_table(spark, store).read()
+    return signals.read_latest_risk(spark, store)
 
 
 def stream_matured_labels(
@@ -62,4 +62,4 @@ def stream_matured_labels(
     frozen = learn_thresholds(data.panel, frozen_on)
     if frozen.n_rows:
         signals.keep_matured_labels(data.event_stream(), frozen, store).awaitTermination()
-    return signals.matured_labels_table(spark, store).read()
+    return signals.read_matured_labels(spark, store)

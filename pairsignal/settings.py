@@ -42,10 +42,15 @@ class Lookback:
         """The cutoff as the feed writes dates."""
         return day_text(self.cutoff)
 
+    @property
+    def end(self) -> date:
+        """The last day inside the period."""
+        return date.max if self.days_ahead is None else self.run_date + timedelta(self.days_ahead)
+
     @property
     def end_text(self) -> str:
-        """The last day inside the period, as the feed writes dates."""
-        return day_text(date.max if self.days_ahead is None else self.run_date + timedelta(self.days_ahead))
+        """The end as the feed writes dates."""
+        return day_text(self.end)
 
 
 def day_text(day: date) -> str:

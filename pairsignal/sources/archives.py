@@ -4,16 +4,19 @@ An archive's ``status`` is the first that applies of ``no_answer``, ``http_error
 unpacked), ``bad_text`` (not UTF-8, empty or too narrow) and ``ok``. A bad archive never fails a job.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsignal.operators.partitioning import pack_in_order
 from pairsignal.sources import files, unzip
 from pairsignal.sources.events import EVENT_COLUMNS
 from pairsignal.sources.parquet import Source
+from pairsignal.sources.scratch import materialize
 
 ARCHIVES = "url string, fetched_at timestamp, http_status int, content binary"
 FAILURES = ("no_answer", "http_error", "bad_zip", "bad_text")
@@ -23,6 +26,10 @@ FAILURES = ("no_answer", "http_error", "bad_zip", "bad_text")
 FIELD_POSITIONS = dict(zip(EVENT_COLUMNS, (1, 7, 17, 30, 31, 32, 34)))
 SHIFTED_FIELD_POSITIONS = dict(zip(EVENT_COLUMNS, (1, 7, 17, 29, 30, 31, 34)))
 
+# Wanted addresses are broadcast so many at a time, and the files that hold them are tracked in so many groups.
+URLS_PER_PART = 250_000
+FILE_GROUPS = 4096
+
 Positions = Mapping[str, int]
 
 
@@ -56,6 +63,25 @@ def read_zip_folder(spark: SparkSession, folder: str, base_url: str | None = Non
     )
 
 
+def listed_parts(archives: DataFrame, urls: DataFrame) -> Iterator[DataFrame]:
+    """The archives whose ``url`` is listed, in parts to be worked on one after the other. No body is shuffled.
+
+    A join of addresses alone finds the files that hold wanted archives. Each part reads some of those files and
+    picks its archives by a broadcast of bounded size, so other files stay closed.
+    """
+    grouped = archives.withColumn("file_group", F.pmod(F.xxhash64(_file_of(archives)), F.lit(FILE_GROUPS)))
+    wanted = materialize(grouped.select("url", "file_group").join(urls, "url", "semi"))
+    sizes = dict(wanted.groupBy("file_group").count().collect())
+    if not sizes:
+        yield archives.limit(0)
+    for groups, n_urls in pack_in_order(sizes, URLS_PER_PART):
+        n_passes = -(-n_urls // URLS_PER_PART)
+        for number in range(n_passes):
+            is_own = f"file_group IN ({', '.join(map(str, groups))}) AND pmod(hash(url), {n_passes}) = {number}"
+            own_urls = F.broadcast(wanted.where(is_own).select("url"))
+            yield grouped.where(is_own).join(own_urls, "url", "semi").drop("file_group")
+
+
 def inspect_archives(archives: DataFrame, positions: Positions = FIELD_POSITIONS) -> DataFrame:
     """One row per archive: ``url``, ``status`` and ``n_lines``."""
     inspect = partial(unzip.status_batches, min_fields=_width(positions))
@@ -80,6 +106,14 @@ def unpack_events(archives: DataFrame, positions: Positions = FIELD_POSITIONS) -
     return _answers(archives).mapInArrow(unpack, f"url string, status string, row_no bigint, {fields}")
 
 
+def _file_of(archives: DataFrame) -> Column:
+    """The file that a row is read from, on which Spark can filter the listing, or else the row's own address."""
+    try:
+        return archives.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.col("url")
+
+
 def _answers(archives: DataFrame) -> DataFrame:
     return archives.select("url", "http_status", "content")
 

@@ -15,7 +15,7 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
-# Values may hold line breaks, so a file can't be split between tasks. This keeps each file small.
+# Keeps each file small, for readers that can't split it.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -25,7 +25,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, emptyValue="", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, check_header: bool) -> DataFrame:
-    """Read CSV files with a declared schema. A value that doesn't fit its type fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: str, check_header: bool, line_breaks: bool) -> DataFrame:
+    """Read CSV files with a declared schema. A value that doesn't fit its type fails the job.
+
+    Only a file without ``line_breaks`` inside its values can be split between tasks.
+    """
     reader = spark.read.schema(schema).options(**_DIALECT, enableDateTimeParsingFallback=False)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=not check_header)
+    return reader.csv(path, multiLine=line_breaks, mode="FAILFAST", enforceSchema=not check_header)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsignal.errors import MissingInputError
+from pairsignal.functions.checksums import checksum
 from pairsignal.sources import files
 from pairsignal.sources.csv import read_csv
 from pairsignal.sources.parquet import Source, read_table
@@ -36,23 +37,28 @@ Actors = Source | Sequence[str]
 """The watched actors: a table with the column ``actor``, its path, or the codes themselves."""
 
 
-def read_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Open raw events that are stored as Parquet, as CSV with a header, or by an incremental job."""
+def read_events(spark: SparkSession, source: Source, line_breaks: bool = True) -> DataFrame:
+    """Open raw events that are stored as Parquet, as CSV with a header, or by an incremental job.
+
+    Declare a large CSV file free of ``line_breaks`` inside values to have many tasks read it.
+    """
     if isinstance(source, DataFrame):
         return source
     files.require(spark, source, "the raw events")
     if is_versioned(spark, source):
         return read_versioned(spark, source)
     if ".csv" in files.first_name(spark, source).lower():
-        return read_events_csv(spark, source, _header_columns(spark, source))
+        return read_events_csv(spark, source, _header_columns(spark, source), line_breaks)
     return spark.read.schema(NEWS_EVENTS).parquet(source)
 
 
-def read_events_csv(spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+def read_events_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS, line_breaks: bool = True
+) -> DataFrame:
     """Read CSV files that hold the given columns, in that order, with their declared types."""
     files.require(spark, path, "the raw event files")
     schema = ", ".join(f"`{name}` {NEWS_EVENT_TYPES.get(name, 'string')}" for name in columns)
-    return read_csv(spark, path, schema, check_header=False)
+    return read_csv(spark, path, schema, check_header=False, line_breaks=line_breaks)
 
 
 def read_watched(spark: SparkSession, actors: Actors) -> DataFrame:
@@ -62,6 +68,11 @@ def read_watched(spark: SparkSession, actors: Actors) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(list(actors)).cast("array<string>")).alias("actor"))
 
 
+def watched_checksum(watched: DataFrame) -> str | None:
+    """A text that changes when the set of watched actors does."""
+    return watched.select("actor").distinct().agg(checksum("actor")).first()[0]
+
+
 def _header_columns(spark: SparkSession, path: str) -> list[str]:
     own_names = dict(zip(FEED_COLUMN_NAMES, EVENT_COLUMNS))
     columns = [own_names.get(name, name) for name in spark.read.csv(path, header=True).columns]

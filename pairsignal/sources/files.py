@@ -73,7 +73,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    """Create a small file that appears whole or not at all. An existing file is never replaced.
+
+    On an object store, whose renames aren't atomic, that can't keep out a second writer in the very same moment.
+    """
     system, target = _resolve(spark, path)
     _, draft = _resolve(spark, f"{target.getParent().toString()}/_draft-{uuid4().hex}")
     stream = system.create(draft, False)

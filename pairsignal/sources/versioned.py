@@ -10,7 +10,6 @@ A job that stops half-way leaves the last version readable, and partitions that
 never rewritten. One job writes to a table at a time.
 """
 
-import json
 from collections import deque
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsignal.errors import MissingInputError
-from pairsignal.sources import files
+from pairsignal.sources import files, journal
 from pairsignal.sources.parquet import column_names
 from pairsignal.sources.scratch import materialize_measured
 
@@ -59,19 +58,27 @@ class VersionedTable:
         """The sorted names of the partitions that hold rows."""
         return sorted(self._state["partitions"])
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current version of the table or of some partitions. Later changes don't affect the result."""
+    def read(self, partitions: Iterable[str] | None = None, newest: int = 0) -> DataFrame:
+        """The current version of the table, of some partitions, or of only their ``newest`` folders.
+
+        Later changes don't affect the result.
+        """
         stored = self._state["partitions"]
         wanted = stored if partitions is None else partitions
-        return self._scan((folder, name) for name in wanted for folder in stored.get(name, ()))
-
-    def read_added(self) -> DataFrame:
-        """The rows that the last change added."""
-        stored, newest = self._state["partitions"], self._state.get("added")
-        return self._scan((newest, name) for name, folders in stored.items() if newest in folders)
-
-    def commit(self, rows: DataFrame, drop: Iterable[str] = (), **notes: Any) -> None:
-        """In one step, empty the partitions in ``drop``, add ``rows`` and update the notes."""
+        return self._scan((folder, name) for name in wanted for folder in stored.get(name, [])[-newest:])
+
+    def commit(
+        self,
+        rows: DataFrame,
+        drop: Iterable[str] = (),
+        newest: int = 0,
+        note_written: Callable[[list[str]], dict[str, Any]] = lambda partitions: {},
+        **notes: Any,
+    ) -> None:
+        """In one step, empty the partitions in ``drop`` (or their ``newest`` folders), add ``rows`` and the notes.
+
+        ``note_written`` makes further notes from the names of the partitions that got rows.
+        """
         folder = files.OwnFolder(self.spark, f"{self.root}/data", f"v{self.version + 1}")
         self._own_folders.append(folder)
         keyed = rows.select(*column_names(self._schema), self._partition.alias("part"))
@@ -79,19 +86,17 @@ class VersionedTable:
         keyed.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(folder.path)
         written = [name.removeprefix(_PARTITION_PREFIX) for name in files.list_names(self.spark, folder.path)]
 
-        dropped = set(drop)
-        partitions = {name: held for name, held in self._state["partitions"].items() if name not in dropped}
-        for name in written:
-            partitions[name] = [*partitions.get(name, ()), folder.name]
-        state = {
-            "version": self.version + 1,
-            "schema": self._schema,
-            "added": folder.name,
-            "partitions": partitions,
-            "notes": {**self.notes, **notes},
-        }
-        files.publish_text(self.spark, f"{self.root}/versions/{state['version']:010d}.json", json.dumps(state))
-        self._state = state
+        stored = self._state["partitions"]
+        kept = stored | {name: stored.get(name, [])[:-newest] for name in drop}
+        partitions = kept | {name: [*kept.get(name, ()), folder.name] for name in written}
+        self._state = journal.add_entry(
+            self.spark,
+            f"{self.root}/versions",
+            after=self._state,
+            schema=self._schema,
+            partitions={name: held for name, held in partitions.items() if held},
+            notes=self.notes | notes | note_written(written),
+        )
         self._remove_own_stale_folders()
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -129,9 +134,14 @@ def is_versioned(spark: SparkSession, root: str) -> bool:
     return files.is_folder(spark, root) and files.exists(spark, f"{root}/versions")
 
 
+def open_versioned(spark: SparkSession, root: str) -> VersionedTable:
+    """A table that some job keeps, for reading."""
+    return VersionedTable(spark, root, _finished_state(spark, root)["schema"])
+
+
 def read_versioned(spark: SparkSession, root: str) -> DataFrame:
-    """The last finished version of a table that some job keeps."""
-    return VersionedTable(spark, root, _finished_state(spark, root)["schema"]).read()
+    """The stored rows of a table's last finished version."""
+    return open_versioned(spark, root).read()
 
 
 def stale_folders(spark: SparkSession, root: str) -> list[str]:
@@ -157,5 +167,4 @@ def _finished_state(spark: SparkSession, root: str) -> dict[str, Any]:
 
 
 def _latest_state(spark: SparkSession, root: str) -> dict[str, Any] | None:
-    versions = files.list_names(spark, f"{root}/versions")
-    return json.loads(files.read_text(spark, f"{root}/versions/{versions[-1]}")) if versions else None
+    return journal.last_entry(spark, f"{root}/versions")

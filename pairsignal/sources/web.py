@@ -28,11 +28,13 @@ class FetchPolicy:
 
     ``connections`` is the number of requests in flight over the whole cluster. Addresses come from a
     remote manifest, so only the listed ``schemes`` are followed; add ``file`` for a mounted mirror.
+    A task makes about ``requests_per_task`` requests, which is all that a lost executor has to make again.
     """
 
     connections: int = 10
     timeout_seconds: float = 20
     schemes: tuple[str, ...] = ("http", "https")
+    requests_per_task: int = 100
 
 
 def download_manifest(spark: SparkSession, url: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:

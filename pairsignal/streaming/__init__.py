@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Events come weeks late and none may be dropped, so no watermark could ever release state. The jobs therefore
-keep their state in the stored tables themselves, and a batch reads only the weeks that it touches. A table
+keep their state in the stored tables themselves, to which a batch adds only the rows that it changes. A table
 records the last batch it has taken in, which makes a replay after a stop harmless.
 """

@@ -4,71 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pairsignal.functions.checksums import DELIVERY_KEY
 from pairsignal.functions.clock import monday_of, utc_day
-from pairsignal.operators.panel import daily_rollup, merge_rollups, pooled_mean
+from pairsignal.operators.panel import (
+    ROLLUP,
+    daily_rollup,
+    mention_sum,
+    merge_rollups,
+    pooled_mean,
+    with_bigint_mentions,
+)
 from pairsignal.sources.events import NEWS_EVENTS
-from pairsignal.sources.versioned import VersionedTable
+from pairsignal.streaming.layers import LayeredTable
 from pairsignal.streaming.runner import Pace, start_updating
 
 PULSE_WINDOW, PULSE_SLIDE = "24 hours", "6 hours"
 
-_DELIVERY_KEY = ["event_id", "published_at"]
-_DAILY_ROLLUP = """event_date date, pair_id string, n_events bigint, n_conflict bigint, avg_impact double,
-    avg_tone double, n_mentions bigint, n_late bigint, last_published_at timestamp"""
 _PULSE = """pair_id string, window_start timestamp, window_end timestamp, n_events bigint, n_conflict bigint,
-    avg_tone double, n_mentions bigint"""
-
-
-def distinct_events_table(spark: SparkSession, store: str) -> VersionedTable:
-    """The table that ``keep_distinct_events`` fills."""
-    return VersionedTable(spark, store, NEWS_EVENTS, monday_of(utc_day("published_at")))
+    avg_tone double, n_mentions decimal(38, 0)"""
 
 
 def keep_distinct_events(raw_events: DataFrame, store: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append the first delivery of each version of an event, however long after it the copies come."""
-    table = distinct_events_table(raw_events.sparkSession, store)
+    table = _distinct_events(raw_events.sparkSession, store)
 
     def update(batch: DataFrame, number: int) -> None:
-        fresh = batch.dropDuplicates(_DELIVERY_KEY)
+        fresh = batch.dropDuplicates(DELIVERY_KEY)
         if table.partitions:
             fresh, weeks = table.stage(fresh)
-            # A copy has its original's publication time, so only the keys of those weeks are compared.
-            fresh = fresh.join(table.read(weeks), _DELIVERY_KEY, "left_anti")
-        table.commit(fresh, batch=number)
+            fresh = _without_stored(fresh, table.read(weeks)) if weeks else fresh
+        table.append(fresh, batch=number)
 
     return start_updating(raw_events, table, update, pace)
 
 
-def daily_rollup_table(spark: SparkSession, store: str) -> VersionedTable:
-    """The table that ``keep_daily_rollup`` fills."""
-    return VersionedTable(spark, store, _DAILY_ROLLUP, monday_of(F.col("event_date")))
+def read_distinct_events(spark: SparkSession, store: str) -> DataFrame:
+    """The events that ``keep_distinct_events`` has stored."""
+    return _distinct_events(spark, store).folded()
 
 
 def keep_daily_rollup(events: DataFrame, store: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each pair's daily measures current from a stream of cleaned events; late ones correct old days."""
-    table = daily_rollup_table(events.sparkSession, store)
+    table = _daily_rollup(events.sparkSession, store)
     n_late = F.count_if(utc_day("published_at") > F.col("event_date")).alias("n_late")
 
-    def combine(rollups: DataFrame) -> DataFrame:
-        newest = F.expr("max(last_published_at) AS last_published_at")
-        return merge_rollups(rollups, F.expr("sum(n_late) AS n_late"), newest)
-
     def update(batch: DataFrame, number: int) -> None:
-        rollup = daily_rollup(batch, n_late, F.expr("max(published_at) AS last_published_at"))
-        table.merge(rollup, combine, batch=number)
+        table.append(daily_rollup(batch, n_late, F.expr("max(published_at) AS last_published_at")), batch=number)
 
     needed = events.select("event_date", "pair_id", "published_at", "is_conflict", "impact", "tone", "mentions")
     return start_updating(needed, table, update, pace)
 
 
-def pulse_table(spark: SparkSession, store: str) -> VersionedTable:
-    """The table that ``keep_intraday_pulse`` fills."""
-    return VersionedTable(spark, store, _PULSE, monday_of(utc_day("window_start")))
+def read_daily_rollup(spark: SparkSession, store: str) -> DataFrame:
+    """One row per pair and day, from the partial sums that ``keep_daily_rollup`` has stored."""
+    return with_bigint_mentions(_daily_rollup(spark, store).folded())
 
 
 def keep_intraday_pulse(events: DataFrame, store: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each pair's measures over sliding windows of publication time, from a stream of cleaned events."""
-    table = pulse_table(events.sparkSession, store)
+    table = _pulse(events.sparkSession, store)
 
     def update(batch: DataFrame, number: int) -> None:
         # Events are summed per slide and gathered by pair first, so the overlapping copies aren't shuffled.
@@ -76,19 +70,49 @@ def keep_intraday_pulse(events: DataFrame, store: str, pace: Pace = Pace()) -> S
             F.expr("count(*) AS n_events"),
             F.expr("sum(is_conflict) AS n_conflict"),
             F.expr("avg(tone) AS avg_tone"),
-            F.expr("sum(mentions) AS n_mentions"),
+            mention_sum(),
         )
         windows = (
             slides.repartition("pair_id")
             .select("*", F.window("slide", PULSE_WINDOW, PULSE_SLIDE))
             .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
         )
-        table.merge(_sum_windows(windows), _sum_windows, batch=number)
+        table.append(_sum_windows(windows), batch=number)
 
     needed = events.select("pair_id", "published_at", "is_conflict", "tone", "mentions")
     return start_updating(needed, table, update, pace)
 
 
+def read_intraday_pulse(spark: SparkSession, store: str) -> DataFrame:
+    """One row per pair and window, from the partial sums that ``keep_intraday_pulse`` has stored."""
+    return with_bigint_mentions(_pulse(spark, store).folded())
+
+
+def _distinct_events(spark: SparkSession, store: str) -> LayeredTable:
+    return LayeredTable(spark, store, NEWS_EVENTS, monday_of(utc_day("published_at")), fold=lambda rows: rows)
+
+
+def _without_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """A copy has its original's publication time, so only stored keys with the batch's own times are compared."""
+    low, high = fresh.selectExpr("unix_micros(min(published_at))", "unix_micros(max(published_at))").first()
+    near = stored.where(f"published_at BETWEEN timestamp_micros({low}) AND timestamp_micros({high})")
+    contemporary = near.join(fresh.select("published_at").distinct(), "published_at", "semi")
+    return fresh.join(contemporary, list(DELIVERY_KEY), "anti")
+
+
+def _daily_rollup(spark: SparkSession, store: str) -> LayeredTable:
+    def fold(rollups: DataFrame) -> DataFrame:
+        newest = F.expr("max(last_published_at) AS last_published_at")
+        return merge_rollups(rollups, F.expr("sum(n_late) AS n_late"), newest)
+
+    schema = f"{ROLLUP}, n_late bigint, last_published_at timestamp"
+    return LayeredTable(spark, store, schema, monday_of(F.col("event_date")), fold)
+
+
+def _pulse(spark: SparkSession, store: str) -> LayeredTable:
+    return LayeredTable(spark, store, _PULSE, monday_of(utc_day("window_start")), _sum_windows)
+
+
 def _sum_windows(parts: DataFrame) -> DataFrame:
     return parts.groupBy("pair_id", "window_start", "window_end").agg(
         F.expr("sum(n_events) AS n_events"),

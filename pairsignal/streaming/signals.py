@@ -1,36 +1,46 @@
 """Streams that turn cleaned events into current risks and matured labels."""
 
+from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pairsignal.designs import KEY
 from pairsignal.functions.clock import monday_of
 from pairsignal.functions.risk import ALERT_RISK
 from pairsignal.model.bundle import Bundle
 from pairsignal.model.scoring import score
 from pairsignal.operators.features import features_from, first_day_needed, unlabelled_features
 from pairsignal.operators.labels import Thresholds, is_labelled, with_escalation_label
-from pairsignal.operators.panel import EMPTY_CALENDAR, Calendar, Panel, daily_rollup, merge_rollups
+from pairsignal.operators.panel import (
+    EMPTY_CALENDAR,
+    ROLLUP,
+    Calendar,
+    Panel,
+    daily_rollup,
+    merge_rollups,
+    with_bigint_mentions,
+)
+from pairsignal.operators.windows import BASELINE_DAYS
 from pairsignal.settings import HORIZON_DAYS
-from pairsignal.sources.versioned import VersionedTable
+from pairsignal.streaming.layers import LayeredTable, newest_by
 from pairsignal.streaming.runner import Pace, has_batch, start_updating
 
 _NEEDED_COLUMNS = ("event_date", "pair_id", "is_conflict", "impact", "tone", "mentions")
-_ACTIVE_DAYS = """event_date date, pair_id string, n_events bigint, n_conflict bigint, avg_impact double,
-    avg_tone double, n_mentions bigint"""
 _LATEST_RISK = """pair_id string, as_of date, n_events bigint, events_7d bigint, tone_mean_7d double,
-    baseline double, risk double, is_alert boolean"""
+    baseline double, risk double, is_alert boolean, batch bigint"""
 _MATURED_LABELS = """event_date date, pair_id string, baseline double, future_volume bigint,
-    future_tone double, label int"""
+    future_tone double, label int, batch bigint"""
 
 
 class StoredPanel:
-    """The daily rollup of all batches so far, stored by week."""
+    """The daily rollup of all batches so far, stored by week as each batch's partial sums."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = VersionedTable(spark, root, _ACTIVE_DAYS, monday_of(F.col("event_date")))
+        self._table = LayeredTable(spark, root, ROLLUP, monday_of(F.col("event_date")), merge_rollups)
 
     @property
     def calendar(self) -> Calendar:
@@ -42,90 +52,113 @@ class StoredPanel:
         fresh = Panel.stored(daily_rollup(events))
         if not has_batch(self._table, number):
             span = _calendar_notes(self.calendar.spanning(fresh.calendar))
-            self._table.merge(fresh.active_days, merge_rollups, batch=number, **span)
+            self._table.append(fresh.active_days, batch=number, **span)
         return fresh
 
-    def recent(self, day: date) -> Panel:
-        """A panel with the whole calendar, but only the stored weeks that features from ``day`` on need."""
-        first_week = str(_monday(first_day_needed(day)))
-        return Panel(self._table.read(week for week in self._table.partitions if week >= first_week), self.calendar)
-
-
-def latest_risk_table(spark: SparkSession, store: str) -> VersionedTable:
-    """The table that ``keep_latest_risk`` fills."""
-    return VersionedTable(spark, store, _LATEST_RISK)
+    def features(self, day: date, pairs: DataFrame, only_those: bool) -> DataFrame:
+        """The features from ``day`` on, of the ``pairs`` and perhaps of all others, from only the weeks they need."""
+        first = first_day_needed(day)
+        first_week = str(first - timedelta(first.weekday()))
+        layers = self._table.read(week for week in self._table.partitions if week >= first_week)
+        if only_those:
+            layers = layers.join(pairs.select("pair_id"), "pair_id", "semi")
+        return features_from(Panel(with_bigint_mentions(merge_rollups(layers)), self.calendar), day, older_pairs=pairs)
 
 
 def keep_latest_risk(events: DataFrame, bundle: Bundle, store: str, pace: Pace = Pace()) -> StreamingQuery:
-    """After each batch, score every pair ever seen on the latest day over all pairs.
+    """Keep the risk of every pair ever seen current, as of the latest day over all pairs.
 
-    Only the last weeks of the rollup are read; the previous risk table names the pairs that fell silent.
+    A batch scores only its own pairs again, unless it opens a new day and so moves every pair's frames.
     """
-    table = latest_risk_table(events.sparkSession, store)
+    table = _latest_risk(events.sparkSession, store)
     history = StoredPanel(events.sparkSession, f"{store}/rollup")
 
     def update(batch: DataFrame, number: int) -> None:
-        fresh = history.take_in(batch, number)
-        today = history.calendar.last
-        pairs = table.read().select("pair_id").union(fresh.active_days.select("pair_id"))
-        scored = score(features_from(history.recent(today), today, older_pairs=pairs), bundle)
-        risks = scored.withColumns({"as_of": F.col("event_date"), "is_alert": F.col("risk") > ALERT_RISK})
-        table.commit(risks, drop=table.partitions, batch=number)
+        pairs = history.take_in(batch, number).active_days.select("pair_id")
+        calendar = history.calendar
+        is_same_day = calendar == _noted_calendar(table)
+        if not is_same_day:
+            pairs = pairs.union(table.read().select("pair_id"))
+        risks = score(history.features(calendar.last, pairs, only_those=is_same_day), bundle).withColumns(
+            {"as_of": F.col("event_date"), "is_alert": F.col("risk") > ALERT_RISK, "batch": F.lit(number).cast("long")}
+        )
+        (table.append if is_same_day else table.replace)(risks, batch=number, **_calendar_notes(calendar))
 
     return start_updating(events.select(*_NEEDED_COLUMNS), table, update, pace)
 
 
-def matured_labels_table(spark: SparkSession, store: str) -> VersionedTable:
-    """The table that ``keep_matured_labels`` fills."""
-    return VersionedTable(spark, store, _MATURED_LABELS, monday_of(F.col("event_date")))
+def read_latest_risk(spark: SparkSession, store: str) -> DataFrame:
+    """One row per pair, with the newest risk that ``keep_latest_risk`` has stored."""
+    return _latest_risk(spark, store).folded().drop("batch")
 
 
 def keep_matured_labels(events: DataFrame, frozen: Thresholds, store: str, pace: Pace = Pace()) -> StreamingQuery:
     """Label each pair's days, with frozen thresholds, once the week after them is complete.
 
-    A batch rewrites the weeks from the first one that it affects or matures. A pair seen for the first time
-    gets its earlier days added to the older weeks, which aren't rewritten for that.
+    A batch writes the days that it matures, and of older days only those of its own pairs that it can change.
     """
     if not frozen.n_rows:
         raise ValueError("The frozen thresholds were learned from no rows.")
-    table, thresholds = matured_labels_table(events.sparkSession, store), [frozen.alpha, frozen.v_critical]
+    table, thresholds = _matured_labels(events.sparkSession, store), [frozen.alpha, frozen.v_critical]
     if table.notes.get("thresholds", thresholds) != thresholds:
         raise ValueError(f"The labels at {store} were made with the thresholds {table.notes['thresholds']}.")
     history = StoredPanel(events.sparkSession, f"{store}/rollup")
 
     def update(batch: DataFrame, number: int) -> None:
         fresh = history.take_in(batch, number)
-        calendar = history.calendar
-        start = _first_revised_day(_noted_calendar(table), fresh.calendar, calendar)
-        known_pairs = table.read(table.partitions[-1:]).select("pair_id")
-        all_pairs = known_pairs.union(fresh.active_days.select("pair_id"))
-        days = features_from(history.recent(start), start, older_pairs=all_pairs)
-        if start > calendar.first:
-            newcomers = Panel(fresh.active_days.join(known_pairs, "pair_id", "left_anti"), calendar)
-            days = days.unionByName(unlabelled_features(newcomers).where(f"event_date < DATE '{start}'"))
+        before, calendar = _noted_calendar(table), history.calendar
+        known = table.read(table.partitions[-1:]).where(F.col("event_date") == before.labelled.last).select("pair_id")
+        days = reduce(DataFrame.unionByName, _days_to_label(history, fresh, before, known))
         matured = with_escalation_label(days.where(is_labelled(calendar)), frozen, calendar)
-        revised_weeks = [week for week in table.partitions if week >= str(start)]
-        table.commit(matured, drop=revised_weeks, batch=number, thresholds=thresholds, **_calendar_notes(calendar))
+        notes = {"batch": number, "thresholds": thresholds, **_calendar_notes(calendar)}
+        table.append(matured.withColumn("batch", F.lit(number).cast("long")), **notes)
 
     return start_updating(events.select(*_NEEDED_COLUMNS), table, update, pace)
 
 
-def _first_revised_day(before: Calendar, batch: Calendar, after: Calendar) -> date:
-    """The Monday from which stored labels can be out of date or absent after a batch."""
-    # An earlier first day lengthens the frames of the days after it, and adds days to every pair.
-    if not before.labelled.n_days or after.first < before.first:
-        return _monday(after.first)
-    first_unlabelled = before.labelled.last + timedelta(1)
-    return _monday(min(first_unlabelled, batch.first - timedelta(HORIZON_DAYS)) if batch.n_days else first_unlabelled)
+def read_matured_labels(spark: SparkSession, store: str) -> DataFrame:
+    """One row per pair and mature day, with the newest label that ``keep_matured_labels`` has stored."""
+    return _matured_labels(spark, store).folded().drop("batch")
+
+
+def _days_to_label(history: StoredPanel, fresh: Panel, before: Calendar, known: DataFrame) -> Iterator[DataFrame]:
+    """The features of all rows that are absent or may be out of date after a batch. The parts may overlap."""
+    calendar, last_stored = history.calendar, before.labelled.last
+    if not before.labelled.n_days:
+        yield history.features(calendar.first, known, only_those=False)
+        return
+    if calendar.last > before.last:
+        yield history.features(last_stored + timedelta(1), known, only_those=False)
+    if calendar.first < before.first:
+        # An earlier first day adds days to every pair, and lengthens the frames of the days after them.
+        is_early = F.col("event_date") < before.first + timedelta(BASELINE_DAYS)
+        yield history.features(calendar.first, known, only_those=False).where(is_early)
+
+    returning = known.join(fresh.active_days, "pair_id", "semi")
+    newcomers = fresh.active_days.join(returning, "pair_id", "anti")
+    yield unlabelled_features(Panel(with_bigint_mentions(newcomers), calendar))
+
+    # An event changes the look-ahead of the week before it, and the baselines of the month from it on.
+    if fresh.calendar.n_days and (start := fresh.calendar.first - timedelta(HORIZON_DAYS)) <= last_stored:
+        spans = fresh.active_days.where(f"event_date - {HORIZON_DAYS} <= DATE '{last_stored}'").groupBy("pair_id").agg(
+            F.expr(f"min(event_date) - {HORIZON_DAYS} AS from_day"),
+            F.expr(f"max(event_date) + {BASELINE_DAYS - 1} AS to_day"),
+        )
+        revised = history.features(start, spans, only_those=True).join(spans, "pair_id")
+        yield revised.where("event_date BETWEEN from_day AND to_day").drop("from_day", "to_day")
+
+
+def _latest_risk(spark: SparkSession, store: str) -> LayeredTable:
+    return LayeredTable(spark, store, _LATEST_RISK, None, newest_by("pair_id"))
 
 
-def _monday(day: date) -> date:
-    return day - timedelta(day.weekday())
+def _matured_labels(spark: SparkSession, store: str) -> LayeredTable:
+    return LayeredTable(spark, store, _MATURED_LABELS, monday_of(F.col("event_date")), newest_by(*KEY))
 
 
 def _calendar_notes(calendar: Calendar) -> dict[str, list[str]]:
     return {"calendar": [str(calendar.first), str(calendar.last)]}
 
 
-def _noted_calendar(table: VersionedTable) -> Calendar:
+def _noted_calendar(table: LayeredTable) -> Calendar:
     return Calendar(*map(date.fromisoformat, table.notes["calendar"])) if table.version else EMPTY_CALENDAR

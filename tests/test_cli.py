@@ -61,6 +61,7 @@ def test_frozen_thresholds_feed_the_label_stream(run):
     built = report(run(f"features {events} --thresholds {{out}}/frozen --output {{out}}/features"))
     assert (built["alpha"], built["v_critical"]) == (frozen["alpha"], frozen["v_critical"])
     run(f"stream-labels {events} --thresholds {{out}}/frozen --store {{out}}/labels")
+    assert "future_volume" in run("result stream-labels --store {out}/labels")
 
 
 def test_a_named_query_can_be_stored(spark, run, awkward_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Ordering, quantiles, AUC, lookups and components against brute force, with the rows spread over many tasks."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsignal.operators.components import connected_components
-from pairsignal.operators.joins import BROADCAST_LIMIT_SETTING, lookup
+from pairsignal.operators.joins import BROADCAST_LIMIT_SETTING, lookup, salt_count
 from pairsignal.operators.metrics import score_quality
 from pairsignal.operators.ordering import number_file_rows, number_rows
 from pairsignal.operators.quantiles import exact_quantiles, running_quantiles
@@ -86,6 +87,17 @@ def test_a_lookup_too_large_to_broadcast_spreads_identical_rows(spark, settings)
     assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < 1000
 
 
+def test_salts_follow_the_size_of_the_cluster():
+    clusters = (SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores)) for cores in (8, 300, 6000))
+    assert list(map(salt_count, clusters)) == [16, 100, 2000]
+
+
+def test_components_of_a_single_graph_larger_than_a_chunk(spark):
+    chains = spark.range(40).where("id <> 19").selectExpr("id AS low", "id + 1 AS high").repartition(4)
+    found = connected_components(chains, links_per_chunk=8)
+    assert dict(found.collect()) == {node: 0 if node < 20 else 20 for node in range(41)}
+
+
 @pytest.mark.parametrize("links_per_chunk", [3, 1000])
 def test_components_of_a_chain_a_hub_and_a_tangle(spark, links_per_chunk):
     rng = random.Random(5)

@@ -39,11 +39,12 @@ def ranks(awkward_dir):
     return {row["pair_id"]: row["risk_rank"] for row in stated(awkward_dir, "threat_tiers").to_pylist()}
 
 
-def expected_waterfall(pair: str, rank: int, values: tuple) -> list[dict]:
-    parts = sorted(zip(FEATURES, values, shapley(values)), key=lambda part: -round(abs(part[2]), 9))
+def expected_waterfall(pair: str, rank: int, values: tuple, model=MODEL, names=FEATURES) -> list[dict]:
+    base_value = model.value([], known=())
+    parts = sorted(zip(names, values, model.shapley(values)), key=lambda part: -round(abs(part[2]), 9))
     parts[9:] = [("other", None, sum(share for _, _, share in parts[9:]))]
-    margins = BASE_VALUE + np.cumsum([share for _, _, share in parts])
-    shared = {"pair_id": pair, "risk_rank": rank, "base_value": BASE_VALUE}
+    margins = base_value + np.cumsum([share for _, _, share in parts])
+    shared = {"pair_id": pair, "risk_rank": rank, "base_value": base_value}
     return [
         {**shared, "step": step, "feature": name, "feature_value": value, "contribution": share, "running_margin": end}
         for step, ((name, value, share), end) in enumerate(zip(parts, margins), 1)
@@ -94,6 +95,21 @@ def test_waterfalls_of_the_ten_riskiest(spark, awkward_dir, inputs, ranks):
     assert_same_rows(evaluation.explain_top_pairs(spark, awkward_dir), expected)
 
 
+def test_waterfalls_of_the_earlier_model(spark, awkward_dir):
+    model = brute_force.Model(-0.75, [node for node in TABLES["model_nodes"] if node["model_name"] == "earlier"])
+    names, rows = TABLES["model_bundles"][1]["feature_names"], stated(awkward_dir, "model_inputs").to_pylist()
+    own_rows = (row for row in rows if row["model_name"] == "earlier")
+    latest = {row["pair_id"]: row["inputs"] for row in own_rows if row["event_date"] == LAST_DAY}
+    expected = [
+        step
+        for row in stated(awkward_dir, "publish_earlier_watchlist").to_pylist()
+        if row["risk_rank"] <= 10
+        for step in expected_waterfall(row["pair_id"], row["risk_rank"], latest[row["pair_id"]], model, names)
+    ]
+    assert len(expected) == 100
+    assert_same_rows(evaluation.explain_earlier_top_pairs(spark, awkward_dir), expected)
+
+
 def test_waterfall_of_a_chosen_pair(spark, awkward_dir, inputs, ranks):
     features, calmest = spark.createDataFrame(stated(awkward_dir, "build_feature_table")), max(ranks, key=ranks.get)
     expected = expected_waterfall(calmest, len(ranks), inputs[LAST_DAY, calmest])

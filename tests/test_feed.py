@@ -163,6 +163,25 @@ def test_files_before_the_period_are_never_read(spark, settings, tmp_path):
     assert outcome.report["events_kept"] == 1
 
 
+def test_a_resumed_run_opens_no_file_that_is_loaded_or_unlisted(spark, settings, tmp_path):
+    first, second, unlisted = (tmp_path / "zips" / f"2024032{day}000000.export.CSV.zip" for day in range(3))
+    first.parent.mkdir()
+    lines = [{"line_no": 1, "line": f"{HOST}/{path.name}"} for path in (first, second)]
+    manifest = frame(spark, "feed_manifest", lines)
+
+    def resume():
+        archives = read_archives(spark, str(first.parent), HOST)
+        return collect.resume_collection(spark, manifest, archives, ["AAA", "CCC"], PERIOD, f"{tmp_path}/store").report
+
+    first.write_bytes(zipped(archive_line(event(1, date(2024, 3, 20))), "a second member"))
+    assert resume()["files_loaded"] == 1
+    second.write_bytes(ONE_EVENT)
+    unlisted.write_bytes(first.read_bytes())
+    # Reading either larger file would now fail the job.
+    settings({"spark.sql.sources.binaryFile.maxLength": str(len(ONE_EVENT))})
+    assert resume()["files_loaded"] == 1
+
+
 def test_collection_stops_without_a_manifest(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingInputError, match="manifest"):
         collect.collect_events(spark, f"{tmp_path}/none", awkward_dir, ["AAA"], PERIOD, f"{tmp_path}/events")
@@ -200,7 +219,7 @@ def test_download_lands_each_selected_archive_once(spark, tmp_path):
     good.write_bytes(ONE_EVENT)
     manifest = tmp_path / "manifest.txt"
     manifest.write_text("".join(f"1 x {path.as_uri()}\n" for path in (good, good, absent, old)))
-    policy = web.FetchPolicy(connections=2, schemes=("file",))
+    policy = web.FetchPolicy(connections=1, schemes=("file",), requests_per_task=1)
     outcome = collect.download_feed(spark, manifest.as_uri(), PERIOD, f"{tmp_path}/landed", policy)
     landed = sorted(outcome.table.drop("fetched_at").collect())
     assert landed == [(good.as_uri(), 200, ONE_EVENT), (absent.as_uri(), None, None)]
@@ -211,6 +230,17 @@ def test_download_lands_each_selected_archive_once(spark, tmp_path):
     assert Dataset(spark, f"{tmp_path}/landed").manifest.count() == 4
 
 
+def test_a_mirror_lands_errors_with_their_status_and_body(spark, tmp_path):
+    answers = [(200, ONE_EVENT), (404, b"not here"), (503, b"busy"), (None, None), (None, None)]
+    urls = [f"{HOST}/2024032{day}000000(ü){'x' * 300}.export.CSV.zip" for day in range(5)]
+    recorded = [{"url": url, "http_status": status, "content": body} for url, (status, body) in zip(urls[:4], answers)]
+    manifest = frame(spark, "feed_manifest", [{"line_no": 1, "line": url} for url in urls * 2])
+    archives = frame(spark, "feed_archives", recorded)
+    outcome = collect.mirror_feed(spark, manifest, archives, PERIOD, str(tmp_path))
+    assert outcome.table.orderBy("url").select("http_status", "content").collect() == answers
+    assert outcome.report == {"files_requested": 5, "files_received": 1}
+
+
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [(HTTPError(HOST, 404, "", {}, io.BytesIO(b"gone")), (404, b"gone")), (TimeoutError(), (None, None))],

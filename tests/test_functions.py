@@ -30,6 +30,7 @@ def test_doubles_are_plain_finite_decimals(spark):
 
 def test_whole_numbers_drop_the_fraction_and_must_fit(spark):
     ints = {"3.9": 3, "-3.9": -3, ".5": 0, "1e2": 100, "2147483647.5": 2**31 - 1, "2147483648": None, "1e400": None}
+    ints |= {"2." + "9" * 20: 2, "-2." + "9" * 60: -2, "0." + "9" * 25: 0, "0.0" + "9" * 30 + "e2": 9}
     assert apply(spark, parsing.parse_int("x"), ints) == ints
     longs = {
         "2147483648": 2**31,
@@ -63,8 +64,7 @@ def test_utc_day_ignores_the_session_zone(spark):
 
 def test_pair_key_ignores_direction_and_gives_the_actors_back(spark):
     events = spark.createDataFrame(pa.table({"actor1": ["A-1", "𝐀", "Ａ"], "actor2": ["B", "Ａ", "𝐀"]}))
-    keyed = events.select(pairs.pair_id().alias("pair_id"), pairs.first_code_length().alias("first_code_length"))
-    found = keyed.select("pair_id", pairs.pair_actors()).collect()
+    found = events.select(pairs.pair_id(), F.array(*pairs.ordered_actors().values())).collect()
     assert found == [("A-1-B", ["A-1", "B"]), ("Ａ-𝐀", ["Ａ", "𝐀"]), ("Ａ-𝐀", ["Ａ", "𝐀"])]
 
 

@@ -1,16 +1,22 @@
 """The properties of the plans that let them scale."""
 
 import re
+from datetime import date
+from unittest import mock
 
 import pytest
 
-from pairsignal.operators import alerts, windows
+from pairsignal.jobs import collect, publish
+from pairsignal.jobs.features import build_feature_table
+from pairsignal.operators import alerts, live, panel
 from pairsignal.operators.encoding import training_matrix
 from pairsignal.operators.features import feature_table
 from pairsignal.operators.joins import BROADCAST_LIMIT_SETTING
 from pairsignal.operators.panel import watched_rollup
 from pairsignal.plans import evaluation
 from pairsignal.plans.dataset import Dataset
+from pairsignal.sources import archives
+from tests.support import assert_same_rows, stated
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +57,8 @@ def test_idle_days_windows_labels_and_pair_history_share_one_shuffle(data, plan_
 
 
 def test_point_in_time_features_share_one_shuffle(data, plan_of):
-    assert plan_of(windows.point_in_time_features(data.events())).count("Exchange") == 1
+    deliveries = live.build_deliveries(data.raw_events, data.watched, data.lookback)
+    assert plan_of(live.live_features(deliveries)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("report", [alerts.daily_kpis, alerts.watchlist_history, alerts.alert_lead_times])
@@ -65,3 +72,43 @@ def test_daily_watchlists_are_cut_before_the_shuffle(data, plan_of):
 
 def test_contributions_are_computed_once(spark, awkward_dir, plan_of):
     assert plan_of(evaluation.drivers_by_volume(spark, awkward_dir)).count("forest_contributions(") == 1
+
+
+@pytest.mark.parametrize("job", [collect.collect_events, collect.resume_collection])
+def test_archive_bodies_are_never_shuffled(spark, data, plan_of, settings, tmp_path, monkeypatch, job):
+    inputs = data.manifest, data.archives, data.watched, data.lookback
+    expected = job(spark, *inputs, f"{tmp_path}/usual").table
+    settings({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(archives, "URLS_PER_PART", 20)
+    plans = []
+
+    def unpack(part, positions):
+        plans.append(plan_of(part))
+        return archives.unpack_events(part, positions)
+
+    monkeypatch.setattr(collect, "unpack_events", unpack)
+    assert_same_rows(job(spark, *inputs, f"{tmp_path}/large").table, expected)
+    assert len(plans) == 2 and not re.search("(?<!Broadcast)Exchange", "".join(plans))
+
+
+def test_the_watchlist_opens_only_the_last_days_files_and_scores_silent_pairs(spark, data, awkward_dir, tmp_path):
+    features, output = tmp_path / "features", f"{tmp_path}/list"
+    build_feature_table(spark, data.raw_events, data.watched, data.lookback, str(features))
+    earlier = publish.publish_watchlist(spark, str(features), awkward_dir, output, as_of=date(2024, 5, 17)).report
+    for file in features.rglob("*.parquet"):
+        if file.parent.name != "from_day=2024-06-29":
+            file.write_text("deliberately unreadable")
+    outcome = publish.publish_watchlist(spark, str(features), awkward_dir, output)
+    assert_same_rows(outcome.table, stated(awkward_dir, "publish_watchlist"))
+    last_seen = stated(awkward_dir, "daily_pair_rollup").to_pandas().groupby("pair_id").event_date.max()
+    assert last_seen.min() < date(2024, 5, 1) and outcome.report["n_pairs"] == earlier["n_pairs"] == len(last_seen)
+
+
+def test_the_recent_panel_reads_no_measure_of_older_days(data, plan_of):
+    with (
+        mock.patch.object(panel, "materialize_measured", wraps=panel.materialize_measured) as spans,
+        mock.patch.object(panel, "materialize", wraps=panel.materialize) as rollup,
+    ):
+        panel.build_recent_panel(data.raw_events, data.watched, data.lookback, 30)
+    assert "ReadSchema: struct<event_date:string,actor1:string,actor2:string>" in plan_of(spans.call_args.args[0])
+    assert "GreaterThanOrEqual(event_date,20240531)" in plan_of(rollup.call_args.args[0])

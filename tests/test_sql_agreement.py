@@ -1,9 +1,13 @@
 """Every query that SQL can state must return what its statement returns."""
 
+from datetime import date
+
 import pytest
 
+from pairsignal.operators import live
 from pairsignal.plans import sql
 from pairsignal.plans.catalog import QUERIES
+from pairsignal.plans.dataset import Dataset
 from tests import sample_data
 from tests.support import assert_same_table, stated
 
@@ -34,6 +38,11 @@ def test_on_the_supplied_tables(spark, supplied_dir, name):
         "alert_threshold_sweep",
         "compare_saved_models",
         "stream_matured_labels",
+        "roll_event_window",
+        "feature_drift",
+        "alert_evidence",
+        "replay_live_alerts",
+        "saved_model_fold_auc",
     ],
 )
 def test_without_any_event(spark, empty_dir, name):
@@ -60,8 +69,41 @@ def test_when_the_empty_code_is_watched(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_events", "quarantine_events", "threshold_history", "export_feature_csv", "threat_tiers"]
+    "name",
+    ["clean_events", "quarantine_events", "threshold_history", "export_feature_csv", "threat_tiers", "alert_evidence"],
 )
 def test_with_nothing_broadcast_and_many_tasks(spark, awkward_dir, settings, many_partitions, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.pairsignal.broadcastLimitBytes": "0"})
     assert_same_table(QUERIES[name](spark, awkward_dir), stated(awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", ["actor_exposure", "alert_clusters"])
+def test_when_different_actors_share_a_pair_id(spark, tmp_path, name):
+    tables, sides = sample_data.awkward_tables(), [("AAA-B", "B"), ("X", "X-Y-Z"), ("X-X", "Y-Z"), ("X-X-Y", "Z")]
+    tables["watched_actors"] += [{"actor": actor} for side in sides for actor in side]
+    tables["news_events"] += [sample_data.event(-9 - no, date(2024, 4, 2), *side) for no, side in enumerate(sides)]
+    data_dir = sample_data.write_tables(tmp_path, tables)
+    assert_same_table(QUERIES[name](spark, data_dir), stated(data_dir, name))
+
+
+def test_all_live_features(spark, awkward_dir):
+    data, expected = Dataset(spark, awkward_dir), stated(awkward_dir, "live_features")
+    seen = live.live_features(live.build_deliveries(data.raw_events, data.watched, data.lookback))
+    assert_same_table(seen.where("is_known").select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_huge_mentions_saturate_and_touch_nothing_else(spark, tmp_path, settings, broadcast_limit):
+    top, tables = 2**63 - 1, sample_data.awkward_tables()
+    days = {1: ([top, 1], top), 2: ([-top, -top], -top - 1), 3: ([top, top, -top, -5], top - 5)}
+    tables["news_events"] += [
+        sample_data.event(-100 * day - no, date(2024, 4, day), "NEW", other, mentions=str(value))
+        for other in ("SILENT", "UNWATCHED")
+        for day, (values, _) in days.items()
+        for no, value in enumerate(values, 10 * len(other))
+    ]
+    data_dir = sample_data.write_tables(tmp_path, tables)
+    settings({"spark.pairsignal.broadcastLimitBytes": broadcast_limit})
+    rollup = QUERIES["daily_pair_rollup"](spark, data_dir).where("pair_id = 'NEW-SILENT'").collect()
+    assert {row.event_date.day: row.n_mentions for row in rollup} == {day: total for day, (_, total) in days.items()}
+    assert_same_table(QUERIES["label_thresholds"](spark, data_dir), stated(data_dir, "label_thresholds"))

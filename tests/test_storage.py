@@ -52,6 +52,24 @@ def test_exported_features_keep_every_bit(spark, awkward_dir, tmp_path):
     assert sorted(read_features(spark, str(tmp_path)).collect()) == sorted(features.collect())
 
 
+def test_a_csv_without_line_breaks_is_shared_between_tasks(spark, awkward_dir, settings, tmp_path):
+    features = spark.createDataFrame(stated(awkward_dir, "build_feature_table"))
+    events = frame(spark, "news_events", [event(no, date(2024, 3, 1), source_url=' a,"b" ') for no in range(3000)])
+    write_features_csv(features, f"{tmp_path}/features")
+    write_csv(events.coalesce(1), f"{tmp_path}/events")
+    settings({"spark.sql.files.maxPartitionBytes": "50000"})
+    opened = read_features(spark, f"{tmp_path}/features"), read_events(spark, f"{tmp_path}/events", line_breaks=False)
+    for rows, expected in zip(opened, (features, events)):
+        assert rows.select(F.spark_partition_id()).distinct().count() > 2 * len(rows.inputFiles())
+        assert_same_rows(rows, expected)
+
+
+def test_exported_features_may_have_a_line_break_in_a_code(spark, tmp_path):
+    features = spark.createDataFrame([{"event_date": date(2024, 3, 1), "pair_id": "A\n-B"}], CURRENT.schema)
+    write_features_csv(features, str(tmp_path))
+    assert_same_rows(read_features(spark, str(tmp_path)), features)
+
+
 @pytest.mark.parametrize("day", ["20240301", "2024-3-1", "2024-03-01 12:00:00", ""])
 def test_exported_features_need_iso_dates(spark, tmp_path, day):
     (tmp_path / "features.csv").write_text(f"{','.join(CURRENT.columns)}\n{day},A-B{',0' * 14}\n")

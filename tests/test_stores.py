@@ -1,7 +1,7 @@
 """The incremental batch jobs: replays, restarts and what they leave untouched."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -40,22 +40,34 @@ def test_events_far_ahead_are_dropped_only_on_request(spark, tmp_path):
 
 
 def test_upserts_in_any_order_and_after_a_stop_give_one_table(spark, awkward_dir, tmp_path):
-    store, buckets = str(tmp_path), event_stores.IdBuckets(run_length=1000, count=4)
-    event_stores.upsert_events(spark, published(spark, date(2024, 6, 15), date.max), store, buckets)
+    store, ids_per_range = str(tmp_path), 2000
+    event_stores.upsert_events(spark, published(spark, date(2024, 6, 15), date.max), store, ids_per_range)
     everything = frame(spark, "news_events", EVENTS)
     with stopping_at_commit(2), pytest.raises(InterruptedError):
-        event_stores.upsert_events(spark, everything, store, buckets)
+        event_stores.upsert_events(spark, everything, store, ids_per_range)
     half_way = read_events(spark, store)
     assert half_way.count() == half_way.select("event_id").distinct().count()
 
-    outcome = event_stores.upsert_events(spark, everything, store, buckets)
+    outcome = event_stores.upsert_events(spark, everything, store, ids_per_range)
     assert outcome.report["batches_skipped"] == 3
     assert_same_rows(outcome.table, stated(awkward_dir, "upsert_event_store"))
-    assert event_stores.upsert_events(spark, everything, store, buckets).report["batches_merged"] == 0
-    with pytest.raises(ValueError, match="buckets"):
+    assert event_stores.upsert_events(spark, everything, store, ids_per_range).report["batches_merged"] == 0
+    with pytest.raises(ValueError, match="ranges"):
         event_stores.upsert_events(spark, everything, store)
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, event_stores.BROADCAST_IDS])
+def test_new_ids_leave_old_files_untouched_however_large(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(event_stores, "BROADCAST_IDS", broadcast_ids)
+    ids, files = [5, 5 + 2**24, 5 + 2**40, 6 + 2**40, 5 + 2**40], []
+    rows = [sample_data.event(event_id, date(2024, month, 1)) for month, event_id in enumerate(ids, 1)]
+    for count in (1, 2, 5):
+        table = event_stores.upsert_events(spark, frame(spark, "news_events", rows[:count]), str(tmp_path)).table
+        files.append(set(table.inputFiles()))
+    assert files[0] < files[1] < files[2]
+    assert_same_rows(table.drop("first_published_at"), rows[:2] + rows[3:])
+
+
 def test_upserts_take_extreme_ids_and_times(spark, tmp_path):
     ancient, distant = (sample_data.instant(day) for day in (date(1500, 1, 1), date(9999, 12, 30)))
     rows = [sample_data.event(-(2**63), date(2024, 4, 1), published_at=instant) for instant in (distant, ancient)]
@@ -80,6 +92,58 @@ def test_an_advanced_window_equals_a_fresh_one_and_rewrites_nothing(spark, awkwa
         roll(23)
 
 
+def untidy_deliveries():
+    """Runs with their dates and the events that had come by then, far from the order of publication.
+
+    The first is at noon, lacks two older days and has half of each batch of a third. The second, on the same
+    date, gets the afternoon and one of those days. The third is a week later, and is then replayed.
+    """
+    noon, held_back = sample_data.instant(date(2024, 6, 22)), {date(2024, 6, 20), date(2024, 5, 10)}
+
+    def until(instant, absent_days):
+        return [
+            row
+            for row in EVENTS
+            if row["published_at"] <= instant and row["published_at"].date() not in absent_days
+            if row["published_at"].date() != date(2024, 6, 21) or row["event_id"] % 2
+        ]
+
+    runs = [(22, until(noon, held_back)), (22, until(noon + timedelta(hours=11), {date(2024, 5, 10)}))]
+    return [(Lookback(date(2024, 6, day), days=60), rows) for day, rows in (*runs, (29, EVENTS), (29, EVENTS))]
+
+
+def test_a_rolled_window_loses_no_row_that_comes_out_of_order(spark, awkward_dir, tmp_path):
+    watched, before, files = Dataset(spark, awkward_dir).watched, Counter(), []
+    codes = {row["actor"] for row in sample_data.watched_rows()}
+    for lookback, rows in untidy_deliveries():
+        events = frame(spark, "news_events", rows)
+        changes = event_stores.roll_event_window(spark, events, watched, lookback, str(tmp_path))
+        days = {f"{lookback.cutoff + timedelta(offset):%Y%m%d}" for offset in range(99)}
+        expected = [
+            row
+            for row in rows
+            if {row["actor1"], row["actor2"]} <= codes and row["event_date"] in days
+            if row["published_at"].date() <= lookback.run_date
+        ]
+        stored, after = read_events(spark, str(tmp_path)), Counter(tuple(row.values()) for row in expected)
+        assert_same_rows(stored, expected)
+        totals = changes.table.selectExpr("sum(n_added)", "sum(n_expired)").first()
+        assert totals == ((after - before).total(), (before - after).total())
+        before = after
+        files.append(set(stored.inputFiles()))
+    assert max(before.values()) > 1 and files[-1] == files[-2]
+
+
+def test_a_refresh_equals_a_fresh_build_whatever_the_order_of_arrival(spark, tmp_path):
+    everyone = [row["actor"] for row in sample_data.watched_rows()]
+    runs = [(*run, everyone) for run in untidy_deliveries()]
+    for lookback, rows, watched in (*runs, (PERIOD, EVENTS, everyone[:3])):
+        inputs = frame(spark, "news_events", rows), watched, lookback
+        features.refresh_feature_table(spark, *inputs, f"{tmp_path}/store")
+        fresh = features.build_feature_table(spark, *inputs, f"{tmp_path}/fresh").table
+        assert_same_rows(read_features(spark, f"{tmp_path}/store"), fresh)
+
+
 def test_a_refresh_tells_what_changed(spark, awkward_dir, tmp_path):
     older = [row for row in EVENTS if row["published_at"].date() < date(2024, 6, 23)]
     older_dir = sample_data.write_tables(tmp_path, {"news_events": older, "watched_actors": sample_data.watched_rows()})

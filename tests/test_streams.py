@@ -6,13 +6,14 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pairsignal.model.bundle import load_bundle
 from pairsignal.operators.labels import Thresholds
 from pairsignal.plans import streams
 from pairsignal.plans.dataset import PERIOD, SCHEMAS
 from pairsignal.sources.versioned import read_versioned
-from pairsignal.streaming import events, feed, signals
+from pairsignal.streaming import events, feed, layers, signals
 from pairsignal.streaming.runner import Pace, read_clean_stream, read_stream
 from tests import brute_force, sample_data
 from tests.support import assert_same_rows, frame, stated, stopping_at_commit
@@ -54,6 +55,11 @@ def cleaned(spark, tmp_path):
     return read_clean_stream(spark, folder, WATCHED, PERIOD, FILE_BY_FILE)
 
 
+@pytest.fixture(autouse=True)
+def frequent_folding(monkeypatch):
+    monkeypatch.setattr(layers, "FAN_IN", 2)
+
+
 @pytest.fixture
 def store(tmp_path):
     return f"{tmp_path}/store"
@@ -68,18 +74,18 @@ def test_distinct_events_when_all_come_twice(spark, awkward_dir, tmp_path, store
 
 def test_daily_rollup_ignores_a_replayed_batch(spark, awkward_dir, cleaned, store):
     run_with_a_stop(lambda: events.keep_daily_rollup(cleaned, store), commit=5, is_finished=True)
-    assert_same_rows(read_versioned(spark, store), stated(awkward_dir, "stream_daily_rollup"))
+    assert_same_rows(events.read_daily_rollup(spark, store), stated(awkward_dir, "stream_daily_rollup"))
 
 
 def test_intraday_pulse_repeats_an_unfinished_batch(spark, awkward_dir, cleaned, store):
     run_with_a_stop(lambda: events.keep_intraday_pulse(cleaned, store), commit=3, is_finished=False)
-    assert_same_rows(read_versioned(spark, store), stated(awkward_dir, "stream_intraday_pulse"))
+    assert_same_rows(events.read_intraday_pulse(spark, store), stated(awkward_dir, "stream_intraday_pulse"))
 
 
 def test_latest_risk_with_a_stop_between_rollup_and_risks(spark, awkward_dir, cleaned, store):
     bundle = load_bundle(spark, awkward_dir)
     run_with_a_stop(lambda: signals.keep_latest_risk(cleaned, bundle, store), commit=11, is_finished=True)
-    assert_same_rows(read_versioned(spark, store), stated(awkward_dir, "stream_latest_risk"))
+    assert_same_rows(signals.read_latest_risk(spark, store), stated(awkward_dir, "stream_latest_risk"))
 
 
 def test_matured_labels_are_revised_and_never_early(spark, awkward_dir, cleaned, store):
@@ -89,11 +95,46 @@ def test_matured_labels_are_revised_and_never_early(spark, awkward_dir, cleaned,
         signals.keep_matured_labels(cleaned, frozen, store).awaitTermination()
     assert read_versioned(spark, store).selectExpr("max(event_date)").first()[0] == date(2024, 4, 22)
     signals.keep_matured_labels(cleaned, frozen, store).awaitTermination()
-    assert_same_rows(read_versioned(spark, store), stated(awkward_dir, "stream_matured_labels"))
+    assert_same_rows(signals.read_matured_labels(spark, store), stated(awkward_dir, "stream_matured_labels"))
     with pytest.raises(ValueError, match="were made with"):
         signals.keep_matured_labels(cleaned, Thresholds(1.0, 2.0, n_rows=1), store)
 
 
+@pytest.mark.parametrize(
+    ("name", "most_rows"), [("daily_rollup", 1), ("intraday_pulse", 4), ("latest_risk", 1), ("matured_labels", 37)]
+)
+def test_one_late_event_writes_only_the_rows_that_it_changes(spark, awkward_dir, tmp_path, store, name, most_rows):
+    row = stated(awkward_dir, "frozen_threshold_labels").to_pylist()[0]
+    frozen = Thresholds(row["alpha"], row["v_critical"], n_rows=1)
+    more = {"latest_risk": [load_bundle(spark, awkward_dir)], "matured_labels": [frozen]}
+    module = signals if name in more else events
+    late = next(no for no, row in enumerate(EVENTS) if (row["event_date"], row["event_class"]) == ("20240515", "4"))
+    sizes, files = [], []
+    for batch in (EVENTS[:late] + EVENTS[late + 1 :], [EVENTS[late]]):
+        stream = read_clean_stream(spark, land(tmp_path / "landing", "news_events", batch), WATCHED, PERIOD)
+        getattr(module, f"keep_{name}")(stream, *more.get(name, ()), store).awaitTermination()
+        sizes.append(read_versioned(spark, store).count())
+        files.append(set(read_versioned(spark, store).inputFiles()))
+    assert files[0] < files[1] and 0 < sizes[1] - sizes[0] <= most_rows
+    assert_same_rows(getattr(module, f"read_{name}")(spark, store), stated(awkward_dir, f"stream_{name}"))
+
+
+def test_folders_and_rewrites_grow_with_the_logarithm_of_the_batches(spark, store):
+    def open_table():
+        return layers.LayeredTable(spark, store, "id bigint, n bigint", None, add_up)
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    written = 0
+    for number in range(32):
+        open_table().append(spark.range(number, number + 2).selectExpr("id", "1L AS n"))
+        written += open_table().read(newest=1).count()
+        assert len(open_table().read().inputFiles()) <= 7
+    assert dict(open_table().folded().collect()) == {0: 1, **dict.fromkeys(range(1, 32), 2), 32: 1}
+    assert written <= 33 * 6
+
+
 def test_overdue_archives_when_listings_and_answers_come_apart(spark, awkward_dir, tmp_path, store):
     lines, answers = (brute_force.read_rows(awkward_dir, name) for name in ("feed_manifest", "feed_archives"))
     batches = {"feed_manifest": (lines[::2], [], lines[1::2]), "feed_archives": ([], answers)}

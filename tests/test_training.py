@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from pairsignal import MissingInputError
 from pairsignal.designs import CURRENT, EARLIER, KEY
 from pairsignal.jobs import train
+from pairsignal.jobs.end_to_end import run_all_stages
 from pairsignal.model import calibration
 from pairsignal.model.bundle import load_bundle, save_bundle
 from pairsignal.model.training import Boosting, export_forest, fit_forest
 from pairsignal.plans import evaluation, training
-from pairsignal.plans.dataset import Dataset
-from tests import brute_force
-from tests.support import assert_same_rows, stated
+from pairsignal.plans.dataset import PERIOD, Dataset
+from pairsignal.sources.archives import SHIFTED_FIELD_POSITIONS
+from tests import brute_force, sample_data
+from tests.support import assert_same_rows, stated, stopping_at_commit
 
 SHORT = Boosting(n_trees=5)
 
@@ -95,6 +98,65 @@ def test_purged_folds_use_their_own_labels_and_history(spark, awkward_dir):
     assert_aucs_describe_the_risks(tested)
 
 
+def test_a_purged_folds_risks_ignore_its_test_labels(spark, awkward_dir, tmp_path):
+    # These events come after the last tested day, so they change its week's labels but none of its features.
+    tables = sample_data.awkward_tables()
+    tables["news_events"] += [sample_data.event(-9, date(2024, 6, 22), "CCC", other) for other in ("EEE", "aaa")] * 300
+    before, after = (
+        training.purged_walk_forward(spark, data_dir, boosting=SHORT).orderBy(*KEY).toPandas()
+        for data_dir in (awkward_dir, sample_data.write_tables(tmp_path, tables))
+    )
+    assert not before.label.equals(after.label) and np.allclose(before.risk, after.risk, rtol=0, atol=1e-9)
+
+
+def test_a_challenger_is_served_only_if_it_wins_and_a_stop_leaves_a_whole_bundle(spark, awkward_dir, tmp_path):
+    data, folder = Dataset(spark, awkward_dir), str(tmp_path)
+    with pytest.raises(MissingInputError, match="feature names"):
+        train.retrain_and_promote(data.panel, folder, SHORT)
+    save_bundle(data.bundle, folder)
+    with stopping_at_commit(1), pytest.raises(InterruptedError):
+        train.retrain_and_promote(data.panel, folder, SHORT)
+    assert list(load_bundle(spark, folder).forest.to_nodes()) == list(data.bundle.forest.to_nodes())
+
+    rows = train.retrain_and_promote(data.panel, folder, SHORT).table.toPandas()
+    assert rows.promoted.all() and len(load_bundle(spark, folder).forest.trees) == SHORT.n_trees
+    assert_same_rows(load_bundle(spark, folder).pair_stats, stated(awkward_dir, "pair_statistics"))
+    assert len(rows) == stated_frame(awkward_dir, "purged_time_folds").set_index("fold").n_test[5]
+    with_history = rows.merge(stated_frame(awkward_dir, "score_history"), on=KEY)
+    assert np.allclose(with_history.champion_risk, with_history.risk)
+    for side in ("champion", "challenger"):
+        assert np.allclose(rows[f"{side}_loss"], -np.log(abs(1 - rows.label - rows[f"{side}_risk"])).mean())
+
+    served = set(tmp_path.rglob("*"))
+    assert not train.retrain_and_promote(data.panel, folder, Boosting(n_trees=1, max_depth=1)).report["promoted"]
+    assert set(tmp_path.rglob("*")) == served
+    save_bundle(data.bundle, folder)
+    assert len(load_bundle(spark, folder).forest.trees) == len(data.bundle.forest.trees)
+
+
+def test_a_whole_run_redoes_exactly_the_stages_whose_input_changed(spark, awkward_dir, tmp_path):
+    data, stages = Dataset(spark, awkward_dir), ["events", "features", "model", "ranking"]
+    given = {"archives": data.archives, "watched": data.watched, "boosting": Boosting(n_trees=1)}
+
+    def rerun(**changes):
+        given.update(changes)
+        before = set(tmp_path.rglob("part-*"))
+        report = run_all_stages(spark, data.manifest, lookback=PERIOD, work_folder=str(tmp_path), **given).report
+        written = {path.relative_to(tmp_path).parts[1] for path in set(tmp_path.rglob("part-*")) - before}
+        return report, [stage for stage in stages if stage in written]
+
+    first, _ = rerun()
+    assert rerun() == (first, [])
+    report, redone = rerun(boosting=Boosting(n_trees=2))
+    assert (report["train"]["n_trees"], redone) == (2, stages[2:])
+    few, redone = rerun(watched=["AAA", "B-B"])
+    assert (few["rank"]["n_pairs"], redone) == (1, stages)
+    report, redone = rerun(positions=SHIFTED_FIELD_POSITIONS)
+    assert report["features"]["alpha"] == 0 < few["features"]["alpha"] and redone == stages
+    report, redone = rerun(archives=data.archives.where("url NOT LIKE '%/202405%'"))
+    assert report["collect"]["events_kept"] < few["collect"]["events_kept"] and redone == stages
+
+
 def test_tuning_saves_the_candidate_with_the_least_test_loss(spark, awkward_dir, tmp_path):
     outcome = train.tune_model(Dataset(spark, awkward_dir).panel, str(tmp_path), depths=(1, 3), tree_counts=(2, 6))
     candidates = outcome.table.toPandas().sort_values(["max_depth", "n_trees"])
@@ -127,7 +189,13 @@ def test_a_fresh_models_contributions_add_up_to_its_risks(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [training.train_escalation_model, training.tune_escalation_model, training.archives_to_risk_ranking]
+    "query",
+    [
+        training.train_escalation_model,
+        training.tune_escalation_model,
+        training.retrain_and_promote,
+        training.archives_to_risk_ranking,
+    ],
 )
 def test_nothing_labelled_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
