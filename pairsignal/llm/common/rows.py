@@ -10,9 +10,9 @@ from pairsignal.operators.partitioning import shuffle_partitions
 SHARES_PER_PARTITION = 8
 
 
-def text_or_empty(name: str) -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(F.col(name), F.lit(""))
+def text_or_empty(text: Column | str) -> Column:
+    """A text column in which null reads as the empty text, and bytes that aren't UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def row_key(id_col: str, text_col: str) -> Column:

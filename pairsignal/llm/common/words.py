@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairsignal.llm.common.arrays import bounds_of, ranges, run_starts
+from pairsignal.llm.common.rows import text_or_empty
 from pairsignal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,7 +38,7 @@ def by_blocks(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Calla
     def text_kernel(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(block) for block in text_blocks(texts)])
 
-    return F.arrow_udf(text_kernel, result_type)
+    return lambda text: F.arrow_udf(text_kernel, result_type)(text_or_empty(text))
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

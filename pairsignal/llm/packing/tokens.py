@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from pairsignal.llm.common.arrays import bounds_of, ranges
+from pairsignal.llm.common.rows import text_or_empty
 from pairsignal.llm.common.words import text_blocks, translate, utf8
 from pairsignal.session import ship_with_tasks
 
@@ -46,7 +47,7 @@ def token_pieces(
     ``tokenizers`` library, and needs to exist only where the job is submitted.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = docs.select(id_col, text_col).toDF("id", "text")
+    texts = docs.select(id_col, text_or_empty(text_col)).toDF("id", "text")
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     cut = partial(_piece_batches, definition=definition, end_id=end_id, max_tokens=max_tokens)
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairsignal.llm.common.rows import join_counted
-from pairsignal.llm.common.words import Words, repetition, text_blocks
+from pairsignal.llm.common.words import Words, by_blocks, repetition, text_blocks
 from pairsignal.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.support import assert_same_rows
 
@@ -32,6 +32,13 @@ def test_long_words_that_differ_anywhere_get_different_hashes():
     assert len(set(Words(pa.array(variants)).hashes)) == 41
 
 
+def test_kernels_get_valid_text_whatever_is_stored(spark):
+    # Deliberately broken UTF-8.
+    rows = spark.sql("SELECT string(bytes) AS text FROM VALUES (X'61FF62E2'), (NULL) AS stored(bytes)")
+    seen = rows.select(by_blocks(lambda texts: texts, "string")("text")).collect()
+    assert [text for (text,) in seen] == ["a\ufffdb\ufffd", ""]
+
+
 def test_a_counted_join_spreads_its_hot_key_and_repeats_only_that(spark, settings, many_partitions):
     rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, -1, id) AS code")
     table = rows.where("code < 3000").groupBy("code").count()
