@@ -8,7 +8,7 @@ import numpy as np
 
 # The search stops when the solution is provably within half a bin, or this share, of the optimum.
 RELATIVE_GAP = 1e-4
-MAX_ROUNDS = 300
+MAX_PRICINGS = 300
 _TOLERANCE = 1e-7
 
 
@@ -18,30 +18,37 @@ def optimise_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: in
     basis, inverse = np.diag(per_bin), np.diag(1 / per_bin)
     # Equal demands would let the simplex method stall on ties, so each is raised by a different trifle.
     wanted = demands + np.random.default_rng(0).uniform(0.5, 1, len(sizes)) * max(1e-4, 1e-9 * demands.max())
-    pool = basis
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         offers = _best_configurations(sizes, prices, capacity)
         n_bins = prices @ wanted
-        if n_bins - n_bins / (offers @ prices).max() < max(0.5, RELATIVE_GAP * n_bins):
+        if n_bins - n_bins / _times(offers, prices).max() < max(0.5, RELATIVE_GAP * n_bins):
             break
-        pool = np.vstack([pool[np.argsort(-pool @ prices, stable=True)[: 2 * len(sizes)]], offers]).astype(float)
-        for _ in sizes:
-            if (worth := pool @ inverse.sum(axis=0)).max() < 1 + _TOLERANCE:
-                break
-            _pivot(basis, inverse, wanted, pool[worth.argmax()])
-        inverse = np.linalg.inv(basis.T)
-    return basis, np.maximum(inverse @ demands, 0)
-
-
-def _pivot(basis: np.ndarray, inverse: np.ndarray, demands: np.ndarray, entering: np.ndarray) -> None:
-    """One step of the revised simplex method: ``entering`` replaces the configuration that runs out first."""
-    direction = inverse @ entering
-    limiting = np.flatnonzero(direction > _TOLERANCE)
-    leaving = limiting[((inverse @ demands)[limiting] / direction[limiting]).argmin()]
-    row = inverse[leaving] / direction[leaving]
-    inverse -= np.outer(direction, row)
-    basis[leaving], inverse[leaving] = entering, row
+        _improve(basis, inverse, wanted, np.vstack([basis, offers]))
+    return basis, np.maximum(_times(inverse, demands), 0)
+
+
+def _improve(basis: np.ndarray, inverse: np.ndarray, demands: np.ndarray, offers: np.ndarray) -> None:
+    """Steps of the revised simplex method: the offer worth most replaces the configuration that runs out first."""
+    offer_no, item = np.nonzero(offers)
+    repeats, prices, bins = offers[offer_no, item], inverse.sum(axis=0), _times(inverse, demands)
+    for _ in offers:
+        worth = np.bincount(offer_no, repeats * prices[item])
+        if worth[best := worth.argmax()] < 1 + _TOLERANCE:
+            return
+        direction = _times(inverse[:, item[offer_no == best]], repeats[offer_no == best])
+        limiting, moved = np.flatnonzero(direction > _TOLERANCE), np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
+        leaving = limiting[(bins[limiting] / direction[limiting]).argmin()]
+        row, n_entering = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
+        inverse[moved] -= np.outer(direction[moved], row)
+        bins -= n_entering * direction
+        prices -= (worth[best] - 1) * row
+        basis[leaving], inverse[leaving], bins[leaving] = offers[best], row, n_entering
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product in one thread. For matrices this small, waking others costs far more on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
 
 
 def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
