@@ -85,15 +85,15 @@ def roll_event_window(spark: SparkSession, events: Source, watched: Actors, look
         "run_date": str(lookback.run_date),
         "cutoff": lookback.cutoff_text,
     }
-    redone = [day.event_date for day in days if day.old != stored.get(day.event_date)]
-    dropped = [day for day in table.partitions if day in redone or day not in stored or day not in notes["checksums"]]
+    intact = [day.event_date for day in days if day.old and day.old == stored.get(day.event_date)]
+    dropped = set(table.partitions) - set(intact)
 
     before, replaced = table.read(), table.read(dropped)
     if notes != table.notes:
-        table.commit(selected.where(~F.expr(is_old) | F.col("event_date").isin(redone)), drop=dropped, **notes)
+        table.commit(selected.where(~(F.expr(is_old) & F.col("event_date").isin(intact))), drop=dropped, **notes)
     key = ("event_date", *DELIVERY_KEY)
     changes = _window_changes(before, replaced.select(*key).exceptAll(table.read(dropped).select(*key)), table.read())
-    n_expired = len(set(dropped) - notes["checksums"].keys())
+    n_expired = len(dropped - notes["checksums"].keys())
     return finish("roll", changes, days_stored=len(days), days_expired=n_expired, days_redone=len(dropped) - n_expired)
 
 

@@ -32,6 +32,7 @@ def score_history(
     return finish("score", stored, **figures)
 
 
+@short_lived_scratch()
 def publish_watchlist(
     spark: SparkSession,
     features: Source,
@@ -50,6 +51,7 @@ def publish_watchlist(
     if headline["n_pairs"]:
         listed = write_table(listed, output)
     else:
+        listed = listed.limit(0)
         log.warning("The feature table has no rows on the day to score; no watchlist was published.")
     return finish("watchlist", listed, **headline)
 

@@ -104,18 +104,6 @@ class VersionedTable:
         staged, seen = materialize_measured(rows, partitions=F.collect_set(self._partition))
         return staged, sorted(set(seen["partitions"]) & set(self.partitions))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Fold rows with unique keys into the partitions that they fall into.
-
-        ``combine`` gets stored and new rows together and returns one row per key.
-        """
-        touched = []
-        if self.partitions:
-            rows, touched = self.stage(rows)
-        if touched:
-            rows = combine(self.read(touched).unionByName(rows))
-        self.commit(rows, drop=touched, **notes)
-
     def _scan(self, pieces: Iterable[tuple[str, str]]) -> DataFrame:
         paths = [f"{self.root}/data/{folder}/{_PARTITION_PREFIX}{name}" for folder, name in pieces]
         return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)

@@ -11,7 +11,7 @@ from pairsignal.settings import Lookback
 from pairsignal.sources.archives import FIELD_POSITIONS, Positions, unpack_events
 from pairsignal.sources.manifest import file_name, is_recent_file, select_archives
 from pairsignal.sources.parquet import column_names, read_table
-from pairsignal.sources.versioned import VersionedTable
+from pairsignal.streaming.layers import LayeredTable
 from pairsignal.streaming.runner import Pace, start, start_updating
 
 # An archive is on time if it is fetched within this many seconds of the time in its name.
@@ -72,14 +72,14 @@ def watch_arrivals(
     table = _arrivals(manifest.sparkSession, store)
 
     def update(batch: DataFrame, number: int) -> None:
-        table.merge(_judge_arrivals(batch), _judge_arrivals, batch=number)
+        table.append(_judge_arrivals(batch), batch=number)
 
     return start_updating(sightings, table, update, pace)
 
 
 def read_overdue_archives(spark: SparkSession, store: str) -> DataFrame:
     """The listed archives that ``watch_arrivals`` has found ``missing``, ``failed`` or ``late``."""
-    overdue = _arrivals(spark, store).read().where("is_listed AND state <> 'on_time'")
+    overdue = _arrivals(spark, store).folded().where("is_listed AND state <> 'on_time'")
     return overdue.select("url", "stamped_at", "state", "delay_seconds")
 
 
@@ -87,8 +87,8 @@ def _read_unpacked(spark: SparkSession, store: str) -> DataFrame:
     return read_table(spark, f"{store}/data", _UNPACKED, "the collected events")
 
 
-def _arrivals(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, store, _ARRIVALS, F.trunc(utc_day("stamped_at"), "month"))
+def _arrivals(spark: SparkSession, store: str) -> LayeredTable:
+    return LayeredTable(spark, store, _ARRIVALS, F.trunc(utc_day("stamped_at"), "month"), _judge_arrivals)
 
 
 def _judge_arrivals(sightings: DataFrame) -> DataFrame:
