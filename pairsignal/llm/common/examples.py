@@ -25,10 +25,12 @@ def labelled_examples(
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") != 0).cast("int").alias("label"))
     verdicts = known.dropna().groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    chosen, figures = materialize_measured(verdicts.join(texts, "id", "semi"), n_ids=F.count("*"))
+    present = verdicts.join(texts.groupBy("id").count(), "id")
+    chosen, figures = materialize_measured(present, n_ids=F.count("*"), n_repeated=F.expr("count_if(count > 1)"))
     if figures["n_ids"] > max_examples:
         # Thinned first, so that the task that cuts at the bound sees few rows however many are labelled.
         draw = F.pmod(F.xxhash64("id"), F.lit(_DRAWS))
         thinned = chosen.where(draw < _DRAWS * 2 * max_examples / figures["n_ids"])
         chosen = materialize(thinned.orderBy(draw, "id").limit(max_examples))
-    return texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    examples = texts.join(F.broadcast(chosen.drop("count")), "id")
+    return examples.groupBy("id", "label").agg(F.min("text").alias("text")) if figures["n_repeated"] else examples
