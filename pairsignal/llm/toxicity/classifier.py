@@ -25,7 +25,16 @@ from pairsignal.sources.scratch import materialize_measured, short_lived_scratch
 ship_with_tasks(__name__)
 
 MAX_EXAMPLES = 200_000
-TREES = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.2, "maxBins": 128, "minInstancesPerNode": 3, "seed": 42}
+TREES = {
+    "maxIter": 30,
+    "maxDepth": 3,
+    "stepSize": 0.2,
+    "maxBins": 128,
+    "minInstancesPerNode": 3,
+    # Each split sees only some features, so the score doesn't hang on the one that best parts the examples.
+    "featureSubsetStrategy": "sqrt",
+    "seed": 42,
+}
 _CALIBRATION_FOLD = 0
 _FAMILY_SHINGLE_WORDS = 5
 

@@ -38,7 +38,7 @@ class Lexicon:
     def word_weights(self, words: Words, folds: np.ndarray) -> np.ndarray:
         """The highest weight among each word's terms, from the column that ``folds`` names for its text."""
         weights = np.zeros(len(words.hashes))
-        for word_no, terms in _terms(words):
+        for word_no, terms in _terms(words, np.arange(len(weights))):
             places = find_sorted(self.terms, terms)
             word_no, places = word_no[places >= 0], places[places >= 0]
             weights[word_no] = np.maximum(weights[word_no], self.weights[places, folds[words.text_no[word_no]]])
@@ -55,11 +55,12 @@ def unmasked_words(texts: pa.Array) -> Words:
 def learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int = MAX_TERMS) -> Lexicon:
     """At most ``max_terms`` terms that lean toward label 1, from rows of ``text``, ``label`` and ``fold``.
 
-    A term's weight is the lower end of the Wilson interval for the share of its texts that have label 1.
+    A term's weight is the lower end of the Wilson interval for the share of its uses that have label 1. Every
+    different word of a text is one use, so a family of insults proves its stem in a few texts.
     """
-    counts = examples.select("text", "label", "fold").mapInArrow(_term_counts, "term long, cell int, n_texts long")
+    counts = examples.select("text", "label", "fold").mapInArrow(_term_counts, "term long, cell int, n_uses long")
     cells = [f"cell_{cell}" for cell in range(2 * N_FOLDS)]
-    sums = [F.sum(F.when(F.col("cell") == no, F.col("n_texts")).otherwise(0)).alias(c) for no, c in enumerate(cells)]
+    sums = [F.sum(F.when(F.col("cell") == no, F.col("n_uses")).otherwise(0)).alias(c) for no, c in enumerate(cells)]
 
     def weight_without(left_out: int) -> Column:
         folds = [fold for fold in range(N_FOLDS) if fold != left_out]
@@ -76,11 +77,11 @@ def learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int = MAX_TE
     return Lexicon(np.sort(terms), np.where(matrix >= floor, matrix, 0))
 
 
-def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words and their term hashes: first of the whole words, then of each size of beginning."""
-    yield np.arange(len(words.hashes)), words.hashes
+def _terms(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chosen words and their term hashes: first of the whole words, then of each size of beginning."""
+    yield chosen, words.hashes[chosen]
     for size in STEM_BYTES:
-        longer = np.flatnonzero(words.sizes > size)
+        longer = chosen[words.sizes[chosen] > size]
         yield longer, ~hash_spans(words.data, words.starts[longer], np.full(len(longer), size))
 
 
@@ -89,10 +90,9 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy()).astype(np.int32)
         for block in text_blocks(batch["text"], 2 << 20):
             words = unmasked_words(block)
-            for word_no, terms in _terms(words):
-                text_no = words.text_no[word_no]
-                seen = pa.table({"term": terms.view(np.int64), "cell": cells[text_no], "text": text_no})
-                distinct = seen.group_by(seen.column_names, use_threads=False).aggregate([])
-                counted = distinct.group_by(["term", "cell"], use_threads=False).aggregate([([], "count_all")])
-                yield from counted.rename_columns(["term", "cell", "n_texts"]).to_batches()
+            _, uses = np.unique(words.hashes + words.text_no.astype(np.uint64), return_index=True)
+            for word_no, terms in _terms(words, uses):
+                used = pa.table({"term": terms.view(np.int64), "cell": cells[words.text_no[word_no]]})
+                counted = used.group_by(["term", "cell"], use_threads=False).aggregate([([], "count_all")])
+                yield from counted.rename_columns(["term", "cell", "n_uses"]).to_batches()
             cells = cells[len(block) :]
