@@ -23,9 +23,9 @@ def labelled_examples(
     with several rows gives the smallest text.
     """
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") != 0).cast("int").alias("label"))
-    verdicts = known.dropna().groupBy("id").agg(F.max("label").alias("label"))
+    by_id = known.dropna().groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    present = verdicts.join(texts.groupBy("id").count(), "id")
+    present = by_id.join(texts.groupBy("id").count(), "id")
     chosen, figures = materialize_measured(present, n_ids=F.count("*"), n_repeated=F.expr("count_if(count > 1)"))
     if figures["n_ids"] > max_examples:
         # Thinned first, so that the task that cuts at the bound sees few rows however many are labelled.

@@ -74,10 +74,10 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> qualit
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being good, the verdict, and whether its label was held out."""
+    """Every document's probability of being good, the decision, and whether its label was held out."""
     docs = table(spark, data_dir, "documents")
     scored = docs.withColumn("score", quality.quality_score("text", quality_model(spark, docs, data_dir)))
-    return _verdicts(scored, QUALITY_HOLD_OUT, MIN_SCORE)
+    return _decisions(scored, QUALITY_HOLD_OUT, MIN_SCORE)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,12 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's calibrated probability of being toxic, the verdict, and whether its label was held out."""
+    """Every document's calibrated probability of being toxic, the decision, and whether its label was held out."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out("doc_id", *TOXICITY_HOLD_OUT)))
-    return _verdicts(toxicity.with_toxicity(docs.select("doc_id", "text"), model), TOXICITY_HOLD_OUT, TOXIC_FROM)
+    return _decisions(toxicity.with_toxicity(docs.select("doc_id", "text"), model), TOXICITY_HOLD_OUT, TOXIC_FROM)
 
 
-def _verdicts(scored: DataFrame, hold_out: tuple[int, int], threshold: float) -> DataFrame:
+def _decisions(scored: DataFrame, hold_out: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out("doc_id", *hold_out).alias("held_out"), "score", predicted)
