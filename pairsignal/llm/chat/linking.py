@@ -7,7 +7,7 @@ from pairsignal.llm.chat.json_schema import violations
 from pairsignal.llm.chat.messages import block_pattern, parsed_blocks
 from pairsignal.llm.common.expressions import record
 from pairsignal.llm.common.rows import join_counted, text_or_empty
-from pairsignal.operators.joins import lookup
+from pairsignal.operators.joins import broadcast_if_small, lookup
 from pairsignal.sources.scratch import materialize, materialize_measured
 
 
@@ -29,10 +29,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     No conversation is ever gathered in one place: all shuffles are by message or by call id.
     """
     rows = materialize(messages.select("conv_id", "turn", "role", text_or_empty("text").alias("text")).distinct())
-    blocks, figures = materialize_measured(_blocks(rows), n_blocks=F.count("*"))
+    blocks, figures = materialize_measured(_blocks(rows), n_blocks=F.count("*"), n_needs=F.sum(F.size("outside")))
     directory = materialize(_directory(blocks))
     linked = join_counted(blocks, directory, "link", "n_blocks", figures["n_blocks"])
-    checked = linked.join(_unmet_dependencies(blocks, directory), "place", "left")
+    checked = linked.withColumn("unmet", F.col("outside"))
+    if figures["n_needs"]:
+        unmet = materialize(_unmet_dependencies(blocks, directory, figures["n_needs"]))
+        checked = linked.join(broadcast_if_small(unmet), "place", "left")
     schemas = materialize(tools.groupBy(F.col("name").alias("tool")).agg(F.min("parameters").alias("parameters")))
     described = lookup(checked, schemas.withColumn("is_known", F.lit(True)), "tool", "left")
     return _block_events(described).unionByName(_prose_events(rows), allowMissingColumns=True)
@@ -69,15 +72,24 @@ def _directory(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _unmet_dependencies(blocks: DataFrame, directory: DataFrame) -> DataFrame:
-    """For calls that have any, the ids they depend on that neither their message nor an earlier one calls."""
-    needs = blocks.select("place", F.explode("depends_on").alias("need"))
+def _unmet_dependencies(blocks: DataFrame, directory: DataFrame, n_needs: int) -> DataFrame:
+    """For calls that have any, the ids they depend on that neither their message nor an earlier one calls.
+
+    An id is first judged once, by its earliest dependant, so one that many calls wait for is no hot key.
+    """
+    needs = blocks.select("place", F.explode("outside").alias("need"))
+    needs = needs.select("place", _link(F.col("place.message.conv_id"), F.col("need")))
+    overdue = (
+        needs.groupBy("link")
+        .agg(F.expr("count(*) AS n_needs"), F.expr("min(place.message) AS first_needed"))
+        .join(directory.selectExpr("link", "call.place.message AS called"), "link", "left")
+        .where("called IS NULL OR called > first_needed")
+    )
     return (
-        needs.select("place", "need", _link(F.col("place.message.conv_id"), F.col("need")))
-        .join(directory, "link", "left")
-        .where("call IS NULL OR call.place.message > place.message")
+        join_counted(needs, materialize(overdue), "link", "n_needs", n_needs)
+        .where("n_needs IS NOT NULL AND (called IS NULL OR called > place.message)")
         .groupBy("place")
-        .agg(F.sort_array(F.collect_list("need")).alias("unmet"))
+        .agg(F.sort_array(F.collect_list("link.call_id")).alias("unmet"))
     )
 
 

@@ -21,13 +21,19 @@ def parsed_blocks(role: Column, text: Column) -> Column:
 
     A block that depends on no other of the message has level 0, and any other one more than the highest level
     that it depends on. Within a level the written order holds. Blocks in or behind a cycle have no level, and
-    come last. A block that is no JSON object ``is_malformed``, and keeps its text as the payload.
+    come last. ``outside`` lists the dependencies that no block of the message meets. A block that is no JSON
+    object ``is_malformed``, and keeps its text as the payload.
     """
     blocks = F.transform(F.regexp_extract_all(text, block_pattern(role), 1), lambda raw: _parse(role, raw))
 
     def in_order(parsed: Column) -> Column:
+        def placed(key: Column) -> Column:
+            block = F.get(parsed, key.no)
+            outside = F.filter(block.depends_on, lambda need: F.array_position(parsed.call_id, need) == 0)
+            return block.withField("level", key.level).withField("outside", outside)
+
         keys = F.transform(_levels(parsed), lambda level, no: record(is_cyclic=level.isNull(), level=level, no=no))
-        return F.transform(F.sort_array(keys), lambda key: F.get(parsed, key.no).withField("level", key.level))
+        return F.transform(F.sort_array(keys), placed)
 
     return bind(blocks, in_order)
 

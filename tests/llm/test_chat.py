@@ -133,6 +133,14 @@ def test_salted_joins_give_the_same_events(spark, tools, events, join_method):
     assert linked.orderBy("conv_id", "turn", "step").collect() == events
 
 
+@pytest.mark.parametrize("join_method", ["shuffled"], indirect=True)
+def test_a_call_that_all_others_wait_for_is_unmet_only_before_it_is_made(spark, tools, join_method):
+    rows = [(1, turn, "assistant", call("hub") if turn == 100 else call(f"c{turn}", "hub")) for turn in range(300)]
+    linked = chat.link_tool_calls(spark.createDataFrame(rows, MESSAGES), tools).collect()
+    assert len(linked) == 300
+    assert sorted(row.turn for row in linked if "unmet dependency: hub" in row.problems) == list(range(100))
+
+
 def test_an_empty_table_has_no_events(spark, tools):
     assert chat.link_tool_calls(spark.createDataFrame([], MESSAGES), tools.limit(0)).count() == 0
 
