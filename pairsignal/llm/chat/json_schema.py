@@ -1,73 +1,185 @@
-"""Validation of JSON values against JSON Schemas, where both are variant columns."""
+"""Validation of JSON values against JSON Schemas, where both are variant columns.
+
+A node is a part of the value with one schema that applies to it. The tree of nodes is unfolded level by level,
+and then judged from the deepest level up. Both are folds over arrays, so the plan doesn't grow with the depth.
+"""
+
+import operator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsignal.llm.common.expressions import bind, record
+from pairsignal.llm.common.expressions import bind, record, running
 
-MAX_DEPTH = 5
+MAX_DEPTH = 12
 _MEMBERS, _ITEMS = "map<string,variant>", "array<variant>"
+_NODE = "struct<path string, value variant, schema variant, via string>"
+# The parts of a level's node i are the nodes of the next level from bounds[i] up to bounds[i + 1].
+_LEVELS = f"array<struct<nodes array<{_NODE}>, bounds array<int>>>"
 # A JSON text's type, by its first character.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# Keywords whose schemas apply to the same value. Those of the second kind needn't all hold.
+_CONJUNCTS, _ALTERNATIVES = ("allOf", "$ref"), ("anyOf", "oneOf", "not")
+# The assertions of the JSON Schema standard that aren't evaluated here.
+_UNCHECKED = (
+    "$dynamicRef contains dependencies dependentRequired dependentSchemas if pattern patternProperties prefixItems "
+    "propertyNames unevaluatedItems unevaluatedProperties"
+).split()
+_UNDECIDED = r": (too deep|unchecked \S+)\z"
 
 
 def violations(value: Column, schema: Column, max_depth: int = MAX_DEPTH) -> Column:
     """What is wrong with a value, as an array of texts like ``$.days: maximum``. A null schema allows anything.
 
-    The keywords checked are type, enum, minimum, maximum, minLength, maxLength, minItems, maxItems, required,
-    properties, additionalProperties and items. A value that has a schema of its own more than ``max_depth``
-    levels down is reported as ``too deep``, never passed unchecked.
+    The keywords checked are type, enum, const, minimum, maximum, exclusiveMinimum, exclusiveMaximum, multipleOf,
+    minLength, maxLength, minItems, maxItems, uniqueItems, minProperties, maxProperties, required, properties,
+    additionalProperties, items, allOf, anyOf, oneOf, not, and $ref to a place in the same schema.
+
+    Nothing passes unchecked. Any other assertion is reported like ``$.code: unchecked pattern``, and a schema
+    more than ``max_depth`` steps down, where a reference or an alternative is a step too, as ``too deep``.
     """
-    return bind(record(path=F.lit("$"), value=value, schema=schema), lambda node: _violations(node, max_depth))
+    return bind(schema, lambda root: bind(_unfolded(value, root, max_depth), lambda tree: _judged(tree, root)))
+
+
+def _unfolded(value: Column, root: Column, max_depth: int) -> Column:
+    """The ``levels`` of the tree, the deepest first, and the nodes that are still ``open`` below them."""
+
+    def ruled_parts(node: Column) -> Column:
+        return F.filter(_parts(node, root), lambda part: part.schema.isNotNull())
+
+    def deepen(tree: Column, _: Column) -> Column:
+        def with_level(parts: Column) -> Column:
+            bounds = running(F.array_prepend(F.transform(parts, F.array_size), 0), operator.add)
+            level = record(nodes=tree.open, bounds=bounds)
+            return record(open=F.flatten(parts), levels=F.concat(F.array(level), tree.levels))
+
+        return F.when(F.size(tree.open) > 0, bind(F.transform(tree.open, ruled_parts), with_level)).otherwise(tree)
 
+    top = record(path=F.lit("$"), value=value, schema=root, via=F.lit(""))
+    start = record(open=F.array(top), levels=F.array().cast(_LEVELS))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(max_depth)), start, deepen)
 
-def _violations(node: Column, depth: int) -> Column:
-    if depth < 0:
-        return F.array(F.concat(node.path, F.lit(": too deep")))
-    ruled = F.filter(_children(node), lambda child: child.schema.isNotNull())
-    own = bind(F.to_json(node.value), lambda text: _own_violations(node, text))
-    return F.concat(own, F.flatten(F.transform(ruled, lambda child: _violations(child, depth - 1))))
 
+def _judged(tree: Column, root: Column) -> Column:
+    def rise(below: Column, level: Column) -> Column:
+        def outcome(node: Column, no: Column) -> Column:
+            own = bind(F.to_json(node.value), lambda text: _own_violations(node, root, text))
+            of_parts = F.slice(below, level.bounds[no] + 1, level.bounds[no + 1] - level.bounds[no])
+            return record(via=node.via, found=F.concat(own, bind(of_parts, lambda found: _combined(node, found))))
 
-def _own_violations(node: Column, text: Column) -> Column:
+        return F.transform(level.nodes, outcome)
+
+    cut_off = F.transform(tree.open, lambda node: record(via=node.via, found=F.array(_at(node, "too deep"))))
+    return F.aggregate(tree.levels, cut_off, rise)[0].found
+
+
+def _own_violations(node: Column, root: Column, text: Column) -> Column:
+    """The type first, then the other keywords by name, then missing members. Absent keywords cost nothing."""
     first = F.left(text, F.lit(1))
     kind = F.coalesce(*(F.when(first == mark, name) for mark, name in _TYPES.items()), F.lit("number"))
     number = F.when(kind == "number", text.try_cast("double"))
     length = F.when(kind == "string", F.length(node.value.try_cast("string")))
-    n_items = F.array_size(node.value.try_cast(_ITEMS))
+    items, names = node.value.try_cast(_ITEMS), F.map_keys(node.value.try_cast(_MEMBERS))
+
+    def complaint(keyword: Column) -> Column:
+        rule, bound = keyword.value, keyword.value.try_cast("double")
+        steps = F.try_divide(number, bound)
+        is_broken = {
+            "enum": ~F.exists(rule.try_cast(_ITEMS), lambda choice: F.to_json(choice) == text),
+            "const": F.to_json(rule) != text,
+            "minimum": number < bound,
+            "maximum": number > bound,
+            "exclusiveMinimum": number <= bound,
+            "exclusiveMaximum": number >= bound,
+            "multipleOf": F.abs(steps - F.rint(steps)) > 1e-15 * F.abs(steps),
+            "minLength": length < bound,
+            "maxLength": length > bound,
+            "minItems": F.array_size(items) < bound,
+            "maxItems": F.array_size(items) > bound,
+            "uniqueItems": rule.try_cast("boolean") & _has_repeats(items),
+            "minProperties": F.array_size(names) < bound,
+            "maxProperties": F.array_size(names) > bound,
+        }
+        is_unresolved = (keyword.key == "$ref") & _referred(rule, root).isNull()
+        found = F.when(keyword.key.isin(_UNCHECKED) | is_unresolved, _at(node, "unchecked ", keyword.key))
+        for name, test in is_broken.items():
+            found = found.when(keyword.key == name, F.when(test, _at(node, name)))
+        return found
+
     types = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
     is_whole = F.coalesce(F.rint(number) == number, F.lit(False))
-    is_broken = {
-        "not allowed": F.to_json(node.schema) == "false",
-        "type": ~(F.array_contains(types, kind) | is_whole & F.array_contains(types, "integer")),
-        "enum": ~F.exists(_keyword(node, "enum", _ITEMS), lambda choice: F.to_json(choice) == text),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
-        "minLength": length < _keyword(node, "minLength", "long"),
-        "maxLength": length > _keyword(node, "maxLength", "long"),
-        "minItems": n_items < _keyword(node, "minItems", "long"),
-        "maxItems": n_items > _keyword(node, "maxItems", "long"),
-    }
-    broken = F.array(*(F.when(test, F.concat(node.path, F.lit(f": {name}"))) for name, test in is_broken.items()))
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(node.value.try_cast(_MEMBERS)))
-    required = F.transform(absent, lambda name: F.format_string("%s.%s: required", node.path, name))
-    return F.concat(F.filter(broken, F.isnotnull), F.coalesce(required, F.array()))
-
-
-def _children(node: Column) -> Column:
-    """The members of an object or the items of an array, each with its path and its schema."""
+    is_mistyped = ~(F.array_contains(types, kind) | is_whole & F.array_contains(types, "integer"))
+    is_forbidden = ~node.schema.try_cast("boolean")
+    general = F.array(F.when(is_forbidden, _at(node, "not allowed")).when(is_mistyped, _at(node, "type")))
+    particular = F.transform(F.map_entries(node.schema.try_cast(_MEMBERS)), complaint)
+    absent = F.array_except(_keyword(node, "required", "array<string>"), names)
+    required = F.transform(absent, lambda name: F.concat(node.path, F.lit("."), name, F.lit(": required")))
+    return F.filter(_chained(general, particular, required), F.isnotnull)
+
+
+def _parts(node: Column, root: Column) -> Column:
+    """What else must be checked: members or items against their schemas, and the value against further ones."""
 
     def member(entry: Column) -> Column:
         named = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry.key)
         schema = F.coalesce(named, _keyword(node, "additionalProperties", "variant"))
-        return record(path=F.concat_ws(".", node.path, entry.key), value=entry.value, schema=schema)
+        return record(path=F.concat_ws(".", node.path, entry.key), value=entry.value, schema=schema, via=F.lit(""))
 
     def item(value: Column, place: Column) -> Column:
-        path = F.format_string("%s[%d]", node.path, place)
-        return record(path=path, value=value, schema=_keyword(node, "items", "variant"))
+        path = F.concat(node.path, F.lit("["), place.cast("string"), F.lit("]"))
+        return record(path=path, value=value, schema=_keyword(node, "items", "variant"), via=F.lit(""))
+
+    def branches(keyword: Column) -> Column:
+        rule = F.when(keyword.key == "$ref", _referred(keyword.value, root)).otherwise(keyword.value)
+        schemas = F.coalesce(rule.try_cast(_ITEMS), F.array(rule))
+        return F.transform(schemas, lambda own: record(path=node.path, value=node.value, schema=own, via=keyword.key))
+
+    keywords = F.map_entries(node.schema.try_cast(_MEMBERS))
+    branching = F.filter(keywords, lambda keyword: keyword.key.isin(*_CONJUNCTS, *_ALTERNATIVES))
+    return _chained(
+        F.transform(F.map_entries(node.value.try_cast(_MEMBERS)), member),
+        F.transform(node.value.try_cast(_ITEMS), item),
+        F.flatten(F.transform(branching, branches)),
+    )
+
+
+def _combined(node: Column, outcomes: Column) -> Column:
+    """What the parts' outcomes mean for the whole. Of an alternative, only what stayed undecided is passed on."""
+
+    def n_holding(keyword: str) -> Column:
+        tried = F.filter(outcomes, lambda outcome: outcome.via == keyword)
+        return F.when(F.size(tried) > 0, F.size(F.filter(tried, lambda outcome: F.size(outcome.found) == 0)))
+
+    def passed_on(outcome: Column) -> Column:
+        return F.filter(outcome.found, lambda text: ~outcome.via.isin(*_ALTERNATIVES) | text.rlike(_UNDECIDED))
+
+    is_broken = {"anyOf": n_holding("anyOf") == 0, "oneOf": n_holding("oneOf") != 1, "not": n_holding("not") > 0}
+    broken = F.array(*(F.when(test, _at(node, name)) for name, test in is_broken.items()))
+    found = F.concat(F.filter(broken, F.isnotnull), F.flatten(F.transform(outcomes, passed_on)))
+    return F.when(F.size(outcomes) > 0, found).otherwise(F.array())
+
+
+def _referred(reference: Column, root: Column) -> Column:
+    """The part of the root schema that a pointer like ``#/$defs/Name`` names, or null."""
+
+    def step(schema: Column, name: Column) -> Column:
+        plain = F.replace(F.replace(name, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.try_element_at(schema.try_cast(_MEMBERS), plain)
+
+    names = F.split(reference.try_cast("string"), "/")
+    return F.when(names[0] == "#", F.aggregate(F.slice(names, 2, F.size(names)), root, step))
+
+
+def _has_repeats(items: Column) -> Column:
+    return F.array_size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.array_size(items)
+
+
+def _chained(*arrays: Column) -> Column:
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
+
 
-    members = F.transform(F.map_entries(node.value.try_cast(_MEMBERS)), member)
-    return F.coalesce(members, F.transform(node.value.try_cast(_ITEMS), item), F.array())
+def _at(node: Column, *words: Column | str) -> Column:
+    return F.concat(node.path, *map(F.lit, (": ", *words)))
 
 
 def _keyword(node: Column, name: str, data_type: str) -> Column:
