@@ -35,6 +35,14 @@ class Lexicon:
     terms: np.ndarray
     weights: np.ndarray
 
+    @staticmethod
+    def of(rows: DataFrame) -> "Lexicon":
+        """The lexicon of a bounded table of ``term`` and ``weights``."""
+        table = rows.toArrow()
+        terms = table["term"].to_numpy().view(np.uint64)
+        weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS + 1)
+        return Lexicon(np.sort(terms), weights[np.argsort(terms)])
+
     def word_weights(self, words: Words, folds: np.ndarray) -> np.ndarray:
         """The highest weight among each word's terms, from the column that ``folds`` names for its text."""
         weights = np.zeros(len(words.hashes))
@@ -71,10 +79,8 @@ def learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int = MAX_TE
     floor = base_rate + MIN_LIFT * (1 - base_rate)
     weights = F.array(*map(weight_without, range(N_FOLDS + 1))).alias("weights")
     leaning = counts.groupBy("term").agg(*sums).select("term", weights).where(F.array_max("weights") >= floor)
-    table = leaning.orderBy(F.col("weights")[N_FOLDS].desc(), "term").limit(max_terms).toArrow()
-    terms = table["term"].to_numpy().view(np.uint64)
-    matrix = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS + 1)[np.argsort(terms)]
-    return Lexicon(np.sort(terms), np.where(matrix >= floor, matrix, 0))
+    best = Lexicon.of(leaning.orderBy(F.col("weights")[N_FOLDS].desc(), "term").limit(max_terms))
+    return Lexicon(best.terms, np.where(best.weights >= floor, best.weights, 0))
 
 
 def _terms(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -105,3 +105,14 @@ def test_held_out_precision_and_recall_on_the_sample_tables(spark, large_corpus_
     judged = scores.join(queries.table(spark, large_corpus_dir, "labels"), "doc_id").where("quality = 1")
     shares = judged.selectExpr("avg(toxic) FILTER (WHERE predicted = 1)", "avg(predicted) FILTER (WHERE toxic = 1)")
     assert min(shares.first()) > 0.95
+
+
+def test_a_saved_model_scores_as_the_fitted_one(spark, sample, model, tmp_path):
+    docs = documents(spark, [*sample[0][:100], None])
+    toxicity.save_toxicity_model(spark, model, f"{tmp_path}/trees")
+    loaded = toxicity.load_toxicity_model(spark, f"{tmp_path}/trees")
+    before, after = (sorted(toxicity.with_toxicity(docs, own).collect()) for own in (model, loaded))
+    assert before == after
+
+    toxicity.save_toxicity_model(spark, toxicity.ToxicityModel(0.25), f"{tmp_path}/constant")
+    assert toxicity.load_toxicity_model(spark, f"{tmp_path}/constant") == toxicity.ToxicityModel(0.25)
