@@ -92,6 +92,17 @@ def test_a_quoted_part_of_a_long_item_is_a_leak(spark):
     assert found <= every_pair == {(no, no) for no in range(60)} and len(found) >= 0.9 * len(every_pair)
 
 
+def test_a_short_item_leaks_only_word_for_word_and_a_tiny_one_only_with_its_answer(spark):
+    rng = random.Random(7)
+    # Made-up benchmark items, which ordinary prose meets by chance.
+    items = [(0, "Who is the king of it?", None), (1, "Yes", None), (2, "Largest animal?", "blue whale")]
+    clean = ["Who knows? It is said that the old king was tired of it.", "Yes, it is.", "The largest animal here."]
+    leaking = ["They asked: who is the king of it", "Largest animal: the blue whale."]
+    docs = documents(spark, leaking + clean + [prose(rng, 50) for _ in range(50)])
+    benchmark = spark.createDataFrame(items, f"{ITEMS}, answer string")
+    assert pairs(decontamination.find_leaks(docs, benchmark, answer_col="answer")) == {(0, 0), (1, 2)}
+
+
 def test_odd_rows_and_the_ends_of_very_long_texts(spark):
     rng = random.Random(5)
     short, long = prose(rng, 25), prose(rng, 3000)
