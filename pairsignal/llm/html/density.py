@@ -1,5 +1,7 @@
 """Composite text density of every node, and the choice of the nodes that make up the article."""
 
+import re
+from collections import defaultdict
 from collections.abc import Container, Iterator
 from math import e, log
 
@@ -17,6 +19,13 @@ _PIECES = _PARAGRAPHS | frozenset(
 _LINK_LIST_SHARE = 0.7
 # The sum of a node under the page's headline counts so many times, so that a short article outweighs its replies.
 _HEADLINE_WEIGHT = 3
+# Whole headings that announce readers' replies, in English, German, French and Spanish.
+_REPLIES_HEADING = re.compile(
+    r"(?:\d+ |(?:reader|user)s?'? )?(?:comments?|replies|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:reply|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_REPLIES = frozenset({"replies"})
 
 
 def measure(nodes: list[Node]) -> None:
@@ -25,6 +34,7 @@ def measure(nodes: list[Node]) -> None:
     Text inside page furniture counts as link text, which takes its density away.
     """
     _settle_furniture(nodes)
+    _mark_replies(nodes)
     for node in reversed(nodes[1:]):
         if node.furniture:
             node.link_chars, node.link_tags = node.chars, node.tags
@@ -129,6 +139,30 @@ def _settle_furniture(nodes: list[Node]) -> None:
         node.furniture = node.furniture or nodes[node.parent].furniture
 
 
+def _mark_replies(nodes: list[Node]) -> None:
+    """Mark the replies that no name gives away. They follow a headline and a paragraph of the page or its article.
+
+    The HTML standard nests them as articles in the one that they answer. Others stand under a heading that says so.
+    """
+    article_of, seen = [0] * len(nodes), defaultdict(set)
+    for number, node in enumerate(nodes[1:], 1):
+        outer = article_of[node.parent]
+        article_of[number] = number if node.tag == "article" else outer
+        is_nested = node.tag == "article" and outer > 0 and seen[outer] >= {"h1", "p"}
+        if is_nested or seen[0] >= {"h1", "p"} and _announces_replies(nodes, node):
+            node.furniture = _REPLIES
+        node.furniture = node.furniture or nodes[node.parent].furniture
+        if node.link_chars < node.chars and not node.furniture:
+            for scope in (0, outer):
+                seen[scope].add(nodes[node.parent].tag)
+
+
+def _announces_replies(nodes: list[Node], node: Node) -> bool:
+    if not node.children or (first := nodes[node.children[0]]).tag not in HEADINGS or first.tag == "h1":
+        return False
+    return any(_REPLIES_HEADING.fullmatch(nodes[child].text) for child in first.children)
+
+
 def _wrappers(nodes: list[Node]) -> list[int]:
     """Nodes that are named like furniture, yet hold the headline and most of the text outside other furniture."""
     chars, suspects = [node.chars for node in nodes], []

@@ -21,6 +21,8 @@ _BLOCKS = HEADINGS | _FURNITURE | frozenset(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure hgroup hr legend li "
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that lay a page out. Unlike in a paragraph, an inline element right inside one may be a widget of its own.
+_CONTAINERS = frozenset("article body div main section".split())
 # The open elements, besides a paragraph, that a start tag ends.
 _ENDS = {
     "li": {"li"},
@@ -31,25 +33,39 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-# Words in a class, id or role by which sites mark what surrounds an article. The longer ones count as parts of
-# words too.
+# Words in a class, id, role or custom tag by which sites mark what surrounds an article. The longer ones count as
+# parts of words too. The last line is German, French and Spanish.
 _FURNITURE_NAME = re.compile(
     r"\b(?:ads?|ad(?:box|slot|unit)|alert|aside|complementary|contentinfo|copyright|disclaimer|discussion|foot|gdpr"
     r"|legal|modal|nav|notice|pager|popup|promo|rail|related|replies|reply|respond|share|sharing|side|signup|social"
     r"|toolbar|topbar|topnav)\b"
     r"|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|dialog|footer|header|masthead|menu|navbar|navigation"
     r"|newsletter|pagination|sidebar|sponsor|subscribe|widget"
+    r"|kommentare|seitenleiste|werbung|publicite|comentarios|publicidad"
 )
 # Names that describe an element's state or topic rather than its role, as in has-sidebar or tag-cookies.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 ARTICLE_HEADER = frozenset({"article header"})
+_WIDGET = frozenset({"widget"})
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+@dataclass(slots=True)
+class _OpenElement:
+    """An element that hasn't ended yet, the block that holds its text, and how that text counts."""
+
+    tag: str
+    block: int
+    is_block: bool = True
+    is_unseen: bool = False
+    is_linked: bool = False
+    is_widget: bool = False
+
+
 @dataclass(slots=True, eq=False)
 class Node:
     """A block element, or with the tag ``#text`` a run of text together with its inline markup.
@@ -86,65 +102,71 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("body", -1)]
-        # Open elements: the tag, the block that holds their text, and whether that text is unseen or linked.
-        self._open = [("body", 0, False, False)]
+        self._open = [_OpenElement("body", 0)]
         self._n_open: Counter[str] = Counter()
         self._run: list[str] = []
         self._run_link_chars = self._run_links = 0
-        self._follows_break = False
+        self._follows_break = self._run_has_prose = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
-        if is_block := tag in _BLOCKS:
-            while (current := self.nodes[self._open[-1][1]].tag) == "p" or current in _ENDS.get(tag, ()):
+        if tag in _BLOCKS:
+            while (current := self._block_tag()) == "p" or current in _ENDS.get(tag, ()):
                 if self._n_open.keys() & _UNSEEN:
                     break
                 self.handle_endtag(current)
-        _, block, is_unseen, is_linked = self._open[-1]
-        if not is_unseen and (is_block or tag == "br" and self._follows_break):
+        outer, values = self._open[-1], {name: value or "" for name, value in attrs}
+        may_be_furniture = tag in _BLOCKS or self._block_tag() in _CONTAINERS
+        furniture = _furniture_words(tag, values) if may_be_furniture else frozenset()
+        is_block = tag in _BLOCKS or "-" in tag and bool(furniture)
+        if not outer.is_unseen and (is_block or tag == "br" and self._follows_break):
             self.end_run()
-        if tag == "br" and not is_unseen:
+        if tag == "br" and not outer.is_unseen:
             self._run.append(" ")
             self._follows_break = True
         if tag in _VOID:
             return
-        values = {name: value or "" for name, value in attrs}
-        is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(values)
-        if is_block:
-            block = self._add(Node(tag, block, values.get("class", ""), _furniture_words(tag, values)))
+        is_unseen = outer.is_unseen or tag in _UNSEEN or _is_hidden(values)
+        block = self._add(Node(tag, outer.block, values.get("class", ""), furniture)) if is_block else outer.block
+        is_widget = not is_block and (outer.is_widget or bool(furniture))
         is_link = tag == "a" and "href" in values
         self._run_links += is_link and not is_unseen
-        self._open.append((tag, block, is_unseen, is_linked or is_link))
+        self._open.append(_OpenElement(tag, block, is_block, is_unseen, outer.is_linked or is_link, is_widget))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in HEADINGS and self.nodes[self._open[-1][1]].tag in HEADINGS:
-            tag = self.nodes[self._open[-1][1]].tag
+        if tag in HEADINGS and self._block_tag() in HEADINGS:
+            tag = self._block_tag()
         closed = None
         while tag in self._n_open and closed != tag:
-            closed, _, is_unseen, _ = self._open[-1]
-            if closed in _BLOCKS and not is_unseen:
+            if self._open[-1].is_block and not self._open[-1].is_unseen:
                 self.end_run()
-            self._open.pop()
+            closed = self._open.pop().tag
             self._n_open[closed] -= 1
             if not self._n_open[closed]:
                 del self._n_open[closed]
 
     def handle_data(self, data: str) -> None:
-        _, _, is_unseen, is_linked = self._open[-1]
-        if not is_unseen:
+        if not (element := self._open[-1]).is_unseen:
             self._run.append(data)
             self._follows_break &= data.isspace()
-            if is_linked:
+            self._run_has_prose |= not (element.is_widget or data.isspace())
+            if element.is_linked:
                 self._run_link_chars += len(data.strip())
 
     def end_run(self) -> None:
-        """Make the text since the last block boundary a leaf of the open block."""
+        """Make the text since the last block boundary a leaf of the open block. Widgets alone are furniture."""
         if text := " ".join("".join(self._run).split()):
             counts = {"link_chars": min(self._run_link_chars, len(text)), "link_tags": self._run_links}
-            self._add(Node("#text", self._open[-1][1], text=text, chars=len(text), tags=self._run_links, **counts))
-        self._run, self._run_link_chars, self._run_links, self._follows_break = [], 0, 0, False
+            leaf = Node("#text", self._open[-1].block, text=text, chars=len(text), tags=self._run_links, **counts)
+            leaf.furniture = frozenset() if self._run_has_prose else _WIDGET
+            self._add(leaf)
+        self._run, self._run_link_chars, self._run_links = [], 0, 0
+        self._follows_break = self._run_has_prose = False
+
+    def _block_tag(self) -> str:
+        return self.nodes[self._open[-1].block].tag
 
     def _add(self, node: Node) -> int:
         self.nodes[node.parent].children.append(len(self.nodes))
@@ -154,6 +176,8 @@ class _TreeBuilder(HTMLParser):
 
 def _furniture_words(tag: str, values: dict[str, str]) -> frozenset[str]:
     words = _FURNITURE & {tag}
+    if "-" in tag:
+        values = values | {"class": f"{tag} {values.get('class', '')}"}
     if values and tag != "main":
         # The id of a heading is usually made from its title, which may hold any word.
         names = " ".join(values.get(name, "") for name in ("class", "role", "" if tag in HEADINGS else "id"))

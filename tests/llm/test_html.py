@@ -43,6 +43,34 @@ CASES = {
         <div class="adbox">Buy</div><p class="commentary">{OTHER}<div id="commentlist">{REPLY * 30}</div></div>""",
         BLOCKS,
     ),
+    "replies as nested articles": (
+        f"<article>{STORY}<section><article><p>{LONG}<p>{LONG * 9}</article><article><p>No.</section></article>",
+        BLOCKS,
+    ),
+    "story in a wrapping article": (f"<article><nav>{LINKS}</nav><article>{STORY}</article></article>", BLOCKS),
+    "replies under their heading": (
+        f"<article>{STORY}<section><h2>12 Comments</h2>{REPLY * 12}</section></article>",
+        BLOCKS,
+    ),
+    "chapter on comments": (
+        f"<article>{STORY}<section><h2>Comments in code</h2><p>{LONG}</section></article>",
+        [*BLOCKS, "Comments in code", LONG],
+    ),
+    "story titled like replies": (f"<div><h2>Responses</h2><p>{LONG}<p>{OTHER}</div>", ["Responses", LONG, OTHER]),
+    "custom and inline furniture": (
+        f"""<article>{STORY}<cookie-banner>We use small files.</cookie-banner><ins class="adsbyanyone advert">Buy</ins>
+        <span class="share-bar">Share <a href="/s">this</a></span></article>""",
+        BLOCKS,
+    ),
+    "names on words in a sentence": (
+        f'<article><p>{LONG}<p><span class="menu">File</span> opens a <ui-dialog>box</ui-dialog>.</article>',
+        [LONG, "File opens a box."],
+    ),
+    "names in other languages": (
+        f"""<article>{STORY}<div class="werbung">Kauf</div><div id="publicidad">Compra</div>
+        <div class="kommentare">{REPLY}</div><div class="comentarios">{REPLY}</div></article>""",
+        BLOCKS,
+    ),
     "table layout": (f"<table><tr><td>{LINKS}<td>{STORY}</table>", BLOCKS),
     "headline beside the text": (
         f'<div>{LINKS}</div><div class="x"><h1>Title</h1><div class="y"><p>{LONG}<p>Yes.<p>{OTHER}</div></div>',
