@@ -12,6 +12,7 @@ from pairsignal.llm.pii.disclosure import MAX_DISCLOSURE
 from pairsignal.llm.quality.classifier import MIN_SCORE
 from pairsignal.llm.simhash.fingerprints import SHINGLE_WORDS
 from pairsignal.llm.simhash.groups import MAX_DISTANCE
+from pairsignal.llm.warc.pages import MAX_PAGE_BYTES
 from pairsignal.sources import files
 
 
@@ -26,6 +27,12 @@ def read_archives(spark: SparkSession, archives: str, out: str) -> None:
     warc.read_chunks(warc.archive_paths(spark, archives)).write.parquet(out)
 
 
+def read_pages(spark: SparkSession, archives: str, out: str, max_page_bytes: int = MAX_PAGE_BYTES) -> None:
+    """Read the HTML responses in a folder of WARC archives into a table of pages."""
+    files.require(spark, archives, "the archives")
+    warc.read_pages(warc.archive_paths(spark, archives), max_page_bytes).write.parquet(out)
+
+
 def extract_text(spark: SparkSession, pages: str, out: str) -> None:
     """Turn pages into documents that hold their main text."""
     html.extract_main_text(_read(spark, pages)).selectExpr("page_id AS doc_id", "url", "text").write.parquet(out)
@@ -93,6 +100,7 @@ def find_neighbours(spark: SparkSession, queries: str, vectors: str, out: str, k
 JOBS = (
     write_archives,
     read_archives,
+    read_pages,
     extract_text,
     fit_quality,
     filter_quality,

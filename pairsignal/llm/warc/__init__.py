@@ -1,5 +1,6 @@
 """WARC 1.1 archives, written from and read into a table of payload chunks."""
 
+from pairsignal.llm.warc.pages import read_pages
 from pairsignal.llm.warc.reading import archive_paths, read_chunks, record_summaries, resolve_revisits
 from pairsignal.llm.warc.writing import page_chunks, write_chunks, write_pages
 
@@ -7,6 +8,7 @@ __all__ = [
     "archive_paths",
     "page_chunks",
     "read_chunks",
+    "read_pages",
     "record_summaries",
     "resolve_revisits",
     "write_chunks",

@@ -1,10 +1,10 @@
 """From archives to chunk rows. A task holds one batch of chunks, never a whole record or file."""
 
-import gzip
 import hashlib
 import io
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count
 from typing import BinaryIO
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pairsignal.llm.warc.layout import CHUNK_BYTES, HEADER_FIELDS, MANIFEST, hex_digest, open_location
+from pairsignal.llm.warc.members import GZIP_MAGIC, GzipMembers, find_member
 from pairsignal.session import ship_with_tasks
 from pairsignal.sources import files
 
@@ -24,12 +25,16 @@ BATCH_BYTES, BATCH_ROWS = 8 << 20, 2000
 TASK_BYTES = 256 << 20
 # A longer header section is taken for damage, so that it can't fill the memory.
 MAX_HEADER_BYTES = 16 << 20
+_RECORD_START = b"WARC/"
 
 _CHUNKS = pa.schema(
     {
         "path": pa.string(),
         "record_no": pa.int64(),
         **{column: pa.int64() if column.endswith("page_id") else pa.string() for column in HEADER_FIELDS},
+        "http_status": pa.int32(),
+        "content_type": pa.string(),
+        "codings": pa.list_(pa.string()),
         "declared_bytes": pa.int64(),
         "declared_digest": pa.string(),
         "chunk_no": pa.int32(),
@@ -55,14 +60,23 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
     A row has the record's header fields, ``chunk_no``, ``data``, and the size and SHA-1 of the payload so far
     (``running_bytes``, ``running_digest``). Every record has a chunk that ``is_last``, even if it is empty. The
-    payload of an HTTP record is its body as it was sent. Where an archive is cut or damaged, one last row holds
-    the ``error``; what came before it stays.
+    payload of an HTTP record is its body as it was sent, with the ``codings`` applied in their order.
+
+    A cut or damaged record ends in a row that holds the ``error``. What came before it stays, and where each
+    record is a gzip member, as is usual, reading goes on with the next one.
     """
+    return map_archives(archives, partial(archive_chunks, chunk_bytes=chunk_bytes), _CHUNKS, "data")
+
+
+def map_archives(
+    archives: DataFrame, rows_of: Callable[[str], Iterable[dict]], schema: pa.Schema, payload_col: str
+) -> DataFrame:
+    """The rows that ``rows_of`` streams from each archive's path, in batches bounded by their ``payload_col``."""
     n_files, n_bytes = archives.agg(F.count("*"), F.sum("n_bytes")).first()
     cores = archives.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_files, max(2 * cores, (n_bytes or 0) // TASK_BYTES))
     spread = archives.select("path").repartitionByRange(max(n_tasks, 1), "path")
-    return spread.mapInArrow(partial(_read_archives, chunk_bytes=chunk_bytes), from_arrow_schema(_CHUNKS))
+    return spread.mapInArrow(partial(_read_archives, rows_of, schema, payload_col), from_arrow_schema(schema))
 
 
 def record_summaries(chunks: DataFrame) -> DataFrame:
@@ -97,33 +111,52 @@ def resolve_revisits(chunks: DataFrame) -> DataFrame:
     return own.unionByName(borrowed.select(*own.columns))
 
 
-def _read_archives(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_archives(
+    rows_of: Callable[[str], Iterable[dict]], schema: pa.Schema, payload_col: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     held, n_held = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        for chunk in archive_chunks(path, chunk_bytes):
-            held.append(chunk)
-            n_held += len(chunk.get("data", b""))
+        for row in rows_of(path):
+            held.append(row)
+            n_held += len(row.get(payload_col, ""))
             if n_held >= BATCH_BYTES or len(held) >= BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(held, _CHUNKS)
+                yield pa.RecordBatch.from_pylist(held, schema)
                 held, n_held = [], 0
-    yield pa.RecordBatch.from_pylist(held, _CHUNKS)
+    yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def archive_chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
     """The chunk rows of one archive, read as a stream."""
     system, name = open_location(path)
-    with io.BufferedReader(system.open_input_stream(name, compression=None), 1 << 20) as raw:
-        stream = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2).startswith(b"\x1f\x8b") else raw
-        place = {"path": path, "record_no": 0}
-        try:
-            while line := stream.readline(MAX_HEADER_BYTES):
-                if line.startswith(b"WARC/"):
-                    yield from (chunk | place for chunk in _read_record(stream, chunk_bytes))
-                    place["record_no"] += 1
-                elif line.strip():
-                    raise ValueError("no WARC record begins here")
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            yield place | {"is_last": True, "error": str(error)}
+    place = {"path": path, "record_no": 0}
+    with io.BufferedReader(system.open_input_file(name), 1 << 20) as file:
+        head = file.peek(len(_RECORD_START))
+        is_gzipped = head.startswith(GZIP_MAGIC) or name.endswith(".gz") and not head.startswith(_RECORD_START)
+        for chunk in (_read_members if is_gzipped else _read_records)(file, chunk_bytes):
+            yield chunk | place
+            place["record_no"] += chunk["is_last"]
+
+
+def _read_members(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
+    start = 0
+    while start is not None:
+        members, start = GzipMembers(file, start), None
+        for chunk in _read_records(io.BufferedReader(members, CHUNK_BYTES), chunk_bytes):
+            yield chunk
+            if "error" in chunk:
+                start = find_member(file, members.member_start + 1, _RECORD_START)
+
+
+def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
+    """The chunks of all records up to the first damage, which gives one last row."""
+    try:
+        while line := stream.readline(MAX_HEADER_BYTES):
+            if line.startswith(_RECORD_START):
+                yield from _read_record(stream, chunk_bytes)
+            elif line.strip():
+                raise ValueError("no WARC record begins here")
+    except (ValueError, EOFError, zlib.error) as error:
+        yield {"is_last": True, "error": str(error)}
 
 
 def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
@@ -138,8 +171,8 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     record |= {
         "page_id": _integer(record["page_id"]),
         "refers_to_page_id": _integer(record["refers_to_page_id"]),
-        "declared_bytes": _integer(http.get("content-length")),
         "declared_digest": hex_digest(fields.get("warc-payload-digest", "")),
+        **_http_columns(http),
     }
     digest, size = hashlib.sha1(), missing
     for chunk_no in count():
@@ -153,6 +186,18 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             return
 
 
+def _http_columns(http: dict[str, str]) -> dict:
+    """What the HTTP fields, of which the status line is the first, say about the payload."""
+    status = re.match(r"http/\S+ +([0-9]{3})\b", next(iter(http), ""))
+    codings = f"{http.get('content-encoding', '')},{http.get('transfer-encoding', '')}".lower().replace(",", " ")
+    return {
+        "http_status": status and int(status[1]),
+        "content_type": http.get("content-type"),
+        "codings": [coding for coding in codings.split() if coding != "identity"],
+        "declared_bytes": _integer(http.get("content-length")),
+    }
+
+
 def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
     """The fields up to the next empty line, by lower-case name, and the number of bytes read."""
     fields, name, n_read = {}, "", 0

@@ -2,7 +2,9 @@
 
 import gzip
 import hashlib
+import random
 import tracemalloc
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -106,6 +108,56 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_a_damaged_gzip_member_costs_no_other_record(tmp_path, seed):
+    rng = random.Random(seed)
+    payloads = [rng.randbytes(rng.choice([0, 20, 3000, 90_000])).hex().encode() for _ in range(8)]
+    members = [gzip.compress(resource(payload, b"Page-ID: %d\r\n" % no)) for no, payload in enumerate(payloads)]
+    # Deliberate damage: one member is cut short, or has a stretch of noise in it.
+    hit = seed % len(members)
+    place = rng.randrange(len(members[hit]) - 8) if seed else 0
+    members[hit] = members[hit][:place] + rng.choice([b"?", rng.randbytes(9) + members[hit][place + 4 :]])
+    (archive := tmp_path / "damaged.warc.gz").write_bytes(b"".join(members))
+    ends = [chunk for chunk in reading.archive_chunks(archive.as_uri(), 4096) if chunk["is_last"]]
+    digests = [(end["page_id"], end["running_digest"]) for end in ends if end.get("page_id") not in (None, hit)]
+    assert digests == [(no, hashlib.sha1(payload).hexdigest()) for no, payload in enumerate(payloads) if no != hit]
+    assert any("error" in end for end in ends) and [end["record_no"] for end in ends] == list(range(len(ends)))
+
+
+def response(url: str, body: bytes, fields: str = "Content-Type: text/html") -> bytes:
+    http = f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + body
+    own = f"WARC-Type: response\r\nWARC-Target-URI: {url}\r\nContent-Type: application/http\r\n"
+    return gzip.compress(resource(http, own.encode()))
+
+
+def test_pages_are_freed_of_their_codings_and_character_sets(spark, tmp_path):
+    # Made-up responses; some are deliberately corrupted.
+    text = "<p>Grüße für 5 €"
+    packed, meta = gzip.compress(text.encode()), "<meta charset='ISO-8859-15'>"
+    chunked = b"5;x=y\r\n%s\r\n%X\r\n%s\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
+    cases = {
+        "untyped": (text.encode(), "Content-Encoding: identity", text),
+        "both": (chunked, "Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", text),
+        "deflate": (zlib.compress(text.encode()), "Content-Encoding: deflate", text),
+        "bare-deflate": (zlib.compress(text.encode(), wbits=-15), "Content-Encoding: deflate", text),
+        "header": (text.encode("cp1252"), "Content-Type: text/html; Charset=latin1", text),
+        "meta": ((meta + text).encode("iso8859-15"), "Content-Type: text/html; charset=hex", meta + text),
+        "mark": (text.encode("utf-16"), "Content-Type: text/html; charset=utf-8", text),
+        "misfit": (b"a\xff", "Content-Type: text/html; charset=none", "a\N{REPLACEMENT CHARACTER}"),
+        "unknown": (b"abc", "Content-Encoding: br", None),
+        "not-chunked": (b"<p>abc", "Transfer-Encoding: chunked", None),
+        "large": (bytes(200_000), "Server: made up", None),
+        "swelling": (gzip.compress(bytes(10 << 20)), "Content-Encoding: gzip", None),
+    }
+    others = [response("image", b"GIF89a", "Content-Type: image/gif"), gzip.compress(resource(b"<p>")), b"noise"]
+    records = others + [response(url, body, fields) for url, (body, fields, _) in cases.items()]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    pages = warc.read_pages(warc.archive_paths(spark, str(tmp_path)), max_page_bytes=100_000).collect()
+    assert {page.url: page.html for page in pages} == {None: None} | {url: case[2] for url, case in cases.items()}
+    assert all((page.html is None) == bool(page.error) for page in pages)
+    assert len({page.page_id for page in pages} - {None}) == len(pages)
+
+
 def test_a_huge_record_is_never_held_whole(tmp_path):
     archive = tmp_path / "huge.warc.gz"
     archive.write_bytes(gzip.compress(resource(bytes(64 << 20)), 1))
