@@ -24,12 +24,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print its report as JSON. A missing input gives a message and exit status 1."""
+    """Run one command and print its report as JSON. A missing input or unusable output gives exit status 1."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         outcome = args.run(build_session(), args)
-    except MissingInputError as error:
+    except (MissingInputError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     if outcome is not None:

@@ -12,6 +12,7 @@ from pairsignal.model.bundle import load_bundle
 from pairsignal.operators.watchlist import HEADINGS
 from pairsignal.plans.catalog import run_query
 from pairsignal.sources.archives import ARCHIVES, read_archives
+from pairsignal.sources.editions import current_edition
 from pairsignal.sources.events import NEWS_EVENTS, read_events, read_watched
 from pairsignal.sources.files import require
 from pairsignal.sources.manifest import MANIFEST
@@ -223,6 +224,13 @@ def _stale(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+@command("locate", "stored output")
+def _locate(spark: SparkSession, args: Namespace) -> None:
+    """Print the folder that holds the current files of an output, for other tools to read."""
+    require(spark, args.output, "the output")
+    print(current_edition(spark, args.output))
+
+
 @command("query", "query", "period", "optional output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""

@@ -94,8 +94,9 @@ OPTION_GROUPS = {
     },
     "as of": {"--as-of": _day("the day to score (default: the feature table's last)")},
     "pair": {"--pair": {"metavar": "A-B", "help": "explain this pair instead of the ten riskiest"}},
-    "output": {"--output": _path("the folder to overwrite")},
-    "optional output": {"--output": _path("a folder to overwrite, instead of printing the first rows", required=False)},
+    "output": {"--output": _path("the folder to write or replace")},
+    "optional output": {"--output": _path("a folder to write, instead of printing the first rows", required=False)},
+    "stored output": {"--output": _path("a folder that a job has written")},
     "store": {"--store": _path("the folder of the table that is kept up to date")},
     "pace": {
         "--every": {"metavar": "INTERVAL", "help": "keep running, as in '15 minutes' (default: stop when caught up)"},

@@ -23,6 +23,7 @@ from pairsignal.sources.archives import (
     unpack_events,
 )
 from pairsignal.sources.csv import write_csv
+from pairsignal.sources.editions import new_edition
 from pairsignal.sources.events import EVENT_COLUMNS, Actors, read_events_csv, read_watched
 from pairsignal.sources.manifest import read_manifest, select_archives
 from pairsignal.sources.parquet import Source, write_measured, write_table
@@ -90,7 +91,7 @@ def collect_events(
     positions: Positions = FIELD_POSITIONS,
     status_output: str | None = None,
 ) -> Outcome:
-    """Overwrite ``output`` with the period's events between watched actors, as CSV with a header.
+    """Replace ``output`` with the period's events between watched actors, as CSV with a header.
 
     Only the archives that the manifest selects are opened, each once; one that is listed twice gives its
     events twice. Nothing is written if no event matches. ``status_output`` keeps each archive's status.
@@ -172,10 +173,10 @@ def _waves(urls: DataFrame, policy: FetchPolicy) -> Iterator[DataFrame]:
 
 
 def _land_answers(spark: SparkSession, parts: Iterable[DataFrame], output: str) -> Outcome:
-    path = f"{output}/feed_archives.parquet"
-    write_table(spark.createDataFrame([], ARCHIVES).limit(0), path)
-    for part in parts:
-        part.write.parquet(path, "append")
+    with new_edition(spark, f"{output}/feed_archives.parquet") as path:
+        write_table(spark.createDataFrame([], ARCHIVES).limit(0), path)
+        for part in parts:
+            part.write.parquet(path, "append")
     answers = spark.read.schema(ARCHIVES).parquet(path)
     counts = answers.selectExpr("count(*) AS files_requested", "count_if(http_status = 200) AS files_received")
     return finish("download", answers, **counts.first().asDict())

@@ -15,6 +15,7 @@ from pairsignal.operators.labels import Thresholds, learn_thresholds
 from pairsignal.operators.ordering import number_file_rows
 from pairsignal.operators.panel import ROLLUP, Panel, build_panel, merge_rollups, partial_rollup, with_bigint_mentions
 from pairsignal.settings import TOLERANCE, Lookback
+from pairsignal.sources.editions import current_edition
 from pairsignal.sources.events import Actors, read_events, read_watched, watched_checksum
 from pairsignal.sources.feature_tables import read_features, read_features_csv, write_features, write_features_csv
 from pairsignal.sources.parquet import Source, read_table, write_measured, write_table
@@ -40,7 +41,7 @@ def build_feature_table(
     design: Design = CURRENT,
     thresholds: Thresholds | None = None,
 ) -> Outcome:
-    """Overwrite ``output`` with the feature table, and report its size, base rate and thresholds.
+    """Replace ``output`` with the feature table, and report its size, base rate and thresholds.
 
     The current design learns its label's thresholds from the events, unless frozen ones are given.
     """
@@ -64,7 +65,7 @@ def export_features(spark: SparkSession, features: Source, output: str, design:
     """Export a feature table as CSV in date order, and return it as read back, numbered in file order."""
     write_features_csv(read_features(spark, features, design).select(*design.columns), output)
     numbered = number_file_rows(read_features_csv(spark, output, design), "row_no")
-    return finish("export", numbered.select("row_no", *design.columns), folder=output)
+    return finish("export", numbered.select("row_no", *design.columns), folder=current_edition(spark, output))
 
 
 def freeze_thresholds(panel: Panel, through: date, output: str) -> Outcome:

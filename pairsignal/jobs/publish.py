@@ -25,7 +25,7 @@ RANKING = """pair_id string, as_of date, n_events bigint, tone_mean_7d double, b
 def score_history(
     spark: SparkSession, features: Source, bundle_folder: str, output: str, design: Design = CURRENT
 ) -> Outcome:
-    """Overwrite ``output`` with the margin and risk of every pair on every day."""
+    """Replace ``output`` with the margin and risk of every pair on every day."""
     rows, bundle = read_features(spark, features, design), load_bundle(spark, bundle_folder, design.name)
     scores = score(rows, bundle, design).select(*KEY, "margin", "risk", "label")
     stored, figures = write_measured(scores, output, n_rows=F.count("*"), mean_risk=F.avg("risk"))
@@ -41,7 +41,7 @@ def publish_watchlist(
     design: Design = CURRENT,
     as_of: date | None = None,
 ) -> Outcome:
-    """Score the latest day, or ``as_of``; overwrite ``output`` with the watchlist and report its headline.
+    """Score the latest day, or ``as_of``; replace ``output`` with the watchlist and report its headline.
 
     Without any row to score, it warns and leaves the last watchlist in place.
     """
@@ -58,7 +58,7 @@ def publish_watchlist(
 
 @short_lived_scratch()
 def publish_ranking(spark: SparkSession, features: Source, bundle_folder: str, output: str) -> Outcome:
-    """Overwrite ``output`` with all pairs of the latest day, ranked by risk."""
+    """Replace ``output`` with all pairs of the latest day, ranked by risk."""
     scored, _ = _score_day(spark, features, bundle_folder, CURRENT)
     snapshot = scored.selectExpr(
         "pair_id", "event_date AS as_of", "n_events", "tone_mean_7d", "baseline", "pair_days", "pair_rate", "risk"

@@ -43,16 +43,18 @@ class Bundle:
 
 
 def open_bundle_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The feature names, nodes and pair statistics of all models in a folder; stops if a table is missing."""
-    return [
-        read_table(spark, f"{folder}/{table}", f"{schema}, model_name string", what) for table, schema, what in _PIECES
-    ]
+    """The feature names, nodes and pair statistics of all models in a folder, each in its latest release."""
+    tables = _read_tables(spark, folder)
+    for name in files.list_names(spark, f"{folder}/releases"):
+        if files.first_name(spark, _release_journal(folder, name)).endswith(".json"):
+            released = _read_tables(spark, _served_folder(spark, folder, name))
+            tables = [old.where(F.col("model_name") != name).unionByName(new) for old, new in zip(tables, released)]
+    return tables
 
 
 def load_bundle(spark: SparkSession, folder: str, name: str = "current") -> Bundle:
     """Load a model whole, in its latest release if it has any, or stop with a message."""
-    release = journal.last_entry(spark, _release_journal(folder, name))
-    tables = open_bundle_tables(spark, f"{folder}/releases/{release['release']}" if release else folder)
+    tables = _read_tables(spark, _served_folder(spark, folder, name))
     heads, nodes, pair_stats = (table.where(F.col("model_name") == name).drop("model_name") for table in tables)
     head = heads.first()
     if head is None:
@@ -68,10 +70,11 @@ def load_bundle(spark: SparkSession, folder: str, name: str = "current") -> Bund
 def save_bundle(bundle: Bundle, folder: str) -> None:
     """Save a model, replacing an older one of the same name.
 
-    The feature names are cleared first and written last, so a stop half-way leaves a model that fails to
-    load rather than a mix of two. A model that has releases gets another one instead.
+    The feature names are written last, so a first save that stops half-way leaves a model that fails to load.
+    Every later save is a release.
     """
-    if journal.last_entry(bundle.pair_stats.sparkSession, _release_journal(folder, bundle.name)):
+    paths = *_table_paths(folder, bundle.name), _release_journal(folder, bundle.name)
+    if any(files.exists(bundle.pair_stats.sparkSession, path) for path in paths):
         release_bundle(bundle, folder)
     else:
         _write_tables(bundle, folder)
@@ -89,13 +92,27 @@ def _release_journal(folder: str, name: str) -> str:
     return f"{folder}/releases/{name}"
 
 
+def _served_folder(spark: SparkSession, folder: str, name: str) -> str:
+    release = journal.last_entry(spark, _release_journal(folder, name))
+    return f"{folder}/releases/{release['release']}" if release else folder
+
+
+def _read_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [
+        read_table(spark, f"{folder}/{table}", f"{schema}, model_name string", what) for table, schema, what in _PIECES
+    ]
+
+
+def _table_paths(folder: str, name: str) -> list[str]:
+    return [f"{folder}/{table}/model_name={name}" for table, _, _ in _PIECES]
+
+
 def _write_tables(bundle: Bundle, folder: str) -> None:
     spark, forest = bundle.pair_stats.sparkSession, bundle.forest
-    head_path, nodes_path, stats_path = (f"{folder}/{table}/model_name={bundle.name}" for table, _, _ in _PIECES)
+    head_path, nodes_path, stats_path = _table_paths(folder, bundle.name)
     head_row = pa.table({"base_margin": [forest.base_margin], "feature_names": [forest.feature_names]})
     head = spark.createDataFrame(head_row, _HEAD)
     nodes = spark.createDataFrame(pa.Table.from_pylist(list(forest.to_nodes())), _NODES)
-    write_table(head.limit(0), head_path)
     write_table(nodes.coalesce(1), nodes_path)
     write_table(bundle.pair_stats, stats_path)
     write_table(head, head_path)

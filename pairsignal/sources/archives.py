@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pairsignal.operators.partitioning import pack_in_order
 from pairsignal.sources import files, unzip
+from pairsignal.sources.editions import current_edition
 from pairsignal.sources.events import EVENT_COLUMNS
 from pairsignal.sources.parquet import Source
 from pairsignal.sources.scratch import materialize
@@ -41,6 +42,7 @@ def read_archives(spark: SparkSession, source: Source, base_url: str | None = No
     if isinstance(source, DataFrame):
         return source
     files.require(spark, source, "the archives")
+    source = current_edition(spark, source)
     if base_url is None and files.first_name(spark, source).endswith(".parquet"):
         return spark.read.schema(ARCHIVES).parquet(source)
     return read_zip_folder(spark, source, base_url)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairsignal.sources.editions import current_edition, new_edition
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,9 +22,10 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Overwrite a folder of CSV files. Null and empty text both become an empty field."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(folder, emptyValue="", lineSep="\n")
+    """Write or replace a folder of CSV files. Null and empty text both become an empty field."""
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    with new_edition(rows.sparkSession, folder) as edition:
+        writer.csv(edition, "append", emptyValue="", lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, check_header: bool, line_breaks: bool) -> DataFrame:
@@ -30,5 +33,5 @@ def read_csv(spark: SparkSession, path: str, schema: str, check_header: bool, li
 
     Only a file without ``line_breaks`` inside its values can be split between tasks.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, enableDateTimeParsingFallback=False)
-    return reader.csv(path, multiLine=line_breaks, mode="FAILFAST", enforceSchema=not check_header)
+    reader = spark.read.schema(schema).options(**_DIALECT, enableDateTimeParsingFallback=False, mode="FAILFAST")
+    return reader.csv(current_edition(spark, path), multiLine=line_breaks, enforceSchema=not check_header)

@@ -9,6 +9,7 @@ from pairsignal.errors import MissingInputError
 from pairsignal.functions.checksums import checksum
 from pairsignal.sources import files
 from pairsignal.sources.csv import read_csv
+from pairsignal.sources.editions import current_edition
 from pairsignal.sources.parquet import Source, read_table
 from pairsignal.sources.versioned import is_versioned, read_versioned
 
@@ -45,6 +46,7 @@ def read_events(spark: SparkSession, source: Source, line_breaks: bool = True) -
     if isinstance(source, DataFrame):
         return source
     files.require(spark, source, "the raw events")
+    source = current_edition(spark, source)
     if is_versioned(spark, source):
         return read_versioned(spark, source)
     if ".csv" in files.first_name(spark, source).lower():

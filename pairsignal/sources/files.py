@@ -33,6 +33,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(target)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether the path is absent, or a folder without even a hidden file."""
+    system, target = _resolve(spark, path)
+    return not system.exists(target) or not system.listStatusIterator(target).hasNext()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute, percent-encoded URI."""
     system, target = _resolve(spark, path)

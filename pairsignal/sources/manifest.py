@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairsignal.operators.ordering import number_file_rows
 from pairsignal.settings import Lookback
 from pairsignal.sources import files
+from pairsignal.sources.editions import current_edition
 from pairsignal.sources.parquet import Source
 
 MANIFEST = "line_no bigint, line string"
@@ -19,6 +20,7 @@ def read_manifest(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     files.require(spark, source, "the manifest")
+    source = current_edition(spark, source)
     if files.first_name(spark, source).endswith(".parquet"):
         return spark.read.schema(MANIFEST).parquet(source)
     return number_file_rows(spark.read.text(source), "line_no").selectExpr("line_no", "value AS line")

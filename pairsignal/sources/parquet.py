@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from pairsignal.sources import files
+from pairsignal.sources.editions import current_edition, new_edition
 
 Source = str | DataFrame
 """An input of a job: where it is stored, or the table itself."""
@@ -21,13 +22,14 @@ def read_table(spark: SparkSession, source: Source, schema: str, what: str) -> D
     if isinstance(source, DataFrame):
         return source
     files.require(spark, source, what)
-    return spark.read.schema(schema).parquet(source)
+    return spark.read.schema(schema).parquet(current_edition(spark, source))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write or replace a Parquet table, and return it as stored."""
+    with new_edition(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder, "append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_measured(rows: DataFrame, path: str, *aliased: Column, **named: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pairsignal.operators.cleaning import clean_events
 from pairsignal.settings import Lookback
 from pairsignal.sources import files
+from pairsignal.sources.editions import current_edition
 from pairsignal.sources.events import NEWS_EVENTS, Actors, read_watched
 from pairsignal.sources.scratch import short_lived_scratch
 from pairsignal.sources.versioned import VersionedTable
@@ -28,9 +29,9 @@ def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace = Pace()
     reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    if not files.is_folder(spark, path):
-        # A file source takes only folders and patterns.
-        parent, slash, name = path.rpartition("/")
+    if (edition := current_edition(spark, path)) != path or not files.is_folder(spark, path):
+        # A file source takes only folders and patterns, and only a pattern may differ from that of the last run.
+        parent, slash, name = edition.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     # By default, a file that is a week older than the newest one would be ignored.
     return reader.option("maxFileAge", "36500d").parquet(path)

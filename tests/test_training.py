@@ -17,7 +17,7 @@ from pairsignal.designs import CURRENT, EARLIER, KEY
 from pairsignal.jobs import train
 from pairsignal.jobs.end_to_end import run_all_stages
 from pairsignal.model import calibration
-from pairsignal.model.bundle import load_bundle, save_bundle
+from pairsignal.model.bundle import load_bundle, open_bundle_tables, save_bundle
 from pairsignal.model.training import Boosting, export_forest, fit_forest
 from pairsignal.plans import evaluation, training
 from pairsignal.plans.dataset import PERIOD, Dataset
@@ -207,13 +207,16 @@ def test_a_bundle_is_replaced_whole_or_fails_to_load(spark, awkward_dir, tmp_pat
         load_bundle(spark, folder)
     save_bundle(bundle, folder)
     save_bundle(replace(bundle, forest=bundle.forest.first_trees(2)), folder)
-    assert list(load_bundle(spark, folder).forest.to_nodes()) == list(bundle.forest.first_trees(2).to_nodes())
 
     failing = bundle.pair_stats.withColumn("pair_rate", F.raise_error("stopped").cast("double"))
-    with pytest.raises(Exception, match="stopped"):
-        save_bundle(replace(bundle, pair_stats=failing), folder)
+    for name in (bundle.name, "other"):
+        with pytest.raises(Exception, match="stopped"):
+            save_bundle(replace(bundle, name=name, pair_stats=failing), folder)
     with pytest.raises(MissingInputError, match="no finished model"):
-        load_bundle(spark, folder)
+        load_bundle(spark, folder, "other")
+    nodes = list(bundle.forest.first_trees(2).to_nodes())
+    assert list(load_bundle(spark, folder).forest.to_nodes()) == nodes
+    assert open_bundle_tables(spark, folder)[1].where(F.col("model_name") == bundle.name).count() == len(nodes)
 
 
 def test_recalibration_reaches_the_least_log_loss(spark, awkward_dir):
