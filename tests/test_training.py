@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pairsignal import MissingInputError
 from pairsignal.designs import CURRENT, EARLIER, KEY
 from pairsignal.jobs import train
 from pairsignal.jobs.end_to_end import run_all_stages
-from pairsignal.model import calibration
+from pairsignal.model import calibration, validation
 from pairsignal.model.bundle import load_bundle, open_bundle_tables, save_bundle
 from pairsignal.model.training import Boosting, export_forest, fit_forest
 from pairsignal.plans import evaluation, training
@@ -171,6 +172,16 @@ def test_tuning_saves_the_candidate_with_the_least_test_loss(spark, awkward_dir,
     assert (len(trees), max(tree.depth.max() for tree in trees)) == (best.n_trees, best.max_depth)
 
 
+def test_tuning_a_large_table_shares_its_passes_and_ranks_only_the_test_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("pairsignal.model.training.MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr("pairsignal.model.training.GBTClassifier", None)
+    with mock.patch.object(validation, "score_quality", wraps=validation.score_quality) as ranked:
+        found = validation.compare_candidates(Dataset(spark, awkward_dir).panel, depths=(1, 3), tree_counts=(1, 3))
+    candidates = found.toPandas().sort_values(["max_depth", "n_trees"])
+    assert len(candidates) == 4 and ranked.call_args.args[0].count() == candidates.n_test.sum()
+    assert (candidates.groupby("max_depth").train_log_loss.diff().dropna() < 0).all()
+
+
 def test_each_label_design_gets_its_own_model(spark, awkward_dir):
     rows = training.compare_label_models(spark, awkward_dir, boosting=SHORT).toPandas()
     for rule, statement in {"anomaly": "anomaly_labels", "current": "escalation_labels"}.items():
