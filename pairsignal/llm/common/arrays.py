@@ -55,7 +55,7 @@ def sum_over_tasks(
     The arrays are added slice by slice on the executors, so only their sum is collected.
     """
     slices = rows.mapInArrow(partial(_slices, add_up), _SLICES)
-    spread = slices.repartition(rows.sparkSession.sparkContext.defaultParallelism, "start")
+    spread = slices.repartition("start")
     total = np.zeros(shape).ravel()
     for start, cells in spread.mapInArrow(_add_slices, _SLICES).collect():
         total[start : start + CELLS_PER_SLICE] = np.frombuffer(cells)

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pairsignal.llm.common.arrays import run_starts, sum_over_tasks
-from pairsignal.llm.decontamination.passages import N_TERMS, PASSAGE_WORDS, Passages, norms
+from pairsignal.llm.common.words import text_blocks
+from pairsignal.llm.decontamination.passages import HALF_WORDS, N_TERMS, Passages, norms
 from pairsignal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,11 +27,15 @@ class LatentSpace:
     row_of: np.ndarray
     basis: np.ndarray
 
-    def weighted_basis(self) -> np.ndarray:
-        """What one occurrence of each term adds to a latent vector."""
+    def row_weights(self) -> np.ndarray:
+        """The IDF of each row's term."""
         weights = np.zeros(len(self.basis), np.float32)
         weights[self.row_of] = self.idf
-        return self.basis * weights[:, None]
+        return weights
+
+    def weighted_basis(self) -> np.ndarray:
+        """What one occurrence of each term adds to a latent vector."""
+        return self.basis * self.row_weights()[:, None]
 
 
 def randomised_svd(
@@ -38,9 +43,10 @@ def randomised_svd(
 ) -> tuple[LatentSpace, np.ndarray]:
     """The leading right singular vectors and the singular values of a TF-IDF matrix A.
 
-    Each row of ``passages`` gives its ``terms`` and the ``weight`` (squared length) of its row in A, whose
-    columns are the ``vocabulary``. In every pass the executors multiply AᵀA with a thin matrix, at first a random
-    one. Only thin matrices, whose size doesn't depend on the passages, are factorised in one place.
+    Each row of ``passages`` gives the ``terms`` of one row of A, or a ``text`` whose passages are all rows of A, and
+    their ``weight`` (squared length). The columns are the ``vocabulary``. In every pass the executors multiply AᵀA
+    with a thin matrix, at first a random one. Only thin matrices, whose size doesn't depend on the passages, are
+    factorised in one place.
     """
     row_of = np.zeros(N_TERMS, np.int32)
     row_of[vocabulary] = 1 + np.arange(len(vocabulary))
@@ -55,18 +61,53 @@ def randomised_svd(
 
 
 def _gram_product(space: LatentSpace, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(space.basis.shape)
-    for part in (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_PER_STEP)):
-        terms = part["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-        scale = np.sqrt(part["weight"].to_numpy()).astype(np.float32) / norms(terms, space.idf)
-        rows = space.row_of[terms]
-        values = space.idf[terms] * scale[:, None] * (rows > 0)
-        projected = np.einsum("pw,pwk->pk", values, space.basis[rows])
-        by_row = np.argsort(rows, axis=None)
-        firsts = run_starts(sorted_rows := rows.ravel()[by_row])
-        shares = projected[by_row // PASSAGE_WORDS] * values.ravel()[by_row, None]
-        total[sorted_rows[firsts]] += np.add.reduceat(shares, firsts)
-    return total
+    """AᵀA times the basis. Each half is multiplied once in either direction, for both of its passages."""
+    vectors, total = space.weighted_basis(), np.zeros(space.basis.shape)
+    for half_terms, first, weights in _weighted_halves(batches):
+        rows = space.row_of[half_terms]
+        scales = weights / norms(np.hstack([half_terms[first], half_terms[first + 1]]), space.idf) ** 2
+        scale_at = np.zeros((len(rows) - 1, 1), np.float32)
+        scale_at[first, 0] = scales
+        halves = _sum_rows(vectors, rows)
+        projected = (halves[:-1] + halves[1:]) * scale_at
+        halves[:-1], halves[-1] = projected, 0
+        halves[1:] += projected
+        cells = np.flatnonzero(rows > 0)
+        by_row = np.sort(rows.ravel()[cells].astype(np.int64) << 32 | cells // HALF_WORDS)
+        _add_by_row(total, by_row >> 32, halves, by_row & 0xFFFFFFFF)
+    return (total * space.row_weights()[:, None]).astype(np.float32)
+
+
+def _weighted_halves(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The terms of some halves, and for each passage among them its first half and its weight."""
+    for batch in filter(len, batches):
+        weights = batch["weight"].to_numpy()
+        if "terms" in batch.schema.names:
+            yield batch["terms"].flatten().to_numpy().reshape(-1, HALF_WORDS), 2 * np.arange(len(batch)), weights
+            continue
+        for block in text_blocks(batch["text"]):
+            if len(passages := Passages(block)):
+                yield passages.half_terms, passages.first_half, weights[passages.text_no]
+            weights = weights[len(block) :]
+
+
+def _sum_rows(vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of ``chosen``, the sum of the vectors that it names."""
+    sums = np.zeros((len(chosen), vectors.shape[1]), np.float32)
+    for start in range(0, len(chosen), _ROWS_PER_STEP):
+        part = sums[start : start + _ROWS_PER_STEP]
+        for column in chosen[start : start + _ROWS_PER_STEP].T:
+            part += vectors.take(column, axis=0)
+    return sums
+
+
+def _add_by_row(total: np.ndarray, rows: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> None:
+    """Add ``vectors[chosen]`` to the sorted ``rows`` of the total. Runs of equal length are summed together."""
+    starts = run_starts(rows)
+    sizes = np.diff(starts, append=len(rows))
+    for size in np.unique(sizes):
+        own = starts[sizes == size]
+        total[rows[own]] += vectors.take(chosen[own + np.arange(size)[:, None]], axis=0).sum(axis=0)
 
 
 class CosineSearch:
@@ -99,8 +140,5 @@ class CosineSearch:
     def _project(self, passages: Passages, part: slice) -> np.ndarray:
         """The latent vectors of consecutive passages. Each half is projected once, for both of its passages."""
         first = passages.first_half[part]
-        rows = self._row_of[passages.half_terms[first[0] : first[-1] + 2]]
-        halves = np.zeros((len(rows), self._vectors.shape[1]), np.float32)
-        for column in rows.T:
-            halves += self._vectors.take(column, axis=0)
+        halves = _sum_rows(self._vectors, self._row_of[passages.half_terms[first[0] : first[-1] + 2]])
         return halves[first - first[0]] + halves[first - first[0] + 1]

@@ -13,13 +13,11 @@ from pairsignal.llm.common.words import text_blocks
 from pairsignal.llm.decontamination.latent import LatentSpace, randomised_svd
 from pairsignal.llm.decontamination.passages import Passages, corpus_statistics, passage_table
 from pairsignal.llm.decontamination.verification import LeakFinder, Thresholds
-from pairsignal.operators.partitioning import task_count
 from pairsignal.session import ship_with_tasks
 from pairsignal.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-SAMPLE_PASSAGES = 20_000
 BLOCK_CHARS = 200_000
 # The latent space has a dimension for every two benchmark passages, within these bounds.
 MIN_RANK, MAX_RANK = 32, 512
@@ -36,16 +34,16 @@ def find_leaks(
     answer_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample_passages: int = SAMPLE_PASSAGES,
+    sample_passages: int | None = None,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """One row per document and item that it leaks: the ids, ``cosine``, ``overlap`` and ``has_answer``.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer_col``; where there is no answer, an item's last
-    words stand for it. Case and punctuation don't matter. Term weights come from all documents and every passage
-    of every document is searched. Only the latent space is fitted on a sample: the items' passages and at most
-    ``sample_passages`` of the corpus. Items are sent to the tasks in blocks of ``block_chars`` characters, and
-    each block costs one pass over the documents, without a shuffle.
+    words stand for it. Case and punctuation don't matter. Term weights and the latent space come from all documents,
+    and every passage of every document is searched. Items are sent to the tasks in blocks of ``block_chars``
+    characters. Each block costs three passes over the documents, two to fit and one to search, and no text is
+    shuffled. A caller may spare the first two by asking for a space fitted on at most ``sample_passages``.
 
     A null text or one without words leaks nothing and matches nothing. Ids are passed on as they are, even
     null, and a repeated row on either side gives a repeated result. Of equally good passages the first is
@@ -66,7 +64,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, repeated ones too, with all their columns."""
     key = row_key(id_col, text_col)
-    leaks = _leaks(_keyed(docs, key, text_col), _items(benchmark, answer_col), thresholds, SAMPLE_PASSAGES, BLOCK_CHARS)
+    leaks = _leaks(_keyed(docs, key, text_col), _items(benchmark, answer_col), thresholds, None, BLOCK_CHARS)
     return filter_by_keys(docs, key, materialize(leaks.select("key").distinct()), "anti")
 
 
@@ -79,21 +77,26 @@ def _items(benchmark: DataFrame, answer_col: str | None) -> DataFrame:
     return benchmark.select("item_id", text_or_empty("text").alias("text"), answer.alias("answer"))
 
 
-def _leaks(texts: DataFrame, items: DataFrame, thresholds: Thresholds, n_sampled: int, block_chars: int) -> DataFrame:
+def _leaks(
+    texts: DataFrame, items: DataFrame, thresholds: Thresholds, n_sampled: int | None, block_chars: int
+) -> DataFrame:
     spark = texts.sparkSession
     nothing = texts.limit(0).select(
         "key",
         F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"),
         *(F.lit(value).alias(name) for name, value in zip(_EVIDENCE, (0.0, 0.0, False))),
     )
-    idf, n_passages = corpus_statistics(texts.select("text"))
-    sample = _sample_passages(texts, n_passages, n_sampled)
+    corpus = texts.select("text")
+    idf, n_passages = corpus_statistics(corpus)
+    if n_sampled is not None:
+        corpus = _sample_passages(texts, n_passages, n_sampled)
+        n_passages = corpus.count()
     found = [nothing]
     for rows in _blocks(items, block_chars):
         block = spark.createDataFrame(pa.Table.from_pylist(rows), items.schema)
         ids, questions, answers = (column.combine_chunks() for column in block.toArrow().columns)
         if len(targets := Passages(questions)):
-            finder = LeakFinder(questions, answers, _fit_space(block, targets, sample, idf), thresholds)
+            finder = LeakFinder(questions, answers, _fit_space(block, targets, corpus, n_passages, idf), thresholds)
             found.append(materialize(texts.mapInArrow(partial(_search, finder=finder, item_ids=ids), nothing.schema)))
     return reduce(DataFrame.union, found)
 
@@ -116,14 +119,13 @@ def _sample_passages(texts: DataFrame, n_passages: int, size: int) -> DataFrame:
     return materialize(passage_table(drawn).orderBy(F.xxhash64("terms")).limit(size))
 
 
-def _fit_space(block: DataFrame, targets: Passages, sample: DataFrame, idf: np.ndarray) -> LatentSpace:
-    """The space of a matrix in which the items' passages and the sampled ones weigh the same in all."""
-    n_sampled = sample.count()
-    sampled = sample.withColumn("weight", F.lit(len(targets) / max(n_sampled, len(targets))))
-    matrix = passage_table(block).withColumn("weight", F.lit(1.0)).union(sampled)
-    spread = matrix.repartition(task_count(block.sparkSession, n_sampled + len(targets), min_rows_per_task=5000))
+def _fit_space(block: DataFrame, targets: Passages, corpus: DataFrame, n_passages: int, idf: np.ndarray) -> LatentSpace:
+    """The space of a matrix in which the items' passages and the corpus's ``n_passages`` weigh the same in all."""
+    items = block.select("text").coalesce(1)
+    own = (items if "text" in corpus.columns else passage_table(items)).withColumn("weight", F.lit(1.0))
+    matrix = own.union(corpus.withColumn("weight", F.lit(len(targets) / max(n_passages, len(targets)))))
     vocabulary = np.union1d(targets.terms(), np.argsort(idf, stable=True)[: 1 + FREQUENT_TERMS])[1:]
-    return randomised_svd(spread, idf, vocabulary, min(max(len(targets) // 2, MIN_RANK), MAX_RANK))[0]
+    return randomised_svd(matrix, idf, vocabulary, min(max(len(targets) // 2, MIN_RANK), MAX_RANK))[0]
 
 
 def _search(batches: Iterable[pa.RecordBatch], finder: LeakFinder, item_ids: pa.Array) -> Iterator[pa.RecordBatch]:

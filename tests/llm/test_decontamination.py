@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,21 @@ def test_the_randomised_svd_equals_a_dense_one(spark):
     assert np.linalg.norm(vectors[:4] @ space.basis[1:], axis=1) == pytest.approx(1, abs=1e-2)
 
 
+@pytest.mark.parametrize("job", [decontamination.find_leaks])
+def test_the_latent_space_is_that_of_every_passage_of_the_corpus(spark, job):
+    rng, module = random.Random(8), decontamination.leaks
+    item, texts = prose(rng, 40), [prose(rng, 1700) for _ in range(200)] + ["", "alone"]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame([(0, item)], ITEMS)
+    with mock.patch.object(module, "_fit_space", wraps=module._fit_space) as fit:
+        job(docs, benchmark)
+    space, n_passages = module._fit_space(*fit.call_args.args), len(Passages(pa.array(texts)))
+    own = passage_table(benchmark).selectExpr("terms", "1d AS weight")
+    matrix = own.union(passage_table(docs).selectExpr("terms", f"{own.count() / n_passages}d AS weight"))
+    expected, _ = randomised_svd(matrix, space.idf, np.flatnonzero(space.row_of), space.basis.shape[1])
+    assert n_passages > 20_000
+    assert np.linalg.norm(expected.basis.T @ space.basis, axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_the_weighted_subsequence_equals_the_recursive_definition():
     rng = np.random.default_rng(2)
     wanted, weights, offered = (rng.integers(5, size=(60, width)) for width in (9, 9, 14))
