@@ -41,7 +41,7 @@ def test_the_randomised_svd_equals_a_dense_one(spark):
     assert np.linalg.norm(vectors[:4] @ space.basis[1:], axis=1) == pytest.approx(1, abs=1e-2)
 
 
-@pytest.mark.parametrize("job", [decontamination.find_leaks])
+@pytest.mark.parametrize("job", [decontamination.find_leaks, decontamination.drop_contaminated])
 def test_the_latent_space_is_that_of_every_passage_of_the_corpus(spark, job):
     rng, module = random.Random(8), decontamination.leaks
     item, texts = prose(rng, 40), [prose(rng, 1700) for _ in range(200)] + ["", "alone"]
