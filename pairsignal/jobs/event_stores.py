@@ -14,6 +14,7 @@ from pairsignal.operators.cleaning import REJECTION_REASONS, rejected_events, se
 from pairsignal.settings import Lookback
 from pairsignal.sources.events import NEWS_EVENT_TYPES, NEWS_EVENTS, Actors, read_events, read_watched
 from pairsignal.sources.parquet import Source, write_measured
+from pairsignal.sources.scratch import materialize_measured, short_lived_scratch
 from pairsignal.sources.versioned import VersionedTable
 
 LATEST_EVENTS = f"{NEWS_EVENTS}, first_published_at timestamp"
@@ -22,7 +23,7 @@ LATEST_EVENTS = f"{NEWS_EVENTS}, first_published_at timestamp"
 # falls into a few ranges, and only those are rewritten however long the history grows.
 IDS_PER_RANGE = 1 << 22
 
-# The ids of a batch up to this size are broadcast, which spares all other stored rows the merge.
+# Up to so many ids with several versions are broadcast, which spares all other rows the merge.
 BROADCAST_IDS = 2_000_000
 
 
@@ -52,8 +53,9 @@ def upsert_events(spark: SparkSession, events: Source, store: str, ids_per_range
         batch = versions.where(f"published_at BETWEEN timestamp_micros({month.low}) AND timestamp_micros({month.high})")
         touched = list(map(str, month.ranges))
         merged = {**merged, month.name: month.checksum}
-        newest = _merge_versions(table.read(touched), batch, month.n_rows)
-        table.commit(newest, drop=touched, months=merged, ids_per_range=ids_per_range)
+        with short_lived_scratch():
+            newest = _merge_versions(table, touched, batch)
+            table.commit(newest, drop=touched, is_gathered=True, months=merged, ids_per_range=ids_per_range)
     return finish("upsert", table.read(), batches_merged=len(pending), batches_skipped=len(months) - len(pending))
 
 
@@ -102,23 +104,31 @@ def _is_published_by(day: date) -> Column:
 
 
 def _monthly_batches(events: DataFrame, id_range: Column) -> list[Row]:
-    """For each month of publication, in order: its first and last instant, size, checksum and id ranges."""
+    """For each month of publication, in order: its first and last instant, checksum and id ranges."""
     months = events.groupBy(F.trunc(utc_day("published_at"), "month").cast("string").alias("name")).agg(
         F.expr("unix_micros(min(published_at)) AS low"),
         F.expr("unix_micros(max(published_at)) AS high"),
-        F.expr("count(*) AS n_rows"),
         checksum(*DELIVERY_KEY).alias("checksum"),
         F.collect_set(id_range).alias("ranges"),
     )
     return sorted(months.collect(), key=lambda month: month.low)
 
 
-def _merge_versions(stored: DataFrame, batch: DataFrame, n_batch: int) -> DataFrame:
-    if n_batch > BROADCAST_IDS:
-        return _newest_versions(stored.unionByName(batch))
-    ids = F.broadcast(batch.select("event_id"))
-    revised = _newest_versions(stored.join(ids, "event_id", "semi").unionByName(batch))
-    return stored.join(ids, "event_id", "anti").unionByName(revised)
+def _merge_versions(table: VersionedTable, ranges: list[str], batch: DataFrame) -> DataFrame:
+    """The new content of some ranges, ready to be written.
+
+    The ids alone tell which events have several versions. Only those are merged, and no other stored row is shuffled.
+    """
+    stored = table.read(ranges)
+    versions = stored.unionByName(batch)
+    counts = versions.groupBy(F.col("event_id").alias("repeated_id")).count()
+    repeated, seen = materialize_measured(counts.where("count > 1").drop("count"), n_ids=F.count("*"))
+    if seen["n_ids"] > BROADCAST_IDS:
+        return table.gather(_newest_versions(versions))
+    ids, is_repeated = F.broadcast(repeated), F.expr("event_id <=> repeated_id")
+    revised = _newest_versions(versions.join(ids, is_repeated, "semi"))
+    added = table.gather(batch.join(ids, is_repeated, "anti").unionByName(revised))
+    return stored.join(ids, is_repeated, "anti").unionByName(added)
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

@@ -73,17 +73,18 @@ class VersionedTable:
         drop: Iterable[str] = (),
         newest: int = 0,
         note_written: Callable[[list[str]], dict[str, Any]] = lambda partitions: {},
+        is_gathered: bool = False,
         **notes: Any,
     ) -> None:
         """In one step, empty the partitions in ``drop`` (or their ``newest`` folders), add ``rows`` and the notes.
 
-        ``note_written`` makes further notes from the names of the partitions that got rows.
+        ``note_written`` makes further notes from the names of the partitions that got rows. ``is_gathered`` says
+        that each task already holds rows of only a few partitions, which spares them a shuffle.
         """
         folder = files.OwnFolder(self.spark, f"{self.root}/data", f"v{self.version + 1}")
         self._own_folders.append(folder)
-        keyed = rows.select(*column_names(self._schema), self._partition.alias("part"))
-        # Rebalancing gathers a small partition into one file, and spreads a large one over many tasks.
-        keyed.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(folder.path)
+        keyed = self._keyed(rows if is_gathered else self.gather(rows))
+        keyed.write.mode("append").partitionBy("part").parquet(folder.path)
         written = [name.removeprefix(_PARTITION_PREFIX) for name in files.list_names(self.spark, folder.path)]
 
         stored = self._state["partitions"]
@@ -99,11 +100,18 @@ class VersionedTable:
         )
         self._remove_own_stale_folders()
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle incoming rows so that a small partition lies in one task, and a large one is spread over many."""
+        return self._keyed(rows).hint("rebalance", "part").drop("part")
+
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute incoming rows once, and name the stored partitions that they fall into."""
         staged, seen = materialize_measured(rows, partitions=F.collect_set(self._partition))
         return staged, sorted(set(seen["partitions"]) & set(self.partitions))
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*column_names(self._schema), self._partition.alias("part"))
+
     def _scan(self, pieces: Iterable[tuple[str, str]]) -> DataFrame:
         paths = [f"{self.root}/data/{folder}/{_PARTITION_PREFIX}{name}" for folder, name in pieces]
         return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 
@@ -68,6 +69,17 @@ def test_new_ids_leave_old_files_untouched_however_large(spark, tmp_path, monkey
     assert_same_rows(table.drop("first_published_at"), rows[:2] + rows[3:])
 
 
+def test_only_events_with_several_versions_are_merged(spark, tmp_path):
+    april = [sample_data.event(event_id, date(2024, 4, 1)) for event_id in (1, 2, 3)]
+    may = [sample_data.event(event_id, date(2024, 5, 1)) for event_id in (3, 4, None, None)]
+    with mock.patch.object(event_stores, "_newest_versions", wraps=event_stores._newest_versions) as merge:
+        merged = []
+        merge.side_effect = lambda rows: merged.extend(row.event_id for row in rows.collect()) or mock.DEFAULT
+        table = event_stores.upsert_events(spark, frame(spark, "news_events", april + may), str(tmp_path)).table
+    assert Counter(merged) == {3: 2, None: 2}
+    assert_same_rows(table.drop("first_published_at"), april[:2] + may[:3])
+
+
 def test_upserts_take_extreme_ids_and_times(spark, tmp_path):
     ancient, distant = (sample_data.instant(day) for day in (date(1500, 1, 1), date(9999, 12, 30)))
     rows = [sample_data.event(-(2**63), date(2024, 4, 1), published_at=instant) for instant in (distant, ancient)]
