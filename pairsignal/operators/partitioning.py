@@ -10,10 +10,16 @@ from pyspark.sql import SparkSession
 MAX_ROWS_PER_TASK = 2_000_000
 
 
-def task_count(spark: SparkSession, n_rows: int, min_rows_per_task: int, jobs_at_once: int = 1) -> int:
+def task_count(
+    spark: SparkSession,
+    n_rows: int,
+    min_rows_per_task: int,
+    jobs_at_once: int = 1,
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+) -> int:
     """One task for each of the job's cores that the rows can keep busy, or more if those would be too large."""
     cores = spark.sparkContext.defaultParallelism / jobs_at_once
-    return math.ceil(max(1, min(n_rows / min_rows_per_task, cores), n_rows / MAX_ROWS_PER_TASK))
+    return math.ceil(max(1, min(n_rows / min_rows_per_task, cores), n_rows / max_rows_per_task))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,12 +14,16 @@ from pairsignal.operators.panel import (
     pooled_mean,
     with_bigint_mentions,
 )
+from pairsignal.operators.partitioning import task_count
 from pairsignal.sources.events import NEWS_EVENTS
 from pairsignal.streaming.layers import LayeredTable
 from pairsignal.streaming.runner import Pace, start_updating
 
 PULSE_WINDOW, PULSE_SLIDE = "24 hours", "6 hours"
 
+# Within these bounds a task is worth its file, and sorts its raw events in memory.
+MIN_EVENTS_PER_TASK, MAX_EVENTS_PER_TASK = 50_000, 400_000
+
 _PULSE = """pair_id string, window_start timestamp, window_end timestamp, n_events bigint, n_conflict bigint,
     avg_tone double, n_mentions decimal(38, 0)"""
 
@@ -29,11 +33,11 @@ def keep_distinct_events(raw_events: DataFrame, store: str, pace: Pace = Pace())
     table = _distinct_events(raw_events.sparkSession, store)
 
     def update(batch: DataFrame, number: int) -> None:
-        fresh = batch.dropDuplicates(DELIVERY_KEY)
+        deliveries = batch.withColumn("is_new", F.lit(True))
         if table.partitions:
-            fresh, weeks = table.stage(fresh)
-            fresh = _without_stored(fresh, table.read(weeks)) if weeks else fresh
-        table.append(fresh, batch=number)
+            stored = _stored_keys(table, batch).withColumn("is_new", F.lit(False))
+            deliveries = deliveries.unionByName(stored, allowMissingColumns=True)
+        table.append(_first_deliveries(deliveries), is_gathered=True, batch=number)
 
     return start_updating(raw_events, table, update, pace)
 
@@ -92,12 +96,23 @@ def _distinct_events(spark: SparkSession, store: str) -> LayeredTable:
     return LayeredTable(spark, store, NEWS_EVENTS, monday_of(utc_day("published_at")), fold=lambda rows: rows)
 
 
-def _without_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+def _stored_keys(table: LayeredTable, batch: DataFrame) -> DataFrame:
     """A copy has its original's publication time, so only stored keys with the batch's own times are compared."""
-    low, high = fresh.selectExpr("unix_micros(min(published_at))", "unix_micros(max(published_at))").first()
-    near = stored.where(f"published_at BETWEEN timestamp_micros({low}) AND timestamp_micros({high})")
-    contemporary = near.join(fresh.select("published_at").distinct(), "published_at", "semi")
-    return fresh.join(contemporary, list(DELIVERY_KEY), "anti")
+    times, weeks = table.stage(batch.select("published_at").distinct())
+    low, high = times.selectExpr("unix_micros(min(published_at))", "unix_micros(max(published_at))").first()
+    is_near = F.col("published_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in (low, high)))
+    return table.read(weeks).where(is_near).join(times, "published_at", "semi").select(*DELIVERY_KEY)
+
+
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row for each key that has only new ones. One shuffle brings copies together and gathers the weeks."""
+    spark, n_rows = deliveries.sparkSession, deliveries.count()
+    n_tasks = task_count(spark, n_rows, MIN_EVENTS_PER_TASK, max_rows_per_task=MAX_EVENTS_PER_TASK)
+    return (
+        deliveries.repartitionByRange(n_tasks, "published_at", "event_id")
+        .withColumn("copy_no", F.expr("row_number() OVER (PARTITION BY published_at, event_id ORDER BY is_new)"))
+        .where("copy_no = 1 AND is_new")
+    )
 
 
 def _daily_rollup(spark: SparkSession, store: str) -> LayeredTable:

@@ -30,7 +30,7 @@ class LayeredTable(VersionedTable):
         """The table's content, or that of some partitions."""
         return self._fold(self.read(partitions))
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, is_gathered: bool = False, **notes: Any) -> None:
         """Add the rows as a new layer. In the same step, fold the top layers of each partition where they are due."""
         levels = self.notes.get("levels", {})
         due = {name for name, stack in levels.items() if stack[-FAN_IN:] == stack[-1:] * FAN_IN}
@@ -41,7 +41,7 @@ class LayeredTable(VersionedTable):
             folded = {name: [*levels[name][:-FAN_IN], levels[name][-1] + 1] for name in due}
             return {"levels": levels | {name: [*levels.get(name, ()), 0] for name in written} | folded}
 
-        self.commit(rows, drop=due, newest=FAN_IN, note_written=restack, **notes)
+        self.commit(rows, drop=due, newest=FAN_IN, note_written=restack, is_gathered=is_gathered and not due, **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""

@@ -6,6 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pairsignal.model.bundle import load_bundle
@@ -72,6 +73,19 @@ def test_distinct_events_when_all_come_twice(spark, awkward_dir, tmp_path, store
     assert_same_rows(read_versioned(spark, store), stated(awkward_dir, "stream_distinct_events"))
 
 
+def test_distinct_events_are_shuffled_once_on_their_way_into_the_store(spark, tmp_path, store, monkeypatch, capsys):
+    april, may = ([sample_data.event(no, date(2024, month, 1)) for no in (1, 2)] for month in (4, 5))
+    folder, write = land(tmp_path / "landing", "news_events", april * 2), DataFrameWriter.parquet
+    raw = read_stream(spark, folder, SCHEMAS["news_events"], FILE_BY_FILE)
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, *args: writer._df.explain() or write(writer, *args))
+        events.keep_distinct_events(raw, store).awaitTermination()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    land(tmp_path / "landing", "news_events", [], may, april)
+    events.keep_distinct_events(raw, store).awaitTermination()
+    assert_same_rows(read_versioned(spark, store), april + may)
+
+
 def test_daily_rollup_ignores_a_replayed_batch(spark, awkward_dir, cleaned, store):
     run_with_a_stop(lambda: events.keep_daily_rollup(cleaned, store), commit=5, is_finished=True)
     assert_same_rows(events.read_daily_rollup(spark, store), stated(awkward_dir, "stream_daily_rollup"))
