@@ -22,6 +22,8 @@ from pairsignal.sources.scratch import materialize, materialize_measured
 
 # Fewer rows of pairs and days than this aren't worth a task of their own.
 MIN_DAYS_PER_TASK = 15_000
+# A task holds its rows in several sorts and aggregations at once, at up to a kilobyte for each pair and day.
+MAX_DAYS_PER_TASK = 250_000
 
 # A rollup that may still be merged with others holds its mentions in a type that no sum can overflow.
 ROLLUP = """event_date date, pair_id string, n_events bigint, n_conflict bigint, avg_impact double,
@@ -90,7 +92,8 @@ class Panel:
         """The active days, partitioned for the work on all days. A sparse pair fills up to many more."""
         if self.approx_pairs is None:
             return self.active_days.repartition("pair_id")
-        n_tasks = task_count(self.active_days.sparkSession, self.approx_pairs * self.calendar.n_days, MIN_DAYS_PER_TASK)
+        spark, n_rows = self.active_days.sparkSession, self.approx_pairs * self.calendar.n_days
+        n_tasks = task_count(spark, n_rows, MIN_DAYS_PER_TASK, max_rows_per_task=MAX_DAYS_PER_TASK)
         # With a single task Spark would drop the hash partitioning, and small inputs would get another plan.
         return self.active_days.repartition(max(n_tasks, 2), "pair_id")
 

@@ -1,6 +1,7 @@
 """The properties of the plans that let them scale."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from unittest import mock
 
@@ -56,6 +57,13 @@ def test_idle_days_windows_labels_and_pair_history_share_one_shuffle(data, plan_
     assert plan.count("Exchange") == 1 and not re.search("Join|Python", plan)
 
 
+def test_more_pairs_get_more_tasks_rather_than_larger_ones(data, plan_of):
+    for n_pairs in (100_000, 1_000_000):
+        plan = plan_of(replace(data.panel, approx_pairs=n_pairs).by_pair())
+        n_tasks = int(re.search(r"hashpartitioning\(pair_id#\d+, (\d+)\)", plan)[1])
+        assert n_pairs * data.panel.calendar.n_days / n_tasks <= 250_000
+
+
 def test_point_in_time_features_share_one_shuffle(data, plan_of):
     deliveries = live.build_deliveries(data.raw_events, data.watched, data.lookback)
     assert plan_of(live.live_features(deliveries)).count("Exchange") == 1
