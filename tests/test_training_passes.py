@@ -1,10 +1,13 @@
 """How often training computes, stores and shuffles the rows of all pairs and days."""
 
+from collections import Counter
 from unittest import mock
 
 import pytest
 
+from pairsignal.designs import CURRENT
 from pairsignal.model.training import Boosting
+from pairsignal.operators.encoding import training_matrix
 from pairsignal.plans.catalog import QUERIES
 from pairsignal.plans.dataset import Dataset
 from pairsignal.sources import scratch
@@ -23,3 +26,20 @@ def test_purged_folds_store_each_day_once(spark, awkward_dir, stored_features):
     tested = QUERIES["purged_walk_forward"](spark, awkward_dir, boosting=STUMP)
     assert tested.select("fold").distinct().count() > 1
     assert [rows.count() for rows in stored_features()] == [Dataset(spark, awkward_dir).panel.dense().count()]
+
+
+def test_a_round_trip_stores_its_features_once(spark, awkward_dir, stored_features):
+    scored = QUERIES["bundle_round_trip"](spark, awkward_dir, boosting=STUMP)
+    assert [rows.count() for rows in stored_features()] == [scored.count()]
+
+
+def test_the_matrix_of_a_stored_table_has_the_same_rows_without_a_shuffle(spark):
+    rows = spark.range(60).selectExpr(
+        "DATE '2024-01-01' + int(id % 5) AS event_date",
+        "array('A-B', 'A-C', 'B-C', NULL)[id % 4] AS pair_id",
+        *(f"id % 2 AS {name}" for name in CURRENT.table_features),
+        "if(id % 4 = 2 OR id > 50, NULL, int(id % 7 < 2)) AS label",
+    )
+    joined = training_matrix(scratch.materialize(rows), is_stored=True)
+    assert Counter(joined.collect()) == Counter(training_matrix(rows).collect())
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
