@@ -8,6 +8,7 @@ import pytest
 from pairsignal.designs import CURRENT
 from pairsignal.model.training import Boosting
 from pairsignal.operators.encoding import training_matrix
+from pairsignal.operators.panel import Panel
 from pairsignal.plans.catalog import QUERIES
 from pairsignal.plans.dataset import Dataset
 from pairsignal.sources import scratch
@@ -43,3 +44,11 @@ def test_the_matrix_of_a_stored_table_has_the_same_rows_without_a_shuffle(spark)
     joined = training_matrix(scratch.materialize(rows), is_stored=True)
     assert Counter(joined.collect()) == Counter(training_matrix(rows).collect())
     assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["explain_trained_model", "bundle_round_trip"])
+def test_thresholds_and_training_share_one_pass_over_the_panel(spark, awkward_dir, name):
+    whole = Dataset(spark, awkward_dir).panel.calendar
+    with mock.patch.object(Panel, "dense", autospec=True, side_effect=Panel.dense) as dense:
+        QUERIES[name](spark, awkward_dir, boosting=STUMP)
+    assert [call.args[0].calendar for call in dense.call_args_list].count(whole) == 1
