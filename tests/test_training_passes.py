@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from pairsignal.designs import CURRENT
+from pairsignal.model import training, validation
 from pairsignal.model.training import Boosting
 from pairsignal.operators.encoding import training_matrix
 from pairsignal.operators.panel import Panel
@@ -52,3 +53,16 @@ def test_thresholds_and_training_share_one_pass_over_the_panel(spark, awkward_di
     with mock.patch.object(Panel, "dense", autospec=True, side_effect=Panel.dense) as dense:
         QUERIES[name](spark, awkward_dir, boosting=STUMP)
     assert [call.args[0].calendar for call in dense.call_args_list].count(whole) == 1
+
+
+def test_both_label_models_share_their_passes_and_equal_separate_fits(spark, awkward_dir, stored_features, monkeypatch):
+    def risks() -> dict[tuple, float]:
+        rows = QUERIES["compare_label_models"](spark, awkward_dir, boosting=Boosting(2, 2)).collect()
+        return {(row.label_rule, row.event_date, row.pair_id): row.risk for row in rows}
+
+    monkeypatch.setattr(training, "MAX_MLLIB_ROWS", 0)
+    with mock.patch.object(training, "boost", wraps=training.boost) as boost:
+        shared = risks()
+    assert boost.call_count == 1 and len(stored_features()) == 1
+    monkeypatch.setattr(validation, "fit_bundles", lambda each, *how: [training.fit_bundle(one, *how) for one in each])
+    assert shared == pytest.approx(risks(), rel=0, abs=1e-12)
