@@ -56,7 +56,8 @@ def run_all_stages(
         return build_feature_table(spark, events, watched, lookback, features).report
 
     def fit() -> Report:
-        return {"n_trees": len(fit_final_model(spark, features, model, boosting=boosting).forest.trees)}
+        bundle = fit_final_model(spark, features, model, boosting=boosting, is_stored=True)
+        return {"n_trees": len(bundle.forest.trees)}
 
     checksums = _feed_checksums(spark, manifest, archives, lookback), watched_checksum(read_watched(spark, watched))
     collected = stage("collect", events, collect, checksums, lookback, sorted(positions.items()))

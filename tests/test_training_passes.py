@@ -66,3 +66,8 @@ def test_both_label_models_share_their_passes_and_equal_separate_fits(spark, awk
     assert boost.call_count == 1 and len(stored_features()) == 1
     monkeypatch.setattr(validation, "fit_bundles", lambda each, *how: [training.fit_bundle(one, *how) for one in each])
     assert shared == pytest.approx(risks(), rel=0, abs=1e-12)
+
+
+def test_the_whole_run_trains_on_its_feature_table_without_a_copy(spark, awkward_dir, stored_features):
+    assert not QUERIES["archives_to_risk_ranking"](spark, awkward_dir, boosting=STUMP).isEmpty()
+    assert stored_features() == []
