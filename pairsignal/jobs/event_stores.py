@@ -26,6 +26,9 @@ IDS_PER_RANGE = 1 << 22
 # Up to so many ids with several versions are broadcast, which spares all other rows the merge.
 BROADCAST_IDS = 2_000_000
 
+# An event that comes again in a later month of the run waits in a partition named for that month, not in its range.
+_WAITING = "until-"
+
 
 def quarantine_events(spark: SparkSession, events: Source, watched: Actors, lookback: Lookback, output: str) -> Outcome:
     """Store the rows that cleaning drops, whole and with their reason, and report the count per reason."""
@@ -42,20 +45,15 @@ def upsert_events(spark: SparkSession, events: Source, store: str, ids_per_range
     its keys, so a restart skips the finished ones but merges a month again if it has changed.
     """
     id_range = F.expr(f"event_id DIV {ids_per_range}")
-    table = VersionedTable(spark, store, LATEST_EVENTS, id_range)
+    table = VersionedTable(spark, store, LATEST_EVENTS, F.coalesce("waits_in", id_range.cast("string")))
     if table.version and table.notes.get("ids_per_range") != ids_per_range:
         raise ValueError(f"The store at {store} wasn't made with ranges of {ids_per_range} ids.")
 
     versions = read_events(spark, events).withColumn("first_published_at", F.col("published_at"))
     months, merged = _monthly_batches(versions, id_range), table.notes.get("months", {})
     pending = [month for month in months if merged.get(month.name) != month.checksum]
-    for month in pending:
-        batch = versions.where(f"published_at BETWEEN timestamp_micros({month.low}) AND timestamp_micros({month.high})")
-        touched = list(map(str, month.ranges))
-        merged = {**merged, month.name: month.checksum}
-        with short_lived_scratch():
-            newest = _merge_versions(table, touched, batch)
-            table.commit(newest, drop=touched, is_gathered=True, months=merged, ids_per_range=ids_per_range)
+    if pending:
+        _merge_months(table, versions, pending, id_range, ids_per_range=ids_per_range)
     return finish("upsert", table.read(), batches_merged=len(pending), batches_skipped=len(months) - len(pending))
 
 
@@ -103,9 +101,19 @@ def _is_published_by(day: date) -> Column:
     return F.col("published_at") < utc_midnight(day + timedelta(1))
 
 
+def _month_published() -> Column:
+    return F.trunc(utc_day("published_at"), "month")
+
+
+def _is_published_in(*months: Row) -> str:
+    return " OR ".join(
+        f"published_at BETWEEN timestamp_micros({month.low}) AND timestamp_micros({month.high})" for month in months
+    )
+
+
 def _monthly_batches(events: DataFrame, id_range: Column) -> list[Row]:
     """For each month of publication, in order: its first and last instant, checksum and id ranges."""
-    months = events.groupBy(F.trunc(utc_day("published_at"), "month").cast("string").alias("name")).agg(
+    months = events.groupBy(_month_published().cast("string").alias("name")).agg(
         F.expr("unix_micros(min(published_at)) AS low"),
         F.expr("unix_micros(max(published_at)) AS high"),
         checksum(*DELIVERY_KEY).alias("checksum"),
@@ -114,21 +122,69 @@ def _monthly_batches(events: DataFrame, id_range: Column) -> list[Row]:
     return sorted(months.collect(), key=lambda month: month.low)
 
 
-def _merge_versions(table: VersionedTable, ranges: list[str], batch: DataFrame) -> DataFrame:
-    """The new content of some ranges, ready to be written.
+@short_lived_scratch()
+def _merge_months(table: VersionedTable, events: DataFrame, months: list[Row], id_range: Column, **notes: int) -> None:
+    """Commit the months in order. Their ids are compared once, and a range is rewritten only to replace a row in it."""
+    # Rows that a stopped run left waiting join the first batch, since the months to come may be others now.
+    left_over = {name for name in table.partitions if name.startswith(_WAITING)}
+    arrivals = events.where(_is_published_in(*months)).select("event_id", _month_published().alias("month"))
+    arrivals = arrivals.union(table.read(left_over).select("event_id", F.lit(months[0].name).cast("date")))
+    stored = table.read({str(number) for month in months for number in month.ranges})
+
+    in_month = [F.col("month") == month.name for month in months]
+    repeats, seen = materialize_measured(
+        _repeated_ids(stored, arrivals),
+        n_ids=F.array(*map(F.count_if, in_month)),
+        ranges=F.array(*(F.collect_set(F.when(is_in & F.col("is_in_range"), id_range)) for is_in in in_month)),
+    )
+    for month, is_in, n_ids, ranges in zip(months, in_month, seen["n_ids"], seen["ranges"], strict=True):
+        waiting, rewritten = left_over | {f"{_WAITING}{month.name}"}, set(map(str, ranges))
+        batch = events.where(_is_published_in(month)).unionByName(table.read(waiting))
+        newest = _merge_versions(table, rewritten, batch, repeats.where(is_in), n_ids)
+        merged = {**table.notes.get("months", {}), month.name: month.checksum}
+        table.commit(newest, drop=waiting | rewritten, is_gathered=True, months=merged, **notes)
+        left_over = set()
+
+
+def _repeated_ids(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row for each event with several versions and each ``month`` in which it arrives.
 
-    The ids alone tell which events have several versions. Only those are merged, and no other stored row is shuffled.
+    ``is_merged`` says that it may have several versions by then, ``is_in_range`` that one of them lies in its range,
+    and ``waits_in`` where it goes if a later month brings another.
+    """
+    ids = arrivals.unionByName(stored.select("event_id"), allowMissingColumns=True)
+    counts = ids.groupBy("event_id").agg(
+        F.expr("count(*) AS n_versions"),
+        F.expr("any(month IS NULL) AS is_stored"),
+        F.expr("sort_array(collect_set(month)) AS months"),
+    )
+    by_month = counts.where("n_versions > 1").selectExpr("*", "posexplode(months) AS (n_earlier, month)")
+    return by_month.selectExpr(
+        "event_id",
+        "month",
+        "n_earlier > 0 OR n_versions > size(months) AS is_merged",
+        "n_earlier = 0 AND is_stored AS is_in_range",
+        f"concat('{_WAITING}', get(months, n_earlier + 1)) AS waits_in",
+    ).sortWithinPartitions("month")
+
+
+def _merge_versions(
+    table: VersionedTable, ranges: set[str], batch: DataFrame, repeats: DataFrame, n_ids: int
+) -> DataFrame:
+    """A batch and the new content of some ranges, ready to be written.
+
+    Only the events that ``repeats`` names are merged, and no other stored row is shuffled.
     """
     stored = table.read(ranges)
     versions = stored.unionByName(batch)
-    counts = versions.groupBy(F.col("event_id").alias("repeated_id")).count()
-    repeated, seen = materialize_measured(counts.where("count > 1").drop("count"), n_ids=F.count("*"))
-    if seen["n_ids"] > BROADCAST_IDS:
-        return table.gather(_newest_versions(versions))
-    ids, is_repeated = F.broadcast(repeated), F.expr("event_id <=> repeated_id")
+    awaited = repeats.where("waits_in IS NOT NULL").select("event_id", "waits_in")
+    if n_ids > BROADCAST_IDS:
+        return table.gather(_newest_versions(versions).join(awaited, "event_id", "left"))
+    ids = F.broadcast(repeats.where("is_merged").selectExpr("event_id AS repeated_id"))
+    is_repeated = F.expr("event_id <=> repeated_id")
     revised = _newest_versions(versions.join(ids, is_repeated, "semi"))
-    added = table.gather(batch.join(ids, is_repeated, "anti").unionByName(revised))
-    return stored.join(ids, is_repeated, "anti").unionByName(added)
+    added = batch.join(ids, is_repeated, "anti").unionByName(revised).join(F.broadcast(awaited), "event_id", "left")
+    return stored.join(ids, is_repeated, "anti").unionByName(table.gather(added), allowMissingColumns=True)
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from pairsignal import Lookback
@@ -23,6 +24,21 @@ def published(spark, first: date, before: date):
     return frame(spark, "news_events", [row for row in EVENTS if first <= row["published_at"].date() < before])
 
 
+def rows_written(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def monthly_events(ids_by_month: dict[int, list]) -> list[dict]:
+    return [sample_data.event(no, date(2024, month, 1)) for month, ids in ids_by_month.items() for no in ids]
+
+
+def newest_of(rows: list[dict]) -> list[dict]:
+    newest, first = {}, {}
+    for row in sorted(rows, key=lambda row: row["published_at"]):
+        newest[row["event_id"]] = {**row, "first_published_at": first.setdefault(row["event_id"], row["published_at"])}
+    return list(newest.values())
+
+
 def test_quarantine_keeps_whole_rows_and_counts_the_reasons(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     outcome = event_stores.quarantine_events(spark, data.raw_events, data.watched, PERIOD, str(tmp_path))
@@ -80,6 +96,39 @@ def test_only_events_with_several_versions_are_merged(spark, tmp_path):
     assert_same_rows(table.drop("first_published_at"), april[:2] + may[:3])
 
 
+def test_a_run_compares_its_ids_once_and_writes_no_event_again_unless_it_is_revised(spark, tmp_path):
+    rows = monthly_events({1: [1, 2, 3, 4], 2: [1, 5, 6], 3: [7], 4: [1, 2, 8]})
+    with mock.patch.object(event_stores, "materialize_measured", wraps=event_stores.materialize_measured) as compare:
+        outcome = event_stores.upsert_events(spark, frame(spark, "news_events", rows), str(tmp_path))
+    assert_same_rows(outcome.table, newest_of(rows))
+    assert outcome.report["batches_merged"] == 4
+    assert (compare.call_count, rows_written(tmp_path)) == (1, len(rows))
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, event_stores.BROADCAST_IDS])
+def test_a_stopped_upsert_may_go_on_with_other_events(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(event_stores, "BROADCAST_IDS", broadcast_ids)
+    february, never_merged = monthly_events({2: [1, 2, 3, 4, 25]}), monthly_events({5: [1, 2, 25]})
+    with stopping_at_commit(2), pytest.raises(InterruptedError):
+        event_stores.upsert_events(spark, frame(spark, "news_events", february + never_merged), str(tmp_path), 10)
+    assert_same_rows(read_events(spark, str(tmp_path)), newest_of(february))
+
+    others = monthly_events({1: [1, 5], 3: [3, 6, 6], 5: [2, 3, 6]})
+    table = event_stores.upsert_events(spark, frame(spark, "news_events", others), str(tmp_path), 10).table
+    assert_same_rows(table, newest_of(february + others))
+    assert {file.split("/")[-2] for file in table.inputFiles()} == {"part=0", "part=2"}
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, event_stores.BROADCAST_IDS])
+def test_upserts_of_no_events_null_values_and_null_ids(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(event_stores, "BROADCAST_IDS", broadcast_ids)
+    assert event_stores.upsert_events(spark, frame(spark, "news_events", []), str(tmp_path)).table.isEmpty()
+    known = [*monthly_events({4: [1, 1]}), sample_data.event(1, date(2024, 5, 1), None, None, tone=None)]
+    april, may = monthly_events({4: [None, None]}), monthly_events({5: [None]})
+    table = event_stores.upsert_events(spark, frame(spark, "news_events", known + april + may), str(tmp_path)).table
+    assert_same_rows(table, newest_of(known) + newest_of(april) + newest_of(may))
+
+
 def test_upserts_take_extreme_ids_and_times(spark, tmp_path):
     ancient, distant = (sample_data.instant(day) for day in (date(1500, 1, 1), date(9999, 12, 30)))
     rows = [sample_data.event(-(2**63), date(2024, 4, 1), published_at=instant) for instant in (distant, ancient)]
