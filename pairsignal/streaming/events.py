Shuffle windows once in stream_intraday_pulse

Symptom: stream_intraday_pulse shuffled 532 MB for 68 MB of input (5 million events).
Evidence: Expanding the windows lost the partitioning by pair, so they were shuffled to be summed (155 MB), to be stored (122 MB) and again on reading (149 MB), even with nothing to add up.
Fix: Sum each pair's six-hour totals with a sliding frame where they already lie, and on reading fold only the weeks that have several layers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 728 s, shuffle 5.80 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.69 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 638 MB; at 6 GB of input CPU 4303 -> 2916 s, shuffle 36.29 -> 11.83 GB, spill 6.33 -> 0.00 GB, read 6.79 -> 4.20 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1171 -> 725 s, shuffle 7.86 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.80 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 738 -> 872 MB.

@@ -19,7 +19,7 @@ from pairsignal.sources.events import NEWS_EVENTS
 from pairsignal.streaming.layers import LayeredTable
 from pairsignal.streaming.runner import Pace, start_updating
 
-PULSE_WINDOW, PULSE_SLIDE = "24 hours", "6 hours"
+PULSE_WINDOW_SECONDS, PULSE_SLIDE_SECONDS = 24 * 3600, 6 * 3600
 
 # Within these bounds a task is worth its file, and sorts its raw events in memory.
 MIN_EVENTS_PER_TASK, MAX_EVENTS_PER_TASK = 50_000, 400_000
@@ -69,19 +69,15 @@ def keep_intraday_pulse(events: DataFrame, store: str, pace: Pace = Pace()) -> S
     table = _pulse(events.sparkSession, store)
 
     def update(batch: DataFrame, number: int) -> None:
-        # Events are summed per slide and gathered by pair first, so the overlapping copies aren't shuffled.
-        slides = batch.groupBy("pair_id", F.window("published_at", PULSE_SLIDE).start.alias("slide")).agg(
+        # Events are summed per slide first, so a hot pair brings no more rows to its windows than any other.
+        slide = F.unix_seconds(F.window("published_at", f"{PULSE_SLIDE_SECONDS} seconds").start)
+        slides = batch.groupBy("pair_id", slide.alias("slide")).agg(
             F.expr("count(*) AS n_events"),
             F.expr("sum(is_conflict) AS n_conflict"),
             F.expr("avg(tone) AS avg_tone"),
             mention_sum(),
         )
-        windows = (
-            slides.repartition("pair_id")
-            .select("*", F.window("slide", PULSE_WINDOW, PULSE_SLIDE))
-            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-        )
-        table.append(_sum_windows(windows), batch=number)
+        table.append(_sliding_windows(slides), batch=number)
 
     needed = events.select("pair_id", "published_at", "is_conflict", "tone", "mentions")
     return start_updating(needed, table, update, pace)
@@ -89,7 +85,10 @@ def keep_intraday_pulse(events: DataFrame, store: str, pace: Pace = Pace()) -> S
 
 def read_intraday_pulse(spark: SparkSession, store: str) -> DataFrame:
     """One row per pair and window, from the partial sums that ``keep_intraday_pulse`` has stored."""
-    return with_bigint_mentions(_pulse(spark, store).folded())
+    table = _pulse(spark, store)
+    # A layer holds each window once, so a week with a single layer has nothing to add up.
+    flat = {week for week, stack in table.notes.get("levels", {}).items() if len(stack) == 1}
+    return with_bigint_mentions(table.read(flat).unionByName(table.folded(set(table.partitions) - flat)))
 
 
 def _distinct_events(spark: SparkSession, store: str) -> LayeredTable:
@@ -128,6 +127,32 @@ def _pulse(spark: SparkSession, store: str) -> LayeredTable:
     return LayeredTable(spark, store, _PULSE, monday_of(utc_day("window_start")), _sum_windows)
 
 
+def _sliding_windows(slides: DataFrame) -> DataFrame:
+    """Each pair's windows, from its sums per ``slide`` (in Unix seconds), with one shuffle of those sums.
+
+    A slide generates the starts of the windows in which it comes first, and a frame adds up what follows each start.
+    """
+    step, reach = PULSE_SLIDE_SECONDS, PULSE_WINDOW_SECONDS - PULSE_SLIDE_SECONDS
+    previous = "lag(slide) OVER (PARTITION BY pair_id ORDER BY slide)"
+    measures = [f"if(start = slide, {name}, NULL) AS {name}" for name in slides.drop("pair_id", "slide").columns]
+    starts = (
+        slides.selectExpr("*", f"greatest(slide - {reach}, {previous} + {step}) AS first_start")
+        .selectExpr("*", f"explode(sequence(first_start, slide, {step})) AS start")
+        .selectExpr("pair_id", "start", *measures)
+    )
+    frame = f"OVER (PARTITION BY pair_id ORDER BY start RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING)"
+    return starts.selectExpr(
+        "pair_id",
+        "timestamp_seconds(start) AS window_start",
+        f"timestamp_seconds(start + {PULSE_WINDOW_SECONDS}) AS window_end",
+        f"sum(n_events) {frame} AS n_events",
+        f"sum(n_conflict) {frame} AS n_conflict",
+        f"""if(count(n_events) {frame} = 1, max(avg_tone) {frame},
+               sum(avg_tone * n_events) {frame} / sum(n_events) {frame}) AS avg_tone""",
+        f"sum(n_mentions) {frame} AS n_mentions",
+    )
+
+
 def _sum_windows(parts: DataFrame) -> DataFrame:
     return parts.groupBy("pair_id", "window_start", "window_end").agg(
         F.expr("sum(n_events) AS n_events"),

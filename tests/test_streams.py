@@ -1,7 +1,7 @@
 """Streams must equal the batch results however their input is cut, and across a stop and restart."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,6 +96,26 @@ def test_intraday_pulse_repeats_an_unfinished_batch(spark, awkward_dir, cleaned,
     assert_same_rows(events.read_intraday_pulse(spark, store), stated(awkward_dir, "stream_intraday_pulse"))
 
 
+def test_pulse_windows_are_not_shuffled_to_be_summed(spark, tmp_path, store, monkeypatch, capsys):
+    # Gaps of up to five slides around a change of the session's clocks, with repeats and missing values.
+    day, hours = date(2024, 4, 5), (0, 0, 5, 6, 18, 36, 60, 90)
+    times = [sample_data.instant(day) + timedelta(hours=hour) for hour in hours]
+    rows = [sample_data.event(1, day, published_at=time, tone=str(time.hour)) for time in times]
+    rows += [sample_data.event(2, day, tone=None, mentions=None), sample_data.event(3, day, None, None)]
+    data_dir = sample_data.write_tables(tmp_path, {"news_events": rows, "watched_actors": sample_data.watched_rows()})
+    folder = land(tmp_path / "landing", "news_events", [*rows, {**rows[0], "published_at": None}])
+    assert events.read_intraday_pulse(spark, store).isEmpty()
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *args: writer._df.explain() or write(writer, *args))
+    events.keep_intraday_pulse(read_clean_stream(spark, folder, WATCHED, PERIOD), store).awaitTermination()
+    pulse = events.read_intraday_pulse(spark, store)
+    assert_same_rows(pulse, stated(data_dir, "stream_intraday_pulse"))
+    assert sum(row.n_events for row in pulse.collect()) == 4 * (len(hours) + 1)
+    assert capsys.readouterr().out.count("Exchange") == 3
+    assert "Exchange" not in pulse._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
 def test_latest_risk_with_a_stop_between_rollup_and_risks(spark, awkward_dir, cleaned, store):
     bundle = load_bundle(spark, awkward_dir)
     run_with_a_stop(lambda: signals.keep_latest_risk(cleaned, bundle, store), commit=11, is_finished=True)
