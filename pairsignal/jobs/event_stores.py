Merge repeated events in one pass in upsert_event_store

Symptom: upsert_event_store read 29.4 million rows in 40 stages to store 5 million events.
Evidence: Every month was scanned twice, once for its repeated events and once for the rest, with its own merge and two broadcasts: 16 scans of the input for 7 months.
Fix: Merge the repeated events in one pass for all months whose ids fit one broadcast, so that each month's commit scans its batch once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1780 -> 1419 s, shuffle 3.99 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 3.09 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 608 -> 268 MB; at 6 GB of input CPU 8657 -> 5091 s, shuffle 23.92 -> 21.25 GB, spill 27.03 -> 2.71 GB, read 45.62 -> 18.99 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 1174 -> 302 MB; with hot keys, at 1 GB of input CPU 1624 -> 1275 s, shuffle 3.97 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 3.07 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 608 -> 268 MB.

@@ -11,10 +11,11 @@ from pairsignal.functions.clock import utc_day, utc_midnight
 from pairsignal.functions.parsing import parse_day
 from pairsignal.jobs.outcome import Outcome, finish
 from pairsignal.operators.cleaning import REJECTION_REASONS, rejected_events, select_events
+from pairsignal.operators.partitioning import pack_in_order
 from pairsignal.settings import Lookback
 from pairsignal.sources.events import NEWS_EVENT_TYPES, NEWS_EVENTS, Actors, read_events, read_watched
 from pairsignal.sources.parquet import Source, write_measured
-from pairsignal.sources.scratch import materialize_measured, short_lived_scratch
+from pairsignal.sources.scratch import materialize, materialize_measured, short_lived_scratch
 from pairsignal.sources.versioned import VersionedTable
 
 LATEST_EVENTS = f"{NEWS_EVENTS}, first_published_at timestamp"
@@ -137,13 +138,28 @@ def _merge_months(table: VersionedTable, events: DataFrame, months: list[Row], i
         n_ids=F.array(*map(F.count_if, in_month)),
         ranges=F.array(*(F.collect_set(F.when(is_in & F.col("is_in_range"), id_range)) for is_in in in_month)),
     )
-    for month, is_in, n_ids, ranges in zip(months, in_month, seen["n_ids"], seen["ranges"], strict=True):
-        waiting, rewritten = left_over | {f"{_WAITING}{month.name}"}, set(map(str, ranges))
-        batch = events.where(_is_published_in(month)).unionByName(table.read(waiting))
-        newest = _merge_versions(table, rewritten, batch, repeats.where(is_in), n_ids)
-        merged = {**table.notes.get("months", {}), month.name: month.checksum}
-        table.commit(newest, drop=waiting | rewritten, is_gathered=True, months=merged, **notes)
-        left_over = set()
+    rewritten = {month.name: set(map(str, ranges)) for month, ranges in zip(months, seen["ranges"], strict=True)}
+    replaced = {name: ranges | {f"{_WAITING}{name}"} for name, ranges in rewritten.items()}
+
+    # Months whose repeated ids fit in one broadcast share the pass that merges those events.
+    for numbers, n_ids in pack_in_order(dict(enumerate(seen["n_ids"])), BROADCAST_IDS):
+        group, is_broadcast = [months[number] for number in numbers], n_ids <= BROADCAST_IDS
+        if is_broadcast:
+            earlier = table.read(left_over.union(*(replaced[month.name] for month in group)))
+            revisions = materialize(_revisions(earlier, events, repeats, group))
+        for month in group:
+            is_in, dropped = F.col("month") == month.name, left_over | replaced[month.name]
+            batch = events.where(_is_published_in(month))
+            if is_broadcast:
+                batch, ranges = batch.unionByName(table.read(left_over)), rewritten[month.name]
+                rows = _merge_versions(table, ranges, batch, repeats.where(is_in), revisions.where(is_in))
+            else:
+                newest = _newest_versions(table.read(dropped).unionByName(batch))
+                awaited = repeats.where(is_in).where("waits_in IS NOT NULL").select("event_id", "waits_in")
+                rows = table.gather(newest.join(awaited, "event_id", "left"))
+            merged = {**table.notes.get("months", {}), month.name: month.checksum}
+            table.commit(rows, drop=dropped, is_gathered=True, months=merged, **notes)
+            left_over = set()
 
 
 def _repeated_ids(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -164,37 +180,56 @@ def _repeated_ids(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         "month",
         "n_earlier > 0 OR n_versions > size(months) AS is_merged",
         "n_earlier = 0 AND is_stored AS is_in_range",
-        f"concat('{_WAITING}', get(months, n_earlier + 1)) AS waits_in",
+        f"if(event_id IS NULL, NULL, concat('{_WAITING}', get(months, n_earlier + 1))) AS waits_in",
     ).sortWithinPartitions("month")
 
 
+def _revisions(stored: DataFrame, events: DataFrame, repeats: DataFrame, months: list[Row]) -> DataFrame:
+    """The events that are merged in any of the months, as they stand after each ``month`` that brings a version."""
+    due = repeats.where(F.col("is_merged") & F.col("month").between(months[0].name, months[-1].name))
+    ids = F.broadcast(due.selectExpr("event_id AS repeated_id"))
+    arrivals = events.where(_is_published_in(*months)).withColumn("month", _month_published())
+    versions = stored.withColumn("month", F.lit(months[0].name).cast("date")).unionByName(arrivals)
+    monthly = _newest_versions(versions.join(ids, F.expr("event_id <=> repeated_id"), "semi"))
+    # Rows without an id are merged only within their month.
+    so_far = "OVER (PARTITION BY event_id, if(event_id IS NULL, month, NULL) ORDER BY month)"
+    states = monthly.selectExpr(
+        "month",
+        f"max_by(struct({', '.join(NEWS_EVENT_TYPES)}), published_at) {so_far} AS newest",
+        f"min(first_published_at) {so_far} AS first_published_at",
+    )
+    return states.select("month", "newest.*", "first_published_at").sortWithinPartitions("month")
+
+
 def _merge_versions(
-    table: VersionedTable, ranges: set[str], batch: DataFrame, repeats: DataFrame, n_ids: int
+    table: VersionedTable, ranges: set[str], batch: DataFrame, repeats: DataFrame, revisions: DataFrame
 ) -> DataFrame:
     """A batch and the new content of some ranges, ready to be written.
 
-    Only the events that ``repeats`` names are merged, and no other stored row is shuffled.
+    ``revisions`` take the place of the events that ``repeats`` names as merged, and no stored row is shuffled.
     """
-    stored = table.read(ranges)
-    versions = stored.unionByName(batch)
-    awaited = repeats.where("waits_in IS NOT NULL").select("event_id", "waits_in")
-    if n_ids > BROADCAST_IDS:
-        return table.gather(_newest_versions(versions).join(awaited, "event_id", "left"))
-    ids = F.broadcast(repeats.where("is_merged").selectExpr("event_id AS repeated_id"))
-    is_repeated = F.expr("event_id <=> repeated_id")
-    revised = _newest_versions(versions.join(ids, is_repeated, "semi"))
-    added = batch.join(ids, is_repeated, "anti").unionByName(revised).join(F.broadcast(awaited), "event_id", "left")
-    return stored.join(ids, is_repeated, "anti").unionByName(table.gather(added), allowMissingColumns=True)
+    ids = F.broadcast(repeats.selectExpr("event_id AS repeated_id", "is_merged", "waits_in"))
+
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, F.expr("event_id <=> repeated_id"), "left").where("is_revision = (is_merged IS TRUE)")
+
+    stored, batch = (rows.withColumn("is_revision", F.lit(False)) for rows in (table.read(ranges), batch))
+    added = batch.unionByName(revisions.drop("month").withColumn("is_revision", F.lit(True)))
+    return current(stored).unionByName(table.gather(current(added)))
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    """An aggregate rather than a window, so that copies of one event shrink before they are shuffled."""
-    values = ", ".join(name for name in NEWS_EVENT_TYPES if name != "event_id")
-    newest = versions.groupBy("event_id").agg(
-        F.expr(f"max_by(struct({values}), published_at) AS newest"),
+    """One row for each event and value of any columns that the store doesn't have.
+
+    An aggregate rather than a window, so that copies of one event shrink before they are shuffled.
+    """
+    values = [name for name in NEWS_EVENT_TYPES if name != "event_id"]
+    keys = versions.drop(*values, "first_published_at").columns
+    newest = versions.groupBy(*keys).agg(
+        F.expr(f"max_by(struct({', '.join(values)}), published_at) AS newest"),
         F.expr("min(first_published_at) AS first_published_at"),
     )
-    return newest.select("event_id", "newest.*", "first_published_at")
+    return newest.select(*keys, "newest.*", "first_published_at")
 
 
 def _window_changes(before: DataFrame, expired: DataFrame, after: DataFrame) -> DataFrame:

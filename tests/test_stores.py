@@ -129,6 +129,40 @@ def test_upserts_of_no_events_null_values_and_null_ids(spark, tmp_path, monkeypa
     assert_same_rows(table, newest_of(known) + newest_of(april) + newest_of(may))
 
 
+def test_an_upsert_merges_all_months_in_one_pass_and_scans_a_batch_once_to_store_it(spark, tmp_path):
+    rows = monthly_events({1: [1, 2, 2], 2: [1, 3], 3: [1, 2, 4]})
+    source = Dataset(spark, sample_data.write_tables(tmp_path, {"news_events": rows})).raw_events
+    table = event_stores.VersionedTable
+    with (
+        mock.patch.object(event_stores, "_newest_versions", wraps=event_stores._newest_versions) as merge,
+        mock.patch.object(table, "commit", autospec=True, side_effect=table.commit) as commit,
+    ):
+        assert_same_rows(event_stores.upsert_events(spark, source, f"{tmp_path}/store").table, newest_of(rows))
+    plans = [call.args[1]._jdf.queryExecution().sparkPlan().toString() for call in commit.call_args_list]
+    assert [plan.count("PushedFilters: [IsNotNull(published_at)") for plan in plans] == [1, 1, 1]
+    assert merge.call_count == 1
+
+
+@pytest.mark.parametrize("broadcast_ids", [6, event_stores.BROADCAST_IDS])
+def test_each_month_of_an_upsert_leaves_the_newest_versions_so_far(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(event_stores, "BROADCAST_IDS", broadcast_ids)
+    known, nameless, states, commit = monthly_events({3: [1, 9]}), [], [], event_stores.VersionedTable.commit
+    event_stores.upsert_events(spark, frame(spark, "news_events", known), str(tmp_path))
+
+    def commit_and_keep(table, *args, **notes):
+        commit(table, *args, **notes)
+        states.append(table.read())
+
+    monkeypatch.setattr(event_stores.VersionedTable, "commit", commit_and_keep)
+    ids = {1: [2, 3, None], 2: [1, 2, 2, None, None], 4: [1, 3, 4, None]}
+    event_stores.upsert_events(spark, frame(spark, "news_events", monthly_events(ids)), str(tmp_path))
+    for month, state in zip(ids, states, strict=True):
+        rows = monthly_events({month: ids[month]})
+        known += [row for row in rows if row["event_id"] is not None]
+        nameless += newest_of([row for row in rows if row["event_id"] is None])
+        assert_same_rows(state, newest_of(known) + nameless)
+
+
 def test_upserts_take_extreme_ids_and_times(spark, tmp_path):
     ancient, distant = (sample_data.instant(day) for day in (date(1500, 1, 1), date(9999, 12, 30)))
     rows = [sample_data.event(-(2**63), date(2024, 4, 1), published_at=instant) for instant in (distant, ancient)]
