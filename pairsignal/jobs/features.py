@@ -102,8 +102,11 @@ def refresh_feature_table(
     in_period = rollup.read().where(F.col("event_date").between(lookback.cutoff, lookback.end))
     with short_lived_scratch():
         panel = Panel.stored(with_bigint_mentions(merge_rollups(in_period)))
+        features = feature_table(panel)
+        if not table.partitions:
+            return _insert_all(table, features, made_from)
         compared, changes = write_measured(
-            _with_change_kind(feature_table(panel), stored),
+            _with_change_kind(features, stored),
             result_path,
             weeks=F.collect_set(F.when(F.expr("change_kind <> 'none'"), week)),
             **{kind: F.expr(f"count_if(change_kind = '{kind}')") for kind in (*CHANGE_KINDS, "expired")},
@@ -113,6 +116,16 @@ def refresh_feature_table(
     return finish("refresh", current, weeks_written=len(weeks), **changes)
 
 
+def _insert_all(table: VersionedTable, features: DataFrame, made_from: list) -> Outcome:
+    """Fill an empty store. With no old rows to compare, the features go straight into it."""
+    seen = Observation()
+    rows = table.gather(features).observe(seen, F.expr("count(*) AS inserted"))
+    table.commit(rows, is_gathered=True, made_from=made_from)
+    inserted = table.read().withColumn("change_kind", F.lit("inserted"))
+    changes = dict.fromkeys((*CHANGE_KINDS, "expired"), 0) | seen.get
+    return finish("refresh", inserted, weeks_written=len(table.partitions), **changes)
+
+
 def _refresh_rollup(raw: DataFrame, watched: DataFrame, lookback: Lookback, store: str) -> VersionedTable:
     """Roll up again the days of publication that are new, changed or gone. A wider scope redoes them all."""
     table = VersionedTable(raw.sparkSession, store, f"{ROLLUP}, published_on date", F.col("published_on"))
